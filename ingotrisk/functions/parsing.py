@@ -5,6 +5,7 @@ recognises the usual spelling with cheap string tests, and leaves Unicode stripp
 formatter and regular expressions to the few values that need them.
 """
 
+import re
 import sys
 from collections.abc import Sequence
 
@@ -21,6 +22,7 @@ MONTH_FIRST = "M/d/yyyy"
 DATE_FORMATS = (MONTH_FIRST, "yyyy-MM-dd")
 DAY_FIRST = "dd/MM/yyyy"
 
+_DIGITS = {"d": r"\d\d?", "dd": r"\d\d", "M": r"\d\d?", "MM": r"\d\d", "yyyy": r"\d{4}"}
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -57,9 +59,9 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
 
 def _parse_as(text: Column, pattern: str) -> Column:
-    # A failed parse costs a JVM exception, so text without the format's separator is not tried.
-    separator = next((mark for mark in "/-." if mark in pattern), "")
-    return F.when(text.contains(separator), F.try_to_date(text, pattern))
+    # The formatter accepts signs and surplus zeros, and each failure costs it an exception.
+    shape = re.sub(r"([A-Za-z])\1*", lambda run: _DIGITS.get(run[0], ".+"), re.escape(pattern))
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
 
 
 def _parse_shortest_month_first(text: Column) -> Column:

@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ingotrisk.functions.parsing import DAY_FIRST, parse_date
 from ingotrisk.operators.cleaning import normalize_headers
-from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS
+from ingotrisk.operators.relational import select_where
+from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, split_fields
 from ingotrisk.sources.tables import StoredTable
 
 # Quotes are doubled rather than escaped, and padding is data.
@@ -39,11 +40,21 @@ def read_csv(
         columnPruning=False,
         columnNameOfCorruptRecord="rejected_record",
     )
-    schema = reader.csv(path).schema.add("rejected_record", StringType())
-    records = reader.csv(path, schema).withColumn("file_id", F.xxhash64("_metadata.file_path"))
-    records = normalize_headers(records, headers)
+    header = reader.csv(path).schema
+    records = reader.csv(path, StructType([*header, StructField("rejected_record", StringType())]))
+    # Spark calls a record malformed if it is too short as well, and wants all columns read to tell.
+    malformed = F.col("rejected_record")
+    records = normalize_headers(
+        select_where(records, F.lit(True), "*", F.xxhash64("_metadata.file_path").alias("file_id")),
+        headers,
+    )
     absent = [name for name in headers.values() if name not in records.columns]
-    return records.withColumns({name: F.lit(None).cast("string") for name in absent})
+    return records.withColumns(
+        {
+            "rejected_record": F.when(F.size(split_fields(malformed)) > len(header), malformed),
+            **dict.fromkeys(absent, F.lit(None).cast("string")),
+        }
+    )
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -51,11 +62,11 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PRICE_HEADERS)
 
 
-def read_position_csvs(spark: SparkSession, books: Mapping[str, str]) -> DataFrame:
-    """The records of a few books, given as a map from book name to file or folder."""
+def read_position_csvs(spark: SparkSession, books: Iterable[tuple[str, str]]) -> DataFrame:
+    """The records of a few books, each given as its name and a file or folder."""
     return union_books(
         tag_book(read_csv(spark, path, POSITION_HEADERS, multi_line=True), book)
-        for book, path in books.items()
+        for book, path in books
     )
 
 

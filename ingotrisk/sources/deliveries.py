@@ -73,7 +73,7 @@ def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .drop("pieces")
         .repartition(*about, "piece_no")
         .withColumn("record", F.explode("piece"))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
     )
     others = F.transform(
         "other_places",
@@ -115,6 +115,13 @@ def describe_headers(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def split_fields(record: Column) -> Column:
+    """A record's fields without their quotes; empty ones are null."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
+    return F.transform(fields.otherwise(F.split(record, ",")), lambda v: F.when(v != "", v))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Split each file into its non-empty ``records``, the first of which gives the ``header``."""
     content = F.col("content")
@@ -122,16 +129,10 @@ def _with_header(files: DataFrame) -> DataFrame:
     records = F.array_remove(F.regexp_extract_all(text.otherwise(content), F.lit(_RECORD)), "")
     about = files.drop("content").columns
     return select_where(files, content != "", *about, records.alias("records")).withColumn(
-        "header", F.transform(_fields(F.get("records", 0)), strip)
+        "header", F.transform(split_fields(F.get("records", 0)), strip)
     )
 
 
-def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
-    return F.transform(fields.otherwise(F.split(record, ",")), lambda v: F.when(v != "", v))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

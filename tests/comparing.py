@@ -4,8 +4,10 @@ from importlib import import_module
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from ingotrisk.plans.catalog import QUERIES
 from ingotrisk.sources.inputs import SCHEMAS
@@ -35,7 +37,7 @@ def run_statement(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -80,3 +82,12 @@ def _in_order(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def fetch(sql: str, data_dir: str) -> pd.DataFrame:
+    """A statement's result in pandas, as the starting point of a brute-force check."""
+    return run_statement(sql, data_dir).to_pandas()
