@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         confidence=options.confidence,
         lookback_days=options.lookback_days,
         horizon_days=options.horizon_days,
+        as_of=options.as_of,
     )
     if options.books:
         positions = read_records(csv_files.list_book_files(spark, options.books), POSITION_HEADERS)
@@ -90,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--confidence", type=float, default=default.confidence)
     report.add_argument("--lookback-days", type=int, default=default.lookback_days)
     report.add_argument("--horizon-days", type=int, default=default.horizon_days)
+    report.add_argument("--as-of", type=date.fromisoformat, help="ignore prices after this date")
     report.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
     query = commands.add_parser("query", parents=[shared], help="run a ready-made query")

@@ -20,6 +20,11 @@ def drop_last(series: Column, count: int = 1) -> Column:
     return F.slice(series, 1, F.greatest(F.size(series) - count, F.lit(0)))
 
 
+def count_below(series: Column, value: Column) -> Column:
+    """How many values are less than ``value``. Sorting is compiled, which a filter is not."""
+    return F.array_position(F.sort_array(F.array_append(series, value)), value).cast("int") - 1
+
+
 def differences(series: Column, lag: int = 1) -> Column:
     """Each value minus the one ``lag`` places before it."""
     return F.zip_with(drop_first(series, lag), drop_last(series, lag), lambda new, old: new - old)

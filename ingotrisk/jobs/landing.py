@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.operators import validation
 from ingotrisk.operators.cleaning import audit_rows, prepare_positions
+from ingotrisk.operators.relational import select_where
 from ingotrisk.session import cached, side_by_side
 from ingotrisk.sources import deliveries
 from ingotrisk.sources.csv_files import union_books
@@ -98,9 +99,13 @@ def _sort_out(screened: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows cleaned, and rejected ones as they came with their reasons."""
     accepted = StoredTable(screened.sparkSession, f"{prefix}_accepted")
     quarantine = StoredTable(screened.sparkSession, f"{prefix}_quarantine")
-    with cached(screened):
-        quarantine.replace(screened.where(F.size("reasons") > 0).select("raw.*", "reasons"))
-        accepted.replace(screened.where(F.size("reasons") == 0).drop("raw", "reasons"))
+    is_rejected = F.size("reasons") > 0
+    kept = screened.drop("raw", "reasons").columns
+    side_by_side(
+        screened.sparkSession,
+        lambda: quarantine.replace(select_where(screened, is_rejected, "raw.*", "reasons")),
+        lambda: accepted.replace(select_where(screened, ~is_rejected, *kept)),
+    )
     return accepted.read(), quarantine.read()
 
 

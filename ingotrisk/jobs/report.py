@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.jobs.landing import Landing
-from ingotrisk.operators.analysis import label_report, value_at_risk
+from ingotrisk.operators.analysis import checked_var, label_report
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO
-from ingotrisk.operators.outliers import report_outliers
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import narrow, revalue
 from ingotrisk.session import materialize, side_by_side
@@ -40,11 +39,8 @@ def run_var_report(
     landing.land(position_records, price_records)
     positions = prepare_lots(landing.positions.read(), settings.levels)
     quotes = prepare_quotes(landing.prices.read())
-    results, n_outliers, _ = side_by_side(
-        spark,
-        lambda: materialize(value_at_risk(positions, PriceHistory.from_quotes(quotes), settings)),
-        lambda: report_outliers(quotes),
-        landing.log_audit,
+    (results, n_outliers), _ = side_by_side(
+        spark, lambda: checked_var(positions, quotes, settings), landing.log_audit
     )
     report = label_report(results).withColumn("n_outliers", F.lit(n_outliers).cast("long"))
     return publish_report(report, output_dir, report_format)

@@ -21,7 +21,7 @@ from ingotrisk.sources.tables import StoredTable
 
 
 class PriceStore:
-    """Daily prices. ``outcome`` says whether the feed has ``kept``, ``updated`` or ``inserted`` one."""
+    """Daily prices, each with its ``outcome`` by the feed: kept, updated or inserted."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/daily_prices", PRICE_KEY, sort_by="price_date")
@@ -102,7 +102,7 @@ class BookStore:
 
 
 def summarize_refresh(before: DataFrame, files: DataFrame, after: DataFrame) -> DataFrame:
-    """Per book, whether a delivery ``kept``, ``replaced`` or ``added`` it, and what it now holds."""
+    """Per book, whether a delivery kept, replaced or added it, and what it now holds."""
     usable_tonnes = F.when(F.col("usable"), F.abs("net_volume"))
     parts = [
         before.select(*BOOK, F.lit(True).alias("is_before")),

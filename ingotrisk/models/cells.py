@@ -1,4 +1,4 @@
-"""Sort unit vectors into cells around learnt centres, so a search visits few cells, not all rows."""
+"""Sort unit vectors into cells around learnt centres, so that a search visits only a few."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingotrisk.operators.relational import TILE, tiles
+from ingotrisk.operators.relational import compare_in_tiles, tiles
 from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize
 
@@ -90,15 +90,10 @@ def visit_cells(
     def destinations(rows: pd.DataFrame) -> pd.Series:
         return pd.Series(list(choose(rows)))
 
-    def compare_tile(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if visitors.empty or residents.empty else compare(visitors, residents)
-
     routed = materialize(members.withColumn("cell", destinations(F.struct(*members.columns))))
     visitors = routed.withColumn("cell", F.explode("cell"))
-    left, right = tiles(visitors, members, ["cell"], row_id, tile_size)
-    # Both sides stem from one table; renaming one to its own names lets Spark tell them apart.
-    right, tile = right.toDF(*right.columns), ["cell", *TILE]
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(compare_tile, schema)
+    sides = tiles(visitors, members, ["cell"], row_id, tile_size)
+    return compare_in_tiles(sides, ["cell"], compare, schema)
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -109,7 +109,8 @@ def _liquid_contracts(holdings: DataFrame, history: PriceHistory, rules: Liquidi
     return (
         lookup(interest, history.series(), INSTRUMENT, "inner")
         .where(is_liquid)
-        .select("metal", instrument_label().alias("instrument"), "prices", max_tonnes.alias("max_tonnes"))
+        .withColumns({"instrument": instrument_label(), "max_tonnes": max_tonnes})
+        .select("metal", "instrument", "prices", "max_tonnes")
     )
 
 

@@ -99,7 +99,8 @@ def _with_peer_moves(history: PriceHistory) -> DataFrame:
     )
     ends = lookup(spans, index, ["metal", "price_date"])
     ends = lookup(ends, index.toDF("metal", "last_date", "then"), ["metal", "last_date"])
-    is_stale = F.col("last_date") < F.max("last_date").over(Window.partitionBy("metal", "price_date"))
+    same_day = Window.partitionBy("metal", "price_date")
+    is_stale = F.col("last_date") < F.max("last_date").over(same_day)
     chained = F.when(is_stale, F.col("now") - F.coalesce("then", F.lit(0.0)))
     others = F.try_divide(
         F.col("total") - F.coalesce("own_move", F.lit(0)),

@@ -27,7 +27,7 @@ _ABSURD = 0.25
 
 @dataclass(frozen=True)
 class QuoteModel:
-    """A logistic model over the evidence of :func:`describe_quotes`."""
+    """A logistic model over a quote's ``evidence``."""
 
     intercept: float
     weights: tuple[float, ...]
@@ -55,8 +55,10 @@ def score_recent_quotes(
         .agg(F.max_by("is_bad", "review_id").alias("verdict"))
     )
     is_recent = F.datediff(calendar.end, "price_date") < recent_days
-    judged = lookup(describe_quotes(quotes), verdicts, ["quote_id"])
-    relevant = materialize(judged.where(is_recent | F.col("verdict").isNotNull()))
+    levels = materialize(valid_quotes(quotes, "quote_id", F.log("mt_quote").alias("level")))
+    is_relevant = is_recent | F.col("verdict").isNotNull()
+    relevant = lookup(levels, verdicts, ["quote_id"]).where(is_relevant)
+    relevant = materialize(_with_evidence(relevant, levels))
     model = fit_quote_model(relevant.where(~is_recent))
     scored = relevant.where(is_recent).select(
         "quote_id",
@@ -69,18 +71,40 @@ def score_recent_quotes(
     return scored
 
 
-def describe_quotes(quotes: DataFrame) -> DataFrame:
-    """Each valid quote with an ``evidence`` array of how far it is from what it should be.
+def fit_quote_model(judged: DataFrame) -> QuoteModel:
+    """Fit the model to quotes with ``evidence`` and a ``verdict``."""
+    if not _has_both_verdicts(judged):
+        return _RULE_OF_THUMB
+    examples = judged.select(
+        array_to_vector(F.col("evidence")).alias("features"),
+        F.col("verdict").cast("double").alias("label"),
+    )
+    fitted = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(examples)
+    # Rounding removes the noise of summation order, so equal verdicts give equal scores.
+    weights = tuple(round(float(weight), 4) for weight in fitted.coefficients)
+    return QuoteModel(round(fitted.intercept, 4), weights)
+
+
+def area_under_roc(scored: DataFrame) -> float | None:
+    """How well ``score`` ranks bad verdicts above good ones; None without both kinds."""
+    judged = scored.where(F.col("verdict").isNotNull())
+    if not _has_both_verdicts(judged):
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    return evaluator.evaluate(judged.withColumn("label", F.col("verdict").cast("double")))
+
+
+def _with_evidence(quotes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Describe each quote by how far its logarithmic ``level`` is from what it should be.
 
     That is: from the median of the neighbouring days, from the nearer of the two adjacent days,
     from the other quotes of its day, and from its instrument's usual level.
     """
-    valid = materialize(valid_quotes(quotes, "quote_id", F.log("mt_quote").alias("level")))
     timeline, lifetime = instrument_timeline(), Window.partitionBy(*INSTRUMENT)
     offsets = [sign * n for n in range(1, _NEIGHBOURS + 1) for sign in (1, -1)]
     around = F.array(*[F.lag("day_level", offset).over(timeline) for offset in offsets])
     context = (
-        valid.where(F.col("level").isNotNull())
+        levels.where(F.col("level").isNotNull())
         .groupBy(*PRICE_KEY)
         .agg(F.avg("level").alias("day_level"))
         .withColumns(
@@ -114,36 +138,14 @@ def describe_quotes(quotes: DataFrame) -> DataFrame:
         gap("day_level"),
         _NOISE * gap("usual") / (F.col("range") + _NOISE),
     ]
-    return lookup(valid, context, PRICE_KEY).select(
+    return lookup(quotes, context, PRICE_KEY).select(
         "quote_id",
         instrument_label().alias("instrument"),
         "price_date",
+        "verdict",
         F.array(*map(surprise, distances)).alias("evidence"),
     )
 
 
-def fit_quote_model(judged: DataFrame) -> QuoteModel:
-    """Fit the model to quotes with ``evidence`` and a ``verdict``."""
-    if not _has_both_verdicts(judged):
-        return _RULE_OF_THUMB
-    examples = judged.select(
-        array_to_vector(F.col("evidence")).alias("features"),
-        F.col("verdict").cast("double").alias("label"),
-    )
-    fitted = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(examples)
-    # Rounding removes the noise of summation order, so equal verdicts give equal scores.
-    weights = tuple(round(float(weight), 4) for weight in fitted.coefficients)
-    return QuoteModel(round(fitted.intercept, 4), weights)
-
-
-def area_under_roc(scored: DataFrame) -> float | None:
-    """How well ``score`` ranks bad verdicts above good ones; None without both kinds."""
-    judged = scored.where(F.col("verdict").isNotNull())
-    if not _has_both_verdicts(judged):
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    return evaluator.evaluate(judged.withColumn("label", F.col("verdict").cast("double")))
-
-
 def _has_both_verdicts(judged: DataFrame) -> bool:
     return bool(judged.agg(F.min("verdict") != F.max("verdict")).collect()[0][0])

@@ -1,22 +1,23 @@
 """One entry point for both VaR methods: for one set of settings, or a whole table of requests."""
 
 import logging
-from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
 from ingotrisk.operators.cleaning import POSITION_TYPES, TEXT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
-from ingotrisk.operators.prices import PriceHistory
+from ingotrisk.operators.outliers import count_outliers
+from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.operators.valuation import narrow, revalue
-from ingotrisk.session import materialize_all
+from ingotrisk.session import materialize, materialize_all, side_by_side
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, TOTAL, VarSettings
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,29 @@ def value_at_risk(
     return portfolio_var(level_holdings(positions, settings.levels), history, PORTFOLIO, settings)
 
 
+def checked_var(
+    positions: DataFrame, quotes: DataFrame, settings: VarSettings = VarSettings()
+) -> tuple[DataFrame, int]:
+    """:func:`value_at_risk` from cleaned quotes, and the number of outliers among them.
+
+    Outliers are logged but stay in the VaR input. Both results share one pass of cleaning.
+    """
+    holdings, quotes = materialize_all(
+        level_holdings(positions, settings.levels),
+        quotes.select(*PRICE_KEY, "maturity", "quote_value", "mt_quote", "valid"),
+    )
+
+    def measure() -> DataFrame:
+        history = PriceHistory.from_quotes(quotes)
+        return materialize(portfolio_var(holdings, history, PORTFOLIO, settings))
+
+    results, [(n_outliers,)] = side_by_side(
+        quotes.sparkSession, measure, lambda: count_outliers(quotes, group=INSTRUMENT).collect()
+    )
+    log.info("%d quotes are price outliers", n_outliers)
+    return results, n_outliers
+
+
 def portfolio_var(
     holdings: DataFrame,
     history: PriceHistory,
@@ -56,6 +80,8 @@ def portfolio_var(
     also: tuple[str, ...] = (),
 ) -> DataFrame:
     """The VaR of holdings with any keys. ``also`` may name ``n_positions`` or ``n_instruments``."""
+    if settings.as_of:
+        history = history.until(settings.as_of)
     if settings.method == HISTORICAL:
         valuations = revalue(holdings, history.lookback(settings.lookback_days), keys)
         return historical_var(valuations, keys + also, settings.confidence)
@@ -103,8 +129,7 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
     However many requests there are, positions and quotes are read once, and requests that differ
     only in confidence or horizon share all but the last step.
     """
-    runs, levels, longest = requests
-    holdings, prices = materialize_all(level_holdings(positions, levels), history.prices)
+    holdings, prices = materialize_all(level_holdings(positions, requests.levels), history.prices)
     history = PriceHistory(prices, history.calendar)
     keys = ["request_id", *PORTFOLIO, "method"]
 
@@ -113,7 +138,8 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
         return lookup(holdings, wanted, ["level"], "inner")
 
     def run_historical(runs: DataFrame) -> DataFrame:
-        valuations = revalue(holdings_for(runs), history.lookback(longest), PORTFOLIO)
+        longest = history.lookback(requests.longest_historical_lookback)
+        valuations = revalue(holdings_for(runs), longest, PORTFOLIO)
         requested = lookup(valuations, runs, ["level"], "inner")
         windows = narrow(requested, history.calendar.end, F.col("lookback_days"))
         return historical_var(windows, keys, F.col("confidence"))
@@ -130,9 +156,10 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
             *keys, var.alias("var"), "n_obs", "status"
         )
 
-    methods = {HISTORICAL: run_historical, PARAMETRIC: run_parametric}
-    results = [run(runs.where(F.col("method") == method)) for method, run in methods.items()]
-    return reduce(DataFrame.unionByName, results)
+    is_historical = F.col("method") == HISTORICAL
+    return run_historical(requests.runs.where(is_historical)).unionByName(
+        run_parametric(requests.runs.where(~is_historical))
+    )
 
 
 def label_report(results: DataFrame) -> DataFrame:

@@ -13,13 +13,7 @@ from ingotrisk.functions.units import CENT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
-from ingotrisk.operators.valuation import (
-    calendar_values,
-    on_priced_dates,
-    revalue,
-    roll_up,
-    skip_unpriced,
-)
+from ingotrisk.operators.valuation import calendar_values, revalue, roll_up, skip_unpriced
 from ingotrisk.session import materialize, materialize_all
 from ingotrisk.settings import CONFIDENCE, TOTAL
 
@@ -74,7 +68,7 @@ def diversification_benefit(
 def incremental_var(
     holdings: DataFrame, history: PriceHistory, keys: Sequence[str], confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """The VaR of all holdings with and without each portfolio, on the dates that the total keeps."""
+    """The VaR of all holdings with and without each portfolio, on the total's kept dates."""
     parts = materialize(calendar_values(holdings, history, keys))
     whole = roll_up(parts, []).select("values").scalar()
     rest = F.zip_with("whole", "values", lambda total, own: total - own)

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingotrisk.functions.series import count_below
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -51,9 +53,9 @@ class Calendar:
         """Whether a date lies between the oldest and the newest date, inclusive."""
         return (day >= date_literal(min(self.dates, default=None))) & (day <= self.end)
 
-    def series(self, value: Column, *, absent: float | None = None, on: str = "price_date") -> Column:
+    def series(self, value: Column, *, absent: float | None = None) -> Column:
         """An aggregate that lays a group's values, at most one per date, out along the calendar."""
-        return align(collect_dated(value, on), self.array, absent)
+        return align(collect_dated(value), self.array, absent)
 
 
 def date_literal(day: date | None) -> Column:
@@ -61,6 +63,13 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def window_in(days: Column, end: Column, lookback_days: Column | int) -> dict[str, Column]:
+    """Where a lookback lies in an array of dates: after ``n_older`` of them, for ``n_inside``."""
+    reach = F.least(F.lit(lookback_days), F.lit((date.max - date.min).days))
+    n_older = count_below(days, F.date_sub(end, reach))
+    return {"n_older": n_older, "n_inside": count_below(days, F.date_add(end, 1)) - n_older}
+
+
 def collect_dated(value: Column, on: str = "price_date") -> Column:
     """An aggregate of ``(day, value)`` entries, for groups with at most one row per date."""
     return F.collect_list(F.struct(F.col(on).alias("day"), value.alias("value")))

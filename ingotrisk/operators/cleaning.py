@@ -155,22 +155,20 @@ def audit_rows(raw_positions: DataFrame, raw_prices: DataFrame) -> DataFrame:
 def profile_columns(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Per column of a type map: the rows, the nulls as landed, and the values lost in cleaning."""
     names = [name for name in types if name in raw.columns]
-    landed = F.array(*[F.col(name).isNull() for name in names])
-    cleaned = clean_table(raw.withColumn("_was_null", landed), types)
-    flags = F.arrays_zip(F.lit(names).alias("column_name"), "_was_null", landed.alias("_is_null"))
-    return (
-        cleaned.groupBy(flags.alias("flags"))
-        .count()
-        .select(F.inline("flags"), "count")
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.col("_was_null").cast("int") * F.col("count")).alias("n_null"),
-            F.sum((F.col("_is_null") & ~F.col("_was_null")).cast("int") * F.col("count")).alias(
-                "n_unreadable"
-            ),
+    was_null = F.array(*[F.col(name).isNull() for name in names])
+
+    def counts(place: int, name: str) -> Column:
+        n_null = F.count_if(F.col("_was_null")[place])
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            n_null.alias("n_null"),
+            (F.count("*") - n_null - F.count(name)).alias("n_unreadable"),
         )
-    )
+
+    cleaned = clean_table(raw.withColumn("_was_null", was_null), types)
+    profile = cleaned.agg(F.array(*[counts(*column) for column in enumerate(names)]).alias("rows"))
+    return profile.select(F.inline("rows"))
 
 
 def _in_tonnes(positions: DataFrame, units: Mapping[str, float]) -> DataFrame:

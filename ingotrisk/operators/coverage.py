@@ -19,7 +19,7 @@ from ingotrisk.session import materialize
 
 
 def calendar_coverage(quotes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per calendar date: its place, the days since the last, and how much of the market it prices."""
+    """Per calendar date: its place, the days since the last, and how much it prices."""
     day, valid = F.col("price_date"), F.col("valid")
     dated = select_where(
         quotes,

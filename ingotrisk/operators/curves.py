@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
-from ingotrisk.functions.instruments import contract_month_number, month_number
+from ingotrisk.functions.instruments import INSTRUMENT, contract_month_number, month_number
+from ingotrisk.functions.rolling import rolling_stddev
 from ingotrisk.operators.prices import (
-    PRICE_KEY,
     PriceHistory,
     instrument_timeline,
     positive_prices,
@@ -101,10 +101,19 @@ def front_month_series(prices: DataFrame, base: float = 100.0) -> DataFrame:
 
 def rolling_volatility(prices: DataFrame, spans: Sequence[int] = (20, 60)) -> DataFrame:
     """The sample deviation of each instrument's last so many returns, null until it has them."""
-    timeline = instrument_timeline()
+    in_order = F.sort_array(F.collect_list(F.struct("price_date", "daily_return")))
 
     def volatility(span: int) -> Column:
-        deviation = F.stddev_samp("daily_return").over(timeline.rowsBetween(1 - span, 0))
-        return F.when(F.row_number().over(timeline) >= span, deviation).alias(f"volatility_{span}")
+        too_early = F.array_repeat(F.lit(None), F.least(F.lit(span - 1), F.size("price_date")))
+        known = rolling_stddev(F.col("daily_return"), span)
+        return F.concat(too_early, known).alias(f"volatility_{span}")
 
-    return price_returns(prices).select(*PRICE_KEY, "daily_return", *map(volatility, spans))
+    histories = (
+        price_returns(prices)
+        .groupBy(*INSTRUMENT)
+        .agg(in_order.alias("days"))
+        .select(*INSTRUMENT, "days.price_date", "days.daily_return")
+        .select("*", *map(volatility, spans))
+    )
+    days = F.arrays_zip(*histories.drop(*INSTRUMENT).columns)
+    return histories.select(*INSTRUMENT, F.inline(days))

@@ -36,16 +36,11 @@ def mark_latest(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     return lookup(positions, latest, INSTRUMENT)
 
 
-def quotes_on_date(quotes: DataFrame, day: date | None, *columns: str) -> DataFrame:
-    """The given columns of one date's quotes that have an instrument, with or without a value."""
-    is_wanted = (F.col("price_date") == date_literal(day)) & has_instrument()
-    return select_where(quotes, is_wanted, *columns)
-
-
 def mark_on_date(positions: DataFrame, quotes: DataFrame, day: date) -> DataFrame:
     """Add the ``price`` of exactly one date; ``price_date`` says that it had any quote at all."""
+    is_wanted = (F.col("price_date") == date_literal(day)) & has_instrument()
     prices = (
-        quotes_on_date(quotes, day, *INSTRUMENT, "price_date", "mt_quote")
+        select_where(quotes, is_wanted, *INSTRUMENT, "price_date", "mt_quote")
         .groupBy(*INSTRUMENT)
         .agg(F.avg("mt_quote").alias("price"), F.max("price_date").alias("price_date"))
     )

@@ -4,7 +4,6 @@ A group's moments are aggregated and joined back rather than taken over a window
 any number of quotes is spread over many tasks.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count, product
@@ -18,8 +17,6 @@ from ingotrisk.operators.prices import PRICE_KEY, price_returns
 from ingotrisk.operators.relational import lookup, select_where
 from ingotrisk.session import materialize
 
-log = logging.getLogger(__name__)
-
 THRESHOLD = 4.0
 BY_INSTRUMENT = ("instrument",)
 
@@ -69,13 +66,6 @@ def count_outliers(
     return flagged.agg(F.count_if("is_outlier").alias("n_outliers"))
 
 
-def report_outliers(quotes: DataFrame) -> int:
-    """Log and return the number of outliers. They are only counted: they stay in the VaR input."""
-    n_outliers = count_outliers(quotes).collect()[0]["n_outliers"]
-    log.info("%d quotes are price outliers", n_outliers)
-    return n_outliers
-
-
 def screened_prices(quotes: DataFrame, calendar: Calendar) -> DataFrame:
     """The daily ``price`` on the calendar's dates, and the ``screened_price`` without outliers.
 

@@ -6,6 +6,8 @@ suit portfolios that share few instruments, such as one per metal.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrument_label
 from ingotrisk.operators.calendar import align, collect_dated
 from ingotrisk.operators.prices import PriceHistory, by_instrument
-from ingotrisk.operators.relational import lookup, matrix_cells, select_where
+from ingotrisk.operators.relational import compare_in_tiles, lookup, select_where, tiles
 from ingotrisk.session import materialize
 from ingotrisk.settings import LOOKBACK_DAYS
 
@@ -115,17 +117,30 @@ def centred_returns(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def return_covariance(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each portfolio's sample covariance matrix of daily returns, one row per cell."""
-    cells = matrix_cells(materialize(centred_returns(panel, keys)), keys, "instrument")
-    products = series.dot(F.col("returns_a"), F.col("returns_b"))
-    return cells.select(
-        *keys,
-        "instrument_a",
-        "instrument_b",
-        F.try_divide(products, F.col("n_obs_a") - 1).alias("covariance"),
-        F.col("n_obs_a").alias("n_obs"),
-    )
+def return_covariance(panel: DataFrame, keys: Sequence[str], tile_size: int = 512) -> DataFrame:
+    """Each portfolio's sample covariance matrix of daily returns, one row per cell.
+
+    A small matrix is one matrix product. A large one is cut into tiles that run side by side.
+    """
+
+    def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        n_obs = left["n_obs"].iloc[0]
+        a, b = (
+            np.stack([np.full(n_obs, np.nan) if row is None else row for row in side["returns"]])
+            for side in (left, right)
+        )
+        cells = {
+            "instrument_a": np.repeat(left["instrument"].to_numpy(), len(right)),
+            "instrument_b": np.tile(right["instrument"].to_numpy(), len(left)),
+            "covariance": (a @ b.T).ravel() / (n_obs - 1) if n_obs > 1 else np.nan,
+        }
+        return pd.DataFrame({key: left[key].iloc[0] for key in (*keys, "n_obs")} | cells)
+
+    returns = materialize(centred_returns(panel, keys))
+    cell = "instrument_a string, instrument_b string, covariance double, n_obs bigint"
+    schema = f"{returns.select(*keys).schema.toDDL()}, {cell}"
+    sides = tiles(returns, returns, keys, "instrument", tile_size)
+    return compare_in_tiles(sides, keys, multiply, schema)
 
 
 def hedge_ratios(panel: DataFrame, keys: Sequence[str]) -> DataFrame:

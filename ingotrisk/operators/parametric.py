@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
+from ingotrisk.operators.calendar import window_in
 from ingotrisk.operators.prices import PriceHistory, instrument_timeline
 from ingotrisk.operators.relational import lookup, select_where
 from ingotrisk.operators.vectors import sum_series
@@ -48,12 +49,10 @@ def holding_returns(
     """
     holdings, instruments = materialize_all(holdings, _instrument_returns(history))
     marked = lookup(holdings, instruments.select(*INSTRUMENT, "price", "quoted_on"), INSTRUMENT)
-    days, end = history.calendar.array, F.col("window_end")
     windows = (
         marked.groupBy(*keys)
         .agg(F.max("quoted_on").alias("window_end"))
-        .withColumn("n_older", F.size(F.filter(days, lambda d: F.datediff(end, d) > lookback_days)))
-        .withColumn("n_inside", F.array_position(days, end).cast("int") - F.col("n_older"))
+        .withColumns(window_in(history.calendar.array, F.col("window_end"), lookback_days))
     )
 
     def in_window(name: str) -> Column:

@@ -29,10 +29,15 @@ class PriceHistory:
     stored_series: DataFrame | None = None
 
     @classmethod
-    def from_quotes(cls, quotes: DataFrame, *, on_duplicate: str = "mean") -> PriceHistory:
-        """The history of cleaned quotes. Any dated quote, valid or not, extends the calendar."""
+    def from_quotes(
+        cls, quotes: DataFrame, calendar: Calendar | None = None, *, on_duplicate: str = "mean"
+    ) -> PriceHistory:
+        """The history of cleaned quotes. Any dated quote, valid or not, extends the calendar.
+
+        A caller who already knows that calendar saves a pass over the quotes by giving it.
+        """
         prices = daily_prices(quotes, on_duplicate=on_duplicate).select(*PRICE_KEY, "price")
-        return cls(prices, Calendar.of(quotes))
+        return cls(prices, calendar or Calendar.of(quotes))
 
     @classmethod
     def from_prices(cls, prices: DataFrame) -> PriceHistory:

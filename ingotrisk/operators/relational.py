@@ -1,7 +1,8 @@
 """Filters and joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,22 @@ def matrix_cells(frame: DataFrame, keys: Sequence[str], row_id: str, size: int =
     return rows.join(columns, [*keys, *TILE]).drop(*TILE)
 
 
+def compare_in_tiles(
+    sides: tuple[DataFrame, DataFrame],
+    keys: Sequence[str],
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Call ``compare`` with the two sides of each of :func:`tiles` in which neither is empty."""
+
+    def compare_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if left.empty or right.empty else compare(left, right)
+
+    # Renaming a side to its own names lets Spark tell two sides of the same origin apart.
+    left, right = (side.toDF(*side.columns).groupBy(*keys, *TILE) for side in sides)
+    return left.cogroup(right).applyInPandas(compare_tile, schema)
+
+
 def minute_of(time: Column) -> Column:
     """A timestamp's minute as a running number, which cuts a hot key's events into slices."""
     return F.floor(F.unix_seconds(time) / 60)

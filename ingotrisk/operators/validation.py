@@ -1,4 +1,4 @@
-"""Row-level checks. A ``reject`` is a row that risk jobs cannot use; a ``warn`` is used as it is."""
+"""Row-level checks: reasons to reject a row, and warnings about rows that are still used."""
 
 from collections.abc import Mapping
 
@@ -55,25 +55,25 @@ def position_warnings(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def quote_warnings(valid: DataFrame) -> DataFrame:
     """One row per valid quote and ``problem``: implausible, a repeat, or at odds with another."""
-    same_quote = [*PRICE_KEY, "maturity", "quote_value", "unit"]
-    variants = materialize(
-        valid.groupBy(*same_quote).agg(F.min("quote_id").alias("first_id"), F.count("*").alias("n"))
-    )
-    repeats = variants.where(F.col("n") > 1).drop("n")
-    stated = F.struct("quote_value", "unit")
-    conflicts = (
-        variants.groupBy(*PRICE_KEY)
-        .agg((F.min(stated) != F.max(stated)).alias("conflicting"))
-        .where("conflicting")
-    )
-    problems = {
+    implausible = {
         "unknown_unit": _is_none_of("unit", *QUOTE_UNITS),
         "not_positive": F.col("quote_value") <= 0,
+    }
+    # Few quotes share their instrument and date with another, and only those need comparing.
+    shared_days = valid.groupBy(*PRICE_KEY).count().where(F.col("count") > 1).select(*PRICE_KEY)
+    stated = [*PRICE_KEY, "quote_value", "unit"]
+    rivals = materialize(
+        lookup(valid.select("quote_id", "maturity", *stated), shared_days, PRICE_KEY, "left_semi")
+    )
+    firsts = rivals.groupBy(*stated, "maturity").agg(F.min("quote_id").alias("first_id"))
+    variants = rivals.select(*stated).distinct().groupBy(*PRICE_KEY).count()
+    compared = lookup(lookup(rivals, firsts, [*stated, "maturity"]), variants, PRICE_KEY)
+    at_odds = {
         "repeated": F.col("quote_id") > F.col("first_id"),
-        "conflicting": F.col("conflicting"),
+        "conflicting": F.col("count") > 1,
     }
-    return lookup(lookup(valid, repeats, same_quote), conflicts, PRICE_KEY).select(
-        "quote_id", F.explode(_failed(problems)).alias("problem")
+    return valid.select("quote_id", F.explode(_failed(implausible)).alias("problem")).union(
+        compared.select("quote_id", F.explode(_failed(at_odds)))
     )
 
 

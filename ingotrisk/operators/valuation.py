@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.series import differences, drop_first, drop_last
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.operators.calendar import Calendar, window_in
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.operators.vectors import sum_series
@@ -69,19 +69,12 @@ def revalue(holdings: DataFrame, history: PriceHistory, keys: Sequence[str]) ->
 
 def narrow(valuations: DataFrame, end: Column, lookback_days: Column | int) -> DataFrame:
     """Cut each valuation to its own window: ``end`` and the given number of days before."""
-    n_older = F.size(F.filter("dates", lambda day: F.datediff(end, day) > lookback_days))
-    n_inside = F.size(F.filter("dates", lambda day: day <= end)) - F.col("_n_older")
+    first, length = F.col("n_older") + 1, F.col("n_inside")
     return (
-        valuations.withColumn("_n_older", n_older)
-        .withColumn("_n_inside", n_inside)
-        .withColumns(
-            {
-                name: F.slice(name, F.col("_n_older") + 1, F.col("_n_inside"))
-                for name in ("dates", "values")
-            }
-        )
+        valuations.withColumns(window_in(F.col("dates"), end, lookback_days))
+        .withColumns({name: F.slice(name, first, length) for name in ("dates", "values")})
         .withColumn("pnl", differences(F.col("values")))
-        .drop("_n_older", "_n_inside")
+        .drop("n_older", "n_inside")
     )
 
 

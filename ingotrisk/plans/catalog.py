@@ -18,7 +18,18 @@ from ingotrisk.plans import (
     updates,
 )
 
-_MODULES = (reports, ingest, market, positions, quality, historical, parametric, updates, feeds, models)
+_MODULES = (
+    reports,
+    ingest,
+    market,
+    positions,
+    quality,
+    historical,
+    parametric,
+    updates,
+    feeds,
+    models,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

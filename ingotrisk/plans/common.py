@@ -2,36 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingotrisk.operators.analysis import value_at_risk
-from ingotrisk.operators.outliers import report_outliers
+from ingotrisk.operators.analysis import checked_var
 from ingotrisk.operators.panel import return_panel
-from ingotrisk.session import side_by_side
 from ingotrisk.settings import DAILY_LEVELS, VarSettings
-from ingotrisk.sources.inputs import (
-    read_history,
-    read_holdings,
-    read_lots,
-    read_prices,
-    read_quotes,
-)
+from ingotrisk.sources.inputs import read_holdings, read_lots, read_prices, read_quotes
 
 DAILY_RUN = VarSettings(levels=DAILY_LEVELS)
 METAL = ("metal",)
 
 
 def landed_var(spark: SparkSession, data_dir: str, settings: VarSettings) -> DataFrame:
-    """The VaR of the landed tables, by level."""
+    """The VaR of the landed tables by level. The number of price outliers is logged."""
     lots = read_lots(spark, data_dir, settings.levels)
-    return value_at_risk(lots, read_history(spark, data_dir), settings)
-
-
-def checked_var(spark: SparkSession, data_dir: str, settings: VarSettings) -> DataFrame:
-    """:func:`landed_var`, logging the number of price outliers on the way."""
-    results, _ = side_by_side(
-        spark,
-        lambda: landed_var(spark, data_dir, settings),
-        lambda: report_outliers(read_quotes(spark, data_dir)),
-    )
+    results, _ = checked_var(lots, read_quotes(spark, data_dir), settings)
     return results
 
 

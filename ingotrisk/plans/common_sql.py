@@ -66,7 +66,8 @@ def cleaned_quotes(source: str) -> str:
 def daily(quotes: str) -> str:
     """The daily prices of a table of cleaned quotes."""
     return f"""
-    SELECT {INSTRUMENT}, price_date, avg(mt_quote) AS price FROM {quotes} WHERE valid GROUP BY ALL"""
+    SELECT {INSTRUMENT}, price_date, avg(mt_quote) AS price
+    FROM {quotes} WHERE valid GROUP BY ALL"""
 
 
 def inputs(positions: str = "raw_positions", prices: str = "raw_prices") -> str:

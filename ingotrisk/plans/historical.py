@@ -10,7 +10,7 @@ from ingotrisk.operators import attribution, backtest, historical, outliers, val
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
-from ingotrisk.plans.common import checked_var
+from ingotrisk.plans.common import landed_var
 from ingotrisk.session import materialize_all
 from ingotrisk.settings import CONFIDENCE, DAILY_LEVELS, LOOKBACK_DAYS, TOTAL, VarSettings
 from ingotrisk.sources.inputs import (
@@ -33,7 +33,7 @@ def historical_var_by_level(
 ) -> DataFrame:
     """One-day historical VaR of the firm, each business line and each metal."""
     settings = VarSettings(levels=levels, confidence=confidence, lookback_days=lookback_days)
-    return checked_var(spark, data_dir, settings)
+    return landed_var(spark, data_dir, settings)
 
 
 def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:

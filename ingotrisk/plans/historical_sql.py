@@ -119,7 +119,8 @@ WITH {INPUTS}, {holdings(DAILY_LEVELS)}, {_ALL_HISTORY}, periods AS (
     FROM valued WHERE seq > 0 WINDOW w AS (PARTITION BY p ORDER BY seq ROWS 119 PRECEDING)
     QUALIFY seq >= 120)
 SELECT p.level, p.member, count(var) AS n_periods, max(var) AS stressed_var,
-    min(first_date) FILTER (is_worst) AS period_start, min(last_date) FILTER (is_worst) AS period_end
+    min(first_date) FILTER (is_worst) AS period_start,
+    min(last_date) FILTER (is_worst) AS period_end
 FROM portfolios LEFT JOIN (
     SELECT *, var >= max(var) OVER (PARTITION BY p) - 0.01 AS is_worst FROM periods) USING (p)
 GROUP BY ALL"""

@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingotrisk.operators import coverage, curves, marking, panel, screening
+from ingotrisk.operators import coverage, curves, panel, screening
+from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.prices import latest_prices
-from ingotrisk.operators.relational import select_where
 from ingotrisk.session import scratch_folder
 from ingotrisk.settings import LOOKBACK_DAYS
-from ingotrisk.sources.inputs import read_calendar, read_prices, read_quotes, read_window
+from ingotrisk.sources.inputs import (
+    LandedQuotes,
+    read_calendar,
+    read_prices,
+    read_quotes,
+    read_window,
+)
 from ingotrisk.sources.tables import StoredTable
 
 _QUOTE = ("quote_id", "instrument", "price_date", "mt_quote")
@@ -32,24 +38,26 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quotes_on_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The cross-section of quotes on one date, by default the newest."""
-    day = day or max(read_calendar(spark, data_dir).dates, default=None)
-    return marking.quotes_on_date(read_quotes(spark, data_dir), day, *_QUOTE)
+    landed = LandedQuotes.read(spark, data_dir)
+    chosen = Calendar((day,)) if day else landed.calendar.lookback(0)
+    return landed.on(chosen).select(*_QUOTE)
 
 
 def lookback_global(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The quotes within the lookback of the newest quote of all, as historical VaR cuts them."""
-    calendar = read_calendar(spark, data_dir).lookback(lookback_days)
-    return select_where(read_quotes(spark, data_dir), calendar.spans(F.col("price_date")), *_QUOTE)
+    landed = LandedQuotes.read(spark, data_dir)
+    return landed.on(landed.calendar.lookback(lookback_days)).select(*_QUOTE)
 
 
 def pricing_calendar(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The quote dates of the lookback, with the quotes, instruments and exchanges of each."""
-    calendar = read_calendar(spark, data_dir).lookback(lookback_days)
-    return coverage.calendar_coverage(read_quotes(spark, data_dir), calendar)
+    landed = LandedQuotes.read(spark, data_dir)
+    window = landed.calendar.lookback(lookback_days)
+    return coverage.calendar_coverage(landed.on(window), window)
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

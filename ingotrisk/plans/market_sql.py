@@ -19,8 +19,7 @@ LEFT JOIN latest USING ({INSTRUMENT})"""
 
 QUOTES_ON_DATE = f"""
 WITH {INPUTS}
-SELECT quote_id, instrument, price_date, mt_quote
-FROM quotes WHERE price_date = (FROM today) AND instrument IS NOT NULL"""
+SELECT quote_id, instrument, price_date, mt_quote FROM quotes WHERE price_date = (FROM today)"""
 
 LOOKBACK_GLOBAL = f"""
 WITH {INPUTS}

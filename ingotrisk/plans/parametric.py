@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingotrisk.operators import marking, panel, parametric
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PRICE_KEY
-from ingotrisk.plans.common import METAL, checked_var, metal_panel
+from ingotrisk.plans.common import METAL, landed_var, metal_panel
 from ingotrisk.session import materialize
 from ingotrisk.settings import (
     CONFIDENCE,
@@ -45,7 +45,7 @@ def parametric_var_by_level(
         lookback_days=lookback_days,
         horizon_days=horizon_days,
     )
-    return checked_var(spark, data_dir, settings)
+    return landed_var(spark, data_dir, settings)
 
 
 def parametric_var(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.operators import exposure, holdings, marking, screening
+from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.relational import select_where
 from ingotrisk.settings import TOTAL
 from ingotrisk.sources.inputs import (
+    LandedQuotes,
     read_calendar,
     read_history,
     read_holdings,
@@ -33,8 +35,8 @@ def mark_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_on_date(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 30)) -> DataFrame:
     """Every position at the prices of one date, with no fallback to earlier ones."""
     positions = read_positions(spark, data_dir).select(*_POSITION)
-    marked = marking.mark_on_date(positions, read_quotes(spark, data_dir), day)
-    return marking.with_values(marked).drop("gross_value")
+    quotes = LandedQuotes.read(spark, data_dir).on(Calendar((day,)))
+    return marking.with_values(marking.mark_on_date(positions, quotes, day)).drop("gross_value")
 
 
 def mark_latest_exact_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def held_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolios that the daily levels give, with their numbers of instruments and positions."""
+    """The portfolios of the daily levels, with their numbers of instruments and positions."""
     return (
         read_level_holdings(spark, data_dir)
         .groupBy(*PORTFOLIO)

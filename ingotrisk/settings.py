@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 HISTORICAL = "historical"
 PARAMETRIC = "parametric"
@@ -22,6 +23,7 @@ class VarSettings:
 
     ``levels`` holds ``Total`` or position columns, each value of which becomes a portfolio.
     ``lookback_days`` counts calendar days. Only parametric VaR is scaled to ``horizon_days``.
+    With ``as_of``, later prices are ignored; otherwise the newest quote sets the date.
     """
 
     method: str = HISTORICAL
@@ -29,6 +31,7 @@ class VarSettings:
     confidence: float = CONFIDENCE
     lookback_days: int = LOOKBACK_DAYS
     horizon_days: int = HORIZON_DAYS
+    as_of: date | None = None
 
     def __post_init__(self) -> None:
         if self.method not in (HISTORICAL, PARAMETRIC):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ingotrisk.functions.parsing import DAY_FIRST, parse_date
+from ingotrisk.functions.parsing import DAY_FIRST
 from ingotrisk.operators.cleaning import normalize_headers
 from ingotrisk.operators.relational import select_where
 from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, split_fields
@@ -107,6 +107,6 @@ def export_quotes(quotes: DataFrame, path: str, date_format: str = DAY_FIRST) ->
     return export.read().select(
         "quote_id",
         *[F.col(name).alias(f"{name}_text") for name in dates],
-        *[parse_date(F.col(name), [date_format]).alias(name) for name in dates],
+        *[F.to_date(name, date_format).alias(name) for name in dates],
         *values,
     )

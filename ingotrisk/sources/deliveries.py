@@ -75,14 +75,15 @@ def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .withColumn("record", F.explode("piece"))
         .withColumn("fields", split_fields(F.col("record")))
     )
-    others = F.transform(
-        "other_places",
-        lambda place: F.struct(header[place].alias("name"), F.get(fields, place).alias("value")),
-    )
-    return records.select(
+
+    def other_column(place: Column) -> Column:
+        return F.struct(header[place].alias("name"), _value(F.get(fields, place)).alias("value"))
+
+    listed = {name: F.get(fields, F.col("places")[n]) for n, name in enumerate(headers.values())}
+    return records.withColumns(listed).select(
         *about,
-        *[F.get(fields, F.col("places")[n]).alias(name) for n, name in enumerate(headers.values())],
-        others.alias("other_columns"),
+        *[_value(F.col(name)).alias(name) for name in listed],
+        F.transform("other_places", other_column).alias("other_columns"),
         F.when(F.size(fields) > F.size(header), F.col("record")).alias("rejected_record"),
     )
 
@@ -116,10 +117,9 @@ def describe_headers(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields without their quotes; empty ones are null."""
+    """A record's fields as they are written, quotes included."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
-    return F.transform(fields.otherwise(F.split(record, ",")), lambda v: F.when(v != "", v))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -128,11 +128,13 @@ def _with_header(files: DataFrame) -> DataFrame:
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     records = F.array_remove(F.regexp_extract_all(text.otherwise(content), F.lit(_RECORD)), "")
     about = files.drop("content").columns
-    return select_where(files, content != "", *about, records.alias("records")).withColumn(
-        "header", F.transform(split_fields(F.get("records", 0)), strip)
-    )
+    header = F.transform(split_fields(F.get("records", 0)), lambda field: strip(_value(field)))
+    split = select_where(files, content != "", *about, records.alias("records"))
+    return split.withColumn("header", header)
 
 
-def _unquote(field: Column) -> Column:
+def _value(field: Column) -> Column:
+    """A field without its quotes, or null if it is empty."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

@@ -1,8 +1,13 @@
 """The input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import (
@@ -14,7 +19,7 @@ from ingotrisk.operators.cleaning import (
     prepare_quotes,
 )
 from ingotrisk.operators.holdings import level_holdings, net_holdings
-from ingotrisk.operators.prices import PRICE_KEY, PriceHistory, daily_prices
+from ingotrisk.operators.prices import PriceHistory, daily_prices
 from ingotrisk.operators.relational import select_where
 from ingotrisk.settings import DAILY_LEVELS, LOOKBACK_DAYS
 from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, read_records
@@ -113,19 +118,53 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_prices(read_quotes(spark, data_dir))
 
 
+@dataclass(frozen=True)
+class LandedQuotes:
+    """The landed quotes with their calendar, for reading only some dates.
+
+    Dates are landed as text, which no range filter can prune. But a date has few spellings, and a
+    list of them reaches the Parquet reader, which then skips the row groups without any.
+    """
+
+    raw: DataFrame
+    calendar: Calendar
+    spellings: Mapping[str, date] | None
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, max_spellings: int = 20_000) -> LandedQuotes:
+        """Find the dates by parsing each spelling once; too many spellings are not kept."""
+        raw = read_table(spark, data_dir, "raw_prices")
+        text = F.col("price_date")
+        distinct = select_where(raw.select(text).distinct(), F.lit(True), text.alias("text"), text)
+        dated = select_where(clean_table(distinct, QUOTE_TYPES), text.isNotNull(), "*")
+        spellings = dict(dated.take(max_spellings + 1))
+        if len(spellings) > max_spellings:
+            return cls(raw, Calendar.of(dated), None)
+        return cls(raw, Calendar(tuple(sorted(set(spellings.values())))), spellings)
+
+    def on(self, calendar: Calendar) -> DataFrame:
+        """The cleaned quotes from the first to the last date of a calendar."""
+        if not self.spellings or not calendar.dates:
+            return select_where(prepare_quotes(self.raw), calendar.spans(F.col("price_date")), "*")
+        first, last = calendar.dates[0], calendar.dates[-1]
+        # Text that reads as a date holds no quote or backslash, so it is safe in a literal.
+        wanted = [f"'{text}'" for text, day in self.spellings.items() if first <= day <= last]
+        chosen = self.raw.where(f"price_date IN ({', '.join(wanted) or 'NULL'})")
+        return prepare_quotes(spread(chosen))
+
+
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
-    """The dates of the landed quotes, found by parsing each spelling once."""
-    spellings = read_table(spark, data_dir, "raw_prices").select("price_date").distinct()
-    spellings = select_where(spellings, spellings["price_date"].isNotNull(), "price_date")
-    return Calendar.of(clean_table(spellings, QUOTE_TYPES))
+    """The dates of the landed quotes."""
+    return LandedQuotes.read(spark, data_dir).calendar
 
 
 def read_history(spark: SparkSession, data_dir: str) -> PriceHistory:
     """The daily prices of the landed quotes with their calendar."""
-    prices = read_prices(spark, data_dir).select(*PRICE_KEY, "price")
-    return PriceHistory(prices, read_calendar(spark, data_dir))
+    return PriceHistory.from_quotes(read_quotes(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def read_window(spark: SparkSession, data_dir: str, days: int = LOOKBACK_DAYS) -> PriceHistory:
     """The part of the history that lies within the lookback of the newest quote."""
-    return read_history(spark, data_dir).lookback(days)
+    landed = LandedQuotes.read(spark, data_dir)
+    window = landed.calendar.lookback(days)
+    return PriceHistory.from_quotes(landed.on(window), window)

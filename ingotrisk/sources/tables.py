@@ -3,7 +3,7 @@
 Overwriting a folder in place is not safe: a stop midway loses the old rows without leaving the
 new, and a job cannot overwrite what it is reading. So every write goes to a new folder, which
 counts from the moment Spark marks it as complete. Nothing is ever changed, renamed or removed,
-and the same holds on a local disk, on HDFS and on an object store. One job writes a table at a time.
+so this needs no atomic rename from the file system. Only one job may write a table at a time.
 """
 
 import uuid
@@ -19,6 +19,9 @@ from ingotrisk.operators.relational import lookup
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 100
+
 
 @dataclass
 class StoredTable:
@@ -39,9 +42,13 @@ class StoredTable:
     options: Mapping[str, object] = field(default_factory=dict)
     max_changes: int = 16
 
+    def version(self) -> int:
+        """The number of the last completed write, or 0 before the first."""
+        return max(map(_number, self._completed()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed())
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid whatever is written later."""
@@ -59,8 +66,21 @@ class StoredTable:
         return lookup(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
 
     def matching(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with some row of ``probes`` in the ``on`` columns."""
-        return lookup(self._near(probes), probes.select(*on).distinct(), on, "left_semi")
+        """The current rows that agree with some row of ``probes`` in the ``on`` columns.
+
+        The probes are measured first, so they should be materialized. If they prove small, they
+        are broadcast and the table is not shuffled. If they have the ``sort_by`` column, only
+        their range of it is read, so it has to agree wherever the ``on`` columns do.
+        """
+        rows, wanted = self.read(), probes.select(*on).distinct()
+        row_bytes = F.octet_length(F.struct(*on).cast("string")) + _ROW_OVERHEAD_BYTES
+        if (probes.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= _MAX_BROADCAST_BYTES:
+            wanted = F.broadcast(wanted)
+        if self.sort_by in probes.columns:
+            order = F.col(self.sort_by)
+            low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
+            rows = rows.where((order >= low) & (order <= high))
+        return lookup(rows, wanted, on, "left_semi")
 
     def open_with(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started already."""
@@ -88,13 +108,6 @@ class StoredTable:
         starts = [place for place, folder in enumerate(folders) if _kind(folder) == _FULL]
         return folders[max(starts, default=0) :]
 
-    def _near(self, probes: DataFrame) -> DataFrame:
-        """The current rows, cut to the probes' range of ``sort_by`` if they have that column."""
-        if self.sort_by not in probes.columns:
-            return self.read()
-        low, high = (probes.agg(end(self.sort_by)).scalar() for end in (F.min, F.max))
-        return self.read().where((F.col(self.sort_by) >= low) & (F.col(self.sort_by) <= high))
-
     def _change(self, rows: DataFrame, kind: str) -> None:
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key to take changes")
@@ -104,13 +117,11 @@ class StoredTable:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((_number(folder) for folder in self._completed()), default=0) + 1
+        folder = f"{self.path}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
-            f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}", partitionBy=self.partition_by
-        )
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
         self.schema = rows.schema
 
     def _load(self, folder: str) -> DataFrame:

@@ -16,13 +16,7 @@ from ingotrisk.operators.cleaning import (
     prepare_positions,
     prepare_quotes,
 )
-from ingotrisk.operators.holdings import (
-    BOOK,
-    PORTFOLIO,
-    level_holdings,
-    net_holdings,
-    usable_positions,
-)
+from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings, net_holdings
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory, valid_quotes
 from ingotrisk.operators.relational import asof_join, lookup, select_where
 from ingotrisk.session import materialize, side_by_side
@@ -30,40 +24,62 @@ from ingotrisk.settings import VarSettings
 from ingotrisk.sources.tables import StoredTable
 from ingotrisk.streaming.base import HOUR, FeedJob, is_intraday
 
+_TONNES = ("net_volume", "gross_volume")
+_EXACT = "decimal(38, 14)"
+
 
 class BookHoldings(FeedJob):
     """Keep every book's holdings current from the position feed.
 
-    The holdings that a batch touches are netted anew from the stored positions. Adding and
-    subtracting volumes instead would let rounding errors build up for as long as the job lives.
+    A changed position's old tonnes leave their holding and its new ones join theirs. The sums are
+    kept as decimals, so they do not drift however long the job runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, raw_positions: DataFrame) -> None:
         super().__init__(spark, folder)
         self.positions = PositionStore(spark, folder)
         self.holdings = StoredTable(spark, f"{folder}/book_holdings", and_instrument(BOOK))
+        opening = _exact_holdings(prepare_lots(raw_positions, BOOK)).withColumn("step", F.lit(0))
         side_by_side(
             spark,
             lambda: self.positions.open_with(raw_positions),
-            lambda: self.holdings.open_with(net_holdings(prepare_lots(raw_positions, BOOK), BOOK)),
+            lambda: self.holdings.open_with(opening),
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.positions.merge(batch, before_write=self._renet)
+        self.positions.merge(batch, before_write=self._move_holdings)
 
     def result(self) -> DataFrame:
-        return self.holdings.read().where(F.col("n_positions").isNotNull())
-
-    def _renet(self, winners: DataFrame) -> None:
-        key = self.holdings.key
-        old_rows = winners.select(*[f"replaces.{name}" for name in POSITION_TYPES])
-        both_sides = prepare_positions(winners.select(*POSITION_TYPES).unionByName(old_rows))
-        touched = usable_positions(both_sides, BOOK).select(*key).distinct()
-        stored = self.positions.table.read()
-        after = changes.overlay(stored, winners.drop("replaces"), changes.POSITION_KEY)
-        netted = net_holdings(prepare_lots(changes.open_positions(after), BOOK), BOOK)
-        # A holding with no position left is stored with null amounts, to displace its old row.
-        self.holdings.upsert(lookup(touched, netted, key))
+        held = self.holdings.read().where(F.col("n_positions") > 0).drop("step")
+        return held.withColumns({name: F.col(name).cast("double") for name in _TONNES})
+
+    def _move_holdings(self, winners: DataFrame) -> None:
+        key, amounts = self.holdings.key, [*_TONNES, "n_positions"]
+        joining = changes.open_positions(winners).select(*POSITION_TYPES)
+        leaving = changes.open_positions(winners.select("replaces.*")).select(*POSITION_TYPES)
+        moved = joining.withColumn("joins", F.lit(True)).unionByName(
+            leaving.withColumn("joins", F.lit(False))
+        )
+        signed = {
+            name: F.when(F.col("joins"), F.col(name)).otherwise(-F.col(name)) for name in amounts
+        }
+        netted = _exact_holdings(prepare_positions(moved), "joins")
+        differences = materialize(netted.withColumns(signed))
+        # The step only advances once the positions are written. If the job stopped just before
+        # that, the holdings already bear this step, and must not take the differences again.
+        step = self.positions.table.version()
+        self.holdings.upsert(
+            self.holdings.matching(differences, key)
+            .unionByName(differences, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(
+                *[F.sum(name).cast(_EXACT).alias(name) for name in _TONNES],
+                F.sum("n_positions").alias("n_positions"),
+                F.coalesce(F.max("step"), F.lit(0)).alias("step"),
+            )
+            .where(F.col("step") < step)
+            .withColumn("step", F.lit(step))
+        )
 
 
 class PricingReadiness(FeedJob):
@@ -197,6 +213,11 @@ class LiveVar(FeedJob):
         return self.published.read()
 
 
+def _exact_holdings(positions: DataFrame, *keys: str) -> DataFrame:
+    holdings = net_holdings(positions, [*BOOK, *keys])
+    return holdings.withColumns({name: F.col(name).cast(_EXACT) for name in _TONNES})
+
+
 def _periods(messages: DataFrame, start: Column, end: Column) -> DataFrame:
     """Per instrument, the period that covers ``start`` to ``end`` of all its messages."""
     return messages.groupBy("instrument").agg(F.min(start).alias("start"), F.max(end).alias("end"))

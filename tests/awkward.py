@@ -156,7 +156,7 @@ def _garbled(chance: random.Random, row: dict, day: date, price: float) -> list[
         [row, row | {"maturity": f"{month}/1/{year}"}],
         [row | {"price_date": day.isoformat(), "metal": f"\t{row['metal']}{NO_BREAK_SPACE}"}],
         [row | {"price_date": f"{WIDE_SPACE}{day:%m/%d/%Y} "}],
-        [row, row | {"price_date": "TBD"}, row | {"exchange": " "}, row | {"maturity": "2/30/2027"}],
+        [row, *(row | unreadable for unreadable in _UNREADABLE_KEYS)],
         [row | {"quote_value": chance.choice(["nan", "1.2.3", "12d", "1e999", None])}],
         [row | {"quote_value": f"{price:.2f}", "unit": None}] * 2,
     ]
@@ -275,6 +275,8 @@ def _rows(table: str, values: list[tuple]) -> list[dict]:
     return [dict(zip(names, (number, *row))) for number, row in enumerate(values, 1)]
 
 
+_UNREADABLE_KEYS = [{"price_date": "TBD"}, {"exchange": " "}, {"maturity": "2/30/2027"}]
+
 _REVIEWS = [(1, True), (1, False), (1, None), (2, None), (3, False), (99999, True)]
 
 _LIMITS = [

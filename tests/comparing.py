@@ -1,5 +1,6 @@
 """Compare a query's result with what its DuckDB statement returns."""
 
+import re
 from importlib import import_module
 
 import duckdb
@@ -43,7 +44,7 @@ def run_statement(sql: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and types, and the same rows in any order."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -72,10 +73,9 @@ def _tolerance(column: str) -> float:
     return TONNES_TOLERANCE if words & {"tonnes", "volume"} else RATIO_TOLERANCE
 
 
-def _type_name(kind: pa.DataType) -> str:
-    if pa.types.is_list(kind):
-        return f"list<{kind.value_type}>"
-    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    """The column types without time zones or the names of list elements."""
+    return [re.sub(r"\[us.*|\w+: | not null", "", str(kind)) for kind in table.schema.types]
 
 
 def _in_order(table: pa.Table) -> pa.Table:

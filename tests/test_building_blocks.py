@@ -16,9 +16,9 @@ from ingotrisk.operators.graphs import connected_components
 from ingotrisk.operators.relational import TILE, asof_join, lookup, matrix_cells, tiles
 from ingotrisk.operators.vectors import gram_matrices, sum_series
 from ingotrisk.session import materialize, scratch_folder, shared_folder
-from ingotrisk.sources.inputs import read_holdings
+from ingotrisk.sources.inputs import LandedQuotes, read_holdings
 from tests.building import frame, rows_of
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_rows, assert_same_table
 
 
 def test_series_are_summed_across_block_boundaries(spark):
@@ -61,7 +61,8 @@ def test_the_asof_join_agrees_with_a_search_of_all_ticks(spark):
     joined = asof_join(frame(spark, schema, events), frame(spark, schema, ticks), ["k"], "at", 100)
 
     def last_tick(key, time):
-        fresh = [tick for tick in ticks if tick[0] == key and 0 <= (time - tick[1]).total_seconds() <= 100]
+        oldest = time - timedelta(seconds=100)
+        fresh = [tick for tick in ticks if tick[0] == key and oldest <= tick[1] <= time]
         return max(fresh)[2] if fresh else None
 
     expected = {number: last_tick(key, time) for key, time, number in events}
@@ -75,7 +76,8 @@ def test_tiles_split_a_large_group_and_cover_each_cell_once(spark):
     expected = [pair for ids in members.values() for pair in product(ids, ids)]
     assert rows_of(cells) == sorted(expected, key=repr)
     left, _ = tiles(table, table, ["k"], "id", size=8)
-    assert dict(left.groupBy("k").agg(F.count_distinct(*TILE)).collect()) == {"large": 25, "small": 1}
+    n_tiles = dict(left.groupBy("k").agg(F.count_distinct(*TILE)).collect())
+    assert n_tiles == {"large": 25, "small": 1}
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
@@ -103,6 +105,15 @@ def test_netting_reads_only_the_columns_that_it_needs(spark, awkward_dir, capsys
     assert "source_book" in read and "strategy" not in read and "position_id" not in read
 
 
+def test_a_lookback_reaches_the_scan_unless_spellings_are_too_many(spark, awkward_dir, capsys):
+    listed, unlisted = (LandedQuotes.read(spark, awkward_dir, limit) for limit in (20_000, 10))
+    assert unlisted.spellings is None and unlisted.calendar == listed.calendar
+    window = listed.calendar.lookback(30)
+    assert_same_rows(listed.on(window), unlisted.on(window))
+    listed.on(window).explain("formatted")
+    assert "PushedFilters: [In(price_date" in capsys.readouterr().out
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
     lineage = materialize(spark.range(3))._jdf.queryExecution().toRdd().toDebugString()

@@ -1,4 +1,4 @@
-"""Text, numbers and dates. The inputs are made up for the tests, and many are corrupt on purpose."""
+"""Text, numbers and dates. The inputs are made up for the tests, many corrupt on purpose."""
 
 import math
 import re
@@ -51,7 +51,8 @@ def plain_number(text):
 
 def test_dates_follow_the_two_formats_exactly(spark):
     pieces = ["", "0", "1", "01", "001", "2", "12", "13", "29", "31", "+1", "1 ", "1T", "1-1", "٣"]
-    years = ["2024", "2025", "0001", "0000", "9999", "26", "12026", "+2026", "-2026", "2026 ", "2026T"]
+    years = ["2024", "2025", "0001", "9999"]
+    years += ["0000", "26", "12026", "+2026", "-2026", "2026 ", "2026T"]
     texts = [f"{m}/{d}/{y}" for m, d, y in product(pieces, pieces, years)]
     texts += [f"{y}-{m}-{d}" for m, d, y in product(pieces, pieces, years)]
     texts += ["", "TBD", "45291", "2026", "1/2026", "1/1/1/2026", "2026-01-02 03:04", "10/10/1582"]
@@ -60,7 +61,8 @@ def test_dates_follow_the_two_formats_exactly(spark):
 
 def test_numbers_are_finite_decimals(spark):
     texts = ["".join(chars) for n in range(5) for chars in product("1.,-e d\xa0", repeat=n)]
-    texts += ["1,234.5", "nan", "NaN", "Infinity", "1e999", "0x1p3", "0X1P3", "1_0", "1f", "١٢", "+7"]
+    texts += ["1,234.5", "+7", "nan", "NaN", "Infinity", "1e999"]
+    texts += ["0x1p3", "0X1P3", "1_0", "1f", "١٢"]
     assert cleaned(spark, NUMBER, texts) == {text: plain_number(text) for text in texts}
 
 
@@ -71,7 +73,8 @@ def test_text_loses_only_the_white_space_at_its_ends(spark, texts):
 
 
 def test_other_date_formats_can_be_given(spark):
-    got = cleaned(spark, DATE, ["04.03.2026", "20260304", "3/4/2026"], date_formats=["d.M.yyyy", "yyyyMMdd"])
+    formats = ["d.M.yyyy", "yyyyMMdd"]
+    got = cleaned(spark, DATE, ["04.03.2026", "20260304", "3/4/2026"], date_formats=formats)
     assert got == {"04.03.2026": date(2026, 3, 4), "20260304": date(2026, 3, 4), "3/4/2026": None}
 
 

@@ -1,4 +1,4 @@
-"""Reading and writing CSV. The files are made up for the tests, and some are malformed on purpose."""
+"""Reading and writing CSV. The files are made up for the tests, some malformed on purpose."""
 
 import csv
 import io
@@ -63,11 +63,13 @@ def test_odd_files(spark):
         (2, "next", "2"),
     ]
     assert rows_of(deliveries.rejected(records)) == [(0, ",,,"), (0, "5,6,7,8")]
-    assert records.where("b = '1' AND file_id = 0").first()["other_columns"] == [("a", "2"), ("B", "3")]
+    first = records.where("b = '1' AND file_id = 0").first()
+    assert first["other_columns"] == [("a", "2"), ("B", "3")]
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
-    names = ['a,"b"', "two\nlines", "two\r\nlines", "a\rb", "back\\slash\\", "\x01edge\x01", '""', "#Ø"]
+    names = ['a,"b"', '""', "#Ø", "two\nlines", "two\r\nlines", "a\rb"]
+    names += ["back\\slash\\", "\x01edge\x01"]
     rows = [
         quote("steady", END, 0, metal=name, quote_id=number, quote_value=f"{0.1 * number}e-7")
         for number, name in enumerate(names)

@@ -55,7 +55,8 @@ def check_proxies(result, vectors, required_share):
     for instrument, rows in got.groupby("instrument"):
         assert rows["proxy"].is_unique and rows["similarity"].is_monotonic_decreasing
         np.testing.assert_allclose(rows["similarity"], cosines.loc[instrument, rows["proxy"]])
-        shortfalls += list(cosines.loc[instrument].dropna().nlargest(3).to_numpy() - rows["similarity"])
+        best = cosines.loc[instrument].dropna().nlargest(3).to_numpy()
+        shortfalls += list(best - rows["similarity"])
     assert np.mean(np.array(shortfalls) <= 0.03) >= required_share
 
 
@@ -147,7 +148,7 @@ def test_factor_var_splits_parametric_var_along_the_principal_components(spark,
         residual = np.linalg.lstsq(design, own["move"])[1][0]
         unexplained = residual / (own["move"].var() * (len(own) - 1))
         assert row["specific_var"] == pytest.approx(row["parametric_var"] * unexplained**0.5)
-        assert np.hypot(row["common_var"], row["specific_var"]) == pytest.approx(row["parametric_var"])
+        assert np.hypot(row.common_var, row.specific_var) == pytest.approx(row.parametric_var)
 
 
 def test_garch_beats_every_point_of_a_grid(spark, data_dir):
@@ -167,7 +168,8 @@ def test_garch_beats_every_point_of_a_grid(spark, data_dir):
         if len(returns) >= 100 and np.abs(returns).max() > 1e-9:
             fit = got.pop(instrument)
             assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
-            assert (fit.n_obs, fit.long_variance) == pytest.approx((len(returns), np.mean(returns**2)))
+            assert fit.n_obs == len(returns)
+            assert fit.long_variance == pytest.approx(np.mean(returns**2))
             assert fit[-2:] == pytest.approx(evaluate(returns, fit.alpha, fit.beta))
             assert fit.log_likelihood >= evaluate(returns, *grid)[0].max() - 1e-6
     assert not got
@@ -179,11 +181,13 @@ def area_under_roc(scores, is_bad):
 
 
 def test_quote_scores_beat_the_z_score_and_ignore_recent_verdicts(spark, sample_dir):
-    got = models.bad_quote_classifier(spark, sample_dir).toPandas().set_index("quote_id").sort_index()
+    got = models.bad_quote_classifier(spark, sample_dir).toPandas()
+    got = got.set_index("quote_id").sort_index()
     z_scores = fetch(quality_sql.ZSCORE_OUTLIERS, sample_dir).set_index("quote_id")["z_score"]
     judged = got.assign(baseline=z_scores.abs().fillna(0)).dropna(subset="verdict")
     is_bad = judged["verdict"].astype(bool)
-    assert area_under_roc(judged["score"], is_bad) > max(0.95, area_under_roc(judged["baseline"], is_bad))
+    baseline = area_under_roc(judged["baseline"], is_bad)
+    assert area_under_roc(judged["score"], is_bad) > max(0.95, baseline)
 
     is_recent = F.col("quote_id").isin(judged.index.tolist())
     reviews = read_table(spark, sample_dir, "quote_reviews")
@@ -244,7 +248,8 @@ def test_imputed_prices_beat_carrying_the_last_one_forward(spark, data_dir):
         FROM positive SEMI JOIN usable USING ({INSTRUMENT}), calendar days(day)
         WHERE (FROM today) - day < 90 GROUP BY {INSTRUMENT}, day HAVING last_price IS NOT NULL"""
     got = models.missing_price_imputation(spark, data_dir).toPandas()
-    got, expected = (t.set_index(list(PRICE_KEY)).sort_index() for t in (got, fetch(days, data_dir)))
+    expected = fetch(days, data_dir)
+    got, expected = (table.set_index(list(PRICE_KEY)).sort_index() for table in (got, expected))
     pd.testing.assert_frame_equal(got[expected.columns], expected)
     assert (got["estimate"] > 0).all()
     has_peers = got.groupby(["metal", "price_date"])["actual_price"].transform("count") > 1

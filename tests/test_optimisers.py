@@ -54,7 +54,8 @@ def test_unwinding_agrees_with_trying_every_holding(spark, request, tables):
             pnl = pnl.drop(columns=closed)
     got = sorted(models.greedy_unwind(spark, data_dir).fillna("").collect())
     assert [row[:3] for row in got] == [row[:3] for row in sorted(expected)]
-    np.testing.assert_allclose(*([row[3:] for row in sorted(rows)] for rows in (got, expected)), atol=1e-4)
+    amounts = ([row[3:] for row in sorted(rows)] for rows in (got, expected))
+    np.testing.assert_allclose(*amounts, atol=1e-4)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -71,7 +72,8 @@ def test_risk_parity_gives_equal_shares(spark, request, tables):
         covariance = 0.9 * metals.cov() + 0.1 * np.diag(metals.var())
         risk = rows["scale_factor"] * (covariance @ rows["scale_factor"])
         assert (rows["scale_factor"] > 0).all() and rows["scale_factor"].mean() == pytest.approx(1)
-        np.testing.assert_allclose([risk / risk.sum(), rows["risk_share"]], 1 / len(rows), rtol=1e-8)
+        shares = [risk / risk.sum(), rows["risk_share"]]
+        np.testing.assert_allclose(shares, 1 / len(rows), rtol=1e-8)
     assert not got
 
 
@@ -104,11 +106,13 @@ def test_the_first_hedge_is_close_to_the_best_of_every_size(spark, awkward_dir):
     inputs = read_holdings(spark, awkward_dir, BOOK), read_window(spark, awkward_dir), BOOK
     hedges = minimum_risk_hedge(*inputs, n_trades=1, liquidity=Liquidity(0.9, 1, 100.0))
     check_hedges(hedges, awkward_dir, "source_book")
-    assert not {"Nickel_Feb-2026_ORVX", "Nickel_Jun-2027_ORVX"} & set(hedges.toPandas()["instrument"])
+    traded = set(hedges.toPandas()["instrument"])
+    assert not traded & {"Nickel_Feb-2026_ORVX", "Nickel_Jun-2027_ORVX"}
 
     pnl = holding_pnl(awkward_dir)[""]
     moves = price_table(awkward_dir).loc[pnl.index, pnl.columns].diff().iloc[1:].to_numpy()
-    outcomes = pnl.iloc[1:].sum(axis=1).to_numpy() + np.multiply.outer(range(-9000, 9000, 5), moves.T)
+    every_trade = np.multiply.outer(range(-9000, 9000, 5), moves.T)
+    outcomes = pnl.iloc[1:].sum(axis=1).to_numpy() + every_trade
     best = -np.quantile(outcomes, 0.01, axis=-1).max()
     trade = hedges.where("source_book IS NULL").first()
     assert trade["var_before"] - trade["var_after"] >= 0.98 * (trade["var_before"] - best)

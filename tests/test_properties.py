@@ -51,7 +51,8 @@ def test_parametric_var_equals_the_quadratic_form_of_the_full_matrix(spark, samp
         panel = prices.filter(set(book["label"])).dropna(how="all")
         panel = panel[[(panel.index[-1] - day).days <= 365 for day in panel.index]]
         covariance = panel.dropna(axis=1, how="all").ffill().dropna().pct_change().cov()
-        weights = book.groupby("label")["value"].sum()[covariance.columns] / book["value"].abs().sum()
+        exposures = book.groupby("label")["value"].sum()[covariance.columns]
+        weights = exposures / book["value"].abs().sum()
         value = (book["net_volume"].abs() * book["price"]).sum()
         expected = value * NormalDist().inv_cdf(0.95) * np.sqrt(weights @ covariance @ weights)
         assert result["var"] == pytest.approx(expected, abs=0.0051)

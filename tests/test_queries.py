@@ -42,7 +42,7 @@ def outcomes(request, spark):
         plan = result._jdf.queryExecution().executedPlan().toString()
         return rows, run_statement(STATEMENTS[name], data_dir), plan
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
     pool = ThreadPoolExecutor(5)
     yield {
         (tables, name): pool.submit(run, request.getfixturevalue(tables), name)

@@ -74,14 +74,16 @@ def test_small_distinct_counts_are_exact(spark, awkward_dir):
             count(DISTINCT ({INSTRUMENT})), count(DISTINCT (source_book, {INSTRUMENT}))
         FROM ({by_level("Total", "business_line", "strategy", "exchange")}) GROUP BY ALL"""
     expected = fetch(exact, awkward_dir).itertuples(index=False, name=None)
-    assert rows_of(positions.approx_distinct_holdings(spark, awkward_dir)) == sorted(expected, key=repr)
+    got = positions.approx_distinct_holdings(spark, awkward_dir)
+    assert rows_of(got) == sorted(expected, key=repr)
 
 
 def test_large_distinct_counts_are_close_and_blind_to_repeats_and_order(spark):
     book, metal = (F.col("id") % 50_000).cast("string"), (F.col("id") % 3).cast("string")
     constant = {name: F.lit("x") for name in ("maturity_month", "exchange")}
     held = spark.range(0, 150_000, 1, 1).withColumns(
-        {"source_book": book, "metal": metal, "net_volume": F.lit(1), "usable": F.lit(True)} | constant
+        {"source_book": book, "metal": metal, "net_volume": F.lit(1), "usable": F.lit(True)}
+        | constant
     )
     once, twice = (
         distinct_holdings(table, ["Total"]).first()[3:]

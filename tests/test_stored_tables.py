@@ -108,7 +108,8 @@ def test_replacing_books_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_a_backfill_resumes_and_can_redo_one_date(spark, awkward_dir, tmp_path):
-    inputs = read_level_holdings(spark, awkward_dir), read_history(spark, awkward_dir), str(tmp_path)
+    holdings = read_level_holdings(spark, awkward_dir)
+    inputs = holdings, read_history(spark, awkward_dir), str(tmp_path)
     with stop_at_write(2), pytest.raises(Stopped):
         backfill_var_history(*inputs, dates_per_write=10)
     backfill_var_history(*inputs)

@@ -29,7 +29,8 @@ def deliver(folder, part):
     """Add one of two overlapping halves of the shuffled feeds."""
     for name in FEEDS:
         rows = awkward.tables()[name]
-        awkward.write_table(folder / f"{name}.parquet/{part}.parquet", name, rows[part::2] + rows[:part])
+        half = rows[part::2] + rows[:part]
+        awkward.write_table(folder / f"{name}.parquet/{part}.parquet", name, half)
 
 
 @pytest.fixture
@@ -47,7 +48,8 @@ def test_a_job_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir,
     deliver(data_dir, 0)
     run()
     deliver(data_dir, 1)
-    with stop_at_write(JOBS[name], after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    stop = stop_at_write(JOBS[name], after=True)
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     expected = run_statement(getattr(feeds_sql, name.upper()), awkward_dir)
     assert_same_table(run().toArrow(), expected)

@@ -69,7 +69,8 @@ def measure(positions, history, **settings):
     ],
 )
 def test_var_by_level(positions, history, method, lookback_days, expected):
-    got = measure(positions, history, method=method, levels=DAILY_LEVELS, lookback_days=lookback_days)
+    settings = {"method": method, "levels": DAILY_LEVELS, "lookback_days": lookback_days}
+    got = measure(positions, history, **settings)
     assert got == {member: pytest.approx(pair) for member, pair in zip(MEMBERS, expected)}
 
 
@@ -80,7 +81,8 @@ def test_only_parametric_var_is_scaled_to_the_horizon(positions, history, method
 
 
 def test_a_past_date_sees_no_later_price(positions, history):
-    assert measure(positions, history.until(date(2025, 1, 8)), levels=["Total"]) == {"Total": (38, 1)}
+    got = measure(positions, history, levels=["Total"], as_of=date(2025, 1, 8))
+    assert got == {"Total": (38, 1)}
 
 
 def test_any_column_is_a_level_and_unknown_ones_are_skipped(positions, history, caplog):
