@@ -26,8 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ingotrisk").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        result = options.run(build_session(options.master), options)
+        result = options.run(spark, options)
     except ValueError as problem:
         parser.error(str(problem))
     result.show(options.show, truncate=40)

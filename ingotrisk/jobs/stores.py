@@ -82,7 +82,7 @@ class BookStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/books", BOOK)
-        self.rejected = StoredTable(spark, f"{folder}/rejected_positions", ["file_id"])
+        self.rejected = StoredTable(spark, f"{folder}/book_rejects", ["file_id"])
 
     def open_with(self, raw_positions: DataFrame) -> None:
         """Start from this snapshot, unless the table has been started already."""
@@ -134,6 +134,11 @@ def _books(rows: DataFrame) -> DataFrame:
 
 
 def _book_rows(positions: DataFrame) -> DataFrame:
-    return positions.select(*POSITION_TYPES).withColumns(
+    """Positions under their trimmed book name, with whichever id says where they came from."""
+    origin = [
+        F.col(name) if name in positions.columns else F.lit(None).cast("long").alias(name)
+        for name in ("position_id", "file_id")
+    ]
+    return positions.select(*origin, *POSITION_TYPES).withColumns(
         {"source_book": clean_text(F.col("source_book")), "is_position": F.lit(True)}
     )

@@ -17,7 +17,7 @@ from ingotrisk.models.similarity import return_vectors
 from ingotrisk.operators import parametric
 from ingotrisk.operators.panel import centred_returns
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup, split_by_size
+from ingotrisk.operators.relational import MAX_IN_TASK, lookup, split_by_size
 from ingotrisk.operators.vectors import gram_matrices
 from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import CONFIDENCE, LOOKBACK_DAYS
@@ -26,7 +26,7 @@ _MIN_TRACE = 1e-15
 
 
 def curve_factors(
-    panel: DataFrame, keys: Sequence[str], n_factors: int = 3, max_in_task: int = 2000
+    panel: DataFrame, keys: Sequence[str], n_factors: int = 3, max_in_task: int = MAX_IN_TASK
 ) -> DataFrame:
     """The leading eigenvalues and eigenvectors of each portfolio's return covariance matrix.
 

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
+from ingotrisk.operators.calendar import align
 from ingotrisk.operators.prices import (
     PRICE_KEY,
     PriceHistory,
+    by_instrument,
+    instrument_lifetime,
     instrument_timeline,
     positive_prices,
 )
 from ingotrisk.operators.relational import lookup
 from ingotrisk.session import materialize
+from ingotrisk.settings import LOOKBACK_DAYS
 
 log = logging.getLogger(__name__)
 
@@ -37,34 +41,14 @@ def impute_prices(held: DataFrame, history: PriceHistory, test_days: int = 90) -
     """
     is_test = F.datediff(history.calendar.end, "price_date") < test_days
     days = lookup(_with_peer_moves(history), held.select(*INSTRUMENT), INSTRUMENT, "left_semi")
-    before = instrument_timeline().rowsBetween(Window.unboundedPreceding, -1)
-    own, peers, lead = F.col("own_move") * _UNIT, F.col("peer_move"), F.col("lead")
-    deviation = F.when(F.col("price").isNotNull(), F.coalesce(own - peers, F.lit(0.0)))
-    days = days.withColumn(
-        "lead", F.coalesce(F.last(deviation, ignorenulls=True).over(before), F.lit(0.0))
-    )
-
-    def learnt(product: Column) -> Column:
-        taught = F.when(~is_test & own.isNotNull(), product).otherwise(0.0)
-        return F.sum(taught).over(Window.partitionBy(*INSTRUMENT))
-
-    days = days.withColumns(
-        {
-            "pp": learnt(peers * peers) + _RIDGE,
-            "pl": learnt(peers * lead),
-            "ll": learnt(lead * lead) + _RIDGE,
-            "po": learnt(peers * own) + _RIDGE,
-            "lo": learnt(lead * own),
-        }
-    )
-    pp, pl, ll, po, lo = map(F.col, ("pp", "pl", "ll", "po", "lo"))
-    move = ((ll * po - pl * lo) * peers + (pp * lo - pl * po) * lead) / (pp * ll - pl * pl)
     estimates = materialize(
-        days.where(is_test).select(
+        _with_predicted_move(days, learn_from=~is_test)
+        .where(is_test)
+        .select(
             *PRICE_KEY,
             "last_price",
             F.col("price").alias("actual_price"),
-            (F.col("last_price") * F.exp(move)).alias("estimate"),
+            (F.col("last_price") * F.exp("predicted_move")).alias("estimate"),
         )
     )
     log.info("Median relative error: %s estimated, %s carried forward", *median_errors(estimates))
@@ -77,8 +61,26 @@ def median_errors(estimates: DataFrame) -> tuple[float | None, float | None]:
     return tuple(estimates.agg(*[F.percentile_approx(error, 0.5) for error in errors]).collect()[0])
 
 
+def _with_predicted_move(days: DataFrame, learn_from: Column) -> DataFrame:
+    """Ridge regression per instrument of its own move on its peers' move and on its ``lead``."""
+    own, peers, lead = F.col("own_move") * _UNIT, F.col("peer_move"), F.col("lead")
+    before = instrument_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    deviation = F.when(F.col("price").isNotNull(), F.coalesce(own - peers, F.lit(0.0)))
+    last_deviation = F.coalesce(F.last(deviation, ignorenulls=True).over(before), F.lit(0.0))
+
+    def total(product: Column) -> Column:
+        taught = F.when(learn_from & own.isNotNull(), product).otherwise(0.0)
+        return F.sum(taught).over(instrument_lifetime())
+
+    # The normal equations [[a, b], [b, c]] @ weights = [u, v], solved by Cramer's rule.
+    a, b, c = total(peers * peers) + _RIDGE, total(peers * lead), total(lead * lead) + _RIDGE
+    u, v = total(peers * own) + _RIDGE, total(lead * own)
+    move = ((c * u - b * v) * peers + (a * v - b * u) * lead) / (a * c - b * b)
+    return days.withColumn("lead", last_deviation).withColumn("predicted_move", move)
+
+
 def _with_peer_moves(history: PriceHistory) -> DataFrame:
-    """Every instrument on every date after its first price, with its own and its peers' move.
+    """The rows of :func:`_own_moves`, each with its peers' move since the same last date.
 
     The peers are the metal's other instruments that were priced at both ends of the same span.
     Failing those, the metal's daily mean moves are chained over the span.
@@ -112,15 +114,23 @@ def _with_peer_moves(history: PriceHistory) -> DataFrame:
 
 
 def _own_moves(history: PriceHistory) -> DataFrame:
-    calendar = history.calendar
-    cells = F.arrays_zip(calendar.array.alias("price_date"), F.col("prices").alias("price"))
+    """Each instrument's lookback dates after its first price, with its last price before each."""
+    window = history.calendar.lookback(LOOKBACK_DAYS)
+    price, is_inside = F.col("price"), window.spans(F.col("price_date"))
+    entry = F.struct(F.col("price_date").alias("day"), price.alias("value"))
+    lookback = F.arrays_zip(
+        window.array.alias("day"), align(F.col("inside"), window.array).alias("value")
+    )
     before = instrument_timeline().rowsBetween(Window.unboundedPreceding, -1)
-    price, move = F.col("price"), F.log(F.col("price") / F.col("last_price"))
+    move = F.log(price / F.col("last_price"))
     return (
-        PriceHistory(positive_prices(history.prices), calendar)
-        .series()
-        .select(*INSTRUMENT, F.inline(cells))
-        .withColumn("price", F.nanvl(price, F.lit(None)))
+        by_instrument(positive_prices(history.prices))
+        .agg(
+            F.max(F.when(~is_inside, entry)).alias("opening"),
+            F.collect_list(F.when(is_inside, entry)).alias("inside"),
+        )
+        .withColumn("days", F.array_prepend(lookback, F.col("opening")))
+        .select(*INSTRUMENT, F.inline_outer("days").alias("price_date", "price"))
         .withColumns(
             {
                 "last_price": F.last(price, ignorenulls=True).over(before),

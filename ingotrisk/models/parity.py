@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions import series
 from ingotrisk.functions.units import CENT
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup, select_where, split_by_size
+from ingotrisk.operators.relational import MAX_IN_TASK, lookup, select_where, split_by_size
 from ingotrisk.operators.valuation import calendar_values, on_priced_dates, roll_up
 from ingotrisk.operators.vectors import gram_matrices, sum_series
 from ingotrisk.session import materialize
@@ -54,7 +54,7 @@ def risk_parity(
     history: PriceHistory,
     keys: Sequence[str],
     shrinkage: float = 0.9,
-    max_in_task: int = 2000,
+    max_in_task: int = MAX_IN_TASK,
 ) -> DataFrame:
     """Per portfolio and metal, the ``scale_factor`` (mean 1) and the ``risk_share`` that it gives.
 

@@ -6,13 +6,18 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
-from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
+from ingotrisk.functions.instruments import instrument_label
 from ingotrisk.operators.calendar import Calendar
-from ingotrisk.operators.prices import PRICE_KEY, instrument_timeline, valid_quotes
+from ingotrisk.operators.prices import (
+    PRICE_KEY,
+    instrument_lifetime,
+    instrument_timeline,
+    valid_quotes,
+)
 from ingotrisk.operators.relational import lookup
 from ingotrisk.session import materialize
 
@@ -100,7 +105,7 @@ def _with_evidence(quotes: DataFrame, levels: DataFrame) -> DataFrame:
     That is: from the median of the neighbouring days, from the nearer of the two adjacent days,
     from the other quotes of its day, and from its instrument's usual level.
     """
-    timeline, lifetime = instrument_timeline(), Window.partitionBy(*INSTRUMENT)
+    timeline, lifetime = instrument_timeline(), instrument_lifetime()
     offsets = [sign * n for n in range(1, _NEIGHBOURS + 1) for sign in (1, -1)]
     around = F.array(*[F.lag("day_level", offset).over(timeline) for offset in offsets])
     context = (

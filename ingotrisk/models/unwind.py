@@ -13,7 +13,7 @@ from ingotrisk.functions.instruments import instrument_label
 from ingotrisk.functions.rolling import tail_losses
 from ingotrisk.functions.units import CENT
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup, split_by_size
+from ingotrisk.operators.relational import MAX_IN_TASK, lookup, split_by_size
 from ingotrisk.operators.valuation import calendar_values, on_priced_dates, with_price_series
 from ingotrisk.session import materialize, materialize_all
 from ingotrisk.settings import CONFIDENCE
@@ -27,7 +27,7 @@ def greedy_unwind(
     keys: Sequence[str],
     n_steps: int = 5,
     confidence: float = CONFIDENCE,
-    max_in_task: int = 2000,
+    max_in_task: int = MAX_IN_TASK,
 ) -> DataFrame:
     """Per portfolio and ``step_no``, the instrument to close and the VaR before and after.
 

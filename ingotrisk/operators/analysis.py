@@ -36,7 +36,7 @@ class Requests(NamedTuple):
 
     runs: DataFrame
     levels: list[str]
-    longest_historical_lookback: int
+    longest_lookbacks: dict[str, int]
 
 
 def value_at_risk(
@@ -116,11 +116,12 @@ def check_requests(requests: DataFrame) -> Requests:
     checked = filled.withColumn("level", F.explode_outer("levels")).withColumn("problem", problem)
     _log_problems(checked)
     runs = checked.where(F.col("problem").isNull()).drop("levels", "problem")
-    levels, longest = runs.agg(
-        F.sort_array(F.collect_set("level")),
-        F.max(F.when(F.col("method") == HISTORICAL, F.col("lookback_days"))),
-    ).collect()[0]
-    return Requests(runs, levels, longest or 0)
+    methods = [HISTORICAL, PARAMETRIC]
+    longest = [
+        F.max(F.when(F.col("method") == method, F.col("lookback_days"))) for method in methods
+    ]
+    levels, *lookbacks = runs.agg(F.sort_array(F.collect_set("level")), *longest).collect()[0]
+    return Requests(runs, levels, {method: days or 0 for method, days in zip(methods, lookbacks)})
 
 
 def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests) -> DataFrame:
@@ -138,7 +139,7 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
         return lookup(holdings, wanted, ["level"], "inner")
 
     def run_historical(runs: DataFrame) -> DataFrame:
-        longest = history.lookback(requests.longest_historical_lookback)
+        longest = history.lookback(requests.longest_lookbacks[HISTORICAL])
         valuations = revalue(holdings_for(runs), longest, PORTFOLIO)
         requested = lookup(valuations, runs, ["level"], "inner")
         windows = narrow(requested, history.calendar.end, F.col("lookback_days"))
@@ -147,7 +148,11 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
     def run_parametric(runs: DataFrame) -> DataFrame:
         windows = ["lookback_days", *PORTFOLIO]
         returns = parametric.holding_returns(
-            holdings_for(runs, "lookback_days"), history, windows, F.col("lookback_days")
+            holdings_for(runs, "lookback_days"),
+            history,
+            windows,
+            requests.longest_lookbacks[PARAMETRIC],
+            lookback_key="lookback_days",
         )
         volatilities = parametric.portfolio_volatility(returns, windows)
         runs = runs.withColumn("z_score", _normal_quantiles(F.col("confidence")))

@@ -63,11 +63,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def window_in(days: Column, end: Column, lookback_days: Column | int) -> dict[str, Column]:
-    """Where a lookback lies in an array of dates: after ``n_older`` of them, for ``n_inside``."""
+def window_in(days: Column, end: Column, lookback_days: Column | int) -> tuple[Column, Column]:
+    """How many of an array of dates lie before the lookback up to ``end``, and how many in it."""
     reach = F.least(F.lit(lookback_days), F.lit((date.max - date.min).days))
     n_older = count_below(days, F.date_sub(end, reach))
-    return {"n_older": n_older, "n_inside": count_below(days, F.date_add(end, 1)) - n_older}
+    return n_older, count_below(days, F.date_add(end, 1)) - n_older
 
 
 def collect_dated(value: Column, on: str = "price_date") -> Column:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
-from ingotrisk.operators.calendar import window_in
-from ingotrisk.operators.prices import PriceHistory, instrument_timeline
+from ingotrisk.operators.calendar import align, collect_dated, window_in
+from ingotrisk.operators.prices import PriceHistory, instrument_lifetime, instrument_timeline
 from ingotrisk.operators.relational import lookup, select_where
 from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize_all
@@ -38,31 +38,34 @@ def holding_returns(
     holdings: DataFrame,
     history: PriceHistory,
     keys: Sequence[str],
-    lookback_days: Column | int = LOOKBACK_DAYS,
+    lookback_days: int = LOOKBACK_DAYS,
+    lookback_key: str | None = None,
 ) -> DataFrame:
-    """Add to each holding its latest ``price`` and its ``returns`` over its portfolio's window.
+    """Add to each holding its latest ``price`` and its ``returns`` in its portfolio's window.
 
     The window starts ``n_older`` dates into the calendar. A return is null on a date without a
     price, and NaN if it divides by zero. ``first_priced`` is the one-based place of the holding's
     first price in the window; it is null for a holding that has none and so stays out.
-    ``lookback_days`` may be an expression over the key columns.
+    ``lookback_key`` may name a key column that gives portfolios shorter lookbacks of their own.
     """
-    holdings, instruments = materialize_all(holdings, _instrument_returns(history))
-    marked = lookup(holdings, instruments.select(*INSTRUMENT, "price", "quoted_on"), INSTRUMENT)
+    holdings, instruments = materialize_all(holdings, _instrument_returns(history, lookback_days))
+    days = F.col(lookback_key) if lookback_key else lookback_days
+    n_older, _ = window_in(history.calendar.array, F.col("window_end"), days)
     windows = (
-        marked.groupBy(*keys)
+        lookup(holdings, instruments.select(*INSTRUMENT, "quoted_on"), INSTRUMENT)
+        .groupBy(*keys)
         .agg(F.max("quoted_on").alias("window_end"))
-        .withColumns(window_in(history.calendar.array, F.col("window_end"), lookback_days))
+        .withColumn("n_older", n_older)
     )
 
     def in_window(name: str) -> Column:
-        return F.slice(name, F.col("n_older") + 1, F.col("n_inside"))
+        return series.drop_first(F.col(name), F.col("n_older") - F.col("n_left_out"))
 
     first_priced = F.nullif(F.array_position(in_window("is_priced"), True).cast("int"), F.lit(0))
     return (
         lookup(lookup(holdings, windows, keys), instruments, INSTRUMENT)
         .withColumns({"returns": in_window("returns"), "first_priced": first_priced})
-        .drop("is_priced", "n_inside")
+        .drop("is_priced", "n_left_out")
     )
 
 
@@ -199,23 +202,32 @@ def component_var(
     )
 
 
-def _instrument_returns(history: PriceHistory) -> DataFrame:
-    """Per instrument, its latest price and its returns along the calendar; the first one is 0."""
+def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:
+    """Per instrument, its latest price and its returns over the lookback that ends there.
+
+    No window that the instrument is in can start earlier, so the calendar's first ``n_left_out``
+    dates are not stored, however long the history is. Its very first price has the return 0.
+    """
     previous = F.lag("price").over(instrument_timeline())
     own_return = (
         F.when(previous.isNull(), 0.0)
         .when(previous == 0, math.nan)
         .otherwise(F.col("price") / previous - 1)
     )
+    newest = F.max("price_date").over(instrument_lifetime())
+    n_older, n_inside = window_in(history.calendar.array, F.col("quoted_on"), lookback_days)
+    own_days = F.slice(history.calendar.array, n_older + 1, n_inside)
     return (
-        history.prices.withColumn("own_return", own_return)
-        .groupBy(*INSTRUMENT)
+        history.prices.withColumns({"own_return": own_return, "quoted_on": newest})
+        .where(F.datediff("quoted_on", "price_date") <= lookback_days)
+        .groupBy(*INSTRUMENT, "quoted_on")
         .agg(
             F.max_by("price", "price_date").alias("price"),
-            F.max("price_date").alias("quoted_on"),
-            history.calendar.series(F.col("own_return")).alias("returns"),
+            collect_dated(F.col("own_return")).alias("entries"),
         )
+        .withColumns({"n_left_out": n_older, "returns": align(F.col("entries"), own_days)})
         .withColumn("is_priced", F.transform("returns", lambda value: value.isNotNull()))
+        .drop("entries")
     )
 
 

@@ -77,6 +77,11 @@ def instrument_timeline() -> WindowSpec:
     return Window.partitionBy(*INSTRUMENT).orderBy("price_date")
 
 
+def instrument_lifetime() -> WindowSpec:
+    """All of an instrument's daily rows, in a form that shares its pass with the timeline."""
+    return instrument_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def valid_quotes(quotes: DataFrame, *columns: Column | str) -> DataFrame:
     """The instrument, date and given columns of the valid quotes."""
     return select_where(quotes, F.col("valid"), *PRICE_KEY, *columns)

@@ -6,6 +6,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most series that one task is given for one group: about 10 MB, at a year of dates each.
+MAX_IN_TASK = 5000
+
 TILE = ("left_shard", "right_shard")
 
 

@@ -69,13 +69,9 @@ def revalue(holdings: DataFrame, history: PriceHistory, keys: Sequence[str]) ->
 
 def narrow(valuations: DataFrame, end: Column, lookback_days: Column | int) -> DataFrame:
     """Cut each valuation to its own window: ``end`` and the given number of days before."""
-    first, length = F.col("n_older") + 1, F.col("n_inside")
-    return (
-        valuations.withColumns(window_in(F.col("dates"), end, lookback_days))
-        .withColumns({name: F.slice(name, first, length) for name in ("dates", "values")})
-        .withColumn("pnl", differences(F.col("values")))
-        .drop("n_older", "n_inside")
-    )
+    n_older, n_inside = window_in(F.col("dates"), end, lookback_days)
+    kept = {name: F.slice(name, n_older + 1, n_inside) for name in ("dates", "values")}
+    return valuations.withColumns(kept).withColumn("pnl", differences(F.col("values")))
 
 
 def value_series(valuations: DataFrame, keys: Sequence[str]) -> DataFrame:

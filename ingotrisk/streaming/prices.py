@@ -24,9 +24,9 @@ class PriceFiles(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.parts = StoredTable(spark, f"{folder}/file_prices", ["file_id"], sort_by="price_date")
-        self.prices = StoredTable(spark, f"{folder}/daily_prices", PRICE_KEY, sort_by="price_date")
-        self.rejected = StoredTable(spark, f"{folder}/rejected_prices", ["file_id"])
+        self.parts = StoredTable(spark, f"{folder}/file_parts", ["file_id"], sort_by="price_date")
+        self.prices = StoredTable(spark, f"{folder}/file_prices", PRICE_KEY, sort_by="price_date")
+        self.rejected = StoredTable(spark, f"{folder}/file_rejects", ["file_id"])
 
     def apply(self, batch: DataFrame) -> None:
         with cached(deliveries.read_records(batch, deliveries.PRICE_HEADERS)) as records:

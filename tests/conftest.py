@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,6 +8,9 @@ from pyspark.sql import SparkSession
 from ingotrisk import build_session
 from tests import awkward
 
+SESSION_FIXTURES = {"spark", "sample_dir", "awkward_dir", "empty_dir"}
+STARTED = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -15,7 +20,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Tests run thousands of tiny plans, where compiling costs more than running.
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone, so tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -41,3 +45,42 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Input tables without any row."""
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The realistic and the awkward tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, tmp_path_factory):
+    """Run Spark tests a few at a time, since plans this small leave most cores idle.
+
+    That goes for every test that needs no more than the session, the tables and a folder of its
+    own. Each is still reported in its turn, with whatever it raised.
+    """
+
+    def argument(name: str, params: dict):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "data_dir":
+            return request.getfixturevalue(params[name])
+        return params[name] if name in params else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(5)
+    for test in request.session.items:
+        params = test.callspec.params if hasattr(test, "callspec") else {}
+        names = set(inspect.signature(test.function).parameters)
+        if "spark" in names and names <= {*params, *SESSION_FIXTURES, "tmp_path"}:
+            arguments = {name: argument(name, params) for name in names}
+            test.stash[STARTED] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True

@@ -1,28 +1,40 @@
 """Stop a job on purpose between two of its writes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from unittest import mock
+from pathlib import Path
 
 from ingotrisk.sources.tables import StoredTable
 
+_write = StoredTable._write
+_watched: dict[Path, Callable] = {}
+
 
 class Stopped(Exception):
     """The job was stopped by the test."""
 
 
 @contextmanager
-def stop_at_write(number: int, *, after: bool = False) -> Iterator[None]:
-    """Raise :class:`Stopped` in place of the nth write to any table, or just ``after`` it."""
-    write, calls = StoredTable._write, count(1)
+def stop_at_write(folder: Path, number: int, *, after: bool = False) -> Iterator[None]:
+    """Raise :class:`Stopped` in place of the nth write to a folder's tables, or ``after`` it."""
+    calls = count(1)
 
-    def interrupted(table, *arguments):
+    def interrupted(*arguments):
         is_due = next(calls) == number
         if after or not is_due:
-            write(table, *arguments)
+            _write(*arguments)
         if is_due:
             raise Stopped
 
-    with mock.patch.object(StoredTable, "_write", interrupted):
+    StoredTable._write = _watched_write
+    _watched[folder] = interrupted
+    try:
         yield
+    finally:
+        del _watched[folder]
+
+
+def _watched_write(table: StoredTable, *arguments) -> None:
+    """Tests run side by side, so tables in other folders are written as usual."""
+    _watched.get(Path(table.path).parent, _write)(table, *arguments)

@@ -26,11 +26,6 @@ from tests.comparing import fetch
 VECTORS = "metal string, instrument string, vector array<double>"
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def lively_returns(data_dir):
     """Limited lookback returns: a row per lively instrument, a column per date."""
     prices = fetch(f"WITH {INPUTS} SELECT {LABEL} AS label, * FROM recent_prices", data_dir)
@@ -87,7 +82,7 @@ def test_the_proxy_search_visits_few_cells_and_stays_accurate(spark, caplog):
     table = frame(spark, VECTORS, [(*key, list(row)) for key, row in vectors.iterrows()])
     with caplog.at_level("INFO", "ingotrisk"):
         check_proxies(similarity.find_proxies(table, cell_size=25), vectors, required_share=0.95)
-    n_visited, n_cells = caplog.records[-1].args
+    [(n_visited, n_cells)] = [log.args for log in caplog.records if log.threadName == "MainThread"]
     assert n_visited <= n_cells / 4
 
 

@@ -39,9 +39,8 @@ def by_portfolio(result, key="source_book"):
     return dict(list(result.toPandas().fillna({key: ""}).groupby(key)))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_unwinding_agrees_with_trying_every_holding(spark, request, tables):
-    data_dir, expected = request.getfixturevalue(tables), []
+def test_unwinding_agrees_with_trying_every_holding(spark, data_dir):
+    expected = []
     for book, pnl in holding_pnl(data_dir).items():
         pnl = pnl.iloc[1:]
         for step_no in range(1, min(5, pnl.shape[1]) + 1):
@@ -58,9 +57,7 @@ def test_unwinding_agrees_with_trying_every_holding(spark, request, tables):
     np.testing.assert_allclose(*amounts, atol=1e-4)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_risk_parity_gives_equal_shares(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_risk_parity_gives_equal_shares(spark, data_dir):
     got = by_portfolio(models.risk_parity_weights(spark, data_dir))
     for book, pnl in holding_pnl(data_dir).items():
         metals = pnl.iloc[1:].T.groupby(lambda label: label.rsplit("_", 2)[0]).sum().T

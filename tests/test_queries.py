@@ -1,7 +1,6 @@
 """Every query against its DuckDB statement, and the shape of every query's plan."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,29 +31,13 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected cases, running a few at a time since none of them can fill the cores alone."""
+@pytest.mark.parametrize(("data_dir", "name"), CASES, indirect=["data_dir"])
+def test_query_matches_its_statement_with_a_plan_that_scales(spark, empty_dir, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    actual = result.toArrow()
+    assert_same_table(actual, run_statement(STATEMENTS[name], data_dir))
+    assert actual.num_rows > 0 or data_dir == empty_dir
 
-    def run(data_dir, name):
-        result = QUERIES[name](spark, data_dir)
-        rows = result.toArrow()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return rows, run_statement(STATEMENTS[name], data_dir), plan
-
-    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (tables, name): pool.submit(run, request.getfixturevalue(tables), name)
-        for tables, name in ((case["tables"], case["name"]) for case in selected)
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query_matches_its_statement_with_a_plan_that_scales(outcomes, tables, name):
-    actual, expected, plan = outcomes[tables, name].result()
-    assert_same_table(actual, expected)
-    assert actual.num_rows > 0 or tables == "empty_dir"
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)

@@ -51,9 +51,7 @@ def test_clipping_agrees_with_a_plain_loop(spark, awkward_dir):
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_return_tails_lie_within_their_rank_error(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_return_tails_lie_within_their_rank_error(spark, data_dir):
     periods = "unnest(['all', year(price_date) || '-Q' || quarter(price_date)]) AS period"
     returns = fetch(f"WITH {INPUTS} SELECT *, {periods} FROM returns", data_dir)
     groups = returns.groupby(["exchange", "period"])["daily_return"]

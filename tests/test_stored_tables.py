@@ -47,7 +47,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_loading_twice_is_loading_once(spark, awkward_dir, tmp_path):
-    with stop_at_write(3), pytest.raises(Stopped):
+    with stop_at_write(tmp_path, 3), pytest.raises(Stopped):
         ingest.reload_raw_tables(spark, awkward_dir, str(tmp_path))
     again = ingest.reload_raw_tables(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, ingest.reload_raw_tables(spark, awkward_dir))
@@ -98,7 +98,7 @@ def test_replacing_books_again_changes_nothing(spark, awkward_dir, tmp_path):
     store, files = BookStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "position_files")
     store.open_with(read_table(spark, awkward_dir, "raw_positions"))
     landed = rows_of(store.read())
-    with stop_at_write(2), pytest.raises(Stopped):
+    with stop_at_write(tmp_path, 2), pytest.raises(Stopped):
         store.replace_books(files)
     assert rows_of(store.read()) == landed
     store.replace_books(files)
@@ -110,7 +110,7 @@ def test_replacing_books_again_changes_nothing(spark, awkward_dir, tmp_path):
 def test_a_backfill_resumes_and_can_redo_one_date(spark, awkward_dir, tmp_path):
     holdings = read_level_holdings(spark, awkward_dir)
     inputs = holdings, read_history(spark, awkward_dir), str(tmp_path)
-    with stop_at_write(2), pytest.raises(Stopped):
+    with stop_at_write(tmp_path, 2), pytest.raises(Stopped):
         backfill_var_history(*inputs, dates_per_write=10)
     backfill_var_history(*inputs)
     backfill_var_history(*inputs)

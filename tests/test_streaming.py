@@ -33,37 +33,32 @@ def deliver(folder, part):
         awkward.write_table(folder / f"{name}.parquet/{part}.parquet", name, half)
 
 
-@pytest.fixture
-def data_dir(tmp_path):
-    for name in ("raw_positions", "raw_prices"):
-        awkward.write_table(tmp_path / f"{name}.parquet", name, awkward.tables()[name])
-    return tmp_path
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, data_dir, name):
+def test_a_job_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path, name):
     def run():
-        return getattr(feeds, name)(spark, str(data_dir), str(data_dir / "out"))
+        return getattr(feeds, name)(spark, str(tmp_path), str(tmp_path / "out"))
 
-    deliver(data_dir, 0)
+    for table in ("raw_positions", "raw_prices"):
+        awkward.write_table(tmp_path / f"{table}.parquet", table, awkward.tables()[table])
+    deliver(tmp_path, 0)
     run()
-    deliver(data_dir, 1)
-    stop = stop_at_write(JOBS[name], after=True)
+    deliver(tmp_path, 1)
+    stop = stop_at_write(tmp_path / "out", JOBS[name], after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     expected = run_statement(getattr(feeds_sql, name.upper()), awkward_dir)
     assert_same_table(run().toArrow(), expected)
 
 
-def test_a_job_starts_on_an_empty_feed_and_then_follows_it(spark, data_dir):
-    (data_dir / "price_updates.parquet").mkdir()
-    job = LatestQuotes(spark, str(data_dir / "out"))
-    assert job.catch_up(read_feed(spark, str(data_dir), "price_updates")).isEmpty()
-    query = job.start(read_feed(spark, str(data_dir), "price_updates"), every="200 milliseconds")
+def test_a_job_starts_on_an_empty_feed_and_then_follows_it(spark, tmp_path):
+    (tmp_path / "price_updates.parquet").mkdir()
+    job = LatestQuotes(spark, str(tmp_path / "out"))
+    assert job.catch_up(read_feed(spark, str(tmp_path), "price_updates")).isEmpty()
+    query = job.start(read_feed(spark, str(tmp_path), "price_updates"), every="200 milliseconds")
     try:
-        arriving = data_dir / "arriving.parquet"
+        arriving = tmp_path / "arriving.parquet"
         awkward.write_table(arriving, "price_updates", awkward.tables()["price_updates"])
-        arriving.rename(data_dir / "price_updates.parquet" / arriving.name)
+        arriving.rename(tmp_path / "price_updates.parquet" / arriving.name)
         query.processAllAvailable()
     finally:
         query.stop()
