@@ -40,7 +40,9 @@ def run_var_report(
     positions = prepare_lots(landing.positions.read(), settings.levels)
     quotes = prepare_quotes(landing.prices.read())
     (results, n_outliers), _ = side_by_side(
-        spark, lambda: checked_var(positions, quotes, settings), landing.log_audit
+        spark,
+        lambda: checked_var(positions, quotes, PriceHistory.from_quotes(quotes), settings),
+        landing.log_audit,
     )
     report = label_report(results).withColumn("n_outliers", F.lit(n_outliers).cast("long"))
     return publish_report(report, output_dir, report_format)

@@ -54,7 +54,7 @@ def _fit(histories: pd.Series) -> tuple[np.ndarray, ...]:
     squares = np.zeros((len(lengths), lengths.max()))
     for row, returns in enumerate(histories):
         squares[row, : len(returns)] = returns**2
-    long_variance = squares.sum(axis=1) / lengths
+    long_variance = np.array([np.mean(returns**2) for returns in histories])
 
     n_steps = round(1 / _GRID_STEP)
     grid = _GRID_STEP * np.array([(a, b) for a in range(n_steps) for b in range(n_steps - a)])
@@ -63,7 +63,9 @@ def _fit(histories: pd.Series) -> tuple[np.ndarray, ...]:
     best = np.zeros((len(lengths), 2))
     for offsets in [grid, *(nearby * _GRID_STEP / 2**n for n in range(1, _REFINEMENTS + 1))]:
         trials = np.maximum(best[:, None] + offsets, 0.0)
-        trials = np.where(trials.sum(axis=2, keepdims=True) < _MAX_PERSISTENCE, trials, 0.0)
+        # Without alpha the variance is constant and beta means nothing, so that model is (0, 0).
+        is_allowed = (trials.sum(axis=2) < _MAX_PERSISTENCE) & (trials[..., 0] > 1e-9)
+        trials = np.where(is_allowed[..., None], trials, 0.0)
         likelihood, forecast = _filter(squares, lengths, long_variance, trials)
         winner = likelihood.argmax(axis=1)
         best = trials[rows, winner]

@@ -19,7 +19,7 @@ from ingotrisk.functions.rolling import tail_losses
 from ingotrisk.functions.units import CENT
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
-from ingotrisk.operators.valuation import calendar_values
+from ingotrisk.operators.valuation import calendar_values, for_reuse
 from ingotrisk.session import materialize, materialize_all
 from ingotrisk.settings import CONFIDENCE
 
@@ -60,8 +60,7 @@ def minimum_risk_hedge(
         sized = [_best_size(*trade, confidence) for trade in zip(values, prices, limits)]
         return pd.DataFrame(sized, columns=_TRADE_COLUMNS, dtype=float)
 
-    holdings, prices = materialize_all(holdings, history.series())
-    history = history.with_series(prices)
+    holdings, history = for_reuse(holdings, history)
     metals_held = holdings.select(*dict.fromkeys([*keys, "metal"])).distinct()
     contracts = _liquid_contracts(holdings, history, liquidity)
     candidates, portfolios = materialize_all(

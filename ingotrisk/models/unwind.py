@@ -14,8 +14,13 @@ from ingotrisk.functions.rolling import tail_losses
 from ingotrisk.functions.units import CENT
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import MAX_IN_TASK, lookup, split_by_size
-from ingotrisk.operators.valuation import calendar_values, on_priced_dates, with_price_series
-from ingotrisk.session import materialize, materialize_all
+from ingotrisk.operators.valuation import (
+    calendar_values,
+    for_reuse,
+    on_priced_dates,
+    with_price_series,
+)
+from ingotrisk.session import materialize
 from ingotrisk.settings import CONFIDENCE
 
 _STEP_COLUMNS = ["instrument", "var_before", "var_after"]
@@ -35,8 +40,7 @@ def greedy_unwind(
     among those within a cent of it, the smallest label. It stops once no step gains over a cent.
     A portfolio of more than ``max_in_task`` holdings is spread over tasks, one pass per step.
     """
-    holdings, prices = materialize_all(holdings, history.series())
-    history = history.with_series(prices)
+    holdings, history = for_reuse(holdings, history)
     small, large = split_by_size(holdings, keys, max_in_task)
     steps = _unwind_in_task(small, history, keys, n_steps, confidence)
     if large is None:

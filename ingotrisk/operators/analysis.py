@@ -7,14 +7,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
 from ingotrisk.operators.cleaning import POSITION_TYPES, TEXT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
 from ingotrisk.operators.outliers import count_outliers
-from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
+from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.operators.valuation import narrow, revalue
 from ingotrisk.session import materialize, materialize_all, side_by_side
@@ -50,23 +49,16 @@ def value_at_risk(
 
 
 def checked_var(
-    positions: DataFrame, quotes: DataFrame, settings: VarSettings = VarSettings()
+    positions: DataFrame, quotes: DataFrame, history: PriceHistory, settings: VarSettings
 ) -> tuple[DataFrame, int]:
-    """:func:`value_at_risk` from cleaned quotes, and the number of outliers among them.
+    """Compute :func:`value_at_risk` now, and beside it the number of outliers among all quotes.
 
-    Outliers are logged but stay in the VaR input. Both results share one pass of cleaning.
+    The number is logged too. The outliers stay in the VaR input.
     """
-    holdings, quotes = materialize_all(
-        level_holdings(positions, settings.levels),
-        quotes.select(*PRICE_KEY, "maturity", "quote_value", "mt_quote", "valid"),
-    )
-
-    def measure() -> DataFrame:
-        history = PriceHistory.from_quotes(quotes)
-        return materialize(portfolio_var(holdings, history, PORTFOLIO, settings))
-
     results, [(n_outliers,)] = side_by_side(
-        quotes.sparkSession, measure, lambda: count_outliers(quotes, group=INSTRUMENT).collect()
+        quotes.sparkSession,
+        lambda: materialize(value_at_risk(positions, history, settings)),
+        lambda: count_outliers(quotes).collect(),
     )
     log.info("%d quotes are price outliers", n_outliers)
     return results, n_outliers

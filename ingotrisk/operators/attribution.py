@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
-from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
+from ingotrisk.functions.instruments import and_instrument, instrument_label
 from ingotrisk.functions.units import CENT
-from ingotrisk.operators.historical import historical_var
+from ingotrisk.operators.historical import historical_var, tail_length
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup
-from ingotrisk.operators.valuation import calendar_values, revalue, roll_up, skip_unpriced
+from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.operators.valuation import (
+    calendar_values,
+    for_reuse,
+    revalue,
+    roll_up,
+    skip_unpriced,
+    with_price_series,
+)
 from ingotrisk.session import materialize, materialize_all
 from ingotrisk.settings import CONFIDENCE, TOTAL
 
@@ -93,34 +100,23 @@ def worst_loss_days(
 
     Amounts are compared in whole cents; ties go to the earlier date and the smaller label.
     """
-    holdings, prices = materialize_all(holdings, history.series())
-    history = history.with_series(prices)
-    days = F.arrays_zip(
-        series.drop_first(F.col("dates")).alias("price_date"),
-        series.drop_last(F.col("dates")).alias("previous_date"),
-        "pnl",
-    )
-    contenders = F.filter(days, lambda day: day["pnl"] <= F.col("cutoff"))
+    holdings, history = for_reuse(holdings, history)
+    # Rounding is slow, so only the days that it could move into the ranking are rounded.
+    cutoff = F.array_max(F.slice(F.sort_array("pnl"), 1, n_days)) + 2 * CENT
+    contenders = F.filter("days", lambda day: day["pnl"] <= F.col("cutoff"))
     ranked = F.sort_array(
         F.transform(contenders, lambda day: F.struct(F.round(day["pnl"], 2), day.alias("day")))
     )
-    cutoff = F.array_max(F.slice(F.sort_array("pnl"), 1, n_days)) + 2 * CENT
-    worst = (
-        revalue(holdings, history, keys)
-        .select(*keys, "dates", "pnl", F.explode(F.array(cutoff)).alias("cutoff"))
-        .select(*keys, F.slice(ranked["day"], 1, n_days).alias("worst"))
-    )
-
-    def price_on(day: str) -> Column:
-        place = F.array_position(history.calendar.array, F.col(day)).cast("int")
-        return F.element_at("prices", place)
-
-    share = F.col("net_volume") * (price_on("day.price_date") - price_on("day.previous_date"))
-    loser = F.struct(F.round("share", 2), instrument_label().alias("label"), "share")
+    worst = select_where(
+        revalue(holdings, history, keys),
+        F.size("pnl") > 0,
+        *keys,
+        _pnl_days().alias("days"),
+        cutoff.alias("cutoff"),
+    ).select(*keys, F.slice(ranked["day"], 1, n_days).alias("days"))
+    loser = F.struct(F.round("own_pnl", 2), instrument_label().alias("label"), "own_pnl")
     return (
-        lookup(lookup(holdings, worst, keys), prices, INSTRUMENT)
-        .select("*", F.posexplode("worst").alias("place", "day"))
-        .withColumn("share", share)
+        _holding_pnl(holdings, history, worst, keys)
         .groupBy(*keys, "place", "day")
         .agg(F.min(loser).alias("loser"))
         .select(
@@ -128,8 +124,63 @@ def worst_loss_days(
             (F.col("place") + 1).alias("loss_rank"),
             "day.*",
             F.col("loser.label").alias("driver"),
-            F.col("loser.share").alias("driver_pnl"),
+            F.col("loser.own_pnl").alias("driver_pnl"),
+        )
+    )
+
+
+def shortfall_contributions(
+    holdings: DataFrame, history: PriceHistory, keys: Sequence[str], confidence: float = 0.975
+) -> DataFrame:
+    """Allocate each portfolio's expected shortfall: every holding's mean loss on its tail days.
+
+    The contributions add up to the shortfall, and a hedge has a negative one. Of days with equal
+    P&L at the edge of the tail, the earlier counts.
+    """
+    holdings, history = for_reuse(holdings, history)
+    worst_first = F.sort_array(F.arrays_zip("pnl", _pnl_days().alias("day")))["day"]
+    tail = F.slice(worst_first, 1, tail_length(confidence).cast("int"))
+    tails = revalue(holdings, history, keys).select(*keys, tail.alias("days"))
+    return (
+        _holding_pnl(holdings, history, tails, keys)
+        .groupBy(*and_instrument(keys))
+        .agg((0.0 - F.avg("own_pnl")).alias("contribution"))
+    )
+
+
+def trade_impact(
+    trades: DataFrame,
+    holdings: DataFrame,
+    history: PriceHistory,
+    keys: Sequence[str],
+    confidence: float = CONFIDENCE,
+) -> DataFrame:
+    """Add to each trade its portfolio's VaR without it, with it alone, and the difference.
+
+    A trade has the key columns, an instrument and a ``net_volume``. Both figures are taken over
+    the ``n_obs`` moves between dates that price the portfolio and the trade, so that the
+    difference is the trade's doing and not that of a changed sample.
+    """
+    holdings, history = for_reuse(holdings, history)
+    portfolios = calendar_values(holdings, history, keys).select(*keys, "values")
+    held = F.coalesce("values", F.array_repeat(F.lit(0.0), len(history.calendar.dates)))
+
+    def values_with(tonnes: Column) -> Column:
+        values = F.zip_with(held, "prices", lambda value, price: value + tonnes * price)
+        return F.array_remove(values, math.nan)
+
+    states = {"before": F.lit(0.0), "after": F.col("net_volume")}
+    return (
+        with_price_series(lookup(trades, portfolios, keys), history)
+        .withColumns({state: values_with(tonnes) for state, tonnes in states.items()})
+        .withColumns({f"pnl_{state}": series.differences(F.col(state)) for state in states})
+        .select(
+            *trades.columns,
+            F.size("pnl_after").cast("long").alias("n_obs"),
+            series.tail_loss(F.col("pnl_before"), confidence).alias("var_before"),
+            series.tail_loss(F.col("pnl_after"), confidence).alias("var_after"),
         )
+        .withColumn("var_impact", F.col("var_after") - F.col("var_before"))
     )
 
 
@@ -172,3 +223,29 @@ def explain_var_change(
             }
         )
     )
+
+
+def _pnl_days() -> Column:
+    """A valuation's P&L as an array of ``(price_date, previous_date, pnl)``."""
+    return F.arrays_zip(
+        series.drop_first(F.col("dates")).alias("price_date"),
+        series.drop_last(F.col("dates")).alias("previous_date"),
+        "pnl",
+    )
+
+
+def _holding_pnl(
+    holdings: DataFrame, history: PriceHistory, chosen: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """One row per holding and ``day`` among its portfolio's chosen ``days``, with ``own_pnl``."""
+
+    def price_on(day: str) -> Column:
+        place = F.array_position(history.calendar.array, F.col(day)).cast("int")
+        return F.element_at("prices", place)
+
+    move = price_on("day.price_date") - price_on("day.previous_date")
+    return (
+        with_price_series(lookup(holdings, chosen, keys), history)
+        .select("*", F.posexplode("days").alias("place", "day"))
+        .withColumn("own_pnl", F.col("net_volume") * move)
+    )

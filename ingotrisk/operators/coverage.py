@@ -82,7 +82,6 @@ def coverage_blockers(holdings: DataFrame, history: PriceHistory, keys: Sequence
 
 def price_gaps(prices: DataFrame) -> DataFrame:
     """The stretches between two prices of an instrument in which its exchange went on trading."""
-    prices = materialize(prices.select(*PRICE_KEY, "price"))
     sessions = Window.partitionBy("exchange").orderBy("price_date")
     trading_days = (
         prices.select("exchange", "price_date")

@@ -41,13 +41,18 @@ def relative_var(
     ).withColumn("var", 0.0 - F.col("return_quantile") * F.col("latest_value"))
 
 
+def tail_length(confidence: float) -> Column:
+    """How many P&L values make up a valuation's worst ``1 - confidence``, rounded up."""
+    # In floating point 1 - 0.975 exceeds 1/40, which would add a day to every whole tail.
+    share = 1 - Fraction(str(confidence))
+    return F.ceil(_count("pnl") * share.numerator / share.denominator)
+
+
 def expected_shortfall(
     valuations: DataFrame, keys: Sequence[str], confidence: float = 0.975
 ) -> DataFrame:
-    """The mean loss over the worst ``1 - confidence`` of the days, rounded up, and the worst."""
-    # In floating point 1 - 0.975 exceeds 1/40, which would add a day to every whole tail.
-    share = 1 - Fraction(str(confidence))
-    n_tail = F.ceil(_count("pnl") * share.numerator / share.denominator)
+    """The mean loss over the worst ``1 - confidence`` of the days, and the worst loss of all."""
+    n_tail = tail_length(confidence)
     return valuations.select(
         *keys,
         _count("pnl").alias("n_obs"),

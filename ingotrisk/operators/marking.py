@@ -52,19 +52,16 @@ def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Quotes that tie on the date each give a row; a position without a quote keeps one row.
     """
-    dated = materialize(
-        select_where(
-            quotes,
-            has_instrument() & F.col("price_date").isNotNull(),
-            *_CONTRACT,
-            "price_date",
-            "quote_id",
-            "quote_value",
-            F.col("unit").alias("quote_unit"),
-        )
+    is_dated, keys = has_instrument() & F.col("price_date").isNotNull(), [*_CONTRACT, "price_date"]
+    dated = select_where(
+        quotes, is_dated, *keys, "quote_id", "quote_value", F.col("unit").alias("quote_unit")
     )
-    newest = dated.groupBy(*_CONTRACT).agg(F.max("price_date").alias("price_date"))
-    return lookup(positions, lookup(dated, newest, newest.columns, "left_semi"), _CONTRACT)
+    newest = (
+        select_where(quotes, is_dated, *keys)
+        .groupBy(*_CONTRACT)
+        .agg(F.max("price_date").alias("price_date"))
+    )
+    return lookup(positions, lookup(dated, newest, keys, "left_semi"), _CONTRACT)
 
 
 def exposures(holdings: DataFrame, quotes: DataFrame) -> DataFrame:

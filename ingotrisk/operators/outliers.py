@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators.calendar import Calendar
-from ingotrisk.operators.prices import PRICE_KEY, price_returns
+from ingotrisk.operators.prices import PRICE_KEY, price_returns, valid_quotes
 from ingotrisk.operators.relational import lookup, select_where
 from ingotrisk.session import materialize
 
@@ -66,16 +65,15 @@ def count_outliers(
     return flagged.agg(F.count_if("is_outlier").alias("n_outliers"))
 
 
-def screened_prices(quotes: DataFrame, calendar: Calendar) -> DataFrame:
-    """The daily ``price`` on the calendar's dates, and the ``screened_price`` without outliers.
+def screened_prices(quotes: DataFrame, moments: DataFrame) -> DataFrame:
+    """The daily ``price`` of some quotes, and their ``screened_price`` without the outliers.
 
-    Outliers are judged over all history. The screened price is null if no other quote remains.
+    ``moments`` are those of all history. The screened price is null if no other quote remains.
     """
-    columns = [*PRICE_KEY, "instrument", "quote_value", "mt_quote"]
-    is_tested = F.col("instrument").isNotNull() & F.col("quote_value").isNotNull()
+    valid = valid_quotes(quotes, "instrument", "quote_value", "mt_quote")
     return (
-        flag_outliers(materialize(select_where(quotes, is_tested, *columns)))
-        .where(calendar.spans(F.col("price_date")))
+        lookup(valid, moments, BY_INSTRUMENT)
+        .withColumn("is_outlier", _is_outlier("quote_value", F.col("moments"), THRESHOLD))
         .groupBy(*PRICE_KEY)
         .agg(
             F.avg("mt_quote").alias("price"),
@@ -90,36 +88,41 @@ def outlier_counts(
     groupings: Sequence[str] = ("instrument", "metal"),
     thresholds: Sequence[float] = (3, 4, 5),
 ) -> DataFrame:
-    """The number of tested quotes, outliers and groups with outliers, for each set of settings."""
-    quotes = materialize(quotes.select(*groupings, *values))
-    settings = list(enumerate(product(values, thresholds)))
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
-    def counts(group: str) -> DataFrame:
-        grouped = quotes.where(F.col(group).isNotNull())
-        moments = grouped.groupBy(group).agg(*[_moments(v).alias(f"moments_{v}") for v in values])
-        tested = [F.count(value).alias(f"tested_{value}") for value in values]
-        flagged = [
-            F.count_if(_is_outlier(value, F.col(f"moments_{value}"), limit)).alias(f"flagged_{n}")
-            for n, (value, limit) in settings
-        ]
-        rows = [
-            F.struct(
-                F.lit(value).alias("price_column"),
-                F.lit(group).alias("grouped_by"),
-                F.lit(limit).alias("threshold"),
-                total(f"tested_{value}").alias("n_tested"),
-                total(f"flagged_{n}").alias("n_outliers"),
-                F.count_if(F.col(f"flagged_{n}") > 0).alias("n_groups"),
-            )
-            for n, (value, limit) in settings
-        ]
-        per_group = lookup(grouped, moments, [group]).groupBy(group).agg(*tested, *flagged)
-        return per_group.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-    return reduce(DataFrame.unionByName, map(counts, groupings))
+    """The number of tested quotes, outliers and groups with outliers, for each set of settings.
+
+    All settings together take two passes over the quotes.
+    """
+    keys, settings = ["grouped_by", "member"], list(enumerate(product(values, thresholds)))
+    memberships = F.create_map(*[part for name in groupings for part in (F.lit(name), name)])
+    grouped = (
+        select_where(quotes, F.coalesce(*values).isNotNull(), *groupings, *values)
+        .select(F.explode(memberships).alias(*keys), *values)
+        .where(F.col("member").isNotNull())
+    )
+    moments = grouped.groupBy(*keys).agg(*[_moments(v).alias(f"moments_{v}") for v in values])
+    tested = [F.count(value).alias(f"tested_{value}") for value in values]
+    flagged = [
+        F.count_if(_is_outlier(value, F.col(f"moments_{value}"), limit)).alias(f"flagged_{n}")
+        for n, (value, limit) in settings
+    ]
+
+    def total(count: Column, grouping: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("grouped_by") == grouping, count)), F.lit(0))
+
+    rows = [
+        F.struct(
+            F.lit(value).alias("price_column"),
+            F.lit(grouping).alias("grouped_by"),
+            F.lit(limit).alias("threshold"),
+            total(F.col(f"tested_{value}"), grouping).alias("n_tested"),
+            total(F.col(f"flagged_{n}"), grouping).alias("n_outliers"),
+            total((F.col(f"flagged_{n}") > 0).cast("long"), grouping).alias("n_groups"),
+        )
+        for grouping in groupings
+        for n, (value, limit) in settings
+    ]
+    per_group = lookup(grouped, moments, keys).groupBy(*keys).agg(*tested, *flagged)
+    return per_group.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def clip_outliers(quotes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -7,7 +7,7 @@ at most one row per date, which makes windows and arrays over an instrument safe
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -22,7 +22,7 @@ PRICE_KEY = (*INSTRUMENT, "price_date")
 
 @dataclass(frozen=True)
 class PriceHistory:
-    """Daily prices together with the calendar that they lie on."""
+    """Daily prices with the calendar that they lie on, and :meth:`series` once it is stored."""
 
     prices: DataFrame
     calendar: Calendar
@@ -59,10 +59,6 @@ class PriceHistory:
         prices = self.calendar.series(F.col("price"), absent=math.nan)
         return by_instrument(self.prices).agg(prices.alias("prices"))
 
-    def with_series(self, stored: DataFrame) -> PriceHistory:
-        """The same history, answering :meth:`series` from a materialized copy."""
-        return replace(self, stored_series=stored)
-
     def _cut_to(self, calendar: Calendar) -> PriceHistory:
         return PriceHistory(self.prices.where(calendar.spans(F.col("price_date"))), calendar)
 

@@ -7,6 +7,7 @@ through the sum and so marks exactly the dates that a portfolio has to skip.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,18 @@ from ingotrisk.operators.calendar import Calendar, window_in
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.operators.vectors import sum_series
+from ingotrisk.session import materialize_all
 
 # Offsetting holdings leave rounding noise, which must not become the base of a return.
 _ZERO_VALUE = 0.001
 
 
+def for_reuse(holdings: DataFrame, history: PriceHistory) -> tuple[DataFrame, PriceHistory]:
+    """Materialize the holdings and the price series, for a job that reads them several times."""
+    holdings, series = materialize_all(holdings, history.series())
+    return holdings, replace(history, stored_series=series)
+
+
 def with_price_series(holdings: DataFrame, history: PriceHistory) -> DataFrame:
     """Add each holding's ``prices`` along the calendar, all NaN if it is never quoted."""
     never_quoted = F.array_repeat(F.lit(math.nan), len(history.calendar.dates))

@@ -12,9 +12,16 @@ from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.plans.common import landed_var
 from ingotrisk.session import materialize_all
-from ingotrisk.settings import CONFIDENCE, DAILY_LEVELS, LOOKBACK_DAYS, TOTAL, VarSettings
+from ingotrisk.settings import (
+    CONFIDENCE,
+    DAILY_LEVELS,
+    LOOKBACK_DAYS,
+    SUMMARY_LEVELS,
+    TOTAL,
+    VarSettings,
+)
 from ingotrisk.sources.inputs import (
-    read_calendar,
+    LandedQuotes,
     read_history,
     read_holdings,
     read_level_holdings,
@@ -142,10 +149,11 @@ def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def var_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's historical VaR with all quotes, and without those flagged as outliers."""
-    calendar = read_calendar(spark, data_dir).lookback(LOOKBACK_DAYS)
+    landed = LandedQuotes.read(spark, data_dir)
+    calendar = landed.calendar.lookback(LOOKBACK_DAYS)
+    moments = outliers.group_moments(read_quotes(spark, data_dir))
     books, prices = materialize_all(
-        read_holdings(spark, data_dir, BOOK),
-        outliers.screened_prices(read_quotes(spark, data_dir), calendar),
+        read_holdings(spark, data_dir, BOOK), outliers.screened_prices(landed.on(calendar), moments)
     )
 
     def var_at(price: str) -> DataFrame:
@@ -182,6 +190,12 @@ def worst_loss_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.worst_loss_days(books, read_window(spark, data_dir), BOOK)
 
 
+def shortfall_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firm's and each business line's expected shortfall, allocated to instruments."""
+    holdings = read_level_holdings(spark, data_dir, SUMMARY_LEVELS)
+    return attribution.shortfall_contributions(holdings, read_window(spark, data_dir), PORTFOLIO)
+
+
 def _by_level(
     spark: SparkSession, data_dir: str, levels: Sequence[str] = DAILY_LEVELS
 ) -> DataFrame:

@@ -206,3 +206,14 @@ FROM worst JOIN holdings USING (p) JOIN prices USING ({INSTRUMENT}, price_date)
 JOIN (SELECT {INSTRUMENT}, price_date AS previous_date, price AS previous FROM prices)
     USING ({INSTRUMENT}, previous_date)
 QUALIFY row_number() OVER (PARTITION BY p, price_date ORDER BY round(driver_pnl, 2), driver) = 1"""
+
+SHORTFALL_CONTRIBUTIONS = f"""
+WITH {BY_LEVEL}, tail AS (
+    SELECT * FROM valued WHERE seq > 0 AND p.level <> 'metal'
+    QUALIFY row_number() OVER (PARTITION BY p ORDER BY pnl, price_date)
+        <= (count(*) OVER (PARTITION BY p) + 39) // 40)
+SELECT p.level, p.member, {INSTRUMENT}, -avg(net_volume * (price - previous)) AS contribution
+FROM tail JOIN holdings USING (p) JOIN prices USING ({INSTRUMENT}, price_date)
+JOIN (SELECT {INSTRUMENT}, price_date AS previous_date, price AS previous FROM prices)
+    USING ({INSTRUMENT}, previous_date)
+GROUP BY ALL"""

@@ -54,3 +54,18 @@ SELECT coalesce(b.p, t.p)['source_book'] AS source_book, if(b.p IS NULL, 0, b.va
     if(t.p IS NULL, 0, t.var) AS var_traded, if(a.p IS NULL, 0, a.var) AS var_after,
     var_traded - var_before AS position_effect, var_after - var_traded AS market_effect
 FROM traded_historical t JOIN after_historical a ON a.p = t.p FULL JOIN historical b ON b.p = t.p"""
+
+TRADE_VAR_IMPACT = f"""
+WITH {BY_BOOK}, {FEEDS}, trades AS (
+    {by_key("source_book", source="position_feed WHERE change = 'new' AND usable")}),
+moves AS (
+    SELECT update_id, coalesce(value, 0) - lag(coalesce(value, 0)) OVER w AS without,
+        without + net_volume * (price - lag(price) OVER w) AS including
+    FROM trades JOIN recent_prices USING ({INSTRUMENT}) LEFT JOIN valued USING (p, price_date)
+    LEFT JOIN portfolios USING (p) WHERE value IS NOT NULL OR n_instruments IS NULL
+    WINDOW w AS (PARTITION BY update_id ORDER BY price_date))
+SELECT update_id, source_book, {INSTRUMENT}, net_volume, count(without) AS n_obs,
+    -quantile_cont(without, 0.01) AS var_before, -quantile_cont(including, 0.01) AS var_after,
+    var_after - var_before AS var_impact
+FROM trades LEFT JOIN moves USING (update_id)
+GROUP BY update_id, source_book, {INSTRUMENT}, net_volume"""

@@ -35,10 +35,11 @@ PRICE_HEADERS = {
     "Unit": "unit",
 }
 
-# A field is any quoted stretches, then anything up to a comma or line end. No quantifier gives
-# back, so matching takes linear time and no stack however long a field is.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A record is a run of plain text, of quoted stretches that open where a field starts or another
+# stretch ends, and of stray quotes and carriage returns. A field is its quoted stretches and then
+# anything up to a comma. The groups never give back, so a long field cannot overflow the stack.
+_RECORD = r'(?:[^"\r\n]+|(?<![^,\n"])"[^"]*"|"|\r(?!\n))++'
+_FIELD = r'((?:"[^"]*")*+[^,]*),'
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 _RECORDS_PER_PIECE = 1000
@@ -118,7 +119,7 @@ def describe_headers(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def split_fields(record: Column) -> Column:
     """A record's fields as they are written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
@@ -126,7 +127,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Split each file into its non-empty ``records``, the first of which gives the ``header``."""
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    records = F.array_remove(F.regexp_extract_all(text.otherwise(content), F.lit(_RECORD)), "")
+    records = F.regexp_extract_all(text.otherwise(content), F.lit(_RECORD), 0)
     about = files.drop("content").columns
     header = F.transform(split_fields(F.get("records", 0)), lambda field: strip(_value(field)))
     split = select_where(files, content != "", *about, records.alias("records"))

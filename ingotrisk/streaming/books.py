@@ -143,10 +143,8 @@ class TradeMarks(FeedJob):
     @staticmethod
     def interleave(position_feed: DataFrame, price_feed: DataFrame) -> DataFrame:
         """The job's feed: usable new trades and intraday quotes, which have no ``position_id``."""
-        shared = ["update_id", "sent_at", "instrument"]
-        is_trade = changes.is_change("new") & F.col("usable")
-        positions = prepare_positions(position_feed).withColumn("instrument", instrument_label())
-        trades = select_where(positions, is_trade, *shared, "position_id", "net_volume")
+        shared = ["update_id", "sent_at", instrument_label().alias("instrument")]
+        trades = changes.new_trades(position_feed, *shared, "position_id", "net_volume")
         quotes = select_where(
             prepare_quotes(price_feed), is_intraday(), *shared, F.col("mt_quote").alias("price")
         )
