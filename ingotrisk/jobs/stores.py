@@ -81,7 +81,7 @@ class BookStore:
     """Raw positions by book, where a book that sends files is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/books", BOOK)
+        self.table = StoredTable(spark, f"{folder}/books", BOOK, has_hot_keys=True)
         self.rejected = StoredTable(spark, f"{folder}/book_rejects", ["file_id"])
 
     def open_with(self, raw_positions: DataFrame) -> None:

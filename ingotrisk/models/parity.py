@@ -10,7 +10,7 @@ entry per date however many metals there are, and needs only sums over the metal
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from ingotrisk.session import materialize
 
 _MAX_STEPS = 200
 
+Values = TypeVar("Values", np.ndarray, Column)
+
 
 class _Search(NamedTuple):
     """A damped Newton search: the best point so far, its residual's norm, and the step to try."""
@@ -72,13 +74,16 @@ def risk_parity(
     return factors.unionByName(_solve_across_tasks(large, keys, shrinkage))
 
 
-def _weight(pull, shrinkage: float):
-    """The positive ``y`` with ``y * (pull + (1 - rho) * y) = 1``, for arrays or columns."""
-    root = (pull * pull + 4 * (1 - shrinkage)) ** 0.5
-    return 2 / (root + (pull * pull) ** 0.5) + ((pull * pull) ** 0.5 - pull) / (2 * (1 - shrinkage))
+def _weight(pull: Values, shrinkage: float) -> Values:
+    """The positive ``y`` with ``y * (pull + (1 - rho) * y) = 1``.
+
+    The quadratic formula is arranged so that nothing cancels, whichever sign the pull has.
+    """
+    size, root = (pull * pull) ** 0.5, (pull * pull + 4 * (1 - shrinkage)) ** 0.5
+    return 2 / (root + size) + (size - pull) / (2 * (1 - shrinkage))
 
 
-def _sensitivity(weight, shrinkage: float):
+def _sensitivity(weight: Values, shrinkage: float) -> Values:
     """How fast a weight falls as its metal's series lines up with the portfolio's."""
     return shrinkage * weight * weight / (1 + (1 - shrinkage) * weight * weight)
 

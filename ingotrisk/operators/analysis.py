@@ -1,6 +1,7 @@
 """One entry point for both VaR methods: for one set of settings, or a whole table of requests."""
 
 import logging
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pandas as pd
@@ -14,7 +15,7 @@ from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
 from ingotrisk.operators.outliers import count_outliers
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import salted_lookup
 from ingotrisk.operators.valuation import narrow, revalue
 from ingotrisk.session import materialize, materialize_all, side_by_side
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, TOTAL, VarSettings
@@ -27,13 +28,14 @@ REQUEST_LEVELS = (
     "maturity_month",
 )
 
-_LOGGED_PROBLEMS = 20
+_LOGGED_PROBLEMS = 100
 
 
 class Requests(NamedTuple):
-    """Sound requests: a row for each request and level, and what they need between them."""
+    """Checked requests: a run per request and level, what was left out, and what the runs need."""
 
     runs: DataFrame
+    problems: DataFrame
     levels: list[str]
     longest_lookbacks: dict[str, int]
 
@@ -106,14 +108,16 @@ def check_requests(requests: DataFrame) -> Requests:
         .when(~level.isin(*REQUEST_LEVELS), F.concat(F.lit("skips the unknown level "), level))
     )
     checked = filled.withColumn("level", F.explode_outer("levels")).withColumn("problem", problem)
-    _log_problems(checked)
+    problems = checked.select("request_id", "problem").dropna().distinct()
+    _log_problems(problems)
     runs = checked.where(F.col("problem").isNull()).drop("levels", "problem")
     methods = [HISTORICAL, PARAMETRIC]
     longest = [
         F.max(F.when(F.col("method") == method, F.col("lookback_days"))) for method in methods
     ]
     levels, *lookbacks = runs.agg(F.sort_array(F.collect_set("level")), *longest).collect()[0]
-    return Requests(runs, levels, {method: days or 0 for method, days in zip(methods, lookbacks)})
+    lookbacks = {method: days or 0 for method, days in zip(methods, lookbacks)}
+    return Requests(runs, problems, levels, lookbacks)
 
 
 def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests) -> DataFrame:
@@ -128,12 +132,12 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
 
     def holdings_for(method_runs: DataFrame, *settings: str) -> DataFrame:
         wanted = method_runs.select("level", *settings).distinct()
-        return lookup(holdings, wanted, ["level"], "inner")
+        return salted_lookup(holdings, wanted, ["level"], "inner")
 
     def run_historical(runs: DataFrame) -> DataFrame:
         longest = history.lookback(requests.longest_lookbacks[HISTORICAL])
         valuations = revalue(holdings_for(runs), longest, PORTFOLIO)
-        requested = lookup(valuations, runs, ["level"], "inner")
+        requested = salted_lookup(valuations, runs, ["level"], "inner")
         windows = narrow(requested, history.calendar.end, F.col("lookback_days"))
         return historical_var(windows, keys, F.col("confidence"))
 
@@ -149,7 +153,7 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
         volatilities = parametric.portfolio_volatility(returns, windows)
         runs = runs.withColumn("z_score", _normal_quantiles(F.col("confidence")))
         var = parametric.scaled_var(F.col("z_score"), F.col("horizon_days"))
-        return lookup(volatilities, runs, ["level", "lookback_days"], "inner").select(
+        return salted_lookup(volatilities, runs, ["level", "lookback_days"], "inner").select(
             *keys, var.alias("var"), "n_obs", "status"
         )
 
@@ -162,9 +166,9 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
 def label_report(results: DataFrame) -> DataFrame:
     """Add each VaR row's report ``section`` and ``title``, and its amount as ``var_text``."""
     is_total = F.col("level") == TOTAL
-    heading = F.upper("level")
-    section = F.concat(F.lit("VaR_by_"), F.translate(heading, " ", "_"))
-    title = F.concat(F.lit("VaR by "), F.translate(heading, "_", " "))
+    heading = F.translate("level", f"{ascii_lowercase} ", f"{ascii_uppercase}_")
+    section = F.concat(F.lit("VaR_by_"), heading)
+    title = F.translate(section, "_", " ")
     return results.select(
         *PORTFOLIO,
         F.when(is_total, "Total_VaR").otherwise(section).alias("section"),
@@ -176,15 +180,12 @@ def label_report(results: DataFrame) -> DataFrame:
     )
 
 
-def _log_problems(checked: DataFrame) -> None:
-    problems = (
-        checked.where(F.col("problem").isNotNull())
-        .groupBy("problem")
-        .agg(F.min("request_id").alias("first"), F.count_distinct("request_id").alias("n"))
-        .orderBy("problem")
-    )
-    for problem, first, n_requests in problems.take(_LOGGED_PROBLEMS):
-        log.warning("Request %d %s (%d in all)", first, problem, n_requests)
+def _log_problems(problems: DataFrame) -> None:
+    shown = problems.orderBy(*problems.columns).take(_LOGGED_PROBLEMS + 1)
+    for request_id, problem in shown[:_LOGGED_PROBLEMS]:
+        log.warning("Request %d %s", request_id, problem)
+    if len(shown) > _LOGGED_PROBLEMS:
+        log.warning("Requests have %d problems in all", problems.count())
 
 
 def _normal_quantiles(confidence: Column) -> Column:

@@ -170,8 +170,10 @@ def trade_impact(
         return F.array_remove(values, math.nan)
 
     states = {"before": F.lit(0.0), "after": F.col("net_volume")}
+    # Trades crowd into few instruments, so they are dealt out anew before the heavy arithmetic.
     return (
         with_price_series(lookup(trades, portfolios, keys), history)
+        .repartition(*trades.columns)
         .withColumns({state: values_with(tonnes) for state, tonnes in states.items()})
         .withColumns({f"pnl_{state}": series.differences(F.col(state)) for state in states})
         .select(

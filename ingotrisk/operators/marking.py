@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, has_instrument
 from ingotrisk.operators.calendar import date_literal
 from ingotrisk.operators.prices import latest_prices
-from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.operators.relational import lookup, salted_lookup, select_where
 from ingotrisk.session import materialize
 
 _CONTRACT = ("metal", "maturity", "exchange")
@@ -26,14 +26,14 @@ def with_values(marked: DataFrame) -> DataFrame:
 
 
 def mark_latest(positions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add the instrument's latest ``price``, however stale, to positions or holdings.
+    """Add to each position its instrument's latest ``price``, however stale.
 
     ``price_date`` is the date of its newest quote, which may have had no value.
     """
     latest = latest_prices(quotes).select(
         *INSTRUMENT, "price", F.col("last_date").alias("price_date")
     )
-    return lookup(positions, latest, INSTRUMENT)
+    return salted_lookup(positions, latest, INSTRUMENT)
 
 
 def mark_on_date(positions: DataFrame, quotes: DataFrame, day: date) -> DataFrame:
@@ -44,7 +44,7 @@ def mark_on_date(positions: DataFrame, quotes: DataFrame, day: date) -> DataFram
         .groupBy(*INSTRUMENT)
         .agg(F.avg("mt_quote").alias("price"), F.max("price_date").alias("price_date"))
     )
-    return lookup(positions, prices, INSTRUMENT)
+    return salted_lookup(positions, prices, INSTRUMENT)
 
 
 def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -61,13 +61,14 @@ def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy(*_CONTRACT)
         .agg(F.max("price_date").alias("price_date"))
     )
-    return lookup(positions, lookup(dated, newest, keys, "left_semi"), _CONTRACT)
+    return salted_lookup(positions, salted_lookup(dated, newest, keys, "left_semi"), _CONTRACT)
 
 
 def exposures(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add each holding's latest ``price`` and signed ``exposure``, which is 0 without a price."""
     exposure = F.coalesce(F.col("net_volume") * F.col("price"), F.lit(0.0))
-    return mark_latest(holdings, quotes).withColumn("exposure", exposure)
+    latest = latest_prices(quotes).select(*INSTRUMENT, "price")
+    return lookup(holdings, latest, INSTRUMENT).withColumn("exposure", exposure)
 
 
 def gross_values(exposed: DataFrame, keys: Sequence[str]) -> DataFrame:

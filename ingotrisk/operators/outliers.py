@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.operators.prices import PRICE_KEY, price_returns, valid_quotes
-from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.operators.relational import salted_lookup, select_where
 from ingotrisk.session import materialize
 
 THRESHOLD = 4.0
@@ -33,7 +33,8 @@ def group_moments(
 def score_quotes(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """Add to new quotes their ``z_score`` against the :func:`group_moments` of past ones."""
     z_score = _z_score("quote_value", F.col("moments"))
-    return lookup(quotes, moments, BY_INSTRUMENT).withColumn("z_score", z_score).drop("moments")
+    scored = salted_lookup(quotes, moments, BY_INSTRUMENT).withColumn("z_score", z_score)
+    return scored.drop("moments")
 
 
 def flag_outliers(
@@ -51,7 +52,7 @@ def flag_outliers(
         "is_outlier": _is_outlier(value, F.col("moments"), threshold),
     }
     moments = group_moments(quotes, value, group)
-    return lookup(quotes, moments, group).withColumns(scores).drop("moments")
+    return salted_lookup(quotes, moments, group).withColumns(scores).drop("moments")
 
 
 def count_outliers(
@@ -72,7 +73,7 @@ def screened_prices(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """
     valid = valid_quotes(quotes, "instrument", "quote_value", "mt_quote")
     return (
-        lookup(valid, moments, BY_INSTRUMENT)
+        salted_lookup(valid, moments, BY_INSTRUMENT)
         .withColumn("is_outlier", _is_outlier("quote_value", F.col("moments"), THRESHOLD))
         .groupBy(*PRICE_KEY)
         .agg(
@@ -121,7 +122,7 @@ def outlier_counts(
         for grouping in groupings
         for n, (value, limit) in settings
     ]
-    per_group = lookup(grouped, moments, keys).groupBy(*keys).agg(*tested, *flagged)
+    per_group = salted_lookup(grouped, moments, keys).groupBy(*keys).agg(*tested, *flagged)
     return per_group.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
@@ -146,7 +147,7 @@ def clip_outliers(quotes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             F.min(F.when(F.col("z_score") > 0, value).otherwise(float("inf"))).alias("ceiling"),
         )
         remaining = (
-            lookup(remaining, bounds, BY_INSTRUMENT, "inner")
+            salted_lookup(remaining, bounds, BY_INSTRUMENT, "inner")
             .where((value > F.col("floor")) & (value < F.col("ceiling")))
             .select(*columns)
         )

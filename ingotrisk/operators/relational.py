@@ -11,6 +11,9 @@ MAX_IN_TASK = 5000
 
 TILE = ("left_shard", "right_shard")
 
+# Salts are hashed to tasks, so with only a few of them a hot key can land in one task after all.
+_SALTS = 32
+
 
 def select_where(frame: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
     """``frame.where(condition).select(*columns)`` for columns that are costly to compute.
@@ -36,6 +39,22 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for very many rows against far fewer, narrow ``entries``.
+
+    Adaptive execution finds a hot key by its bytes, and so overlooks near copies, which compress
+    to almost nothing. Each entry is therefore offered under several salts, and a row picks one by
+    its task and any ``*_id`` columns. Adaptive execution still splits what remains too large.
+    """
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(_SALTS))
+    salted = rows.withColumn("_salt", salt)
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def best_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns, found by partial aggregation."""
     rest = [name for name in frame.columns if name not in (*keys, *order)]

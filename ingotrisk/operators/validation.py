@@ -1,6 +1,6 @@
 """Row-level checks: reasons to reject a row, and warnings about rows that are still used."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
 from ingotrisk.functions.units import CURRENCY, LONG, QUOTE_UNITS, SHORT, VOLUME_UNITS
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.prices import PRICE_KEY, valid_quotes
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import lookup, salted_lookup
 from ingotrisk.session import materialize
 
 # The reason for rejecting a row, by the cleaned column that is null.
@@ -27,6 +27,8 @@ _QUOTE_REJECTS = {
     "bad_value": "quote_value",
 }
 
+_SLICES = 32
+
 
 def screen_positions(raw: DataFrame) -> DataFrame:
     """Cleaned positions with their ``raw`` row and the ``reasons``, if any, to reject them."""
@@ -48,7 +50,7 @@ def position_warnings(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         "negative_volume": F.col("volume") < 0,
         "never_priced": has_instrument() & F.col("priced").isNull(),
     }
-    return lookup(positions, priced, INSTRUMENT).select(
+    return salted_lookup(positions, priced, INSTRUMENT).select(
         "position_id", F.explode(_failed(problems)).alias("problem"), "source_book"
     )
 
@@ -59,15 +61,18 @@ def quote_warnings(valid: DataFrame) -> DataFrame:
         "unknown_unit": _is_none_of("unit", *QUOTE_UNITS),
         "not_positive": F.col("quote_value") <= 0,
     }
-    # Few quotes share their instrument and date with another, and only those need comparing.
-    shared_days = valid.groupBy(*PRICE_KEY).count().where(F.col("count") > 1).select(*PRICE_KEY)
+    # Few quotes share their instrument and date with another, and only those need comparing. A
+    # day's quotes are cut into slices by id, so that a flood of copies is spread over many tasks.
     stated = [*PRICE_KEY, "quote_value", "unit"]
-    rivals = materialize(
-        lookup(valid.select("quote_id", "maturity", *stated), shared_days, PRICE_KEY, "left_semi")
+    same_quote = [*stated, "maturity"]
+    sliced = valid.select("quote_id", *same_quote).withColumn(
+        "slice", F.pmod(F.hash("quote_id"), F.lit(_SLICES))
     )
-    firsts = rivals.groupBy(*stated, "maturity").agg(F.min("quote_id").alias("first_id"))
+    shared = _per_slice(sliced, PRICE_KEY, F.count("*").alias("n")).where(F.col("n") > 1)
+    rivals = materialize(lookup(sliced, shared, [*PRICE_KEY, "slice"], "left_semi"))
+    firsts = _per_slice(rivals, same_quote, F.min("quote_id").alias("first_id"))
     variants = rivals.select(*stated).distinct().groupBy(*PRICE_KEY).count()
-    compared = lookup(lookup(rivals, firsts, [*stated, "maturity"]), variants, PRICE_KEY)
+    compared = lookup(rivals, lookup(firsts, variants, PRICE_KEY), [*same_quote, "slice"])
     at_odds = {
         "repeated": F.col("quote_id") > F.col("first_id"),
         "conflicting": F.col("count") > 1,
@@ -77,6 +82,13 @@ def quote_warnings(valid: DataFrame) -> DataFrame:
     )
 
 
+def _per_slice(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame:
+    """Each key's summary, once for every ``slice`` that its rows fall in."""
+    summaries = rows.groupBy(*keys).agg(summary, F.expr("bit_or(1L << slice)").alias("used"))
+    used = F.expr(f"filter(sequence(0, {_SLICES - 1}), place -> getbit(used, place) = 1)")
+    return summaries.withColumn("slice", F.explode(used)).drop("used")
+
+
 def _with_raw(raw: DataFrame) -> DataFrame:
     return raw.withColumn("raw", F.struct("*"))
 

@@ -142,4 +142,4 @@ def _exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marked_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marking.mark_latest(read_holdings(spark, data_dir, BOOK), read_quotes(spark, data_dir))
+    return marking.exposures(read_holdings(spark, data_dir, BOOK), read_quotes(spark, data_dir))

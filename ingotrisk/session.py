@@ -20,7 +20,8 @@ RECOMMENDED_SETTINGS = {
     # A holding is small in a shuffle but then meets a year of prices, so its tasks are kept small.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # One batch of a feed job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,14 +8,14 @@ so this needs no atomic rename from the file system. Only one job may write a ta
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import lookup, salted_lookup
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
@@ -29,12 +29,15 @@ class StoredTable:
 
     A change costs as much as the changed rows, not as the table. Once ``max_changes`` have piled
     up they are folded into a new full version. Rows are sorted by ``sort_by`` within each file, so
-    that reads of a narrow range skip most of the table.
+    that reads of a narrow range skip most of the table. A key may stand for several rows, and
+    ``has_hot_keys`` says that it may stand for very many.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    _: KW_ONLY
+    has_hot_keys: bool = False
     sort_by: str | None = None
     partition_by: str | None = None
     schema: StructType | None = None
@@ -63,7 +66,8 @@ class StoredTable:
         newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
         if len(changes) > 1:
             changed = lookup(changed, newest, newest.columns, "left_semi")
-        return lookup(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
+        join = salted_lookup if self.has_hot_keys else lookup
+        return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
 
     def matching(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with some row of ``probes`` in the ``on`` columns.

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from ingotrisk.functions import series
 from ingotrisk.functions.rolling import slice_quantiles, tail_losses
 from ingotrisk.operators.graphs import connected_components
-from ingotrisk.operators.relational import TILE, asof_join, lookup, matrix_cells, tiles
+from ingotrisk.operators.relational import (
+    TILE,
+    asof_join,
+    lookup,
+    matrix_cells,
+    salted_lookup,
+    tiles,
+)
 from ingotrisk.operators.vectors import gram_matrices, sum_series
 from ingotrisk.session import materialize, scratch_folder, shared_folder
 from ingotrisk.sources.inputs import LandedQuotes, read_holdings
@@ -99,6 +106,18 @@ def test_a_lookup_against_an_aggregate_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(0, 8000, 1, 1).selectExpr("id AS row_id", "if(id > 0, 'hot', NULL) AS k")
+    joined = salted_lookup(rows, frame(session, "k string, v int", [("hot", 1)]), ["k"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("v")).collect()
+    _, n_rows, n_matched = zip(*per_task)
+    assert (sum(n_rows), sum(n_matched)) == (8000, 7999) and max(n_rows) < 8000 / 3
+
+
 def test_netting_reads_only_the_columns_that_it_needs(spark, awkward_dir, capsys):
     read_holdings(spark, awkward_dir, ["source_book"]).explain("formatted")
     [read] = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]

@@ -15,7 +15,9 @@ from ingotrisk import (
     prepare_quotes,
     value_at_risk,
 )
+from ingotrisk.operators.analysis import check_requests
 from ingotrisk.settings import DAILY_LEVELS
+from ingotrisk.sources.inputs import read_table
 from tests.building import frame
 
 POSITIONS = [
@@ -93,6 +95,19 @@ def test_any_column_is_a_level_and_unknown_ones_are_skipped(positions, history,
     assert measure(positions, history, levels=["trader"]) == {}
 
 
+def test_every_unsound_request_is_reported(spark, awkward_dir):
+    requests = check_requests(read_table(spark, awkward_dir, "var_requests"))
+    assert sorted(requests.problems.collect()) == [
+        (3, "skips the unknown level null"),
+        (3, "skips the unknown level volume"),
+        (8, "asks for no level"),
+        (9, "rejected: confidence is not within (0, 1)"),
+        (10, "rejected: confidence is not within (0, 1)"),
+        (11, "rejected: lookback_days is below 0"),
+        (12, "rejected: holding_period is below 1"),
+    ]
+
+
 def test_duplicate_quotes_can_be_made_an_error(positions, quotes):
     doubled = PriceHistory.from_quotes(quotes.union(quotes), on_duplicate="error")
     with pytest.raises(SparkRuntimeException, match="several quotes for"):
