@@ -15,7 +15,7 @@ from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
 from ingotrisk.operators.outliers import count_outliers
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import salted_lookup
+from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, salted_lookup
 from ingotrisk.operators.valuation import narrow, revalue
 from ingotrisk.session import materialize, materialize_all, side_by_side
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, TOTAL, VarSettings
@@ -129,15 +129,16 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
     holdings, prices = materialize_all(level_holdings(positions, requests.levels), history.prices)
     history = PriceHistory(prices, history.calendar)
     keys = ["request_id", *PORTFOLIO, "method"]
+    join = broadcast_lookup if fits_broadcast(requests.runs) else salted_lookup
 
     def holdings_for(method_runs: DataFrame, *settings: str) -> DataFrame:
         wanted = method_runs.select("level", *settings).distinct()
-        return salted_lookup(holdings, wanted, ["level"], "inner")
+        return join(holdings, wanted, ["level"], "inner")
 
     def run_historical(runs: DataFrame) -> DataFrame:
         longest = history.lookback(requests.longest_lookbacks[HISTORICAL])
         valuations = revalue(holdings_for(runs), longest, PORTFOLIO)
-        requested = salted_lookup(valuations, runs, ["level"], "inner")
+        requested = join(valuations, runs, ["level"], "inner")
         windows = narrow(requested, history.calendar.end, F.col("lookback_days"))
         return historical_var(windows, keys, F.col("confidence"))
 
@@ -153,7 +154,7 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
         volatilities = parametric.portfolio_volatility(returns, windows)
         runs = runs.withColumn("z_score", _normal_quantiles(F.col("confidence")))
         var = parametric.scaled_var(F.col("z_score"), F.col("horizon_days"))
-        return salted_lookup(volatilities, runs, ["level", "lookback_days"], "inner").select(
+        return join(volatilities, runs, ["level", "lookback_days"], "inner").select(
             *keys, var.alias("var"), "n_obs", "status"
         )
 

@@ -14,7 +14,7 @@ from ingotrisk.operators.prices import (
     instrument_timeline,
     valid_quotes,
 )
-from ingotrisk.operators.relational import lookup, salted_lookup, select_where
+from ingotrisk.operators.relational import lookup, measured_lookup, select_where
 from ingotrisk.session import materialize
 
 
@@ -144,7 +144,7 @@ def reconcile_prices(delivered: DataFrame, landed: DataFrame, tolerance: float =
     spans = delivered.groupBy(*INSTRUMENT).agg(
         F.min("price_date").alias("first"), F.max("price_date").alias("last")
     )
-    compared = salted_lookup(valid_quotes(landed, "mt_quote"), spans, INSTRUMENT, "inner").where(
+    compared = measured_lookup(valid_quotes(landed, "mt_quote"), spans, INSTRUMENT, "inner").where(
         F.col("price_date").between(F.col("first"), F.col("last"))
     )
     difference = (

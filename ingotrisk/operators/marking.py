@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, has_instrument
 from ingotrisk.operators.calendar import date_literal
 from ingotrisk.operators.prices import latest_prices
-from ingotrisk.operators.relational import lookup, salted_lookup, select_where
+from ingotrisk.operators.relational import lookup, measured_lookup, select_where
 from ingotrisk.session import materialize
 
 _CONTRACT = ("metal", "maturity", "exchange")
@@ -33,7 +33,7 @@ def mark_latest(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     latest = latest_prices(quotes).select(
         *INSTRUMENT, "price", F.col("last_date").alias("price_date")
     )
-    return salted_lookup(positions, latest, INSTRUMENT)
+    return measured_lookup(positions, latest, INSTRUMENT)
 
 
 def mark_on_date(positions: DataFrame, quotes: DataFrame, day: date) -> DataFrame:
@@ -44,7 +44,7 @@ def mark_on_date(positions: DataFrame, quotes: DataFrame, day: date) -> DataFram
         .groupBy(*INSTRUMENT)
         .agg(F.avg("mt_quote").alias("price"), F.max("price_date").alias("price_date"))
     )
-    return salted_lookup(positions, prices, INSTRUMENT)
+    return measured_lookup(positions, prices, INSTRUMENT)
 
 
 def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy(*_CONTRACT)
         .agg(F.max("price_date").alias("price_date"))
     )
-    return salted_lookup(positions, salted_lookup(dated, newest, keys, "left_semi"), _CONTRACT)
+    latest = measured_lookup(dated, newest, keys, "left_semi")
+    return measured_lookup(positions, latest, _CONTRACT)
 
 
 def exposures(holdings: DataFrame, quotes: DataFrame) -> DataFrame:

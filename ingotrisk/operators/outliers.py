@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.operators.prices import PRICE_KEY, price_returns, valid_quotes
-from ingotrisk.operators.relational import salted_lookup, select_where
+from ingotrisk.operators.relational import measured_lookup, select_where
 from ingotrisk.session import materialize
 
 THRESHOLD = 4.0
@@ -33,7 +33,7 @@ def group_moments(
 def score_quotes(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """Add to new quotes their ``z_score`` against the :func:`group_moments` of past ones."""
     z_score = _z_score("quote_value", F.col("moments"))
-    scored = salted_lookup(quotes, moments, BY_INSTRUMENT).withColumn("z_score", z_score)
+    scored = measured_lookup(quotes, moments, BY_INSTRUMENT).withColumn("z_score", z_score)
     return scored.drop("moments")
 
 
@@ -52,7 +52,7 @@ def flag_outliers(
         "is_outlier": _is_outlier(value, F.col("moments"), threshold),
     }
     moments = group_moments(quotes, value, group)
-    return salted_lookup(quotes, moments, group).withColumns(scores).drop("moments")
+    return measured_lookup(quotes, moments, group).withColumns(scores).drop("moments")
 
 
 def count_outliers(
@@ -73,7 +73,7 @@ def screened_prices(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """
     valid = valid_quotes(quotes, "instrument", "quote_value", "mt_quote")
     return (
-        salted_lookup(valid, moments, BY_INSTRUMENT)
+        measured_lookup(valid, moments, BY_INSTRUMENT)
         .withColumn("is_outlier", _is_outlier("quote_value", F.col("moments"), THRESHOLD))
         .groupBy(*PRICE_KEY)
         .agg(
@@ -122,7 +122,7 @@ def outlier_counts(
         for grouping in groupings
         for n, (value, limit) in settings
     ]
-    per_group = salted_lookup(grouped, moments, keys).groupBy(*keys).agg(*tested, *flagged)
+    per_group = measured_lookup(grouped, moments, keys).groupBy(*keys).agg(*tested, *flagged)
     return per_group.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
@@ -131,26 +131,26 @@ def clip_outliers(quotes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     An instrument that loses no quote is finished, so every pass works on fewer rows than the last.
     """
-    columns = ["quote_id", "instrument", "quote_value"]
-    remaining = _tested(quotes, "quote_value", BY_INSTRUMENT, "quote_id").select(*columns)
-    removed = []
+    value, moments = "quote_value", F.col("moments")
+    columns = ["quote_id", "instrument", value]
+    extremes = [F.min(value).alias("low"), F.max(value).alias("high")]
+    summary = [_moments(value).alias("moments"), *extremes]
+    loses_any = _is_outlier("low", moments, threshold) | _is_outlier("high", moments, threshold)
+    remaining, removed = _tested(quotes, value, BY_INSTRUMENT, "quote_id"), []
     for round_no in count(1):
-        remaining = materialize(remaining)
-        outliers = materialize(flag_outliers(remaining, threshold=threshold).where("is_outlier"))
-        removed.append(outliers.select(*columns, F.lit(round_no).alias("round_no"), "z_score"))
-        if outliers.isEmpty():
-            return reduce(DataFrame.unionByName, removed)
-        # What survives of an instrument lies strictly between its innermost outliers.
-        value = F.col("quote_value")
-        bounds = outliers.groupBy("instrument").agg(
-            F.max(F.when(F.col("z_score") < 0, value).otherwise(float("-inf"))).alias("floor"),
-            F.min(F.when(F.col("z_score") > 0, value).otherwise(float("inf"))).alias("ceiling"),
-        )
-        remaining = (
-            salted_lookup(remaining, bounds, BY_INSTRUMENT, "inner")
-            .where((value > F.col("floor")) & (value < F.col("ceiling")))
-            .select(*columns)
+        unfinished = remaining.groupBy(*BY_INSTRUMENT).agg(*summary).where(loses_any)
+        scored = materialize(
+            measured_lookup(remaining, unfinished, BY_INSTRUMENT, "inner").select(
+                *columns,
+                F.lit(round_no).alias("round_no"),
+                _z_score(value, moments).alias("z_score"),
+                _is_outlier(value, moments, threshold).alias("is_outlier"),
+            )
         )
+        removed.append(scored.where("is_outlier").drop("is_outlier"))
+        if scored.isEmpty():
+            return reduce(DataFrame.unionByName, removed)
+        remaining = scored.where(~F.col("is_outlier")).select(*columns)
 
 
 def return_outliers(prices: DataFrame, threshold: float = 6.0, min_returns: int = 20) -> DataFrame:

@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingotrisk.session import materialize
+
 # The most series that one task is given for one group: about 10 MB, at a year of dates each.
 MAX_IN_TASK = 5000
 
@@ -14,6 +16,9 @@ TILE = ("left_shard", "right_shard")
 # Salts are hashed to tasks, so with only a few of them a hot key can land in one task after all.
 _SALTS = 32
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 100
+
 
 def select_where(frame: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
     """``frame.where(condition).select(*columns)`` for columns that are costly to compute.
@@ -39,10 +44,17 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` without shuffling ``rows``, for entries that pass :func:`fits_broadcast`."""
+    return lookup(rows, F.broadcast(entries), keys, how)
+
+
 def salted_lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """:func:`lookup` for very many rows against far fewer, narrow ``entries``.
+    """:func:`lookup` by a shuffle that spreads every key's rows over many tasks.
 
     Adaptive execution finds a hot key by its bytes, and so overlooks near copies, which compress
     to almost nothing. Each entry is therefore offered under several salts, and a row picks one by
@@ -50,9 +62,30 @@ def salted_lookup(
     """
     ids = [name for name in rows.columns if name.endswith("_id")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(_SALTS))
-    salted = rows.withColumn("_salt", salt)
     copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    joined = lookup(rows.withColumn("_salt", salt), copies.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def measured_lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for very many rows, such as single positions, against far fewer entries.
+
+    The entries are computed and measured first. They are broadcast if they prove small enough,
+    and salted otherwise.
+    """
+    entries = materialize(entries)
+    join = broadcast_lookup if fits_broadcast(entries) else salted_lookup
+    return join(rows, entries, keys, how)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a table's measured size allows a broadcast, in a session that allows them at all."""
+    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (frame.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= _MAX_BROADCAST_BYTES
 
 
 def best_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
 from ingotrisk.functions.units import CURRENCY, LONG, QUOTE_UNITS, SHORT, VOLUME_UNITS
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.prices import PRICE_KEY, valid_quotes
-from ingotrisk.operators.relational import lookup, salted_lookup
+from ingotrisk.operators.relational import lookup, measured_lookup
 from ingotrisk.session import materialize
 
 # The reason for rejecting a row, by the cleaned column that is null.
@@ -50,7 +50,7 @@ def position_warnings(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         "negative_volume": F.col("volume") < 0,
         "never_priced": has_instrument() & F.col("priced").isNull(),
     }
-    return salted_lookup(positions, priced, INSTRUMENT).select(
+    return measured_lookup(positions, priced, INSTRUMENT).select(
         "position_id", F.explode(_failed(problems)).alias("problem"), "source_book"
     )
 

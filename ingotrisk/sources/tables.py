@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingotrisk.operators.relational import lookup, salted_lookup
+from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, measured_lookup
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
-_MAX_BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 100
-
 
 @dataclass
 class StoredTable:
@@ -66,7 +63,7 @@ class StoredTable:
         newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
         if len(changes) > 1:
             changed = lookup(changed, newest, newest.columns, "left_semi")
-        join = salted_lookup if self.has_hot_keys else lookup
+        join = measured_lookup if self.has_hot_keys else lookup
         return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
 
     def matching(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,15 +73,13 @@ class StoredTable:
         are broadcast and the table is not shuffled. If they have the ``sort_by`` column, only
         their range of it is read, so it has to agree wherever the ``on`` columns do.
         """
-        rows, wanted = self.read(), probes.select(*on).distinct()
-        row_bytes = F.octet_length(F.struct(*on).cast("string")) + _ROW_OVERHEAD_BYTES
-        if (probes.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= _MAX_BROADCAST_BYTES:
-            wanted = F.broadcast(wanted)
+        rows, wanted = self.read(), probes.select(*on)
+        join = broadcast_lookup if fits_broadcast(wanted) else lookup
         if self.sort_by in probes.columns:
             order = F.col(self.sort_by)
             low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
             rows = rows.where((order >= low) & (order <= high))
-        return lookup(rows, wanted, on, "left_semi")
+        return join(rows, wanted.distinct(), on, "left_semi")
 
     def open_with(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started already."""

@@ -18,7 +18,7 @@ from ingotrisk.operators.cleaning import (
 )
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings, net_holdings
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory, valid_quotes
-from ingotrisk.operators.relational import asof_join, lookup, salted_lookup, select_where
+from ingotrisk.operators.relational import asof_join, lookup, measured_lookup, select_where
 from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import VarSettings
 from ingotrisk.sources.tables import StoredTable
@@ -226,7 +226,7 @@ def _sent_within(stored: DataFrame, periods: DataFrame) -> DataFrame:
     sent_at = F.col("sent_at")
     recent = stored.where(sent_at >= periods.agg(F.min("start")).scalar())
     return (
-        salted_lookup(recent, periods, ["instrument"], "inner")
+        measured_lookup(recent, periods, ["instrument"], "inner")
         .where((sent_at >= F.col("start")) & (sent_at <= F.col("end")))
         .drop("start", "end")
     )

@@ -41,3 +41,14 @@ def test_query_matches_its_statement_with_a_plan_that_scales(spark, empty_dir, d
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["mark_latest_exact_maturity", "zscore_outliers", "replace_book_snapshots"]
+)
+def test_query_gives_the_same_result_when_nothing_may_be_broadcast(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = QUERIES[name](session, awkward_dir)
+    assert_same_table(result.toArrow(), run_statement(STATEMENTS[name], awkward_dir))
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
