@@ -72,7 +72,7 @@ def read_position_csvs(spark: SparkSession, books: Iterable[tuple[str, str]]) ->
 
 def list_book_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<book>/*.csv`` as a delivery table, for when there are many books."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*.csv")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("source_book"),
