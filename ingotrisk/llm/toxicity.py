@@ -57,15 +57,17 @@ class ToxicityModel:
         *,
         max_labels: int = 500_000,
         max_ngrams: int = 200_000,
-        min_ratio: float = 3.0,
+        min_ratio: float = 8.0,
     ) -> ToxicityModel:
         """Learn from the whole texts of the documents that ``(doc_id, toxic)`` marks 0 or 1.
 
-        At most ``max_labels`` labelled ids are used, chosen by hash. Texts with the same words
-        count once, as toxic if any label says so, and a bigram counts once a text. An n-gram is
-        distinctive if it is significantly over ``min_ratio`` times as frequent in one class. The
-        model holds at most ``max_ngrams`` words and as many bigrams, which bounds its broadcast.
-        With one class or none, all texts score alike: below 0.5 unless all labels are toxic.
+        At most ``max_labels`` labelled ids are used, chosen by hash; one with several labels is
+        toxic if any says so. Copies would make all their words look typical of their class, so
+        the texts of a class that have the same min-hash count once, and a bigram once a text.
+
+        An n-gram is distinctive if it is significantly over ``min_ratio`` times as frequent in one
+        class. The model holds at most ``max_ngrams`` words and as many bigrams, which bounds its
+        broadcast. With one class or none, all texts score alike, and without toxic labels low.
         """
         verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
         verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -73,8 +75,8 @@ class ToxicityModel:
             docs.select("doc_id", "text")
             .join(F.broadcast(bounded_sample(verdicts, "doc_id", max_labels)), "doc_id")
             .select(_word_codes(F.col("text")).alias("words"), "toxic")
-            .groupBy("words")
-            .agg(F.max("toxic").alias("toxic"))
+            .groupBy("toxic", _min_hash(F.col("words")).alias("min_hash"))
+            .agg(F.max("words").alias("words"))
         )
         with cached(examples):
             model = _smooth(*_count_ngrams(examples, max_ngrams, min_ratio))
@@ -136,6 +138,15 @@ def _word_codes(text: Column) -> Column:
     return F.transform(words, lambda word: F.hash(word))
 
 
+def _min_hash(words: Column) -> Column:
+    """The lowest hash of five words in a row, which near copies mostly share."""
+
+    def shingle_hash(word: Column, at: Column) -> Column:
+        return F.when(at >= 4, F.xxhash64(word, *(F.get(words, at - back) for back in range(1, 5))))
+
+    return F.coalesce(F.array_min(F.transform(words, shingle_hash)), F.xxhash64(words))
+
+
 def _count_ngrams(
     examples: DataFrame, max_ngrams: int, min_ratio: float
 ) -> tuple[np.ndarray, pa.Table, pa.Table]:
