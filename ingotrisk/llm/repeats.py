@@ -18,12 +18,14 @@ Hashes only decide where suffixes meet. Whether they are equal is decided by the
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from ingotrisk.llm.arrays import (
     byte_strings,
@@ -48,7 +50,7 @@ _LAST_ID = np.iinfo(np.int64).max
 _ANCHORS = "block int, bucket int, digits array<int>, counts array<int>"
 _TIED = "block int, bucket int, digits array<int>, crowded array<boolean>"
 _SPANS = "block int, bucket int, starts array<int>, lengths array<int>"
-_RUNS = f"{_SPANS}, doc_ids array<long>, texts array<binary>"
+_RUNS = f"{_SPANS}, doc_ids array<long>, texts binary"
 _CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -171,7 +173,7 @@ class _SuffixSort:
         )
 
     def tied_runs(self, rows: pa.Table, news: pa.Table) -> pa.Table:
-        """A block's runs that need further passes, and without text its spans that need none."""
+        """A block's runs that need further passes, and without id or text its settled spans."""
         block = _Block(rows)
         runs = anchored_runs(block.data, block.offsets, self.window)
         tied = (_senders(news, "bucket", "digits") << 32) | _numbers(news, "digits").view(np.uint32)
@@ -186,25 +188,25 @@ class _SuffixSort:
         copies = Runs(*map(np.append, copies, single_copies))
 
         starts, ends = block.merge(copies.starts, copies.starts + copies.counts + self.window - 1)
-        all_starts = np.append(runs.starts, starts)
-        return _messages(
+        doc_ids = pa.array(block.doc_ids[block.row_at(runs.starts)])
+        texts = runs.texts(block.data, self.window)
+        messages = _messages(
             block.number,
             np.append(self._addresses(runs.anchors) >> 32, np.full(len(starts), block.number)),
-            starts=all_starts.astype(np.int32),
+            starts=np.append(runs.starts, starts).astype(np.int32),
             lengths=np.append(runs.counts + self.window - 1, ends - starts).astype(np.int32),
-            doc_ids=block.doc_ids[block.row_at(all_starts)],
-            texts=pa.concat_arrays(
-                [runs.texts(block.data, self.window), pa.nulls(len(starts), pa.binary())]
-            ),
+            doc_ids=pa.concat_arrays([doc_ids, pa.nulls(len(starts), pa.int64())]),
+            texts=pa.concat_arrays([texts, pa.repeat(b"", len(starts))]),
         )
+        return messages.drop_columns("texts").append_column("texts", _packed(messages["texts"]))
 
     def repeated_spans(self, news: pa.Table) -> pa.Table:
         """Finish the sort of a bucket, and tell each block which of its bytes came earlier."""
         starts, lengths = _numbers(news, "starts").copy(), _numbers(news, "lengths").copy()
-        texts = flat_values(news["texts"])
-        unsettled = np.flatnonzero(texts.is_valid())
-        doc_ids = _numbers(news, "doc_ids")[unsettled]
-        distinct, kind, lowest = _distinct_texts(texts.drop_null(), doc_ids)
+        owners = flat_values(news["doc_ids"])
+        unsettled, doc_ids = np.flatnonzero(owners.is_valid()), owners.drop_null().to_numpy()
+        texts = _unpacked(news["texts"], lengths[unsettled])
+        distinct, kind, lowest = _distinct_texts(texts, doc_ids)
         skipped, covered = self._repeated_parts(distinct, lowest)
 
         # A run that is not the earliest with its text stays covered as a whole.
@@ -301,6 +303,18 @@ def _messages(
     )
 
 
+def _packed(text_lists: pa.ChunkedArray) -> pa.Array:
+    """Each list's texts as one compressed value; Spark's own codec gains little on short runs."""
+    data, offsets = flat_bytes(flat_values(text_lists))
+    bounds, compress = offsets[offsets_of(list_lengths(text_lists))], ZstdCompressor().compress
+    return pa.array([compress(data[first:past]) for first, past in pairwise(bounds)], pa.binary())
+
+
+def _unpacked(packed: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    data = b"".join(map(ZstdDecompressor().decompress, packed.to_pylist()))
+    return byte_strings(np.frombuffer(data, np.uint8), offsets_of(lengths))
+
+
 def _numbers(messages: pa.Table, entries: str) -> np.ndarray:
     return flat_values(messages[entries]).to_numpy(zero_copy_only=False)
 
