@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-from ingotrisk.jobs.report import run_var_report
-from ingotrisk.operators.analysis import value_at_risk
+from ingotrisk.jobs.report import read_report, run_var_report
+from ingotrisk.operators.analysis import checked_var, value_at_risk
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.session import build_session
@@ -18,11 +18,13 @@ __all__ = [
     "PriceHistory",
     "VarSettings",
     "build_session",
+    "checked_var",
     "prepare_positions",
     "prepare_quotes",
+    "read_report",
     "run_var_report",
     "value_at_risk",
 ]
 
-# The few NumPy helpers travel with their tasks, so executors need no copy of this package.
+# The NumPy helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = VarSettings(
         method=options.method,
-        levels=[POSITION_HEADERS.get(level, level) for level in options.levels],
+        levels=options.levels,
         confidence=options.confidence,
         lookback_days=options.lookback_days,
         horizon_days=options.horizon_days,

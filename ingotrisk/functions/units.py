@@ -17,6 +17,9 @@ CURRENCY = "USD"
 
 CENT = 0.01
 
+# An amount this close to a half cent counts as one, whatever the order of its sum has made of it.
+_HALF_CENT_MARGIN = 0.00001
+
 
 def to_tonnes(volume: Column, unit: Column, units: Mapping[str, float] = VOLUME_UNITS) -> Column:
     """A volume in metric tonnes."""
@@ -34,8 +37,8 @@ def signed(volume: Column, side: Column) -> Column:
 
 
 def dollar_text(amount: Column) -> Column:
-    """An amount to the cent, like ``$1,234.50`` or ``-$0.20``."""
-    cents = F.round(amount, 2)
+    """An amount to the cent, like ``$1,234.50`` or ``-$0.20``; half cents go away from zero."""
+    cents = F.round(amount + F.signum(amount) * _HALF_CENT_MARGIN, 2)
     return F.concat(F.when(cents < 0, "-$").otherwise("$"), F.format_number(F.abs(cents), 2))
 
 

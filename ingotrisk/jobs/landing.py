@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.operators import validation
@@ -25,6 +25,7 @@ class Landing:
         self.prices = StoredTable(spark, f"{folder}/raw_prices")
         self.rejected_positions = StoredTable(spark, f"{folder}/rejected_positions")
         self.rejected_prices = StoredTable(spark, f"{folder}/rejected_prices")
+        self.row_counts = StoredTable(spark, f"{folder}/row_counts")
 
     def land_positions(self, records: DataFrame) -> None:
         """Replace the raw positions by a delivery's records."""
@@ -69,10 +70,26 @@ class Landing:
             F.count_if("ok").alias("n_landed"), F.count_if(~F.col("ok")).alias("n_rejected")
         )
 
-    def log_audit(self) -> None:
-        """Log the two rows of :meth:`audit`."""
-        for counts in self.audit().collect():
-            log.info("%s: %d records rejected, %d landed, %d cleaned, %d usable", *counts)
+    def report_row_counts(self, n_cleaned_quotes: int) -> None:
+        """Store and log each table's rejected, landed and cleaned rows, reading no column."""
+
+        def count(rows: DataFrame) -> Column:
+            return rows.agg(F.count("*")).scalar()
+
+        def row(name: str, landed: StoredTable, rejects: StoredTable, cleaned: Column) -> DataFrame:
+            return landed.read().agg(F.count("*").alias("n_landed")).select(
+                F.lit(name).alias("table_name"),
+                count(rejects.read()).alias("n_rejected"),
+                "n_landed",
+                cleaned.alias("n_cleaned"),
+            )
+
+        n_positions = count(prepare_positions(self.positions.read()))
+        positions = row("raw_positions", self.positions, self.rejected_positions, n_positions)
+        prices = row("raw_prices", self.prices, self.rejected_prices, F.lit(n_cleaned_quotes))
+        self.row_counts.replace(positions.unionByName(prices))
+        for counts in self.row_counts.read().collect():
+            log.info("%s: %d records rejected, %d landed, %d cleaned", *counts)
 
 
 def validate_positions(raw: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:

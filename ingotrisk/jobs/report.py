@@ -4,8 +4,9 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ingotrisk.jobs.landing import Landing
 from ingotrisk.operators.analysis import checked_var, label_report
@@ -22,6 +23,9 @@ from ingotrisk.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+# The report's columns that are not text, for reading it from CSV.
+_REPORT_NUMBERS = {"var": "double", "n_obs": "bigint", "n_outliers": "bigint"}
+
 
 def run_var_report(
     position_records: DataFrame,
@@ -30,38 +34,49 @@ def run_var_report(
     settings: VarSettings = VarSettings(),
     report_format: str = "parquet",
 ) -> DataFrame:
-    """Land both deliveries, audit and clean them, measure VaR, and publish and return the report.
+    """Land both deliveries, clean them, measure VaR, and publish and return the report.
 
+    The numbers of rejected, landed and cleaned rows are logged, and kept as ``row_counts``.
     Every table is replaced as a whole, so after a stop the job is simply run again.
     """
     spark = position_records.sparkSession
     landing = Landing(spark, output_dir)
     landing.land(position_records, price_records)
     positions = prepare_lots(landing.positions.read(), settings.levels)
-    quotes = prepare_quotes(landing.prices.read())
-    (results, n_outliers), _ = side_by_side(
+    run = checked_var(positions, prepare_quotes(landing.prices.read()), settings)
+    report = label_report(run.results).withColumn("n_outliers", F.lit(run.n_outliers).cast("long"))
+    published, _ = side_by_side(
         spark,
-        lambda: checked_var(positions, quotes, PriceHistory.from_quotes(quotes), settings),
-        landing.log_audit,
+        lambda: publish_report(report, output_dir, report_format),
+        lambda: landing.report_row_counts(run.n_quotes),
     )
-    report = label_report(results).withColumn("n_outliers", F.lit(n_outliers).cast("long"))
-    return publish_report(report, output_dir, report_format)
+    return published
 
 
 def publish_report(report: DataFrame, output_dir: str, report_format: str = "parquet") -> DataFrame:
     """Replace the report, one folder per section, as Parquet or CSV, and read it back."""
-    table = StoredTable(
-        report.sparkSession,
-        f"{output_dir}/var_report",
-        partition_by="section",
-        file_format=report_format,
-        options=EXPORT_OPTIONS if report_format == "csv" else {},
-    )
+    table = _report_table(report.sparkSession, output_dir, report_format)
     table.replace(report)
     log.info("Published the VaR report to %s", table.current_folders()[0])
     return table.read()
 
 
+def read_report(spark: SparkSession, output_dir: str, report_format: str = "parquet") -> DataFrame:
+    """The report last published to a folder. No section of an earlier one is part of it."""
+    table = _report_table(spark, output_dir, report_format)
+    columns = [f"{name} {_REPORT_NUMBERS.get(name, 'string')}" for name in table.read().columns]
+    table.schema = StructType.fromDDL(", ".join(columns))
+    return table.read()
+
+
+def report_request_problems(problems: DataFrame, output_dir: str) -> None:
+    """Keep every problem with a request in the table ``request_problems``, and warn of each."""
+    table = StoredTable(problems.sparkSession, f"{output_dir}/request_problems")
+    table.replace(problems)
+    for request_id, problem in table.read().toLocalIterator():
+        log.warning("Request %d %s", request_id, problem)
+
+
 def backfill_var_history(
     holdings: DataFrame,
     history: PriceHistory,
@@ -82,10 +97,20 @@ def backfill_var_history(
     due = [day for day in history.calendar.month_closes().dates if day in redo or day not in done]
     log.info("Backfilling %d dates; %d are already stored", len(due), len(done))
     if due or not table.exists():
-        valuations = materialize(revalue(holdings, history, PORTFOLIO))
+        valuations = materialize(revalue(holdings, history.priced(), PORTFOLIO))
         for start in range(0, max(len(due), 1), dates_per_write):
             days = Calendar(tuple(due[start : start + dates_per_write]))
             dated = valuations.withColumn("as_of_date", F.explode(days.array))
             windows = narrow(dated, F.col("as_of_date"), lookback_days)
             table.upsert(historical_var(windows, ["as_of_date", *PORTFOLIO], confidence))
     return table.read()
+
+
+def _report_table(spark: SparkSession, output_dir: str, report_format: str) -> StoredTable:
+    return StoredTable(
+        spark,
+        f"{output_dir}/var_report",
+        partition_by="section",
+        file_format=report_format,
+        options=EXPORT_OPTIONS if report_format == "csv" else {},
+    )

@@ -18,7 +18,7 @@ from ingotrisk.operators.prices import (
     instrument_timeline,
     valid_quotes,
 )
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import lookup, measured_lookup
 from ingotrisk.session import materialize
 
 log = logging.getLogger(__name__)
@@ -143,7 +143,7 @@ def _with_evidence(quotes: DataFrame, levels: DataFrame) -> DataFrame:
         gap("day_level"),
         _NOISE * gap("usual") / (F.col("range") + _NOISE),
     ]
-    return lookup(quotes, context, PRICE_KEY).select(
+    return measured_lookup(quotes, context, PRICE_KEY).select(
         "quote_id",
         instrument_label().alias("instrument"),
         "price_date",

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
+from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import POSITION_TYPES, TEXT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
-from ingotrisk.operators.outliers import count_outliers
+from ingotrisk.operators.outliers import count_open_outliers, summarize_quotes
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, salted_lookup
 from ingotrisk.operators.valuation import narrow, revalue
@@ -28,7 +29,15 @@ REQUEST_LEVELS = (
     "maturity_month",
 )
 
-_LOGGED_PROBLEMS = 100
+
+class VarRun(NamedTuple):
+    """The results of a run, what they were computed from, and the counts of its quotes."""
+
+    results: DataFrame
+    holdings: DataFrame
+    history: PriceHistory
+    n_quotes: int
+    n_outliers: int
 
 
 class Requests(NamedTuple):
@@ -51,19 +60,30 @@ def value_at_risk(
 
 
 def checked_var(
-    positions: DataFrame, quotes: DataFrame, history: PriceHistory, settings: VarSettings
-) -> tuple[DataFrame, int]:
-    """Compute :func:`value_at_risk` now, and beside it the number of outliers among all quotes.
+    positions: DataFrame, quotes: DataFrame, settings: VarSettings = VarSettings()
+) -> VarRun:
+    """:func:`value_at_risk` of cleaned quotes, with their number and that of their outliers.
 
-    The number is logged too. The outliers stay in the VaR input.
+    Calendar, prices and counts all come from one pass over the quotes. Outliers draw a warning,
+    but stay in the VaR input.
     """
-    results, [(n_outliers,)] = side_by_side(
+    holdings, summary = side_by_side(
+        quotes.sparkSession,
+        lambda: materialize(level_holdings(positions, settings.levels)),
+        lambda: materialize(summarize_quotes(quotes)),
+    )
+    counts = [F.sum(count) for count in ("n_quotes", "n_outliers", F.size("open_dates"))]
+    calendar, (n_quotes, n_outliers, n_open) = side_by_side(
         quotes.sparkSession,
-        lambda: materialize(value_at_risk(positions, history, settings)),
-        lambda: count_outliers(quotes).collect(),
+        lambda: Calendar.of(summary.select(F.explode("dates").alias("price_date"))),
+        lambda: summary.agg(*map(F.zeroifnull, counts)).first(),
     )
-    log.info("%d quotes are price outliers", n_outliers)
-    return results, n_outliers
+    n_outliers += count_open_outliers(summary, quotes) if n_open else 0
+    history = PriceHistory.from_entries(summary, calendar)
+    results = portfolio_var(holdings, history, PORTFOLIO, settings)
+    severity = logging.WARNING if n_outliers else logging.INFO
+    log.log(severity, "%d of %d cleaned quotes are price outliers", n_outliers, n_quotes)
+    return VarRun(results, holdings, history, n_quotes, n_outliers)
 
 
 def portfolio_var(
@@ -89,7 +109,7 @@ def portfolio_var(
 
 
 def check_requests(requests: DataFrame) -> Requests:
-    """Fill in the defaults of a request table; log and drop what cannot be run."""
+    """Fill in the defaults of a request table; set aside what cannot be run."""
     default = VarSettings()
     filled = requests.select(
         "request_id",
@@ -108,8 +128,8 @@ def check_requests(requests: DataFrame) -> Requests:
         .when(~level.isin(*REQUEST_LEVELS), F.concat(F.lit("skips the unknown level "), level))
     )
     checked = filled.withColumn("level", F.explode_outer("levels")).withColumn("problem", problem)
+    checked = materialize(checked)
     problems = checked.select("request_id", "problem").dropna().distinct()
-    _log_problems(problems)
     runs = checked.where(F.col("problem").isNull()).drop("levels", "problem")
     methods = [HISTORICAL, PARAMETRIC]
     longest = [
@@ -126,8 +146,9 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
     However many requests there are, positions and quotes are read once, and requests that differ
     only in confidence or horizon share all but the last step.
     """
-    holdings, prices = materialize_all(level_holdings(positions, requests.levels), history.prices)
-    history = PriceHistory(prices, history.calendar)
+    holdings = level_holdings(positions, requests.levels)
+    holdings, entries = materialize_all(holdings, history.entries())
+    history = PriceHistory.from_entries(entries, history.calendar)
     keys = ["request_id", *PORTFOLIO, "method"]
     join = broadcast_lookup if fits_broadcast(requests.runs) else salted_lookup
 
@@ -159,9 +180,12 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
         )
 
     is_historical = F.col("method") == HISTORICAL
-    return run_historical(requests.runs.where(is_historical)).unionByName(
-        run_parametric(requests.runs.where(~is_historical))
+    by_history, by_covariance = side_by_side(
+        holdings.sparkSession,
+        lambda: run_historical(requests.runs.where(is_historical)),
+        lambda: run_parametric(requests.runs.where(~is_historical)),
     )
+    return by_history.unionByName(by_covariance)
 
 
 def label_report(results: DataFrame) -> DataFrame:
@@ -181,14 +205,6 @@ def label_report(results: DataFrame) -> DataFrame:
     )
 
 
-def _log_problems(problems: DataFrame) -> None:
-    shown = problems.orderBy(*problems.columns).take(_LOGGED_PROBLEMS + 1)
-    for request_id, problem in shown[:_LOGGED_PROBLEMS]:
-        log.warning("Request %d %s", request_id, problem)
-    if len(shown) > _LOGGED_PROBLEMS:
-        log.warning("Requests have %d problems in all", problems.count())
-
-
 def _normal_quantiles(confidence: Column) -> Column:
     @F.pandas_udf("double")
     def quantiles(confidences: pd.Series) -> pd.Series:

@@ -12,7 +12,7 @@ from ingotrisk.functions.instruments import and_instrument, instrument_label
 from ingotrisk.functions.units import CENT
 from ingotrisk.operators.historical import historical_var, tail_length
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.operators.relational import lookup, measured_lookup, salted_lookup, select_where
 from ingotrisk.operators.valuation import (
     calendar_values,
     for_reuse,
@@ -21,7 +21,7 @@ from ingotrisk.operators.valuation import (
     skip_unpriced,
     with_price_series,
 )
-from ingotrisk.session import materialize, materialize_all
+from ingotrisk.session import materialize, materialize_all, reusable
 from ingotrisk.settings import CONFIDENCE, TOTAL
 
 
@@ -162,6 +162,7 @@ def trade_impact(
     difference is the trade's doing and not that of a changed sample.
     """
     holdings, history = for_reuse(holdings, history)
+    trades = reusable(trades)
     portfolios = calendar_values(holdings, history, keys).select(*keys, "values")
     held = F.coalesce("values", F.array_repeat(F.lit(0.0), len(history.calendar.dates)))
 
@@ -170,10 +171,9 @@ def trade_impact(
         return F.array_remove(values, math.nan)
 
     states = {"before": F.lit(0.0), "after": F.col("net_volume")}
-    # Trades crowd into few instruments, so they are dealt out anew before the heavy arithmetic.
+    # Trades crowd into few books and few instruments, so neither join may go by its key alone.
     return (
-        with_price_series(lookup(trades, portfolios, keys), history)
-        .repartition(*trades.columns)
+        with_price_series(measured_lookup(trades, portfolios, keys), history, salted_lookup)
         .withColumns({state: values_with(tonnes) for state, tonnes in states.items()})
         .withColumns({f"pnl_{state}": series.differences(F.col(state)) for state in states})
         .select(

@@ -53,6 +53,11 @@ class Calendar:
         """Whether a date lies between the oldest and the newest date, inclusive."""
         return (day >= date_literal(min(self.dates, default=None))) & (day <= self.end)
 
+    def holds(self, column: str) -> Column:
+        """Whether a column has one of the dates, in a form that reaches the Parquet reader."""
+        days = ", ".join(f"DATE '{day.isoformat()}'" for day in self.dates)
+        return F.expr(f"{column} IN ({days or 'NULL'})")
+
     def series(self, value: Column, *, absent: float | None = None) -> Column:
         """An aggregate that lays a group's values, at most one per date, out along the calendar."""
         return align(collect_dated(value), self.array, absent)
@@ -77,8 +82,13 @@ def collect_dated(value: Column, on: str = "price_date") -> Column:
 
 def align(entries: Column, days: Column, absent: float | None = None) -> Column:
     """One value for each of ``days`` in date order: that of its entry, or else ``absent``."""
+    return F.sort_array(fill_gaps(entries, days, absent))["value"]
+
+
+def fill_gaps(entries: Column, days: Column, absent: float | None = None) -> Column:
+    """The entries, and one with the value ``absent`` for each of ``days`` that has none."""
     gaps = F.transform(
         F.array_except(days, entries["day"]),
         lambda day: F.struct(day.alias("day"), F.lit(absent).alias("value")),
     )
-    return F.sort_array(F.concat(entries, gaps))["value"]
+    return F.concat(entries, gaps)

@@ -17,6 +17,7 @@ from ingotrisk.functions.parsing import (
 )
 from ingotrisk.functions.units import QUOTE_UNITS, VOLUME_UNITS, per_tonne, signed, to_tonnes
 from ingotrisk.operators.relational import select_where
+from ingotrisk.sources.deliveries import POSITION_HEADERS
 
 TEXT = "text"
 NUMBER = "number"
@@ -44,6 +45,9 @@ QUOTE_TYPES = {
     "unit": TEXT,
 }
 
+# A level may also be named as the position files spell its column.
+LEVEL_SPELLINGS = {**POSITION_HEADERS, "MaturityMonth": "maturity_month"}
+
 
 def normalize_headers(frame: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Strip the padding from column names, and rename those that ``headers`` lists."""
@@ -96,6 +100,7 @@ def prepare_lots(
     ``n_positions`` counts them, so that their text is cleaned once rather than row by row.
     Rows without a volume are left out.
     """
+    columns = [*columns, *(LEVEL_SPELLINGS.get(name) for name in columns)]
     if {"volume", "mt_volume", "net_volume"} & set(columns):
         return prepare_positions(raw, date_formats=date_formats, units=units)
     raw = normalize_headers(raw)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
+from ingotrisk.operators.cleaning import LEVEL_SPELLINGS
 from ingotrisk.operators.relational import select_where
 from ingotrisk.settings import DAILY_LEVELS, TOTAL
 
@@ -46,13 +47,16 @@ def net_holdings(positions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def level_holdings(positions: DataFrame, levels: Sequence[str] = DAILY_LEVELS) -> DataFrame:
     """The holdings of every member of every level, keyed by ``level`` and ``member``.
 
-    A level is ``Total`` or any position column; others are skipped with a warning. Null is a
-    member like any other. Positions are read once, and only their holdings are copied per level.
+    A level is ``Total`` or any position column, by its own name or as the files spell it; others
+    are skipped with a warning. Null is a member like any other. Positions are read once, and only
+    their holdings are copied per level.
     """
-    levels = known_levels(positions, levels)
+    for level in unknown_levels(positions, levels):
+        log.warning("Skipping level %r: positions have no such column", level)
+    levels = _level_columns(positions, levels)
     columns = {level: f"_level_{place}" for place, level in enumerate(levels) if level != TOTAL}
     labelled = positions.withColumns(
-        {column: F.col(f"`{level}`").cast("string") for level, column in columns.items()}
+        {column: F.col(f"`{levels[level]}`").cast("string") for level, column in columns.items()}
     )
     members = {level: F.col(columns[level]) if level in columns else None for level in levels}
     return (
@@ -72,17 +76,18 @@ def level_members(members: dict[str, Column | None]) -> Column:
     return F.inline(F.array(*portfolios).cast("array<struct<level:string,member:string>>"))
 
 
-def known_levels(positions: DataFrame, levels: Sequence[str]) -> list[str]:
-    """The distinct levels that exist; each of the others draws a warning."""
-    known = []
-    for level in dict.fromkeys(levels):
-        if level == TOTAL or level in positions.columns:
-            known.append(level)
-        else:
-            log.warning("Skipping level %r: positions have no such column", level)
-    return known
+def unknown_levels(positions: DataFrame, levels: Sequence[str]) -> list[str]:
+    """The distinct names that are no level."""
+    known = _level_columns(positions, levels)
+    return [level for level in dict.fromkeys(levels) if level not in known]
 
 
 def portfolio_slice(positions: DataFrame, column: str, value: object) -> DataFrame:
     """The positions whose cleaned ``column`` equals ``value``, which may be None."""
     return positions.where(F.col(f"`{column}`").eqNullSafe(F.lit(value)))
+
+
+def _level_columns(positions: DataFrame, levels: Sequence[str]) -> dict[str, str]:
+    names = {TOTAL, *positions.columns}
+    columns = {level: level if level in names else LEVEL_SPELLINGS.get(level) for level in levels}
+    return {level: column for level, column in columns.items() if column in names}

@@ -5,14 +5,15 @@ any number of quotes is spread over many tasks.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators.prices import PRICE_KEY, price_returns, valid_quotes
+from ingotrisk.functions import series
+from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
+from ingotrisk.operators.prices import PRICE_KEY, by_instrument, price_returns, valid_quotes
 from ingotrisk.operators.relational import measured_lookup, select_where
 from ingotrisk.session import materialize
 
@@ -66,6 +67,83 @@ def count_outliers(
     return flagged.agg(F.count_if("is_outlier").alias("n_outliers"))
 
 
+def summarize_quotes(quotes: DataFrame) -> DataFrame:
+    """All that a VaR run needs of its quotes, in one pass and one row per instrument.
+
+    Quotes with an incomplete instrument have rows too. A row has ``n_quotes``, their ``dates``,
+    the daily prices as ``quoted``, the ``moments`` of the unconverted values, and ``n_outliers``.
+    Mean and extremes tell all values of a day with up to three. A day with more, and an outlier
+    among them, is not in that count but among the ``open_dates``; see :func:`count_open_outliers`.
+    """
+    value, n = "quote_value", F.col("n")
+    days = (
+        select_where(quotes, F.lit(True), *PRICE_KEY, value, "mt_quote")
+        .groupBy(*INSTRUMENT, F.col("price_date").alias("day"))
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.avg("mt_quote").alias("value"),
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+    )
+    instruments = by_instrument(days).agg(
+        F.collect_list(F.struct(*days.drop(*INSTRUMENT, "n_quotes").columns)).alias("days"),
+        F.sum("n_quotes").alias("n_quotes"),
+        F.sum(n).alias("n"),
+        F.try_divide(F.sum(n * F.col("mean")), F.sum(n)).alias("mean"),
+        (F.min("low") < F.max("high")).alias("varies"),
+    )
+    return reduce(lambda rows, columns: rows.select(*columns), _summary_steps(), instruments)
+
+
+@cache
+def _summary_steps() -> list[list[Column | str]]:
+    """The projections from an instrument's ``days`` to its summary; cached, as they are large."""
+    n, moments = F.col("n"), F.col("moments")
+
+    def squares(day: Column) -> Column:
+        return F.coalesce(day.n * (day.variance + (day.mean - F.col("mean")) ** 2), F.lit(0.0))
+
+    def n_flagged(day: Column) -> Column:
+        values = [day.low, day.high, 3 * day.mean - day.low - day.high]
+        flags = [(day.n > at) & _is_outlier(v, moments, THRESHOLD) for at, v in enumerate(values)]
+        return sum(flag.cast("int") for flag in flags)
+
+    def is_suspect(day: Column) -> Column:
+        return _is_outlier(day.low, moments, THRESHOLD) | _is_outlier(day.high, moments, THRESHOLD)
+
+    def is_priced(day: Column) -> Column:
+        return has_instrument() & day.day.isNotNull() & day.value.isNotNull()
+
+    deviation = F.when(F.col("varies"), F.sqrt(series.total(F.transform("days", squares)) / n))
+    counted = F.transform(F.filter("suspects", lambda day: day.n <= 3), n_flagged)
+    return [
+        ["*", F.struct(n, "mean", deviation.alias("deviation")).alias("moments")],
+        ["*", F.filter("days", is_suspect).alias("suspects")],
+        ["*", F.filter("days", is_priced).alias("priced")],
+        [
+            *INSTRUMENT,
+            "n_quotes",
+            F.col("days.day").alias("dates"),
+            F.sort_array(F.arrays_zip("priced.day", "priced.value")).alias("quoted"),
+            moments,
+            series.total(counted).cast("long").alias("n_outliers"),
+            F.filter("suspects", lambda day: day.n > 3)["day"].alias("open_dates"),
+        ],
+    ]
+
+
+def count_open_outliers(summary: DataFrame, quotes: DataFrame) -> int:
+    """The outliers on the ``open_dates`` of :func:`summarize_quotes`, by a second pass."""
+    days = summary.select(*INSTRUMENT, F.explode("open_dates").alias("price_date"), "moments")
+    values = select_where(quotes, F.lit(True), *PRICE_KEY, "quote_value")
+    revisited = measured_lookup(values, days, PRICE_KEY, "inner")
+    return revisited.where(_is_outlier("quote_value", F.col("moments"), THRESHOLD)).count()
+
+
 def screened_prices(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """The daily ``price`` of some quotes, and their ``screened_price`` without the outliers.
 
@@ -184,11 +262,11 @@ def _moments(value: str) -> Column:
     )
 
 
-def _z_score(value: str, moments: Column) -> Column:
-    return F.try_divide(F.col(value) - moments["mean"], moments["deviation"])
+def _z_score(value: Column | str, moments: Column) -> Column:
+    return F.try_divide(F.try_subtract(value, moments["mean"]), moments["deviation"])
 
 
-def _is_outlier(value: str, moments: Column, threshold: float) -> Column:
+def _is_outlier(value: Column | str, moments: Column, threshold: float) -> Column:
     # No z-score among n values exceeds sqrt(n - 1), though rounding could make one seem to.
     is_possible = moments["n"] - 1 > threshold**2
     return F.coalesce(is_possible & (F.abs(_z_score(value, moments)) > threshold), F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrument_label
 from ingotrisk.operators.calendar import align, collect_dated
-from ingotrisk.operators.prices import PriceHistory, by_instrument
+from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
 from ingotrisk.operators.relational import compare_in_tiles, lookup, select_where, tiles
 from ingotrisk.session import materialize
 from ingotrisk.settings import LOOKBACK_DAYS
@@ -25,8 +25,9 @@ _FLAT = 1e-6
 
 def held_prices(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """The holdings that were ever priced, each with its ``quoted`` array of ``(day, value)``."""
-    quoted = by_instrument(prices).agg(collect_dated(F.col("price")).alias("quoted"))
-    return lookup(holdings, quoted, INSTRUMENT, "inner")
+    held = lookup(prices.select(*PRICE_KEY, "price"), holdings, INSTRUMENT, "inner")
+    per_holding = held.repartition(*INSTRUMENT).groupBy(*holdings.columns)
+    return per_holding.agg(collect_dated(F.col("price")).alias("quoted"))
 
 
 def own_lookback(held: DataFrame, keys: Sequence[str], days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
-from ingotrisk.operators.calendar import align, collect_dated, window_in
-from ingotrisk.operators.prices import PriceHistory, instrument_lifetime, instrument_timeline
-from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.operators.calendar import align, window_in
+from ingotrisk.operators.prices import PriceHistory
+from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, select_where
 from ingotrisk.operators.vectors import sum_series
-from ingotrisk.session import materialize_all
+from ingotrisk.session import materialize, reusable, side_by_side
 from ingotrisk.settings import CONFIDENCE, HORIZON_DAYS, LOOKBACK_DAYS
 
 
@@ -48,11 +48,16 @@ def holding_returns(
     first price in the window; it is null for a holding that has none and so stays out.
     ``lookback_key`` may name a key column that gives portfolios shorter lookbacks of their own.
     """
-    holdings, instruments = materialize_all(holdings, _instrument_returns(history, lookback_days))
+    holdings, instruments = side_by_side(
+        holdings.sparkSession,
+        lambda: reusable(holdings),
+        lambda: materialize(_instrument_returns(history, lookback_days)),
+    )
+    join = broadcast_lookup if fits_broadcast(instruments) else lookup
     days = F.col(lookback_key) if lookback_key else lookback_days
     n_older, _ = window_in(history.calendar.array, F.col("window_end"), days)
     windows = (
-        lookup(holdings, instruments.select(*INSTRUMENT, "quoted_on"), INSTRUMENT)
+        join(holdings, instruments.select(*INSTRUMENT, "quoted_on"), INSTRUMENT)
         .groupBy(*keys)
         .agg(F.max("quoted_on").alias("window_end"))
         .withColumn("n_older", n_older)
@@ -62,8 +67,9 @@ def holding_returns(
         return series.drop_first(F.col(name), F.col("n_older") - F.col("n_left_out"))
 
     first_priced = F.nullif(F.array_position(in_window("is_priced"), True).cast("int"), F.lit(0))
+    # Holdings of one portfolio meet while they are narrow, so that tasks can add up their series.
     return (
-        lookup(lookup(holdings, windows, keys), instruments, INSTRUMENT)
+        join(lookup(holdings, windows, keys).hint("rebalance", *keys), instruments, INSTRUMENT)
         .withColumns({"returns": in_window("returns"), "first_priced": first_priced})
         .drop("is_priced", "n_left_out")
     )
@@ -208,26 +214,27 @@ def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:
     No window that the instrument is in can start earlier, so the calendar's first ``n_left_out``
     dates are not stored, however long the history is. Its very first price has the return 0.
     """
-    previous = F.lag("price").over(instrument_timeline())
-    own_return = (
-        F.when(previous.isNull(), 0.0)
-        .when(previous == 0, math.nan)
-        .otherwise(F.col("price") / previous - 1)
-    )
-    newest = F.max("price_date").over(instrument_lifetime())
+
+    def with_return(entry: Column, place: Column) -> Column:
+        previous = F.get("quoted", place - 1)["value"]
+        own_return = (
+            F.when(previous.isNull(), 0.0)
+            .when(previous == 0, math.nan)
+            .otherwise(entry["value"] / previous - 1)
+        )
+        is_inside = F.datediff("quoted_on", entry["day"]) <= lookback_days
+        return F.when(is_inside, F.struct(entry["day"].alias("day"), own_return.alias("value")))
+
+    newest = F.try_element_at("quoted", F.lit(-1))
+    latest = newest["day"].alias("quoted_on"), newest["value"].alias("price")
     n_older, n_inside = window_in(history.calendar.array, F.col("quoted_on"), lookback_days)
     own_days = F.slice(history.calendar.array, n_older + 1, n_inside)
     return (
-        history.prices.withColumns({"own_return": own_return, "quoted_on": newest})
-        .where(F.datediff("quoted_on", "price_date") <= lookback_days)
-        .groupBy(*INSTRUMENT, "quoted_on")
-        .agg(
-            F.max_by("price", "price_date").alias("price"),
-            collect_dated(F.col("own_return")).alias("entries"),
-        )
+        select_where(history.entries(), newest.isNotNull(), *INSTRUMENT, "quoted", *latest)
+        .withColumn("entries", F.filter(F.transform("quoted", with_return), F.isnotnull))
         .withColumns({"n_left_out": n_older, "returns": align(F.col("entries"), own_days)})
         .withColumn("is_priced", F.transform("returns", lambda value: value.isNotNull()))
-        .drop("entries")
+        .drop("quoted", "entries")
     )
 
 

@@ -14,19 +14,22 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.operators.calendar import Calendar, align, collect_dated
 from ingotrisk.operators.relational import select_where
+from ingotrisk.session import materialize
 
 PRICE_KEY = (*INSTRUMENT, "price_date")
 
 
 @dataclass(frozen=True)
 class PriceHistory:
-    """Daily prices with the calendar that they lie on, and :meth:`series` once it is stored."""
+    """Daily prices with the calendar that they lie on, and whichever other forms are stored."""
 
     prices: DataFrame
     calendar: Calendar
+    stored_entries: DataFrame | None = None
     stored_series: DataFrame | None = None
+    series_fit_broadcast: bool = False
 
     @classmethod
     def from_quotes(
@@ -44,6 +47,12 @@ class PriceHistory:
         """The history of a table that already has one price per instrument and date."""
         return cls(prices.select(*PRICE_KEY, "price"), Calendar.of(prices))
 
+    @classmethod
+    def from_entries(cls, entries: DataFrame, calendar: Calendar) -> PriceHistory:
+        """The history of a stored table of :meth:`entries`."""
+        prices = entries.select(*INSTRUMENT, F.inline("quoted").alias("price_date", "price"))
+        return cls(prices, calendar, entries.select(*INSTRUMENT, "quoted"))
+
     def lookback(self, days: int) -> PriceHistory:
         """The newest date and the ``days`` calendar days before it."""
         return self._cut_to(self.calendar.lookback(days))
@@ -52,15 +61,33 @@ class PriceHistory:
         """The history as it stood on a past date."""
         return self._cut_to(self.calendar.until(as_of))
 
+    def priced(self) -> PriceHistory:
+        """The history on its priced dates alone, so that stray dates lengthen no series."""
+        entries = materialize(self.entries())
+        return self.from_entries(entries, Calendar.of(entries.select(F.inline("quoted")), "day"))
+
+    def entries(self) -> DataFrame:
+        """One row per instrument, with what it was ``quoted`` as ``(day, value)`` in date order.
+
+        Both VaR methods start from this form, without a further shuffle.
+        """
+        if self.stored_entries is not None:
+            return self.stored_entries
+        quoted = F.sort_array(collect_dated(F.col("price")))
+        return by_instrument(self.prices).agg(quoted.alias("quoted"))
+
     def series(self) -> DataFrame:
-        """One row per priced instrument, with its ``prices`` by date: NaN where it has none."""
+        """One row per instrument, with its ``prices`` by date: NaN where it has none."""
         if self.stored_series is not None:
             return self.stored_series
-        prices = self.calendar.series(F.col("price"), absent=math.nan)
-        return by_instrument(self.prices).agg(prices.alias("prices"))
+        prices = align(F.col("quoted"), self.calendar.array, math.nan)
+        return self.entries().select(*INSTRUMENT, prices.alias("prices"))
 
     def _cut_to(self, calendar: Calendar) -> PriceHistory:
-        return PriceHistory(self.prices.where(calendar.spans(F.col("price_date"))), calendar)
+        if self.stored_entries is None:
+            return PriceHistory(self.prices.where(calendar.spans(F.col("price_date"))), calendar)
+        inside = F.filter("quoted", lambda entry: calendar.spans(entry["day"]))
+        return self.from_entries(self.stored_entries.withColumn("quoted", inside), calendar)
 
 
 def by_instrument(prices: DataFrame) -> GroupedData:

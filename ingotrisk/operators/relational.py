@@ -1,5 +1,6 @@
 """Filters and joins that hold up when one key owns a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -13,8 +14,9 @@ MAX_IN_TASK = 5000
 
 TILE = ("left_shard", "right_shard")
 
-# Salts are hashed to tasks, so with only a few of them a hot key can land in one task after all.
-_SALTS = 32
+# Salts are hashed to tasks, so each stands for only a part of a task's fair share of the rows.
+_SALTS_PER_TASK = 4
+_MIN_ROWS_PER_SALT = 100
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 100
@@ -54,19 +56,38 @@ def broadcast_lookup(
 def salted_lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """:func:`lookup` by a shuffle that spreads every key's rows over many tasks.
+    """:func:`lookup` by a shuffle that spreads each hot key over tasks, in proportion to its rows.
 
     Adaptive execution finds a hot key by its bytes, and so overlooks near copies, which compress
-    to almost nothing. Each entry is therefore offered under several salts, and a row picks one by
-    its task and any ``*_id`` columns. Adaptive execution still splits what remains too large.
+    to almost nothing. The keys of ``rows`` are therefore counted first. A hot key's entries are
+    offered under several salts, and a row picks one by its task and any ``*_id`` columns. The
+    entries of all other keys are not copied.
     """
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = [F.when(key_hash.isin(hashes), n) for n, hashes in _hot_keys(rows, key_hash).items()]
+    n_salts = F.coalesce(*hot, F.lit(1))
     ids = [name for name in rows.columns if name.endswith("_id")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(_SALTS))
-    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), n_salts)
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     joined = lookup(rows.withColumn("_salt", salt), copies.hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that need several salts, by that number rounded up to a power of 2.
+
+    There are fewer such keys than salts in all, so their number does not grow with the rows.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    share = counts.agg(F.sum("count")).scalar() / (_SALTS_PER_TASK * n_tasks)
+    needed = F.ceil(F.col("count") / F.greatest(share, F.lit(_MIN_ROWS_PER_SALT))).alias("needed")
+    by_salts = defaultdict(list)
+    for hashed, n_salts in counts.select("key_hash", needed).where("needed > 1").collect():
+        by_salts[1 << (n_salts - 1).bit_length()].append(hashed)
+    return by_salts
+
+
 def measured_lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

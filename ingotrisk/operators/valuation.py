@@ -1,12 +1,12 @@
 """Revalue today's holdings at past prices.
 
 Each holding meets its instrument's whole price series in one join, and the series are summed per
-portfolio. No table of holdings times dates is ever shuffled. A missing price is NaN, which spreads
-through the sum and so marks exactly the dates that a portfolio has to skip.
+portfolio. A missing price is NaN, which spreads through the sum and so marks exactly the dates that
+a portfolio has to skip.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,15 @@ from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.series import differences, drop_first, drop_last
 from ingotrisk.operators.calendar import Calendar, window_in
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import (
+    MAX_IN_TASK,
+    broadcast_lookup,
+    fits_broadcast,
+    lookup,
+    split_by_size,
+)
 from ingotrisk.operators.vectors import sum_series
-from ingotrisk.session import materialize_all
+from ingotrisk.session import materialize, reusable, side_by_side
 
 # Offsetting holdings leave rounding noise, which must not become the base of a return.
 _ZERO_VALUE = 0.001
@@ -26,14 +32,29 @@ _ZERO_VALUE = 0.001
 
 def for_reuse(holdings: DataFrame, history: PriceHistory) -> tuple[DataFrame, PriceHistory]:
     """Materialize the holdings and the price series, for a job that reads them several times."""
-    holdings, series = materialize_all(holdings, history.series())
-    return holdings, replace(history, stored_series=series)
 
+    def with_stored_series() -> PriceHistory:
+        if history.stored_series is not None:
+            return history
+        series = materialize(history.series())
+        return replace(history, stored_series=series, series_fit_broadcast=fits_broadcast(series))
 
-def with_price_series(holdings: DataFrame, history: PriceHistory) -> DataFrame:
-    """Add each holding's ``prices`` along the calendar, all NaN if it is never quoted."""
+    holdings, stored = side_by_side(
+        holdings.sparkSession, lambda: reusable(holdings), with_stored_series
+    )
+    return holdings, stored
+
+
+def with_price_series(
+    holdings: DataFrame, history: PriceHistory, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
+    """Add each holding's ``prices`` along the calendar, all NaN if it is never quoted.
+
+    The series are broadcast if :func:`for_reuse` has found them small, and else go by ``join``.
+    """
     never_quoted = F.array_repeat(F.lit(math.nan), len(history.calendar.dates))
-    priced = lookup(holdings, history.series(), INSTRUMENT)
+    series, join = history.series(), broadcast_lookup if history.series_fit_broadcast else join
+    priced = join(holdings, series, series.drop("prices").columns)
     return priced.withColumn("prices", F.coalesce("prices", never_quoted))
 
 
@@ -41,10 +62,22 @@ def calendar_values(holdings: DataFrame, history: PriceHistory, keys: Sequence[s
     """One row per portfolio: its ``values`` along the calendar, and what it holds, counted.
 
     A date on which any holding is unpriced has NaN. Unlike VaR, these rows can be added up.
+
+    If the series can be broadcast, the narrow holdings are brought together by portfolio first,
+    and no series is shuffled. A very large portfolio stays spread, and ships one sum a task.
     """
-    priced = with_price_series(holdings, history).withColumnRenamed("prices", "values")
-    counts = {"n_positions": F.sum("n_positions"), "n_instruments": F.count("*")}
-    return sum_series(priced, keys, "values", F.col("net_volume"), counts)
+
+    def add_up(some: DataFrame) -> DataFrame:
+        priced = with_price_series(some, history).withColumnRenamed("prices", "values")
+        counts = {"n_positions": F.sum("n_positions"), "n_instruments": F.count("*")}
+        return sum_series(priced, keys, "values", F.col("net_volume"), counts)
+
+    holdings, history = for_reuse(holdings, history)
+    if not (keys and history.series_fit_broadcast):
+        return add_up(holdings)
+    small, large = split_by_size(holdings, keys, MAX_IN_TASK)
+    values = add_up(small.repartition(*keys))
+    return values if large is None else values.unionByName(add_up(large))
 
 
 def roll_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,29 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingotrisk.operators.analysis import checked_var
 from ingotrisk.operators.panel import return_panel
-from ingotrisk.settings import DAILY_LEVELS, HISTORICAL, VarSettings
-from ingotrisk.sources.inputs import (
-    read_history,
-    read_holdings,
-    read_lots,
-    read_prices,
-    read_quotes,
-    read_window,
-)
+from ingotrisk.settings import DAILY_LEVELS, VarSettings
+from ingotrisk.sources.inputs import read_holdings, read_lots, read_prices, read_quotes
 
 DAILY_RUN = VarSettings(levels=DAILY_LEVELS)
 METAL = ("metal",)
 
 
 def landed_var(spark: SparkSession, data_dir: str, settings: VarSettings) -> DataFrame:
-    """The VaR of the landed tables by level. The number of price outliers is logged."""
+    """The VaR of the landed tables by level. A warning gives the number of price outliers."""
     lots = read_lots(spark, data_dir, settings.levels)
-    if settings.method == HISTORICAL and settings.as_of is None:
-        history = read_window(spark, data_dir, settings.lookback_days)
-    else:
-        history = read_history(spark, data_dir)
-    results, _ = checked_var(lots, read_quotes(spark, data_dir), history, settings)
-    return results
+    return checked_var(lots, read_quotes(spark, data_dir), settings).results
 
 
 def metal_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -262,13 +262,14 @@ merged_positions AS (
 
 def report(results: str, extra: str = "") -> str:
     """The report rows for a table of VaR by level."""
+    cents = "floor(abs(var) * 100 + 0.501)"
     return f"""
 SELECT p.level, p.member,
     CASE WHEN p.level = 'Total' THEN 'Total_VaR' ELSE 'VaR_by_' || upper(p.level) END AS section,
     CASE WHEN p.level = 'Total' THEN 'Total VaR (USD)'
          ELSE 'VaR by ' || replace(upper(p.level), '_', ' ') END AS title,
     var,
-    CASE WHEN round(var, 2) < 0 THEN '-$' ELSE '$' END || format('{{:,.2f}}', abs(round(var, 2)))
+    if(var < 0 AND {cents} > 0, '-$', '$') || format('{{:,.2f}}', {cents} / 100)
         AS var_text,
     n_obs, status{extra}
 FROM {results}"""

@@ -135,7 +135,7 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def var_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each book's VaR by how often losses exceeded it."""
     books, history = read_holdings(spark, data_dir, BOOK), read_history(spark, data_dir)
-    tested = backtest.backtest(valuation.revalue(books, history, BOOK), BOOK)
+    tested = backtest.backtest(valuation.revalue(books, history.priced(), BOOK), BOOK)
     return backtest.grade_backtest(tested, BOOK)
 
 
@@ -210,4 +210,4 @@ def _by_key(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFram
 
 def _over_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = read_level_holdings(spark, data_dir)
-    return valuation.revalue(holdings, read_history(spark, data_dir), PORTFOLIO)
+    return valuation.revalue(holdings, read_history(spark, data_dir).priced(), PORTFOLIO)

@@ -1,6 +1,6 @@
 """End-to-end runs, and queries that use both VaR methods."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ingotrisk.operators.holdings import BOOK, net_holdings, portfolio_slice
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.plans.common import DAILY_RUN, landed_var
-from ingotrisk.session import materialize_all, scratch_folder
+from ingotrisk.session import materialize_all, scratch_folder, side_by_side
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, VarSettings
 from ingotrisk.sources.inputs import (
     read_history,
@@ -59,11 +59,23 @@ def write_var_report(
     return report.publish_report(report_labels(spark, data_dir), folder, "csv")
 
 
-def var_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stored request by its own method, levels, confidence, lookback and horizon."""
-    requests = analysis.check_requests(read_table(spark, data_dir, "var_requests"))
-    lots = read_lots(spark, data_dir, requests.levels)
-    return analysis.run_requests(lots, read_history(spark, data_dir), requests)
+def var_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every stored request by its own method, levels, confidence, lookback and horizon.
+
+    All rejected requests and unknown levels are kept in the table ``request_problems``.
+    """
+    requests, history = side_by_side(
+        spark,
+        lambda: analysis.check_requests(read_table(spark, data_dir, "var_requests")),
+        lambda: read_history(spark, data_dir),
+    )
+    lots, folder = read_lots(spark, data_dir, requests.levels), output_dir or scratch_folder(spark)
+    results, _ = side_by_side(
+        spark,
+        lambda: analysis.run_requests(lots, history, requests),
+        lambda: report.report_request_problems(requests.problems, folder),
+    )
+    return results
 
 
 def var_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +112,12 @@ def var_history_backfill(
 def _both_methods(
     holdings: DataFrame, history: PriceHistory, keys: tuple[str, ...]
 ) -> dict[str, DataFrame]:
-    holdings, prices = materialize_all(holdings, history.prices)
-    history = PriceHistory(prices, history.calendar)
+    holdings, entries = materialize_all(holdings, history.entries())
+    history = PriceHistory.from_entries(entries, history.calendar)
     counts = ("n_positions", "n_instruments")
-    return {
-        method: analysis.portfolio_var(holdings, history, keys, VarSettings(method=method), counts)
-        for method in (HISTORICAL, PARAMETRIC)
-    }
+    methods = (HISTORICAL, PARAMETRIC)
+    steps = [
+        partial(analysis.portfolio_var, holdings, history, keys, VarSettings(method=method), counts)
+        for method in methods
+    ]
+    return dict(zip(methods, side_by_side(holdings.sparkSession, *steps)))

@@ -73,6 +73,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *steps)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """A table for reading several times: materialized, unless it no longer reads input files."""
+    return materialize(frame) if frame.inputFiles() else frame
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

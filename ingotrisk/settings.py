@@ -21,7 +21,8 @@ DAILY_LEVELS = (TOTAL, "business_line", "metal")
 class VarSettings:
     """The settings of one VaR run.
 
-    ``levels`` holds ``Total`` or position columns, each value of which becomes a portfolio.
+    ``levels`` holds ``Total`` or position columns, each value of which becomes a portfolio. A
+    column may be named as the position files spell it, like ``BUSINESS LINE``.
     ``lookback_days`` counts calendar days. Only parametric VaR is scaled to ``horizon_days``.
     With ``as_of``, later prices are ignored; otherwise the newest quote sets the date.
     """

@@ -62,7 +62,7 @@ def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     pieces = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PIECE))
     records = (
         select_where(
-            _with_header(files),
+            _with_header(files, with_records=True),
             F.size("records") > 1,
             *about,
             header,
@@ -106,7 +106,7 @@ def describe_headers(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     known = F.create_map(*[F.lit(item) for entry in headers.items() for item in entry])
     is_first = F.array_position("header", F.col("name")) == F.col("place") + 1
     return (
-        _with_header(files)
+        _with_header(files, with_records=False)
         .select("file_id", "header", F.posexplode("header").alias("place", "name"))
         .select(
             "file_id",
@@ -123,15 +123,17 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Split each file into its non-empty ``records``, the first of which gives the ``header``."""
+def _with_header(files: DataFrame, *, with_records: bool) -> DataFrame:
+    """Each file's ``header``, which is the first of its non-empty ``records``."""
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    records = F.regexp_extract_all(text.otherwise(content), F.lit(_RECORD), 0)
+    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    first = F.nullif(F.regexp_extract("text", _RECORD, 0), F.lit(""))
     about = files.drop("content").columns
-    header = F.transform(split_fields(F.get("records", 0)), lambda field: strip(_value(field)))
-    split = select_where(files, content != "", *about, records.alias("records"))
-    return split.withColumn("header", header)
+    header = F.transform(split_fields(first), lambda field: strip(_value(field)))
+    texts = select_where(files, content != "", *about, text.otherwise(content).alias("text"))
+    wanted = [header.alias("header"), *([records.alias("records")] if with_records else [])]
+    return select_where(texts, F.lit(True), *about, *wanted)
 
 
 def _value(field: Column) -> Column:
