@@ -6,109 +6,112 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingotrisk.operators.relational import compare_in_tiles, tiles
+from ingotrisk.functions import series
+from ingotrisk.operators.relational import compare_in_tiles, measured_lookup, tiles
 from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize
 
-# This bounds the centres, which every task holds, at 12 MB for a year of dates. With more rows
-# the cells grow instead, and are cut into tiles.
-_MAX_CELLS = 4096
-_TRAINING_ROWS_PER_CELL = 128
+_MAX_FAN_OUT = 16
 _TRAINING_PASSES = 2
 _TILE_SIZE = 2048
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The non-empty cells; entry ``n`` of each array describes the cell ``ids[n]``.
+class CellTree:
+    """A spherical k-means tree over rows that have a ``metal`` and a unit ``vector``.
 
-    ``radii`` are the widest angles between a centre and a member. ``sole_metals`` names the metal
-    of a cell that holds only one, and is None for the others.
+    It gains levels as the rows grow, so cells keep their size, and its centres stay in tables.
+    ``members`` are the rows with their ``cell`` on the last level. Each of the ``levels`` lists a
+    cell's ``children``: their centre, their ``radius`` as the widest angle to a member, and the
+    ``sole_metal`` of one that holds no other.
     """
 
-    ids: np.ndarray
-    centres: np.ndarray
-    radii: np.ndarray
-    sole_metals: np.ndarray
-
-    def nearest_first(self, rows: pd.DataFrame) -> np.ndarray:
-        """Per row, all cell ids by closeness; those with only the row's own metal come last."""
-        closeness = np.stack(rows["vector"]) @ self.centres.T
-        closeness[rows["metal"].to_numpy()[:, None] == self.sole_metals] = -np.inf
-        return self.ids[np.argsort(-closeness, axis=1, kind="stable")]
-
-    def within_reach(self, rows: pd.DataFrame, min_cosine: float) -> list[np.ndarray]:
-        """Per row, every cell that the triangle inequality allows to hold so similar a vector."""
-        angles = np.arccos(np.clip(np.stack(rows["vector"]) @ self.centres.T, -1, 1))
-        reachable = angles - self.radii <= math.acos(min_cosine) + 1e-6
-        return [self.ids[row] for row in reachable]
-
-
-def sort_into_cells(vectors: DataFrame, row_id: str, cell_size: int) -> tuple[DataFrame, Cells]:
-    """Add each row's ``cell`` by spherical k-means. Rows have a ``metal`` and a unit ``vector``."""
-    vectors = materialize(vectors)
-    n_rows = vectors.count()
-    n_cells = min(_MAX_CELLS, math.ceil(n_rows / cell_size))
-    seeds = vectors.orderBy(F.xxhash64(row_id), row_id).select("vector").take(n_cells)
-    centres = np.array([seed["vector"] for seed in seeds])
-    if n_cells > 1:
-        share = min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_rows)
-        for _ in range(_TRAINING_PASSES):
-            centres = _recentre(vectors.sample(share, seed=0), centres)
-    members = materialize(vectors.withColumn("home", _nearest(centres)).select("*", "home.*"))
-    described = (
-        members.groupBy("cell")
-        .agg(F.min("cosine"), F.when(F.min("metal") == F.max("metal"), F.min("metal")))
-        .collect()
-    )
-    ids, cosines, metals = zip(*sorted(described)) if described else ((), (), ())
-    ids = np.array(ids, dtype=np.int32)
-    cells = Cells(ids, centres[ids], np.arccos(np.clip(cosines, -1, 1)), np.array(metals, object))
-    return members.drop("home", "cosine"), cells
-
-
-def visit_cells(
-    members: DataFrame,
-    row_id: str,
-    choose: Callable[[pd.DataFrame], list[np.ndarray]],
-    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-    tile_size: int = _TILE_SIZE,
-) -> DataFrame:
-    """Send each row to the cells that ``choose`` picks, and ``compare`` visitors with residents.
-
-    Each call of ``compare`` gets two non-empty sides of about ``tile_size`` rows at most, however
-    crowded a cell is.
-    """
-
-    @F.pandas_udf("array<int>")
-    def destinations(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(choose(rows)))
-
-    routed = materialize(members.withColumn("cell", destinations(F.struct(*members.columns))))
-    visitors = routed.withColumn("cell", F.explode("cell"))
-    sides = tiles(visitors, members, ["cell"], row_id, tile_size)
-    return compare_in_tiles(sides, ["cell"], compare, schema)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    @F.pandas_udf("cell int, cosine double")
-    def nearest(vectors: pd.Series) -> pd.DataFrame:
-        cosines = np.stack(vectors) @ centres.T
-        return pd.DataFrame({"cell": cosines.argmax(axis=1), "cosine": cosines.max(axis=1)})
-
-    return nearest("vector")
-
-
-def _recentre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    assigned = vectors.select(_nearest(centres)["cell"].alias("cell"), "vector")
-    moved = centres.copy()
-    for cell, total in sum_series(assigned, ["cell"], "vector").collect():
-        if length := np.linalg.norm(total):
-            moved[cell] = np.array(total) / length
-    return moved
+    members: DataFrame
+    levels: tuple[DataFrame, ...]
+    row_id: str
+    n_cells: int
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, row_id: str, cell_size: int) -> CellTree:
+        """Learn the centres from all rows, for cells of about ``cell_size``."""
+        members = materialize(vectors.withColumn("cell", F.lit(0).cast("long")))
+        n_cells = max(math.ceil(members.count() / cell_size), 1)
+        depth = max(math.ceil(math.log(n_cells, _MAX_FAN_OUT)), 1)
+        fan_out, levels = math.ceil(n_cells ** (1 / depth)), []
+        for _ in range(depth):
+            centres = materialize(_child_centres(members, row_id, fan_out))
+            assigned = materialize(_with_nearest_child(members, centres))
+            children = assigned.groupBy("child").agg(
+                F.acos(F.min("cosine")).alias("radius"),
+                F.when(F.min("metal") == F.max("metal"), F.min("metal")).alias("sole_metal"),
+            )
+            levels.append(materialize(_families(children.join(centres, "child"))))
+            members = assigned.withColumn("cell", F.col("child")).select(*members.columns)
+        return cls(members, tuple(levels), row_id, fan_out**depth)
+
+    def nearest_cells(self, width: int) -> DataFrame:
+        """Each member once for each of its ``width`` nearest cells that hold another metal."""
+        nearest_first = Window.partitionBy(self.row_id, "metal").orderBy(F.desc("cosine"), "cell")
+        return self._descend(
+            lambda steps: steps.where(~F.col("sole_metal").eqNullSafe(F.col("metal")))
+            .withColumn("turn", F.row_number().over(nearest_first))
+            .where(F.col("turn") <= width)
+        )
+
+    def reachable_cells(self, min_cosine: float) -> DataFrame:
+        """Each member once for every cell in which the triangle inequality allows such a cosine."""
+        reach = math.acos(min_cosine) + 1e-6
+        return self._descend(lambda steps: steps.where(F.acos("cosine") - F.col("radius") <= reach))
+
+    def visit(
+        self,
+        visitors: DataFrame,
+        compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+        schema: str,
+    ) -> DataFrame:
+        """``compare`` visitors with the members of their ``cell``, in tiles of bounded size."""
+        sides = tiles(materialize(visitors), self.members, ["cell"], self.row_id, _TILE_SIZE)
+        return compare_in_tiles(sides, ["cell"], compare, schema)
+
+    def _descend(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lead the members down from the root; ``home`` is the cell that they belong to."""
+        rows = self.members.withColumns({"home": F.col("cell"), "cell": F.col("cell") * 0})
+        for level in self.levels:
+            steps = measured_lookup(rows, level, ["cell"], "inner")
+            steps = steps.select(*rows.columns, F.inline("children")).withColumns(
+                {"cell": F.col("child"), "cosine": _cosine(F.col("centre"))}
+            )
+            rows = choose(steps).select(*rows.columns)
+        return rows
+
+
+def _child_centres(members: DataFrame, row_id: str, fan_out: int) -> DataFrame:
+    draw = F.xxhash64(row_id, "cell")
+    child = (F.col("cell") * fan_out + F.pmod(draw, F.lit(fan_out))).alias("child")
+    centres = members.groupBy("cell", child).agg(F.min_by("vector", draw).alias("centre"))
+    for _ in range(_TRAINING_PASSES):
+        sums = sum_series(_with_nearest_child(members, centres), ["cell", "child"], "vector")
+        centres = sums.select("cell", "child", series.unit_length(F.col("vector")).alias("centre"))
+    return centres
+
+
+def _families(children: DataFrame) -> DataFrame:
+    child = F.struct(*children.drop("cell").columns)
+    return children.groupBy("cell").agg(F.collect_list(child).alias("children"))
+
+
+def _with_nearest_child(members: DataFrame, centres: DataFrame) -> DataFrame:
+    def scored(child: Column) -> Column:
+        return F.struct(_cosine(child["centre"]).alias("cosine"), child["child"].alias("child"))
+
+    offered = measured_lookup(members, _families(centres), ["cell"], "inner")
+    nearest = F.array_max(F.transform("children", scored))
+    return offered.withColumn("nearest", nearest).select(*members.columns, "nearest.*")
+
+
+def _cosine(centre: Column) -> Column:
+    return F.greatest(F.least(series.dot(F.col("vector"), centre), F.lit(1.0)), F.lit(-1.0))

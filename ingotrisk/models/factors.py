@@ -9,7 +9,7 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
@@ -105,10 +105,12 @@ def factor_var(
 ) -> DataFrame:
     """Split each portfolio's parametric VaR into what the market factors explain and the rest.
 
-    Its dollar moves are regressed on the factors over its own return dates. ``common_share`` is
-    the share of variance explained, so the squares of ``common_var`` and ``specific_var`` add up
-    to that of ``parametric_var``. ``factor_exposures`` are dollars per typical daily factor move.
-    The split is null for a portfolio with no VaR, or too few dates to tell the factors apart.
+    Its dollar moves are regressed on the factors, over those of its return dates that lie in the
+    market's lookback. ``common_share`` is the share of variance explained, so the squares of
+    ``common_var`` and ``specific_var`` add up to that of ``parametric_var``. A mistyped price is
+    part of that VaR, and shows as specific risk. ``factor_exposures`` are dollars per typical
+    daily factor move. The split is null for a portfolio with no VaR, or with too few such dates
+    to tell the factors apart.
     """
     factors, returns = side_by_side(
         holdings.sparkSession,
@@ -116,24 +118,24 @@ def factor_var(
         lambda: parametric.holding_returns(holdings, history, keys, lookback_days),
     )
     n_older = len(history.calendar.dates) - factors.shape[1]
-    by_date = np.pad(factors.T * np.sqrt(factors.shape[1]), [(n_older, 0), (0, 0)])
+    by_date = factors.T * np.sqrt(factors.shape[1])
 
     @F.pandas_udf("common_share double, factor_exposures array<double>")
-    def regress(all_moves: pd.Series, offsets: pd.Series) -> pd.DataFrame:
-        fits = [
-            (None, None) if moves is None else _explain(moves, by_date[int(offset) :][: len(moves)])
-            for moves, offset in zip(all_moves, offsets)
-        ]
-        return pd.DataFrame(fits, columns=["common_share", "factor_exposures"])
+    def regress(moves: pd.Series) -> pd.DataFrame:
+        return _explain(np.stack(moves), by_date)
+
+    def move_on(_: Column, place: Column) -> Column:
+        move = F.get("moves", place + n_older - F.col("n_before"))
+        return F.when(F.col("volatility").isNotNull(), move)
 
     var, share = F.col("parametric_var"), F.col("fit.common_share")
-    measured = F.when(F.col("volatility").isNotNull(), F.col("moves"))
+    on_factor_dates = F.transform(history.calendar.lookback(lookback_days).array, move_on)
     return (
         parametric.portfolio_volatility(returns, keys)
         .withColumns(
             {
                 "parametric_var": parametric.scaled_var(parametric.normal_quantile(confidence)),
-                "fit": regress(measured, F.col("n_before")),
+                "fit": regress(on_factor_dates),
             }
         )
         .select(
@@ -148,16 +150,21 @@ def factor_var(
     )
 
 
-def _explain(moves: np.ndarray, factors: np.ndarray) -> tuple[float | None, np.ndarray | None]:
-    """The R squared and slopes of a regression, with intercept, over the dates that have a move."""
-    observed = ~np.isnan(moves)
-    if observed.sum() <= factors.shape[1] + 1:
-        return None, None
-    x = factors[observed] - factors[observed].mean(axis=0)
-    y = moves[observed] - moves[observed].mean()
-    slopes = np.linalg.lstsq(x, y)[0]
-    explained, variance = np.sum((x @ slopes) ** 2), y @ y
-    return (min(explained / variance, 1.0) if variance > 0 else 0.0), slopes
+def _explain(moves: np.ndarray, factors: np.ndarray) -> pd.DataFrame:
+    """Per row, the R squared and slopes of a regression with intercept over its known moves."""
+    observed, moves = ~np.isnan(moves), np.nan_to_num(moves)
+    n_obs = np.maximum(observed.sum(axis=1, keepdims=True), 1)
+    centred = observed * (moves - moves.sum(axis=1, keepdims=True) / n_obs)
+    sums = observed @ factors
+    squares = np.tensordot(observed, factors[:, :, None] * factors[:, None], 1)
+    squares -= sums[:, :, None] * (sums / n_obs)[:, None]
+    products = centred @ factors
+    slopes = (np.linalg.pinv(squares, rtol=1e-12) @ products[:, :, None])[:, :, 0]
+    variance = np.maximum((centred**2).sum(axis=1), np.finfo(float).tiny)
+    shares = np.clip((slopes * products).sum(axis=1) / variance, 0, 1)
+    fits = pd.DataFrame({"common_share": shares, "factor_exposures": list(slopes)})
+    fits[n_obs[:, 0] <= factors.shape[1] + 1] = None
+    return fits
 
 
 def _project_on_leading(returns: DataFrame, keys: Sequence[str], n_factors: int) -> DataFrame:

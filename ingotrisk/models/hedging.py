@@ -17,13 +17,19 @@ from ingotrisk.functions.instruments import (
 )
 from ingotrisk.functions.rolling import tail_losses
 from ingotrisk.functions.units import CENT
+from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup
-from ingotrisk.operators.valuation import calendar_values, for_reuse
+from ingotrisk.operators.relational import best_per_key, compare_in_tiles, lookup, tiles
+from ingotrisk.operators.valuation import calendar_values, for_reuse, skip_unpriced
 from ingotrisk.session import materialize, materialize_all
 from ingotrisk.settings import CONFIDENCE
 
-_TRADE_COLUMNS = ["hedge_tonnes", "var_before", "var_after"]
+_TRADE = "instrument string, hedge_tonnes double, var_before double, var_after double"
+_TILE_SIZE = 64
+
+# Sizes are first tried in this many geometric steps from one tonne to the limit, on either side,
+# and then on ever finer even grids around the best.
+_COARSE_STEPS, _FINE_STEPS, _REFINEMENTS = 32, 8, 3
 
 
 @dataclass(frozen=True)
@@ -49,48 +55,58 @@ def minimum_risk_hedge(
 ) -> DataFrame:
     """Per portfolio and ``trade_no``: the contract, the whole tonnes to buy, and VaR around it.
 
-    Trades are chosen one after another. Each time, every liquid contract of the metals held is
-    sized to the lowest historical VaR, and the best one is taken if it gains more than a cent.
+    Up to ``n_trades`` are chosen one after another. Each time, every liquid contract of any metal
+    is sized to the lowest historical VaR, and the best one is taken if it gains more than a cent.
     VaR has many local minima, so this is a good hedge rather than a proven optimum. A contract
     must be priced on all the portfolio's dates, so no trade lowers VaR by hiding a bad day.
+
+    Trades have the ``status`` ``ok``. A portfolio without any has one row, numbered 0, that says
+    ``no_data`` if it has no VaR and ``no_gain`` otherwise.
     """
 
-    @F.pandas_udf("hedge_tonnes double, var_before double, var_after double")
-    def size_trade(values: pd.Series, prices: pd.Series, limits: pd.Series) -> pd.DataFrame:
-        sized = [_best_size(*trade, confidence) for trade in zip(values, prices, limits)]
-        return pd.DataFrame(sized, columns=_TRADE_COLUMNS, dtype=float)
+    def best_in_tile(portfolios: pd.DataFrame, contracts: pd.DataFrame) -> pd.DataFrame:
+        contracts = contracts.sort_values("instrument")
+        states = zip(portfolios["values"], portfolios["traded"])
+        trades = pd.DataFrame([_best_trade(*state, contracts, confidence) for state in states])
+        return trades.join(portfolios[[*keys, "traded"]])
 
     holdings, history = for_reuse(holdings, history)
-    metals_held = holdings.select(*dict.fromkeys([*keys, "metal"])).distinct()
-    contracts = _liquid_contracts(holdings, history, liquidity)
-    candidates, portfolios = materialize_all(
-        lookup(contracts, metals_held, ["metal"], "inner").repartition(*keys, "instrument"),
-        calendar_values(holdings, history, keys).select(
-            *keys, "values", F.array().cast("array<string>").alias("traded")
-        ),
+    # Series of one length lie on one calendar, so on that key all contracts meet all portfolios.
+    contracts, unhedged = materialize_all(
+        _liquid_contracts(holdings, history, liquidity).withColumn("n_dates", F.size("prices")),
+        calendar_values(holdings, history, keys),
     )
-    trades = []
+    portfolios = unhedged.select(*keys, "values", F.array().cast("array<string>").alias("traded"))
+    schema = f"{holdings.select(*keys).schema.toDDL()}, {_TRADE}"
+    schema, trades = f"{schema}, values array<double>, traded array<string>", []
     for trade_no in range(1, n_trades + 1):
-        sized = (
-            lookup(candidates, portfolios, keys, "inner")
-            .where(~F.array_contains("traded", F.col("instrument")))
-            .withColumn("trade", size_trade("values", "prices", "max_tonnes"))
-            .select(*keys, "trade.*", "instrument", "values", "prices", "traded")
-        )
-        choice = F.min_by(F.struct(*sized.drop(*keys).columns), F.struct("var_after", "instrument"))
-        best = materialize(
-            sized.groupBy(*keys)
-            .agg(choice.alias("choice"))
-            .select(*keys, "choice.*")
-            .where(F.col("var_before") - F.col("var_after") > CENT)
+        portfolios = portfolios.withColumns(
+            {"n_dates": F.size("values"), "instrument": F.struct(*keys).cast("string")}
         )
-        trades.append(
-            best.select(*keys, F.lit(trade_no).alias("trade_no"), "instrument", *_TRADE_COLUMNS)
-        )
-        hedged = F.zip_with("values", "prices", lambda v, price: v + F.col("hedge_tonnes") * price)
-        traded = F.array_append("traded", F.col("instrument"))
-        portfolios = best.select(*keys, hedged.alias("values"), traded.alias("traded"))
-    return reduce(DataFrame.unionByName, trades)
+        sides = tiles(portfolios, contracts, ["n_dates"], "instrument", _TILE_SIZE)
+        offers = compare_in_tiles(sides, ["n_dates"], best_in_tile, schema)
+        offers = offers.withColumn("gain", F.col("var_before") - F.col("var_after"))
+        best = best_per_key(offers.where(F.col("gain") > CENT), keys, ["gain", "instrument"])
+        best = materialize(best)
+        if best.isEmpty():
+            break
+        trades.append(best.withColumns({"trade_no": F.lit(trade_no), "status": F.lit("ok")}))
+        traded = F.array_append("traded", F.col("instrument")).alias("traded")
+        portfolios = best.select(*keys, "values", traded)
+
+    left_alone = lookup(unhedged, trades[0], keys, "left_anti") if trades else unhedged
+    without_trade = historical_var(skip_unpriced(left_alone, history.calendar), keys, confidence)
+    without_trade = without_trade.select(
+        *keys,
+        F.lit(0).alias("trade_no"),
+        F.lit(None).cast("string").alias("instrument"),
+        F.lit(0.0).alias("hedge_tonnes"),
+        F.col("var").alias("var_before"),
+        F.col("var").alias("var_after"),
+        F.when(F.col("var").isNull(), "no_data").otherwise("no_gain").alias("status"),
+    )
+    trades = [trade.select(*without_trade.columns) for trade in trades]
+    return reduce(DataFrame.unionByName, trades, without_trade)
 
 
 def _liquid_contracts(holdings: DataFrame, history: PriceHistory, rules: Liquidity) -> DataFrame:
@@ -109,25 +125,38 @@ def _liquid_contracts(holdings: DataFrame, history: PriceHistory, rules: Liquidi
         lookup(interest, history.series(), INSTRUMENT, "inner")
         .where(is_liquid)
         .withColumns({"instrument": instrument_label(), "max_tonnes": max_tonnes})
-        .select("metal", "instrument", "prices", "max_tonnes")
+        .select("instrument", "prices", "max_tonnes")
     )
 
 
-def _best_size(
-    values: np.ndarray, prices: np.ndarray, max_tonnes: float, confidence: float
-) -> tuple[float, float, float]:
-    """Search ever finer grids of sizes. A contract that cannot serve leaves an infinite VaR."""
-    kept = ~np.isnan(values)
-    pnl, moves = np.diff(values[kept]), np.diff(prices[kept])
-    if len(pnl) == 0 or np.isnan(moves).any() or not moves.any():
-        return 0.0, 0.0, np.inf
-    # Beyond a few times the portfolio's own typical move, a trade is a new bet and not a hedge.
-    typical = np.sort(np.abs([pnl, moves]))[:, len(pnl) * 9 // 10]
-    reach = min(max_tonnes, 3 * typical[0] / typical[1]) if typical[1] > 0 else max_tonnes
-    tonnes = 0.0
-    for n_steps in (8, 4, 4):
-        sizes = np.round(tonnes + np.arange(-n_steps, n_steps + 1) * reach / n_steps)
-        sizes = sizes[np.abs(sizes) <= max_tonnes]
-        outcomes = tail_losses(pnl + sizes[:, None] * moves, confidence)
-        tonnes, reach = sizes[outcomes.argmin()], reach / n_steps
-    return tonnes, tail_losses(pnl, confidence), outcomes.min()
+def _best_trade(
+    values: np.ndarray, traded: np.ndarray, contracts: pd.DataFrame, confidence: float
+) -> dict:
+    """Size all contracts at once and take the best. One that cannot serve is sized to nothing."""
+    kept, prices = ~np.isnan(values), np.stack(contracts["prices"])
+    pnl, moves = np.diff(values[kept]), np.diff(prices[:, kept])
+    if len(pnl) == 0:
+        pnl, moves = np.zeros(1), np.zeros((len(contracts), 1))
+    can_serve = ~np.isnan(moves).any(axis=1) & ~contracts["instrument"].isin(traded)
+    limits, moves = np.where(can_serve, contracts["max_tonnes"], 0)[:, None], np.nan_to_num(moves)
+
+    def best_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.clip(np.round(sizes), -limits, limits)
+        outcomes = tail_losses(pnl + sizes[..., None] * moves[:, None], confidence)
+        return np.take_along_axis(sizes, outcomes.argmin(1, keepdims=True), 1), outcomes.min(1)
+
+    growth = np.maximum(limits, 1) ** (1 / _COARSE_STEPS)
+    ladder = growth ** np.arange(_COARSE_STEPS + 1)
+    tonnes, outcomes = best_of(np.hstack([0 * limits, ladder, -ladder]))
+    step = np.abs(tonnes) * (growth - 1)
+    for _ in range(_REFINEMENTS):
+        step /= _FINE_STEPS
+        tonnes, outcomes = best_of(tonnes + step * np.arange(-_FINE_STEPS, _FINE_STEPS + 1))
+    best = outcomes.argmin()
+    return {
+        "instrument": contracts["instrument"].iloc[best],
+        "hedge_tonnes": tonnes[best, 0],
+        "var_before": float(tail_losses(pnl, confidence)),
+        "var_after": outcomes[best],
+        "values": values + tonnes[best] * prices[best],
+    }

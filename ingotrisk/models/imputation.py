@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators.calendar import align
+from ingotrisk.operators.calendar import Calendar, collect_dated, fill_gaps
 from ingotrisk.operators.prices import (
     PRICE_KEY,
     PriceHistory,
@@ -17,7 +17,6 @@ from ingotrisk.operators.prices import (
 )
 from ingotrisk.operators.relational import lookup
 from ingotrisk.session import materialize
-from ingotrisk.settings import LOOKBACK_DAYS
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +35,13 @@ def impute_prices(held: DataFrame, history: PriceHistory, test_days: int = 90) -
 
     The move since the last price is predicted from the peers' move over the same span, and from
     the instrument's previous deviation from its peers, which tends to reverse. The two weights are
-    fitted per instrument on earlier dates only. An estimate never sees the instrument's own price
+    fitted per instrument on all earlier dates. An estimate never sees the instrument's own price
     of that day, or any later price. Its error is logged against that of carrying prices forward.
     """
-    is_test = F.datediff(history.calendar.end, "price_date") < test_days
-    days = lookup(_with_peer_moves(history), held.select(*INSTRUMENT), INSTRUMENT, "left_semi")
+    tested = history.calendar.lookback(test_days - 1)
+    is_test = tested.spans(F.col("price_date"))
+    days = _with_peer_moves(_own_moves(history.prices, tested))
+    days = lookup(days, held.select(*INSTRUMENT), INSTRUMENT, "left_semi")
     estimates = materialize(
         _with_predicted_move(days, learn_from=~is_test)
         .where(is_test)
@@ -79,13 +80,13 @@ def _with_predicted_move(days: DataFrame, learn_from: Column) -> DataFrame:
     return days.withColumn("lead", last_deviation).withColumn("predicted_move", move)
 
 
-def _with_peer_moves(history: PriceHistory) -> DataFrame:
+def _with_peer_moves(days: DataFrame) -> DataFrame:
     """The rows of :func:`_own_moves`, each with its peers' move since the same last date.
 
     The peers are the metal's other instruments that were priced at both ends of the same span.
     Failing those, the metal's daily mean moves are chained over the span.
     """
-    days = materialize(_own_moves(history))
+    days = materialize(days)
     spans = materialize(
         days.groupBy(*_SPAN).agg(F.sum("own_move").alias("total"), F.count("own_move").alias("n"))
     )
@@ -113,23 +114,14 @@ def _with_peer_moves(history: PriceHistory) -> DataFrame:
     return lookup(days, spans, _SPAN).select(*days.columns, peer_move.alias("peer_move"))
 
 
-def _own_moves(history: PriceHistory) -> DataFrame:
-    """Each instrument's lookback dates after its first price, with its last price before each."""
-    window = history.calendar.lookback(LOOKBACK_DAYS)
-    price, is_inside = F.col("price"), window.spans(F.col("price_date"))
-    entry = F.struct(F.col("price_date").alias("day"), price.alias("value"))
-    lookback = F.arrays_zip(
-        window.array.alias("day"), align(F.col("inside"), window.array).alias("value")
-    )
+def _own_moves(prices: DataFrame, tested: Calendar) -> DataFrame:
+    """Each instrument's priced and tested dates after its first price, with the last before."""
+    price = F.col("price")
     before = instrument_timeline().rowsBetween(Window.unboundedPreceding, -1)
     move = F.log(price / F.col("last_price"))
     return (
-        by_instrument(positive_prices(history.prices))
-        .agg(
-            F.max(F.when(~is_inside, entry)).alias("opening"),
-            F.collect_list(F.when(is_inside, entry)).alias("inside"),
-        )
-        .withColumn("days", F.array_prepend(lookback, F.col("opening")))
+        by_instrument(positive_prices(prices))
+        .agg(fill_gaps(collect_dated(price), tested.array).alias("days"))
         .select(*INSTRUMENT, F.inline_outer("days").alias("price_date", "price"))
         .withColumns(
             {

@@ -1,7 +1,6 @@
 """Which instruments and metals move alike, by the cosine of their daily return vectors."""
 
 import logging
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
-from ingotrisk.models.cells import Cells, sort_into_cells, visit_cells
+from ingotrisk.models.cells import CellTree
 from ingotrisk.operators.graphs import connected_components
 from ingotrisk.operators.prices import PriceHistory, has_lively_returns, limited_returns
 from ingotrisk.operators.relational import lookup
@@ -18,11 +17,10 @@ from ingotrisk.session import materialize
 
 log = logging.getLogger(__name__)
 
-# The proxy search is tuned on this many instruments, until this share of their proxies lies
-# within this distance of the true ones.
-_TRIAL_ROWS = 256
-_TARGET_SHARE = 0.98
-_TOLERANCE = 0.03
+# The proxy search has settled when looking twice as far leaves this share of the proxies within
+# this distance of what they were.
+_SETTLED_SHARE = 0.98
+_TOLERANCE = 0.02
 
 
 def return_vectors(window: PriceHistory) -> DataFrame:
@@ -35,17 +33,29 @@ def return_vectors(window: PriceHistory) -> DataFrame:
     )
 
 
-def find_proxies(vectors: DataFrame, n_proxies: int = 3, cell_size: int = 256) -> DataFrame:
+def find_proxies(vectors: DataFrame, n_proxies: int = 3, cell_size: int = 64) -> DataFrame:
     """For each of :func:`return_vectors`, the instruments of other metals that are most like it.
 
-    An instrument is compared with the members of its nearest cells only. How many cells that
-    takes is measured against an exact search for a sample, so the accuracy holds on any data.
-    The similarities that are returned are exact.
+    An instrument is compared with the members of its nearest cells only. Their number is doubled
+    until all instruments have their proxies and hardly any still gains, so the search adapts to
+    the data. The similarities that are returned are exact.
     """
-    members, cells = sort_into_cells(vectors, "instrument", cell_size)
-    n_probes = _probes_needed(members, cells, n_proxies)
-    log.info("Searching %d of %d cells per instrument", n_probes, len(cells.ids))
-
+    tree = CellTree.fit(vectors, "instrument", cell_size)
+    metals = tree.members.groupBy("metal").count()
+    n_foreign = metals.agg(F.sum("count")).scalar() - F.col("count")
+    owed = metals.select((F.col("count") * F.least(n_foreign, F.lit(n_proxies))).alias("n_rows"))
+    n_owed, width = owed.agg(F.sum("n_rows")).first()[0], 2
+    found = _proxies_within(tree, width, n_proxies)
+    while width < tree.n_cells:
+        width *= 2
+        earlier, found = found, _proxies_within(tree, width, n_proxies)
+        if _has_settled(earlier, found, n_owed):
+            break
+    log.info("Searched %d of %d cells per instrument", min(width, tree.n_cells), tree.n_cells)
+    return found
+
+
+def _proxies_within(tree: CellTree, width: int, n_proxies: int) -> DataFrame:
     def best_in_tile(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         rows, columns, values = _top(_foreign_cosines(visitors, residents), n_proxies)
         return pd.DataFrame(
@@ -56,21 +66,24 @@ def find_proxies(vectors: DataFrame, n_proxies: int = 3, cell_size: int = 256) -
             }
         )
 
-    candidates = visit_cells(
-        members,
-        "instrument",
-        lambda rows: cells.nearest_first(rows)[:, :n_probes],
-        best_in_tile,
-        "instrument string, proxy string, similarity double",
-    )
+    schema = "instrument string, proxy string, similarity double"
     best_first = Window.partitionBy("instrument").orderBy(F.desc("similarity"), "proxy")
-    return (
-        candidates.withColumn("proxy_rank", F.row_number().over(best_first))
+    return materialize(
+        tree.visit(tree.nearest_cells(width), best_in_tile, schema)
+        .withColumn("proxy_rank", F.row_number().over(best_first))
         .where(F.col("proxy_rank") <= n_proxies)
         .select("instrument", "proxy_rank", "proxy", "similarity")
     )
 
 
+def _has_settled(earlier: DataFrame, found: DataFrame, n_owed: int) -> bool:
+    keys = ["instrument", "proxy_rank"]
+    both = found.join(earlier.select(*keys, F.col("similarity").alias("earlier")), keys, "left")
+    is_steady = F.col("similarity") - F.col("earlier") <= _TOLERANCE
+    n_found, n_steady = both.agg(F.count("*"), F.count_if(is_steady)).first()
+    return n_found == n_owed and n_steady >= _SETTLED_SHARE * n_owed
+
+
 def metal_vectors(window: PriceHistory) -> DataFrame:
     """Per metal, the daily mean return of its lively instruments as a unit ``vector``.
 
@@ -99,17 +112,13 @@ def correlation_clusters(
     linked metal, with its number of links and one metal that it is connected to.
     """
     vectors = materialize(vectors)
-    members, cells = sort_into_cells(vectors.dropna(), "metal", cell_size)
-
-    def own_and_later_cells(rows: pd.DataFrame) -> list[np.ndarray]:
-        reach = cells.within_reach(rows, min_cosine)
-        return [ids[ids >= own] for ids, own in zip(reach, rows["cell"])]
+    tree = CellTree.fit(vectors.dropna(), "metal", cell_size)
 
     def links_in_tile(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         names, codes = np.unique([*visitors["metal"], *residents["metal"]], return_inverse=True)
         left, right = codes[: len(visitors)], codes[len(visitors) :]
         # Two members of one cell meet twice, once in each role; only one meeting may count.
-        from_afar = visitors["home"].to_numpy() != residents["home"].iloc[0]
+        from_afar = visitors["home"].to_numpy() != residents["cell"].iloc[0]
         linked = _foreign_cosines(visitors, residents) >= min_cosine
         rows, columns = np.nonzero(linked & (from_afar[:, None] | (left[:, None] < right)))
         ends = np.stack([left[rows], right[columns]])
@@ -117,15 +126,9 @@ def correlation_clusters(
         roots = names[_lowest_connected(ends, len(names))]
         return pd.DataFrame({"metal": names, "root": roots, "n_links": n_links})[n_links > 0]
 
-    found = materialize(
-        visit_cells(
-            members.withColumn("home", F.col("cell")),
-            "metal",
-            own_and_later_cells,
-            links_in_tile,
-            "metal string, root string, n_links bigint",
-        )
-    )
+    visitors = tree.reachable_cells(min_cosine).where(F.col("cell") >= F.col("home"))
+    schema = "metal string, root string, n_links bigint"
+    found = materialize(tree.visit(visitors, links_in_tile, schema))
     components = connected_components(found.select("metal", "root")).toDF("metal", "component")
     links = found.groupBy("metal").agg(F.sum("n_links").alias("n_links"))
     named = lookup(lookup(vectors, components, ["metal"]), links, ["metal"]).select(
@@ -149,41 +152,6 @@ def _lively_returns(window: PriceHistory) -> DataFrame:
     )
 
 
-def _probes_needed(members: DataFrame, cells: Cells, n_proxies: int) -> int:
-    """The fewest cells, doubling from one per proxy, that serve the trial rows well enough."""
-    n_cells = len(cells.ids)
-    options = [n_proxies << power for power in range(n_cells.bit_length())]
-    options = [option for option in options if option < n_cells] + [n_cells]
-    if n_cells <= 2 * n_proxies:
-        return n_cells
-    sample = members.orderBy(F.xxhash64("instrument", "metal")).take(_TRIAL_ROWS)
-    trial = pd.DataFrame(sample, columns=members.columns)
-    turn = np.zeros((len(trial), cells.ids.max() + 1), dtype=np.int32)
-    np.put_along_axis(turn, cells.nearest_first(trial), np.arange(n_cells), axis=1)
-
-    def best_per_option(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cosines, turns = _foreign_cosines(trial, batch), turn[:, batch["cell"]]
-            for option in options:
-                rows, _, values = _top(np.where(turns < option, cosines, -np.inf), n_proxies)
-                yield pd.DataFrame({"option": option, "row": rows, "similarity": values})
-
-    best_first = Window.partitionBy("option", "row").orderBy(F.desc("similarity"))
-    ranked = (
-        members.mapInPandas(best_per_option, "option int, row int, similarity double")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= n_proxies)
-    )
-    found = {(option, row, rank): value for option, row, value, rank in ranked.collect()}
-    exact = {key[1:]: value for key, value in found.items() if key[0] == n_cells}
-
-    def is_enough(option: int) -> bool:
-        hits = [found.get((option, *key), -2) >= best - _TOLERANCE for key, best in exact.items()]
-        return sum(hits) >= _TARGET_SHARE * len(hits)
-
-    return next(filter(is_enough, options))
-
-
 def _foreign_cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     """All cosines between two bounded sets of rows; minus infinity within a metal."""
     cosines = np.clip(np.stack(left["vector"]) @ np.stack(right["vector"]).T, -1, 1)

@@ -48,11 +48,11 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return parity.risk_parity(books, read_window(spark, data_dir), BOOK)
 
 
-def minimum_risk_hedge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each business line, up to five trades in liquid contracts that cut its VaR most."""
+def minimum_risk_hedge(spark: SparkSession, data_dir: str, n_trades: int = 5) -> DataFrame:
+    """For each business line, the ``n_trades`` trades in liquid contracts that cut its VaR most."""
     keys = ["business_line"]
     lines = read_holdings(spark, data_dir, keys)
-    return hedging.minimum_risk_hedge(lines, read_window(spark, data_dir), keys)
+    return hedging.minimum_risk_hedge(lines, read_window(spark, data_dir), keys, n_trades)
 
 
 def curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
