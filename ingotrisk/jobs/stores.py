@@ -30,8 +30,8 @@ class PriceStore:
         """Start from these daily prices, unless the table has been started already."""
         self.table.open_with(changes.opening_prices(prices).withColumn("outcome", F.lit("kept")))
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply quote messages."""
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Apply quote messages, and return the deciding one of each instrument and date."""
         offered = materialize(changes.price_changes(updates))
         stored = self.table.matching(offered, PRICE_KEY)
         was_landed = F.col("replaces.outcome").isin("kept", "updated")
@@ -40,6 +40,7 @@ class PriceStore:
             .withColumn("outcome", F.when(was_landed, "updated").otherwise("inserted"))
             .drop("replaces")
         )
+        return offered
 
     def read(self) -> DataFrame:
         """The current prices, each with the message that set it, if any."""
@@ -50,7 +51,7 @@ class PositionStore:
     """Raw positions by ``position_id``, as changed by the position feed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/positions", POSITION_KEY)
+        self.table = StoredTable(spark, f"{folder}/positions", POSITION_KEY, index_by=POSITION_KEY)
 
     def open_with(self, raw_positions: DataFrame) -> None:
         """Start from this snapshot, unless the table has been started already."""
@@ -105,7 +106,7 @@ def summarize_refresh(before: DataFrame, files: DataFrame, after: DataFrame) ->
     """Per book, whether a delivery kept, replaced or added it, and what it now holds."""
     usable_tonnes = F.when(F.col("usable"), F.abs("net_volume"))
     parts = [
-        before.select(*BOOK, F.lit(True).alias("is_before")),
+        _book_rows(before).select(*BOOK, F.lit(True).alias("is_before")),
         _books(files).withColumn("has_sent", F.lit(True)),
         prepare_positions(after).select(
             *BOOK, F.lit(True).alias("is_after"), usable_tonnes.alias("tonnes")

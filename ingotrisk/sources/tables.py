@@ -7,17 +7,22 @@ so this needs no atomic rename from the file system. Only one job may write a ta
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, measured_lookup
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+# A folder of these kinds takes the place of all earlier changes since the full version.
+_FOLDED = {_APPEND: "appends", _UPSERT: "upserts"}
+
+_SLOT, _N_SLOTS = "_slot", 4096
+_ROWS_PER_PAGE = 2000
 
 
 @dataclass
@@ -25,9 +30,12 @@ class StoredTable:
     """A table under ``path``: its newest full version plus the changes written since.
 
     A change costs as much as the changed rows, not as the table. Once ``max_changes`` have piled
-    up they are folded into a new full version. Rows are sorted by ``sort_by`` within each file, so
-    that reads of a narrow range skip most of the table. A key may stand for several rows, and
-    ``has_hot_keys`` says that it may stand for very many.
+    up they are folded into one, and only when they have grown to half the size of the full version
+    is that written anew.
+
+    Rows are sorted within each file, so that :meth:`matching` skips most of the table: by the
+    column ``sort_by``, or by a hash of the ``index_by`` columns, which have to be part of the key.
+    A key may stand for several rows, and ``has_hot_keys`` says that it may stand for very many.
     """
 
     spark: SparkSession
@@ -36,6 +44,7 @@ class StoredTable:
     _: KW_ONLY
     has_hot_keys: bool = False
     sort_by: str | None = None
+    index_by: Sequence[str] = ()
     partition_by: str | None = None
     schema: StructType | None = None
     file_format: str = "parquet"
@@ -44,7 +53,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the last completed write, or 0 before the first."""
-        return max(map(_number, self._completed()), default=0)
+        return next(map(_number, self._completed()), 0)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -52,33 +61,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid whatever is written later."""
-        folders = self.current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        base, *changes = [self._load(folder) for folder in folders]
-        if _UPSERT not in map(_kind, folders):
-            return reduce(DataFrame.unionByName, changes, base)
-        numbered = [change.withColumn("_change", F.lit(n)) for n, change in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
-        if len(changes) > 1:
-            changed = lookup(changed, newest, newest.columns, "left_semi")
-        join = measured_lookup if self.has_hot_keys else lookup
-        return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
+        return self._merge(self.current_folders())
 
     def matching(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with some row of ``probes`` in the ``on`` columns.
 
         The probes are measured first, so they should be materialized. If they prove small, they
-        are broadcast and the table is not shuffled. If they have the ``sort_by`` column, only
-        their range of it is read, so it has to agree wherever the ``on`` columns do.
+        are broadcast and the table is not shuffled. If they have the ``index_by`` columns, only
+        their slots are read. If they have the ``sort_by`` column, only their range of it is read,
+        so it has to agree wherever the ``on`` columns do.
         """
-        rows, wanted = self.read(), probes.select(*on)
-        join = broadcast_lookup if fits_broadcast(wanted) else lookup
+        wanted, in_slots = probes.select(*on), None
+        if self.index_by and set(self.index_by) <= set(on):
+            slots = probes.agg(F.collect_set(self._slot())).first()[0]
+            in_slots = F.expr(f"{_SLOT} IN ({', '.join(map(str, slots)) or 'NULL'})")
+        rows = self._merge(self.current_folders(), in_slots)
         if self.sort_by in probes.columns:
             order = F.col(self.sort_by)
             low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
             rows = rows.where((order >= low) & (order <= high))
+        join = broadcast_lookup if fits_broadcast(wanted) else lookup
         return join(rows, wanted.distinct(), on, "left_semi")
 
     def open_with(self, rows: DataFrame) -> None:
@@ -103,9 +105,13 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, oldest first. Any others may be cleared away."""
-        folders = self._completed()
-        starts = [place for place, folder in enumerate(folders) if _kind(folder) == _FULL]
-        return folders[max(starts, default=0) :]
+        folders, is_folded = [], False
+        for folder in self._completed():
+            if _kind(folder) == _FULL:
+                return [folder, *folders]
+            if not is_folded:
+                folders, is_folded = [folder, *folders], _kind(folder) in _FOLDED.values()
+        return folders
 
     def _change(self, rows: DataFrame, kind: str) -> None:
         if not self.key:
@@ -113,27 +119,72 @@ class StoredTable:
         n_folders = len(self.current_folders())
         self._write(rows, kind if n_folders else _FULL)
         if n_folders >= self.max_changes:
-            self.replace(self.read())
+            base, *changes = self.current_folders()
+            if 2 * sum(map(self._size, changes)) >= self._size(base):
+                self.replace(self.read())
+            else:
+                folded = _FOLDED[_UPSERT if _replaces_rows(changes) else _APPEND]
+                self._write(self._merge(changes).hint("rebalance"), folded)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         folder = f"{self.path}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        stored, options = rows, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.index_by:
+            stored = rows.withColumn(_SLOT, self._slot()).sortWithinPartitions(_SLOT)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        elif self.sort_by:
+            stored = rows.sortWithinPartitions(self.sort_by)
+        writer = stored.write.options(**options)
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
-        self.schema = rows.schema
+        self.schema = stored.schema
 
-    def _load(self, folder: str) -> DataFrame:
+    def _merge(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
+        """The rows of some folders, each key's from the last that has it."""
+        if not folders:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        base, *changes = [self._load(folder, condition) for folder in folders]
+        if not _replaces_rows(folders[1:]):
+            return reduce(DataFrame.unionByName, changes, base)
+        if not self.key:
+            raise ValueError(f"the table at {self.path} has changed rows; give its key to read it")
+        numbered = [change.withColumn("_change", F.lit(n)) for n, change in enumerate(changes)]
+        changed = reduce(DataFrame.unionByName, numbered)
+        newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
+        if len(changes) > 1:
+            changed = lookup(changed, newest, newest.columns, "left_semi")
+        join = measured_lookup if self.has_hot_keys else lookup
+        return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
+
+    def _load(self, folder: str, condition: Column | None) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options)
         rows = reader.load(folder, schema=self.schema)
         self.schema = self.schema or rows.schema
-        return rows.select(*[f"`{name}`" for name in self.schema.names])
+        rows = rows if condition is None else rows.where(condition)
+        return rows.select(*[f"`{name}`" for name in self.schema.names if name != _SLOT])
+
+    def _slot(self) -> Column:
+        # As text, a value hashes alike whichever integer type a probe gives it.
+        parts = [F.col(name).cast("string") for name in self.index_by]
+        return F.pmod(F.hash(*parts), F.lit(_N_SLOTS))
+
+    def _completed(self) -> Iterator[str]:
+        """The folders of completed writes, newest first; older ones are looked at only if asked."""
+        files, pattern = self._hadoop(f"{self.path}/[0-9]*-*-*")
+        for status in reversed(files.globStatus(pattern) or []):
+            if files.exists(status.getPath().suffix("/_SUCCESS")):
+                yield status.getPath().toString()
+
+    def _size(self, folder: str) -> int:
+        files, path = self._hadoop(folder)
+        return files.getContentSummary(path).getLength()
+
+    def _hadoop(self, location: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
 
-    def _completed(self) -> list[str]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*-*/_SUCCESS")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        markers = files.globStatus(pattern) or []
-        return sorted((marker.getPath().getParent().toString() for marker in markers), key=_number)
+def _replaces_rows(changes: Sequence[str]) -> bool:
+    return any(_kind(folder) in (_UPSERT, _FOLDED[_UPSERT]) for folder in changes)
 
 
 def _number(folder: str) -> int:

@@ -6,80 +6,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrument_label
+from ingotrisk.functions.series import differences
 from ingotrisk.jobs.stores import PositionStore, PriceStore
 from ingotrisk.operators import changes
-from ingotrisk.operators.analysis import portfolio_var
-from ingotrisk.operators.calendar import Calendar
-from ingotrisk.operators.cleaning import (
-    POSITION_TYPES,
-    prepare_lots,
-    prepare_positions,
-    prepare_quotes,
-)
-from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings, net_holdings
+from ingotrisk.operators.calendar import Calendar, collect_dated
+from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
+from ingotrisk.operators.historical import historical_var
+from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory, valid_quotes
 from ingotrisk.operators.relational import asof_join, lookup, measured_lookup, select_where
+from ingotrisk.operators.valuation import revalue, value_series
 from ingotrisk.session import materialize, side_by_side
-from ingotrisk.settings import VarSettings
+from ingotrisk.settings import HISTORICAL, VarSettings
 from ingotrisk.sources.tables import StoredTable
 from ingotrisk.streaming.base import HOUR, FeedJob, is_intraday
 
-_TONNES = ("net_volume", "gross_volume")
-_EXACT = "decimal(38, 14)"
+_HOLDING = and_instrument(BOOK)
 
 
 class BookHoldings(FeedJob):
     """Keep every book's holdings current from the position feed.
 
-    A changed position's old tonnes leave their holding and its new ones join theirs. The sums are
-    kept as decimals, so they do not drift however long the job runs.
+    The table ``parts`` has each position's tonnes under its holding, and null where a position
+    has left one. A holding that a batch touches is added up anew from its parts. Nothing is ever
+    subtracted, so no volume is too large and none leaves a trace once it is gone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, raw_positions: DataFrame) -> None:
         super().__init__(spark, folder)
         self.positions = PositionStore(spark, folder)
-        self.holdings = StoredTable(spark, f"{folder}/book_holdings", and_instrument(BOOK))
-        opening = _exact_holdings(prepare_lots(raw_positions, BOOK)).withColumn("step", F.lit(0))
+        part_key = [*_HOLDING, "position_id"]
+        self.parts = StoredTable(spark, f"{folder}/holding_parts", part_key, index_by=_HOLDING)
+        self.holdings = StoredTable(spark, f"{folder}/book_holdings", _HOLDING)
         side_by_side(
             spark,
             lambda: self.positions.open_with(raw_positions),
-            lambda: self.holdings.open_with(opening),
+            lambda: self.parts.open_with(_parts(raw_positions)),
         )
+        self.holdings.open_with(_netted(self.parts.read()))
 
     def apply(self, batch: DataFrame) -> None:
         self.positions.merge(batch, before_write=self._move_holdings)
 
     def result(self) -> DataFrame:
-        held = self.holdings.read().where(F.col("n_positions") > 0).drop("step")
-        return held.withColumns({name: F.col(name).cast("double") for name in _TONNES})
+        return self.holdings.read().where(F.col("n_positions") > 0)
 
     def _move_holdings(self, winners: DataFrame) -> None:
-        key, amounts = self.holdings.key, [*_TONNES, "n_positions"]
-        joining = changes.open_positions(winners).select(*POSITION_TYPES)
-        leaving = changes.open_positions(winners.select("replaces.*")).select(*POSITION_TYPES)
-        moved = joining.withColumn("joins", F.lit(True)).unionByName(
-            leaving.withColumn("joins", F.lit(False))
-        )
-        signed = {
-            name: F.when(F.col("joins"), F.col(name)).otherwise(-F.col(name)) for name in amounts
-        }
-        netted = _exact_holdings(prepare_positions(moved), "joins")
-        differences = materialize(netted.withColumns(signed))
-        # The step only advances once the positions are written. If the job stopped just before
-        # that, the holdings already bear this step, and must not take the differences again.
-        step = self.positions.table.version()
-        self.holdings.upsert(
-            self.holdings.matching(differences, key)
-            .unionByName(differences, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(
-                *[F.sum(name).cast(_EXACT).alias(name) for name in _TONNES],
-                F.sum("n_positions").alias("n_positions"),
-                F.coalesce(F.max("step"), F.lit(0)).alias("step"),
-            )
-            .where(F.col("step") < step)
-            .withColumn("step", F.lit(step))
-        )
+        joining = _parts(changes.open_positions(winners))
+        leaving = _parts(changes.open_positions(winners.select("position_id", "replaces.*")))
+        both = joining.unionByName(leaving.drop("net_volume"), allowMissingColumns=True)
+        moved = both.groupBy(*self.parts.key).agg(F.max("net_volume").alias("net_volume"))
+        moved = materialize(moved)
+        self.parts.upsert(moved)
+        self.holdings.upsert(_netted(self.parts.matching(moved, _HOLDING)))
 
 
 class PricingReadiness(FeedJob):
@@ -179,7 +158,10 @@ class TradeMarks(FeedJob):
 
 
 class LiveVar(FeedJob):
-    """Merge the quote feed into the daily prices, and publish VaR anew after every batch."""
+    """Merge the quote feed into the daily prices, and republish historical VaR after a batch.
+
+    Each portfolio's value on each date is kept, so a batch revalues only the dates it touches.
+    """
 
     def __init__(
         self,
@@ -190,9 +172,14 @@ class LiveVar(FeedJob):
         settings: VarSettings = VarSettings(),
     ) -> None:
         super().__init__(spark, folder)
+        if settings.method != HISTORICAL or settings.as_of:
+            raise ValueError("live VaR is historical, and as of the newest price")
         self.settings = settings
         self.prices = PriceStore(spark, folder)
         self.holdings = StoredTable(spark, f"{folder}/level_holdings")
+        self.values = StoredTable(
+            spark, f"{folder}/portfolio_values", [*PORTFOLIO, "price_date"], sort_by="price_date"
+        )
         self.published = StoredTable(spark, f"{folder}/live_var")
         side_by_side(
             spark,
@@ -201,19 +188,40 @@ class LiveVar(FeedJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.prices.merge(batch)
-        history = PriceHistory.from_prices(self.prices.read())
-        results = portfolio_var(self.holdings.read(), history, PORTFOLIO, self.settings)
-        as_of_date = history.calendar.end.alias("as_of_date")
-        self.published.replace(results.select(*PORTFOLIO, as_of_date, "var", "n_obs", "status"))
+        touched = self.prices.merge(batch).select("price_date")
+        if self.published.exists():
+            due = Calendar.of(touched.union(self.published.read().select("as_of_date")))
+        else:
+            due = Calendar.of(self.prices.read())
+        due = due.lookback(self.settings.lookback_days)
+        prices = self.prices.read().where(due.holds("price_date"))
+        valued = materialize(revalue(self.holdings.read(), PriceHistory(prices, due), PORTFOLIO))
+        self.values.upsert(value_series(valued, PORTFOLIO).drop("seq", "pnl"))
+
+        is_recent = F.col("price_date") >= F.date_sub(due.end, self.settings.lookback_days)
+        in_order = F.sort_array(collect_dated(F.col("portfolio_value")))["value"].alias("values")
+        series = self.values.read().where(is_recent).groupBy(*PORTFOLIO).agg(in_order)
+        pnl = F.coalesce(differences(F.col("values")), F.array())
+        current = lookup(valued.select(*PORTFOLIO), series, PORTFOLIO)
+        current = current.withColumns({"pnl": pnl, "as_of_date": due.end})
+        keys = [*PORTFOLIO, "as_of_date"]
+        self.published.replace(historical_var(current, keys, self.settings.confidence))
 
     def result(self) -> DataFrame:
         return self.published.read()
 
 
-def _exact_holdings(positions: DataFrame, *keys: str) -> DataFrame:
-    holdings = net_holdings(positions, [*BOOK, *keys])
-    return holdings.withColumns({name: F.col(name).cast(_EXACT) for name in _TONNES})
+def _parts(raw_positions: DataFrame) -> DataFrame:
+    positions = prepare_positions(raw_positions)
+    return select_where(positions, F.col("usable"), *_HOLDING, "position_id", "net_volume")
+
+
+def _netted(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_HOLDING).agg(
+        F.sum("net_volume").alias("net_volume"),
+        F.sum(F.abs("net_volume")).alias("gross_volume"),
+        F.count("net_volume").alias("n_positions"),
+    )
 
 
 def _periods(messages: DataFrame, start: Column, end: Column) -> DataFrame:

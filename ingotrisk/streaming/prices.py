@@ -148,7 +148,7 @@ class OutlierAlerts(FeedJob):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.alerts = StoredTable(spark, f"{folder}/alerts", ["update_id"], sort_by="sent_at")
-        self.moments = StoredTable(spark, f"{folder}/quote_moments")
+        self.moments = StoredTable(spark, f"{folder}/quote_moments", index_by=["instrument"])
         self.moments.open_with(outliers.group_moments(past_quotes))
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -157,7 +157,8 @@ class OutlierAlerts(FeedJob):
         return select_where(prepare_quotes(feed), is_testable, *columns)
 
     def apply(self, batch: DataFrame) -> None:
-        scored = outliers.score_quotes(batch, self.moments.read())
+        quotes = materialize(batch)
+        scored = outliers.score_quotes(quotes, self.moments.matching(quotes, ["instrument"]))
         raised = scored.where(F.abs("z_score") > self.threshold).distinct()
         self.alerts.insert_new(materialize(raised))
 
