@@ -1,14 +1,20 @@
 """Build small DataFrames for tests."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.sources.inputs import SCHEMAS
 
+FIRST_DAY = date(2025, 1, 1)
+_INSTRUMENT = "metal string, maturity_month string, exchange string"
+PRICES = f"{_INSTRUMENT}, price_date date, price double"
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """Rows as tuples or dicts; ``schema`` is DDL or the name of an input table."""
@@ -20,3 +26,21 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return sorted(map(tuple, table.collect()), key=repr)
+
+
+def history_of(spark: SparkSession, prices: dict[str, Sequence[float | None]]) -> PriceHistory:
+    """Each metal's one contract with its prices on consecutive days; None is a gap."""
+    rows = [
+        (metal, "Dec-2026", "ORVX", FIRST_DAY + timedelta(day), float(price))
+        for metal, own in prices.items()
+        for day, price in enumerate(own)
+        if price is not None
+    ]
+    return PriceHistory.from_prices(frame(spark, PRICES, rows))
+
+
+def holdings_of(spark: SparkSession, held: Iterable[tuple[str | None, str, float]]) -> DataFrame:
+    """Holdings in the contracts of :func:`history_of`, from book, metal and signed tonnes."""
+    amounts = "net_volume double, gross_volume double, n_positions bigint"
+    rows = [(book, metal, "Dec-2026", "ORVX", net, abs(net), 1) for book, metal, net in held]
+    return frame(spark, f"source_book string, {_INSTRUMENT}, {amounts}", rows)

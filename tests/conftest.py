@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -72,6 +74,8 @@ def head_start(request, tmp_path_factory):
     for test in request.session.items:
         params = test.callspec.params if hasattr(test, "callspec") else {}
         names = set(inspect.signature(test.function).parameters)
+        if "sample_dir" in {*names, params.get("data_dir")} and "TEST_DATA_DIR" not in os.environ:
+            continue
         if "spark" in names and names <= {*params, *SESSION_FIXTURES, "tmp_path"}:
             arguments = {name: argument(name, params) for name in names}
             test.stash[STARTED] = pool.submit(test.function, **arguments)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingotrisk.models import factors, imputation, peer_groups, quote_quality, similarity
+from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
 from ingotrisk.plans import models, parametric_sql, quality_sql, reports_sql
 from ingotrisk.plans.common import METAL, metal_panel
@@ -20,8 +21,9 @@ from ingotrisk.sources.inputs import (
     read_table,
 )
 from tests.awkward import END
-from tests.building import frame, rows_of
+from tests.building import frame, history_of, holdings_of, rows_of
 from tests.comparing import fetch
+from tests.watching import watch
 
 VECTORS = "metal string, instrument string, vector array<double>"
 
@@ -73,16 +75,16 @@ def test_proxies_are_the_most_similar_instruments(spark, data_dir):
     check_proxies(models.proxy_instrument_search(spark, data_dir), vectors, required_share=1)
 
 
-def test_the_proxy_search_visits_few_cells_and_stays_accurate(spark, caplog):
+def test_the_proxy_search_visits_few_cells_and_stays_accurate(spark):
     chance = np.random.default_rng(0)
     families = chance.normal(size=(40, 30))[chance.integers(40, size=1500)]
     metals = [f"metal {n // 5}" if n % 3 else "one huge metal" for n in range(1500)]
     index = pd.MultiIndex.from_arrays([metals, [f"contract {n}" for n in range(1500)]])
     vectors = unit_rows(pd.DataFrame(families + 0.6 * chance.normal(size=families.shape), index))
     table = frame(spark, VECTORS, [(*key, list(row)) for key, row in vectors.iterrows()])
-    with caplog.at_level("INFO", "ingotrisk"):
+    with watch(spark) as run:
         check_proxies(similarity.find_proxies(table, cell_size=25), vectors, required_share=0.95)
-    [(n_visited, n_cells)] = [log.args for log in caplog.records if log.threadName == "MainThread"]
+    [(n_visited, n_cells)] = [record.args for record in run.logged("cells per instrument")]
     assert n_visited <= n_cells / 4
 
 
@@ -99,7 +101,7 @@ def test_clusters_follow_long_chains_across_cells(spark):
     table = [(metal, list(row)) for metal, row in vectors.iterrows()] + [("still", None)]
     table = frame(spark, "metal string, vector array<double>", table)
     vectors.loc["still"] = 0.0
-    check_clusters(similarity.correlation_clusters(table, cell_size=8), vectors)
+    check_clusters(similarity.correlation_clusters(table, cell_size=4), vectors)
 
 
 def check_curve_factors(result, data_dir):
@@ -122,9 +124,9 @@ def test_curve_factors_are_eigenvectors_of_the_covariance_matrix(spark, data_dir
     check_curve_factors(models.curve_factors(spark, data_dir), data_dir)
 
 
-def test_curve_factors_of_a_metal_too_large_for_one_task(spark, awkward_dir):
-    result = factors.curve_factors(metal_panel(spark, awkward_dir), METAL, max_in_task=1)
-    check_curve_factors(result, awkward_dir)
+def test_curve_factors_of_a_metal_too_large_for_one_task(spark, data_dir):
+    result = factors.curve_factors(metal_panel(spark, data_dir), METAL, max_in_task=1)
+    check_curve_factors(result, data_dir)
 
 
 def test_factor_var_splits_parametric_var_along_the_principal_components(spark, data_dir):
@@ -138,14 +140,28 @@ def test_factor_var_splits_parametric_var_along_the_principal_components(spark,
     split = got[got["common_share"].notna() & (got["parametric_var"] > 0) & got.index.notna()]
     assert len(split) >= 5
     for book, row in split.iterrows():
-        own = moves[moves["source_book"] == book]
-        design = components.reindex(own["price_date"], fill_value=0).assign(constant=1)
+        own = moves[(moves["source_book"] == book) & moves["price_date"].isin(components.index)]
+        design = components.loc[own["price_date"]].assign(constant=1)
         residual = np.linalg.lstsq(design, own["move"])[1][0]
         unexplained = residual / (own["move"].var() * (len(own) - 1))
         assert row["specific_var"] == pytest.approx(row["parametric_var"] * unexplained**0.5)
         assert np.hypot(row.common_var, row.specific_var) == pytest.approx(row.parametric_var)
 
 
+def test_factor_var_finds_a_planted_split_also_for_a_stale_book(spark):
+    # Every metal moves by one market factor, and by noise of a third of its variance.
+    chance = np.random.default_rng(2)
+    market = 0.01 * chance.normal(size=800)
+    returns = market + 0.01 / np.sqrt(3) * chance.normal(size=(60, 800))
+    prices = {f"m{n}": list(100 * np.cumprod(1 + own)) for n, own in enumerate(returns)}
+    prices |= {"m1": prices["m1"][:620], "m2": prices["m2"][:400]}
+    spread = [("Spread", "m3", 1 / prices["m3"][-1]), ("Spread", "m4", -1 / prices["m4"][-1])]
+    held = holdings_of(spark, [("Live", "m0", 1), ("Stale", "m1", 1), ("Gone", "m2", 1), *spread])
+    split = factors.factor_var(held, history_of(spark, prices), BOOK, n_factors=1)
+    expected = {"Live": 0.75, "Stale": 0.75, "Gone": None, "Spread": 0}
+    assert dict(split.select(*BOOK, "common_share").collect()) == pytest.approx(expected, abs=0.07)
+
+
 def test_garch_beats_every_point_of_a_grid(spark, data_dir):
     def evaluate(returns, alpha, beta):
         likelihood, variance = 0, np.mean(returns**2)
@@ -176,13 +192,16 @@ def area_under_roc(scores, is_bad):
 
 
 def test_quote_scores_beat_the_z_score_and_ignore_recent_verdicts(spark, sample_dir):
-    got = models.bad_quote_classifier(spark, sample_dir).toPandas()
+    with watch(spark) as run:
+        got = models.bad_quote_classifier(spark, sample_dir).toPandas()
     got = got.set_index("quote_id").sort_index()
     z_scores = fetch(quality_sql.ZSCORE_OUTLIERS, sample_dir).set_index("quote_id")["z_score"]
     judged = got.assign(baseline=z_scores.abs().fillna(0)).dropna(subset="verdict")
     is_bad = judged["verdict"].astype(bool)
     baseline = area_under_roc(judged["baseline"], is_bad)
     assert area_under_roc(judged["score"], is_bad) > max(0.95, baseline)
+    [reported] = run.logged("Area under the ROC curve")
+    assert reported.args[0] == pytest.approx(area_under_roc(judged["score"], is_bad), abs=1e-3)
 
     is_recent = F.col("quote_id").isin(judged.index.tolist())
     reviews = read_table(spark, sample_dir, "quote_reviews")
@@ -242,7 +261,8 @@ def test_imputed_prices_beat_carrying_the_last_one_forward(spark, data_dir):
             AS last_price, max(price) FILTER (price_date = day) AS actual_price
         FROM positive SEMI JOIN usable USING ({INSTRUMENT}), calendar days(day)
         WHERE (FROM today) - day < 90 GROUP BY {INSTRUMENT}, day HAVING last_price IS NOT NULL"""
-    got = models.missing_price_imputation(spark, data_dir).toPandas()
+    with watch(spark) as run:
+        got = models.missing_price_imputation(spark, data_dir).toPandas()
     expected = fetch(days, data_dir)
     got, expected = (table.set_index(list(PRICE_KEY)).sort_index() for table in (got, expected))
     pd.testing.assert_frame_equal(got[expected.columns], expected)
@@ -250,6 +270,23 @@ def test_imputed_prices_beat_carrying_the_last_one_forward(spark, data_dir):
     has_peers = got.groupby(["metal", "price_date"])["actual_price"].transform("count") > 1
     errors = (got[has_peers].div(got["actual_price"][has_peers], axis=0) - 1).abs().median()
     assert errors["estimate"] <= 0.7 * errors["last_price"]
+    overall = (got[["estimate", "last_price"]].div(got["actual_price"], axis=0) - 1).abs().median()
+    assert run.logged("Median relative error")[0].args == pytest.approx(tuple(overall), rel=0.03)
+
+
+def test_a_price_over_a_year_old_changes_the_imputation_fit(spark, awkward_dir):
+    held, history = read_holdings(spark, awkward_dir), read_history(spark, awkward_dir)
+    is_own, price = F.expr("metal = 'Nickel' AND exchange = 'KLMQ'"), F.col("price")
+    is_old = is_own & (F.col("price_date") == F.lit(END - timedelta(497)))
+    moved = history.prices.withColumn("price", F.when(is_old, price * 1.1).otherwise(price))
+    before, after = (
+        imputation.impute_prices(held, PriceHistory(prices, history.calendar))
+        .where(is_own)
+        .agg(F.max_by("estimate", "price_date"))
+        .first()[0]
+        for prices in (history.prices, moved)
+    )
+    assert after != pytest.approx(before)
 
 
 def test_an_estimate_sees_neither_its_own_price_nor_later_ones(spark, awkward_dir):

@@ -11,6 +11,7 @@ from ingotrisk.operators.holdings import BOOK
 from ingotrisk.plans import models
 from ingotrisk.plans.common_sql import INPUTS, LABEL
 from ingotrisk.sources.inputs import read_holdings, read_window
+from tests.building import history_of, holdings_of
 from tests.comparing import assert_same_rows, fetch
 
 
@@ -75,15 +76,15 @@ def test_risk_parity_gives_equal_shares(spark, data_dir):
 
 
 @pytest.mark.parametrize("optimise", [greedy_unwind, risk_parity])
-def test_spreading_a_large_portfolio_over_tasks_changes_nothing(spark, awkward_dir, optimise):
-    inputs = read_holdings(spark, awkward_dir, BOOK), read_window(spark, awkward_dir), BOOK
+def test_spreading_a_large_portfolio_over_tasks_changes_nothing(spark, data_dir, optimise):
+    inputs = read_holdings(spark, data_dir, BOOK), read_window(spark, data_dir), BOOK
     assert_same_rows(optimise(*inputs, max_in_task=1), optimise(*inputs))
 
 
 def check_hedges(hedges, data_dir, key):
     """Replay each portfolio's trades, and return the share of its VaR that they leave."""
     prices, portfolios, left = price_table(data_dir), holding_pnl(data_dir, key), {}
-    for name, trades in by_portfolio(hedges, key).items():
+    for name, trades in by_portfolio(hedges.where("status = 'ok'"), key).items():
         dates, pnl = portfolios[name].index, portfolios[name].iloc[1:].sum(axis=1)
         assert trades["instrument"].is_unique
         for trade in trades.sort_values("trade_no").itertuples():
@@ -113,3 +114,18 @@ def test_the_first_hedge_is_close_to_the_best_of_every_size(spark, awkward_dir):
     best = -np.quantile(outcomes, 0.01, axis=-1).max()
     trade = hedges.where("source_book IS NULL").first()
     assert trade["var_before"] - trade["var_after"] >= 0.98 * (trade["var_before"] - best)
+
+
+def test_a_hedge_is_found_in_an_unheld_metal_and_every_book_is_answered(spark):
+    # Lead moves by a five-hundredth of tin. Cobalt's gaps leave no liquid contract on its dates.
+    walk = np.random.default_rng(0).normal(size=60).cumsum()
+    prices = {"Tin": [None, *(900 + 5 * walk)], "Lead": [None, *(50 + walk / 100)]}
+    history = history_of(spark, prices | {"Cobalt": [9, 8, 7]})
+    held = [("A", "Tin", 10), ("B", "Cobalt", 1), ("C", "Unpriced", 1), ("C", "Lead", 100_000)]
+    holdings = holdings_of(spark, held)
+    hedges = minimum_risk_hedge(holdings, history, BOOK, liquidity=Liquidity(0.9, 1))
+    assert sorted(hedges.drop("var_before").collect()) == [
+        ("A", 1, "Lead_Dec-2026_ORVX", -5000, pytest.approx(0, abs=1e-6), "ok"),
+        ("B", 0, None, 0, 1, "no_gain"),
+        ("C", 0, None, 0, None, "no_data"),
+    ]

@@ -1,11 +1,11 @@
-"""Every query against its DuckDB statement, and the shape of every query's plan."""
-
-import re
+"""Every query against its DuckDB statement, and the shape of every plan that it runs."""
 
 import pytest
 
 from ingotrisk.plans.catalog import QUERIES
+from ingotrisk.session import materialize_all
 from tests.comparing import assert_same_table, run_statement, statements
+from tests.watching import watch
 
 STATEMENTS = statements()
 
@@ -33,14 +33,26 @@ CASES = [
 
 @pytest.mark.parametrize(("data_dir", "name"), CASES, indirect=["data_dir"])
 def test_query_matches_its_statement_with_a_plan_that_scales(spark, empty_dir, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    actual = result.toArrow()
+    with watch(spark) as run:
+        actual = QUERIES[name](spark, data_dir).toArrow()
     assert_same_table(actual, run_statement(STATEMENTS[name], data_dir))
     assert actual.num_rows > 0 or data_dir == empty_dir
+    run.assert_plans_scale()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_a_statement_has_plans_that_scale(spark, awkward_dir, name):
+    with watch(spark) as run:
+        QUERIES[name](spark, awkward_dir).collect()
+    run.assert_plans_scale()
+
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+def test_a_cross_join_before_a_checkpoint_is_noticed(spark):
+    with watch(spark) as run:
+        [pairs] = materialize_all(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+        pairs.collect()
+    with pytest.raises(AssertionError, match="Cross"):
+        run.assert_plans_scale()
 
 
 @pytest.mark.parametrize(

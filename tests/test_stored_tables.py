@@ -32,6 +32,19 @@ def test_changes_apply_by_key_and_are_folded_in_when_they_pile_up(spark, tmp_pat
     assert rows_of(first) == [("a", 1), ("a", 2), ("b", 3), (None, 4)]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["k"], max_changes=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS k", "0 AS v"))
+    [base] = table.current_folders()
+    for value, key in enumerate(["1", "2", "1", "new", "2", "3"], 1):
+        table.upsert(frame(spark, PAIRS, [(key, value)]))
+    assert table.current_folders()[0] == base and len(table.current_folders()) == 3
+    assert rows_of(table.read().where("v > 0")) == [("1", 3), ("2", 5), ("3", 6), ("new", 4)]
+    assert table.read().count() == 20_001
+    with pytest.raises(ValueError, match="give its key"):
+        StoredTable(spark, str(tmp_path)).read()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = StoredTable(spark, str(tmp_path))
@@ -107,6 +120,12 @@ def test_replacing_books_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert rows_of(store.read()) == once != landed
 
 
+def test_a_rerun_reports_the_same_replaced_books(spark, awkward_dir, tmp_path):
+    updates.replace_book_snapshots(spark, awkward_dir, str(tmp_path))
+    again = updates.replace_book_snapshots(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert_same_table(again, run_statement(updates_sql.REPLACE_BOOK_SNAPSHOTS, awkward_dir))
+
+
 def test_a_backfill_resumes_and_can_redo_one_date(spark, awkward_dir, tmp_path):
     holdings = read_level_holdings(spark, awkward_dir)
     inputs = holdings, read_history(spark, awkward_dir), str(tmp_path)

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ingotrisk.plans import feeds, feeds_sql
+from ingotrisk.plans import feeds, feeds_sql, positions
 from ingotrisk.sources.inputs import read_feed
 from ingotrisk.streaming.prices import LatestQuotes
 from tests import awkward
-from tests.comparing import assert_same_table, run_statement
+from tests.comparing import assert_same_rows, assert_same_table, run_statement
 from tests.stopping import stop_at_write
 
 FEEDS = ("price_updates", "position_updates", "price_files")
@@ -50,6 +50,19 @@ def test_a_job_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir,
     assert_same_table(run().toArrow(), expected)
 
 
+def test_a_huge_position_comes_and_goes_without_a_trace(spark, tmp_path):
+    landed, live = awkward.tables()["raw_positions"], tmp_path / "live"
+    huge = awkward.position("Core", "steady", volume="1e30") | {"position_id": 10**6}
+    awkward.write_table(live / "raw_positions.parquet", "raw_positions", landed)
+    for number, (change, held) in enumerate([("new", [*landed, huge]), ("cancel", landed)]):
+        sent = {"update_id": number, "change_type": change, "sent_at": awkward.FEED_START}
+        path = live / f"position_updates.parquet/{number}.parquet"
+        awkward.write_table(path, "position_updates", [huge | sent])
+        streamed = feeds.stream_book_holdings(spark, str(live), str(tmp_path / "out"))
+        snapshot = awkward.write_tables(tmp_path / change, {"raw_positions": held})
+        assert_same_rows(streamed, positions.book_holdings(spark, snapshot))
+
+
 def test_a_job_starts_on_an_empty_feed_and_then_follows_it(spark, tmp_path):
     (tmp_path / "price_updates.parquet").mkdir()
     job = LatestQuotes(spark, str(tmp_path / "out"))

@@ -16,9 +16,11 @@ from ingotrisk import (
     value_at_risk,
 )
 from ingotrisk.operators.analysis import check_requests
+from ingotrisk.plans.historical import historical_var_by_level
 from ingotrisk.settings import DAILY_LEVELS
 from ingotrisk.sources.inputs import read_table
 from tests.building import frame
+from tests.comparing import assert_same_rows
 
 POSITIONS = [
     ("Prop", "Copper", "12/30/2025", "L", "10"),
@@ -95,6 +97,15 @@ def test_any_column_is_a_level_and_unknown_ones_are_skipped(positions, history,
     assert measure(positions, history, levels=["trader"]) == {}
 
 
+def test_levels_may_be_named_as_the_files_spell_them(spark, awkward_dir):
+    names = {"BUSINESS LINE": "business_line", "MaturityMonth": "maturity_month"}
+    rows = historical_var_by_level(spark, awkward_dir, [*names, *names.values()])
+    for spelling, column in names.items():
+        spelt, plain = (rows.where(rows.level == name).drop("level") for name in (spelling, column))
+        assert_same_rows(spelt, plain)
+        assert spelt.count() > 1
+
+
 def test_every_unsound_request_is_reported(spark, awkward_dir):
     requests = check_requests(read_table(spark, awkward_dir, "var_requests"))
     assert sorted(requests.problems.collect()) == [
