@@ -27,7 +27,7 @@ def return_vectors(window: PriceHistory) -> DataFrame:
     """Per lively instrument, its limited returns as a unit ``vector``; 0 where it has none."""
     filled = F.transform("returns", lambda value: F.coalesce(value, F.lit(0.0)))
     return (
-        _lively_returns(window)
+        lively_returns(window)
         .select("metal", instrument_label().alias("instrument"), filled.alias("vector"))
         .withColumn("vector", series.unit_length(F.col("vector")))
     )
@@ -92,7 +92,7 @@ def metal_vectors(window: PriceHistory) -> DataFrame:
     days = F.arrays_zip(window.calendar.array.alias("price_date"), "returns")
     vector = F.col("vector")
     return (
-        _lively_returns(window)
+        lively_returns(window)
         .select("metal", F.inline(days))
         .groupBy("metal", "price_date")
         .agg(F.coalesce(F.avg("returns"), F.lit(0.0)).alias("mean_return"))
@@ -142,7 +142,8 @@ def correlation_clusters(
     )
 
 
-def _lively_returns(window: PriceHistory) -> DataFrame:
+def lively_returns(window: PriceHistory) -> DataFrame:
+    """Per instrument with enough of them, its limited ``returns`` by date; null for none."""
     returns = window.calendar.series(F.col("daily_return"))
     return (
         limited_returns(window.prices)

@@ -44,6 +44,15 @@ QUOTE_TYPES = {
     "exchange": TEXT,
     "unit": TEXT,
 }
+ACTIVITY_TYPES = {
+    "trade_date": DATE,
+    "maturity": DATE,
+    "metal": TEXT,
+    "exchange": TEXT,
+    "traded_volume": NUMBER,
+    "open_interest": NUMBER,
+    "unit": TEXT,
+}
 
 # A level may also be named as the position files spell its column.
 LEVEL_SPELLINGS = {**POSITION_HEADERS, "MaturityMonth": "maturity_month"}

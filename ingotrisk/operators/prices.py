@@ -7,7 +7,7 @@ at most one row per date, which makes windows and arrays over an instrument safe
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
 from ingotrisk.operators.calendar import Calendar, align, collect_dated
-from ingotrisk.operators.relational import select_where
+from ingotrisk.operators.relational import fits_broadcast, select_where
 from ingotrisk.session import materialize
 
 PRICE_KEY = (*INSTRUMENT, "price_date")
@@ -83,6 +83,11 @@ class PriceHistory:
         prices = align(F.col("quoted"), self.calendar.array, math.nan)
         return self.entries().select(*INSTRUMENT, prices.alias("prices"))
 
+    def with_series(self, series: DataFrame) -> PriceHistory:
+        """The history with its :meth:`series` stored and measured. They may have further keys."""
+        series = materialize(series)
+        return replace(self, stored_series=series, series_fit_broadcast=fits_broadcast(series))
+
     def _cut_to(self, calendar: Calendar) -> PriceHistory:
         if self.stored_entries is None:
             return PriceHistory(self.prices.where(calendar.spans(F.col("price_date"))), calendar)

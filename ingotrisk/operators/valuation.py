@@ -7,24 +7,16 @@ a portfolio has to skip.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.series import differences, drop_first, drop_last
 from ingotrisk.operators.calendar import Calendar, window_in
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import (
-    MAX_IN_TASK,
-    broadcast_lookup,
-    fits_broadcast,
-    lookup,
-    split_by_size,
-)
+from ingotrisk.operators.relational import MAX_IN_TASK, broadcast_lookup, lookup, split_by_size
 from ingotrisk.operators.vectors import sum_series
-from ingotrisk.session import materialize, reusable, side_by_side
+from ingotrisk.session import reusable, side_by_side
 
 # Offsetting holdings leave rounding noise, which must not become the base of a return.
 _ZERO_VALUE = 0.001
@@ -32,17 +24,10 @@ _ZERO_VALUE = 0.001
 
 def for_reuse(holdings: DataFrame, history: PriceHistory) -> tuple[DataFrame, PriceHistory]:
     """Materialize the holdings and the price series, for a job that reads them several times."""
-
-    def with_stored_series() -> PriceHistory:
-        if history.stored_series is not None:
-            return history
-        series = materialize(history.series())
-        return replace(history, stored_series=series, series_fit_broadcast=fits_broadcast(series))
-
-    holdings, stored = side_by_side(
-        holdings.sparkSession, lambda: reusable(holdings), with_stored_series
-    )
-    return holdings, stored
+    if history.stored_series is not None:
+        return reusable(holdings), history
+    steps = lambda: reusable(holdings), lambda: history.with_series(history.series())
+    return tuple(side_by_side(holdings.sparkSession, *steps))
 
 
 def with_price_series(

@@ -11,14 +11,17 @@ from ingotrisk.models import (
     peer_groups,
     quote_quality,
     similarity,
+    simulation,
     unwind,
 )
-from ingotrisk.operators.holdings import BOOK
+from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.plans.common import METAL, metal_panel
+from ingotrisk.settings import SUMMARY_LEVELS
 from ingotrisk.sources.inputs import (
     read_calendar,
     read_history,
     read_holdings,
+    read_level_holdings,
     read_prices,
     read_quotes,
     read_table,
@@ -66,6 +69,14 @@ def market_factor_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_var(books, read_history(spark, data_dir), BOOK)
 
 
+def monte_carlo_var(
+    spark: SparkSession, data_dir: str, settings: simulation.Simulation = simulation.Simulation()
+) -> DataFrame:
+    """Ten-day VaR of the firm, each business line and each book, from simulated market moves."""
+    holdings = read_level_holdings(spark, data_dir, [*SUMMARY_LEVELS, *BOOK])
+    return simulation.monte_carlo_var(holdings, read_history(spark, data_dir), PORTFOLIO, settings)
+
+
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GARCH(1,1) fit and a next-day volatility forecast for every instrument."""
     return garch.fit_garch(read_prices(spark, data_dir))

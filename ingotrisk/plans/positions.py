@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators import exposure, holdings, marking, screening
+from ingotrisk.operators import exposure, holdings, liquidity, marking, screening
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.relational import select_where
@@ -137,6 +137,12 @@ def approx_crowded_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.crowded_instruments(read_holdings(spark, data_dir))
 
 
+def liquidation_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days it would take to close the firm's holding in each contract, given its turnover."""
+    depth = liquidity.market_depth(read_table(spark, data_dir, "market_activity"))
+    return liquidity.liquidation_horizon(read_holdings(spark, data_dir), depth)
+
+
 def _exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return marking.exposures(read_level_holdings(spark, data_dir), read_quotes(spark, data_dir))
 

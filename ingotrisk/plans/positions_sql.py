@@ -1,6 +1,15 @@
 """What the queries of ``positions`` return, in DuckDB SQL."""
 
-from ingotrisk.plans.common_sql import BY_BOOK, BY_LEVEL, INPUTS, INSTRUMENT, LABEL, text
+from ingotrisk.plans.common_sql import (
+    BY_BOOK,
+    BY_LEVEL,
+    INPUTS,
+    INSTRUMENT,
+    LABEL,
+    day,
+    number,
+    text,
+)
 
 MARK_LATEST = f"""
 WITH {INPUTS}
@@ -117,3 +126,25 @@ APPROX_CROWDED_INSTRUMENTS = f"""
 WITH {INPUTS}
 SELECT {INSTRUMENT}, count(*) AS n_positions, (SELECT count(*) FROM usable) AS n_total
 FROM usable GROUP BY {INSTRUMENT} HAVING 200 * count(*) >= (SELECT count(*) FROM usable)"""
+
+LIQUIDATION_HORIZON = f"""
+WITH {INPUTS}, reports AS (
+    SELECT activity_id, {text("metal")} AS metal, {text("exchange")} AS exchange,
+        {day("maturity")} AS matures, {day("trade_date")} AS traded_on,
+        strftime(matures, '%b-%Y') AS maturity_month,
+        if({text("unit")} = 'LB', 4.536e-4, 1) AS tonnes,
+        {number("traded_volume")} * tonnes AS traded, {number("open_interest")} * tonnes AS open
+    FROM market_activity),
+days AS (
+    SELECT {LABEL} AS instrument, traded_on, sum(traded) AS traded,
+        sum(open) FILTER (open >= 0) AS open
+    FROM (FROM reports WHERE traded >= 0 AND traded_on IS NOT NULL QUALIFY activity_id
+            = max(activity_id) OVER (PARTITION BY metal, matures, exchange, traded_on))
+    WHERE instrument IS NOT NULL GROUP BY ALL)
+SELECT instrument, daily_volume, open_interest, coalesce(held, 0) AS net_volume,
+    abs(net_volume) / nullif(0.2e0 * daily_volume, 0) AS days_to_close,
+    abs(net_volume) / nullif(open_interest, 0) AS interest_share
+FROM (SELECT instrument, avg(traded) AS daily_volume, arg_max(open, traded_on) AS open_interest
+      FROM days GROUP BY ALL)
+FULL JOIN (SELECT {LABEL} AS instrument, sum(net_volume) AS held FROM usable GROUP BY ALL)
+    USING (instrument)"""

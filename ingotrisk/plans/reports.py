@@ -1,5 +1,6 @@
 """End-to-end runs, and queries that use both VaR methods."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.plans.common import DAILY_RUN, landed_var
 from ingotrisk.session import materialize_all, scratch_folder, side_by_side
-from ingotrisk.settings import HISTORICAL, PARAMETRIC, VarSettings
+from ingotrisk.settings import CONFIDENCE, HISTORICAL, LOOKBACK_DAYS, PARAMETRIC, VarSettings
 from ingotrisk.sources.inputs import (
     read_history,
     read_holdings,
@@ -21,6 +22,18 @@ from ingotrisk.sources.inputs import (
     read_position_records,
     read_price_records,
     read_table,
+    spread,
+)
+
+# The desk's list of breakdowns, mostly as its files spell them. Positions have no trader yet.
+_DESK_LEVELS = (
+    "Total",
+    "BUSINESS LINE",
+    "TRADER",
+    "METAL",
+    "CONTRACTTYPE",
+    "MaturityMonth",
+    "strategy",
 )
 
 
@@ -78,6 +91,23 @@ def var_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return results
 
 
+def var_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    levels: Sequence[str] = _DESK_LEVELS,
+    confidence: float = CONFIDENCE,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Run historical VaR and keep its log: counts, unknown levels, skipped days and results."""
+    return report.write_run_log(
+        read_table(spark, data_dir, "raw_positions"),
+        spread(read_table(spark, data_dir, "raw_prices")),
+        output_dir or scratch_folder(spark),
+        VarSettings(levels=levels, confidence=confidence, lookback_days=lookback_days),
+    )
+
+
 def var_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical and parametric VaR side by side for every book."""
     books, history = read_holdings(spark, data_dir, BOOK), read_history(spark, data_dir)

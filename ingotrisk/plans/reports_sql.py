@@ -6,6 +6,7 @@ from ingotrisk.plans.common_sql import (
     DAILY_LEVELS,
     DELIVERIES,
     INPUTS,
+    INSTRUMENT,
     METHODS,
     Z_SCORES,
     by_key,
@@ -90,3 +91,18 @@ SELECT as_of_date, grid.p.level, grid.p.member, -quantile_cont(pnl, 0.01) AS var
 FROM (FROM portfolios, closes) grid LEFT JOIN valued
     ON valued.p = grid.p AND price_date <= as_of_date AND previous_date >= as_of_date - 365
 GROUP BY ALL"""
+
+_SPELT_LEVELS = """
+    SELECT unnest([{level: 'Total', member: 'Total'}, ('BUSINESS LINE', business_line),
+        ('METAL', metal), ('CONTRACTTYPE', contract_type), ('MaturityMonth', maturity_month),
+        ('strategy', strategy)]) AS p, * FROM usable"""
+
+VAR_RUN_LOG = f"""
+WITH {INPUTS}, {holdings(_SPELT_LEVELS)}, {simulation()}
+SELECT 'skipped_day' AS event, p.level, p.member, price_date, sum(n_positions)::BIGINT AS n
+FROM (FROM holdings, calendar) ANTI JOIN prices USING ({INSTRUMENT}, price_date) GROUP BY ALL
+UNION ALL BY NAME SELECT status AS event, p.level, p.member, n_obs AS n, var FROM historical
+UNION ALL BY NAME SELECT 'positions_cleaned' AS event, count(*) AS n FROM positions
+UNION ALL BY NAME SELECT 'prices_cleaned' AS event, count(*) AS n FROM quotes
+UNION ALL BY NAME SELECT 'outliers' AS event, count(*) AS n FROM scored WHERE is_outlier
+UNION ALL BY NAME SELECT 'unknown_level' AS event, 'TRADER' AS level"""

@@ -69,3 +69,74 @@ SELECT update_id, source_book, {INSTRUMENT}, net_volume, count(without) AS n_obs
     var_after - var_before AS var_impact
 FROM trades LEFT JOIN moves USING (update_id)
 GROUP BY update_id, source_book, {INSTRUMENT}, net_volume"""
+
+
+def _utc(time: str) -> str:
+    return f"make_timestamp(epoch_us({time}))::DATE"
+
+
+def _days(time: str) -> str:
+    day = _utc(time)
+    return f"SELECT {day} AS day FROM position_feed UNION SELECT {day} FROM quote_feed"
+
+
+def _positions_on(days: str, time: str) -> str:
+    """The usable positions at the end of each ``day``, by the messages up to then."""
+    return f"""(
+    FROM (FROM positions UNION ALL BY NAME FROM position_feed), {days}
+    WHERE update_id IS NULL OR {_utc(time)} <= day
+    QUALIFY usable AND change IS DISTINCT FROM 'cancel' AND row_number() OVER (
+        PARTITION BY day, position_id ORDER BY sent_at DESC NULLS LAST, update_id DESC) = 1)"""
+
+
+PNL_EXPLAIN = f"""
+WITH {INPUTS}, {FEEDS}, days AS (
+    SELECT day AS business_date, coalesce(lag(day) OVER (ORDER BY day), day - 1) AS eve
+    FROM ({_days("sent_at")})),
+closes AS (SELECT business_date AS day FROM days UNION SELECT eve FROM days),
+marks AS (
+    SELECT business_date, {INSTRUMENT}, arg_max(price, price_date) AS at_close,
+        arg_max(price, price_date) FILTER (price_date <= eve) AS at_open
+    FROM days JOIN merged_prices ON price_date <= business_date GROUP BY ALL),
+held AS (
+    SELECT business_date, source_book, {INSTRUMENT},
+        sum(if(day = eve, net_volume, 0)) AS opening, sum(if(day = eve, 0, net_volume)) AS closing
+    FROM days JOIN {_positions_on("closes", "sent_at")} ON day IN (eve, business_date) GROUP BY ALL)
+SELECT business_date, source_book, coalesce(sum(opening * at_open), 0) AS opening_value,
+    coalesce(sum(opening * (at_close - at_open)), 0) AS market_pnl,
+    coalesce(sum(opening * at_close) FILTER (at_open IS NULL), 0) AS newly_priced,
+    coalesce(sum((closing - opening) * at_close), 0) AS traded_value,
+    coalesce(sum(closing * at_close), 0) AS closing_value
+FROM held LEFT JOIN marks USING (business_date, {INSTRUMENT}) GROUP BY ALL"""
+
+
+def _daily_var(name: str, time: str) -> str:
+    """Each book's VaR per day, by the messages whose ``time`` is up to then."""
+    return f"""
+{holdings(by_key("day", "source_book", source=_positions_on("days", time)), f"{name}_held")},
+{name}_prices AS (
+    FROM (
+        FROM days, (
+            FROM prices UNION ALL BY NAME SELECT *, mt_quote AS price FROM quote_feed WHERE valid)
+        WHERE update_id IS NULL OR {_utc(time)} <= day
+        QUALIFY row_number() OVER (PARTITION BY day, {INSTRUMENT}, price_date
+            ORDER BY sent_at DESC NULLS LAST, update_id DESC) = 1)
+    QUALIFY price_date >= max(price_date) OVER (PARTITION BY day) - 365),
+{name}_sizes AS (SELECT p, p['day'] AS day, count(*) AS n_held FROM {name}_held GROUP BY p),
+{name}_values AS (
+    SELECT p, price_date, sum(net_volume * price) AS value
+    FROM {name}_held JOIN {name}_sizes USING (p) JOIN {name}_prices USING (day, {INSTRUMENT})
+    GROUP BY p, price_date, n_held HAVING count(*) = n_held),
+{name} AS (
+    SELECT p, -quantile_cont(pnl, 0.01) AS var FROM {name}_sizes LEFT JOIN (
+        SELECT p, value - lag(value) OVER (PARTITION BY p ORDER BY price_date) AS pnl
+        FROM {name}_values) USING (p) GROUP BY p)"""
+
+
+VAR_RESTATEMENTS = f"""
+WITH {INPUTS}, {FEEDS}, days AS ({_days("received_at")}),
+{_daily_var("known", "received_at")}, {_daily_var("restated", "sent_at")}
+SELECT coalesce(k.p, r.p)['day'] AS as_of_date, coalesce(k.p, r.p)['source_book'] AS source_book,
+    if(k.p IS NULL, 0, k.var) AS known_var, if(r.p IS NULL, 0, r.var) AS restated_var,
+    restated_var - known_var AS difference
+FROM known k FULL JOIN restated r ON k.p = r.p"""

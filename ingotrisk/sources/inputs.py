@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import (
+    ACTIVITY_TYPES,
     POSITION_TYPES,
     QUOTE_TYPES,
     clean_table,
@@ -26,6 +27,7 @@ from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, read_r
 
 _POSITION_TEXT = ", ".join(f"{name} string" for name in POSITION_TYPES)
 _QUOTE_TEXT = ", ".join(f"{name} string" for name in QUOTE_TYPES)
+_ACTIVITY_TEXT = ", ".join(f"{name} string" for name in ACTIVITY_TYPES)
 
 SCHEMAS = {
     "raw_positions": f"position_id bigint, {_POSITION_TEXT}",
@@ -37,6 +39,7 @@ SCHEMAS = {
         "update_id bigint, position_id bigint, change_type string, sent_at timestamp, "
         f"received_at timestamp, {_POSITION_TEXT}"
     ),
+    "market_activity": f"activity_id bigint, {_ACTIVITY_TEXT}",
     "quote_reviews": "review_id bigint, quote_id bigint, is_bad boolean",
     "book_limits": "limit_id bigint, source_book string, valid_from date, var_limit double",
     "var_requests": (

@@ -66,6 +66,7 @@ def tables() -> dict[str, list[dict]]:
         "position_files": _numbered("file_id", _position_files(chance, positions)),
         "price_updates": _as_feed(chance, _price_messages(chance)),
         "position_updates": _as_feed(chance, _position_messages(chance, positions)),
+        "market_activity": _rows("market_activity", _ACTIVITY),
         "quote_reviews": _rows("quote_reviews", _REVIEWS),
         "book_limits": _rows("book_limits", _LIMITS),
         "var_requests": _rows("var_requests", _REQUESTS),
@@ -277,6 +278,19 @@ def _rows(table: str, values: list[tuple]) -> list[dict]:
 
 _UNREADABLE_KEYS = [{"price_date": "TBD"}, {"exchange": " "}, {"maturity": "2/30/2027"}]
 
+_ACTIVITY = [
+    ("9/28/2026", "12/16/2026", "Nickel", "ORVX", "9,999", "9", "MT"),
+    ("2026-09-28", "12/16/2026", " Nickel", "ORVX\t", "1,000", "5,000", "MT"),
+    ("9/28/2026", "12/16/2026", "Nickel", "ORVX", "-4", "7", "MT"),
+    ("9/28/2026", "12/29/2026", "Nickel", "ORVX", "1,000,000", None, " LB "),
+    ("9/29/2026", "12/16/2026", "Nickel", "ORVX", "0", "-1", "lots"),
+    ("TBD", "12/16/2026", "Nickel", "ORVX", "70", "70", "MT"),
+    ("9/29/2026", "12/16/2026", "Zinc", "ORVX", "0", "0", "MT"),
+    ("9/29/2026", "12/16/2026", "Tin", "ORVX", "n/a", "30", "MT"),
+    ("9/29/2026", "12/16/2026", "NICKEL", "ORVX", "12", None, None),
+    ("9/29/2026", "12/16/2026", "Nickel", " ", "12", "12", "MT"),
+]
+
 _REVIEWS = [(1, True), (1, False), (1, None), (2, None), (3, False), (99999, True)]
 
 _LIMITS = [

@@ -21,6 +21,7 @@ AMOUNT_TOLERANCE = 1e-4
 TONNES_TOLERANCE = 1e-7
 RATIO_TOLERANCE = 1e-10
 AMOUNT_WORDS = {"var", "pnl", "value", "exposure", "effect", "benefit", "shortfall", "loss"}
+AMOUNT_COLUMNS = {"current_volatility", "difference"}
 
 
 def statements() -> dict[str, str]:
@@ -68,7 +69,7 @@ def _agreement(got: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float)
 
 def _tolerance(column: str) -> float:
     words = set(column.split("_"))
-    if words & AMOUNT_WORDS and "share" not in words or column == "current_volatility":
+    if words & AMOUNT_WORDS and "share" not in words or column in AMOUNT_COLUMNS:
         return AMOUNT_TOLERANCE
     return TONNES_TOLERANCE if words & {"tonnes", "volume"} else RATIO_TOLERANCE
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ingotrisk.models import factors, imputation, peer_groups, quote_quality, similarity
+from ingotrisk.models import factors, imputation, peer_groups, quote_quality, similarity, simulation
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
 from ingotrisk.plans import models, parametric_sql, quality_sql, reports_sql
@@ -22,7 +22,7 @@ from ingotrisk.sources.inputs import (
 )
 from tests.awkward import END
 from tests.building import frame, history_of, holdings_of, rows_of
-from tests.comparing import fetch
+from tests.comparing import assert_same_rows, fetch
 from tests.watching import watch
 
 VECTORS = "metal string, instrument string, vector array<double>"
@@ -162,6 +162,31 @@ def test_factor_var_finds_a_planted_split_also_for_a_stale_book(spark):
     assert dict(split.select(*BOOK, "common_share").collect()) == pytest.approx(expected, abs=0.07)
 
 
+def test_simulated_var_is_the_tail_of_draws_from_the_covariance_matrix(spark, data_dir):
+    calendar = fetch(f"WITH {INPUTS} FROM calendar", data_dir)["price_date"]
+    vectors = lively_returns(data_dir).droplevel("metal").reindex(columns=calendar).fillna(0)
+    chance, covariance = np.random.default_rng(5), 10 * np.cov(vectors)
+    moves = np.expm1(chance.multivariate_normal(np.zeros(len(vectors)), covariance, 200_000))
+    held = f"SELECT coalesce(p.source_book, '') AS book, {LABEL} AS label, exposure FROM weights"
+    got = models.monte_carlo_var(spark, data_dir).where("level = 'source_book'").fillna("")
+    got = {row.member: row for row in got.collect()}
+    for book, own in fetch(f"WITH {BY_BOOK} {held}", data_dir).groupby("book"):
+        row, is_modelled = got.pop(book), own["label"].isin(vectors.index)
+        assert (row.n_modelled, row.n_left_out) == (is_modelled.sum(), (~is_modelled).sum())
+        assert (row["var"] is None) == (row.n_modelled == 0)
+        pnl = moves @ own.set_index("label")["exposure"].reindex(vectors.index, fill_value=0)
+        low, high = np.quantile(pnl, [0.007, 0.013])
+        assert low - 0.01 <= -(row["var"] or 0) <= high + 0.01
+    assert not got
+
+
+def test_simulating_a_portfolio_in_parts_changes_nothing(spark, awkward_dir):
+    inputs = read_holdings(spark, awkward_dir, BOOK), read_history(spark, awkward_dir), BOOK
+    short = simulation.Simulation(confidence=0.95, horizon_days=1, n_scenarios=1500, seed=3)
+    in_parts = simulation.monte_carlo_var(*inputs, short, block_holdings=2)
+    assert_same_rows(in_parts, simulation.monte_carlo_var(*inputs, short))
+
+
 def test_garch_beats_every_point_of_a_grid(spark, data_dir):
     def evaluate(returns, alpha, beta):
         likelihood, variance = 0, np.mean(returns**2)

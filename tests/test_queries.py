@@ -24,6 +24,8 @@ FAMILIES = [
     "var_history_backfill",
     "position_versions",
     "stream_trade_marks",
+    "var_restatements",
+    "pnl_explain",
 ]
 CASES = [
     *(("awkward_dir", name) for name in STATEMENTS),

@@ -2,7 +2,6 @@
 
 import logging
 
-import pytest
 from pyspark.sql import functions as F
 
 from ingotrisk import checked_var, prepare_positions, prepare_quotes, read_report
