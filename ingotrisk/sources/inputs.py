@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,6 +26,8 @@ from ingotrisk.operators.relational import select_where
 from ingotrisk.settings import DAILY_LEVELS, LOOKBACK_DAYS
 from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, read_records
 
+log = logging.getLogger(__name__)
+
 _POSITION_TEXT = ", ".join(f"{name} string" for name in POSITION_TYPES)
 _QUOTE_TEXT = ", ".join(f"{name} string" for name in QUOTE_TYPES)
 _ACTIVITY_TEXT = ", ".join(f"{name} string" for name in ACTIVITY_TYPES)
@@ -142,6 +145,7 @@ class LandedQuotes:
         dated = select_where(clean_table(distinct, QUOTE_TYPES), text.isNotNull(), "*")
         spellings = dict(dated.take(max_spellings + 1))
         if len(spellings) > max_spellings:
+            log.warning("Dates have over %d spellings, so no scan can skip any", max_spellings)
             return cls(raw, Calendar.of(dated), None)
         return cls(raw, Calendar(tuple(sorted(set(spellings.values())))), spellings)
 
