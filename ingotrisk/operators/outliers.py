@@ -94,7 +94,7 @@ def summarize_quotes(quotes: DataFrame) -> DataFrame:
         F.sum("n_quotes").alias("n_quotes"),
         F.sum(n).alias("n"),
         F.try_divide(F.sum(n * F.col("mean")), F.sum(n)).alias("mean"),
-        (F.min("low") < F.max("high")).alias("varies"),
+        (has_instrument() & (F.min("low") < F.max("high"))).alias("is_tested"),
     )
     return reduce(lambda rows, columns: rows.select(*columns), _summary_steps(), instruments)
 
@@ -118,7 +118,7 @@ def _summary_steps() -> list[list[Column | str]]:
     def is_priced(day: Column) -> Column:
         return has_instrument() & day.day.isNotNull() & day.value.isNotNull()
 
-    deviation = F.when(F.col("varies"), F.sqrt(series.total(F.transform("days", squares)) / n))
+    deviation = F.when(F.col("is_tested"), F.sqrt(series.total(F.transform("days", squares)) / n))
     counted = F.transform(F.filter("suspects", lambda day: day.n <= 3), n_flagged)
     return [
         ["*", F.struct(n, "mean", deviation.alias("deviation")).alias("moments")],

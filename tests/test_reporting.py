@@ -29,7 +29,8 @@ def test_outliers_are_counted_however_many_quotes_share_their_day(spark):
     days = [[100 + n % 3] for n in range(900)] + [[9000], [9000, 9000], [100, 9000]]
     days += [[100, 100, 9000], [100, 9000, 9000], [-9000, 100, 9000], [100, 100, 9000, 9000, 9000]]
     rows = [
-        (None, f"1/1/{1000 + n}" if n != 904 else None, "12/16/2026", str(value), "Tin", "ORVX")
+        (None, f"1/1/{1000 + n}" if n != 904 else None, "12/16/2026", str(value), metal, "ORVX")
+        for metal in ("Tin", None)
         for n, values in enumerate(days)
         for value in values
     ]
