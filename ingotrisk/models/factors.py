@@ -26,7 +26,7 @@ _MIN_TRACE = 1e-15
 
 
 def curve_factors(
-    panel: DataFrame, keys: Sequence[str], n_factors: int = 3, max_in_task: int = MAX_IN_TASK
+    held: DataFrame, keys: Sequence[str], n_factors: int = 3, max_in_task: int = MAX_IN_TASK
 ) -> DataFrame:
     """The leading eigenvalues and eigenvectors of each portfolio's return covariance matrix.
 
@@ -43,7 +43,7 @@ def curve_factors(
                 loadings=[list(_signed_up(vectors.T[:n_factors])) for vectors, _, _ in spectra],
             )
 
-    returns = centred_returns(panel, keys)
+    returns = centred_returns(held, keys)
     returns = materialize(returns.withColumn("squares", series.sum_of_squares(F.col("returns"))))
     narrow, wide = split_by_size(returns, keys, max_in_task)
     if wide is not None:

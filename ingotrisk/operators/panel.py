@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
@@ -53,22 +53,12 @@ def forward_fill(held: DataFrame, keys: Sequence[str]) -> DataFrame:
     The price is null before a holding's first. ``common_start`` is the first date by which every
     holding of the portfolio has had one.
     """
-    calendars = (
-        held.select(*keys, F.array_min("quoted.day").alias("first"), "quoted")
-        .select(*keys, "first", F.explode("quoted.day").alias("day"))
-        .groupBy(*keys, "day")
-        .agg(F.max("first").alias("first"))
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list("day")).alias("days"), F.max("first").alias("common_start")
-        )
-    )
     cells = F.arrays_zip(
         F.col("days").alias("price_date"), align(F.col("quoted"), F.col("days")).alias("price")
     )
     carried = F.last("price", ignorenulls=True).over(_timeline(keys))
     return (
-        lookup(held, calendars, keys)
+        _with_calendar(held, keys)
         .repartition(*and_instrument(keys))
         .select(*held.drop("quoted").columns, "common_start", F.inline(cells))
         .withColumns({"price": carried, "filled": F.col("price").isNull() & carried.isNotNull()})
@@ -99,16 +89,28 @@ def return_panel(
     return daily_returns(common_history(forward_fill(recent, keys)), keys)
 
 
-def centred_returns(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per holding of a panel, ``n_obs`` and its ``returns`` minus their mean, in date order.
+def centred_returns(held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row of :func:`own_lookback`, ``n_obs`` and its panel ``returns`` minus their mean.
 
-    ``returns`` is null if there are fewer than two or one of them is undefined.
+    These are the returns of :func:`return_panel`, found without unpacking the series. They are
+    null if there are fewer than two or one of them is undefined.
     """
-    returns = series.drop_first(F.sort_array(collect_dated(F.col("daily_return")))["value"])
+
+    def carried(place: Column, following: Column) -> Column:
+        return F.array_repeat(F.get("prices", place), F.coalesce(following, F.size("days")) - place)
+
+    priced_places = F.transform("prices", lambda price, place: F.when(price.isNotNull(), place))
+    filled = F.flatten(F.zip_with("places", series.drop_first(F.col("places")), carried))
+    n_common = F.size("days") - series.count_below(F.col("days"), F.col("common_start"))
+    later, earlier = series.drop_first(F.col("prices")), series.drop_last(F.col("prices"))
+    returns = F.zip_with(later, earlier, lambda price, previous: F.try_divide(price, previous) - 1)
     is_defined = (F.size("returns") > 1) & F.forall("returns", lambda value: value.isNotNull())
     return (
-        panel.groupBy(*and_instrument(keys))
-        .agg(returns.alias("returns"))
+        _with_calendar(held, keys)
+        .withColumn("prices", align(F.col("quoted"), F.col("days")))
+        .withColumn("places", F.array_compact(priced_places))
+        .withColumn("prices", F.slice(filled, -n_common, n_common))
+        .withColumn("returns", returns)
         .select(
             *keys,
             instrument_label().alias("instrument"),
@@ -118,8 +120,8 @@ def centred_returns(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def return_covariance(panel: DataFrame, keys: Sequence[str], tile_size: int = 512) -> DataFrame:
-    """Each portfolio's sample covariance matrix of daily returns, one row per cell.
+def return_covariance(held: DataFrame, keys: Sequence[str], tile_size: int = 512) -> DataFrame:
+    """From :func:`own_lookback`, each portfolio's covariance matrix of returns, a row per cell.
 
     A small matrix is one matrix product. A large one is cut into tiles that run side by side.
     """
@@ -137,7 +139,7 @@ def return_covariance(panel: DataFrame, keys: Sequence[str], tile_size: int = 51
         }
         return pd.DataFrame({key: left[key].iloc[0] for key in (*keys, "n_obs")} | cells)
 
-    returns = materialize(centred_returns(panel, keys))
+    returns = materialize(centred_returns(held, keys))
     cell = "instrument_a string, instrument_b string, covariance double, n_obs bigint"
     schema = f"{returns.select(*keys).schema.toDDL()}, {cell}"
     sides = tiles(returns, returns, keys, "instrument", tile_size)
@@ -206,5 +208,20 @@ def price_matrix(history: PriceHistory) -> DataFrame:
     )
 
 
+def _with_calendar(held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``days`` on which a holding's portfolio has any price, and its ``common_start``."""
+    calendars = (
+        held.select(*keys, F.array_min("quoted.day").alias("first"), "quoted")
+        .select(*keys, "first", F.explode("quoted.day").alias("day"))
+        .groupBy(*keys, "day")
+        .agg(F.max("first").alias("first"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list("day")).alias("days"), F.max("first").alias("common_start")
+        )
+    )
+    return lookup(held, calendars, keys)
+
+
 def _timeline(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*and_instrument(keys)).orderBy("price_date")

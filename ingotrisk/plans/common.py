@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ingotrisk.operators.analysis import checked_var
-from ingotrisk.operators.panel import return_panel
+from ingotrisk.operators.panel import held_prices, own_lookback, return_panel
 from ingotrisk.settings import DAILY_LEVELS, VarSettings
 from ingotrisk.sources.inputs import read_holdings, read_lots, read_prices, read_quotes
 
@@ -17,6 +17,12 @@ def landed_var(spark: SparkSession, data_dir: str, settings: VarSettings) -> Dat
     return checked_var(lots, read_quotes(spark, data_dir), settings).results
 
 
+def metal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firm's holdings with their prices, within each metal's own lookback."""
+    held = held_prices(read_holdings(spark, data_dir), read_prices(spark, data_dir))
+    return own_lookback(held, METAL)
+
+
 def metal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return panel of the firm's holdings, with each metal as a portfolio."""
     return return_panel(read_holdings(spark, data_dir), read_prices(spark, data_dir), METAL)

@@ -15,7 +15,7 @@ from ingotrisk.models import (
     unwind,
 )
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
-from ingotrisk.plans.common import METAL, metal_panel
+from ingotrisk.plans.common import METAL, metal_prices
 from ingotrisk.settings import SUMMARY_LEVELS
 from ingotrisk.sources.inputs import (
     read_calendar,
@@ -60,7 +60,7 @@ def minimum_risk_hedge(spark: SparkSession, data_dir: str, n_trades: int = 5) ->
 
 def curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main factors, such as level and slope, that move each metal's held contracts."""
-    return factors.curve_factors(metal_panel(spark, data_dir), METAL)
+    return factors.curve_factors(metal_prices(spark, data_dir), METAL)
 
 
 def market_factor_var(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingotrisk.operators import marking, panel, parametric
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PRICE_KEY
-from ingotrisk.plans.common import METAL, landed_var, metal_panel
+from ingotrisk.plans.common import METAL, landed_var, metal_panel, metal_prices
 from ingotrisk.session import materialize
 from ingotrisk.settings import (
     CONFIDENCE,
@@ -80,12 +80,13 @@ def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of the instruments that the firm holds."""
-    return panel.price_rows(_held_prices(spark, data_dir), METAL)
+    held = panel.held_prices(read_holdings(spark, data_dir), read_prices(spark, data_dir))
+    return panel.price_rows(held, METAL)
 
 
 def lookback_per_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metal's held prices within the lookback of its own newest one."""
-    return panel.price_rows(panel.own_lookback(_held_prices(spark, data_dir), METAL), METAL)
+    return panel.price_rows(metal_prices(spark, data_dir), METAL)
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def filled_return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance matrix of each metal's held instruments, one row per cell."""
-    return panel.return_covariance(metal_panel(spark, data_dir), METAL)
+    return panel.return_covariance(metal_prices(spark, data_dir), METAL)
 
 
 def align_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +128,8 @@ def hedge_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.hedge_ratios(metal_panel(spark, data_dir), METAL)
 
 
-def _held_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.held_prices(read_holdings(spark, data_dir), read_prices(spark, data_dir))
-
-
 def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.forward_fill(panel.own_lookback(_held_prices(spark, data_dir), METAL), METAL)
+    return panel.forward_fill(metal_prices(spark, data_dir), METAL)
 
 
 def _volatility_by_level(

@@ -11,7 +11,7 @@ from ingotrisk.models import factors, imputation, peer_groups, quote_quality, si
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
 from ingotrisk.plans import models, parametric_sql, quality_sql, reports_sql
-from ingotrisk.plans.common import METAL, metal_panel
+from ingotrisk.plans.common import METAL, metal_prices
 from ingotrisk.plans.common_sql import BY_BOOK, INPUTS, INSTRUMENT, LABEL
 from ingotrisk.sources.inputs import (
     read_calendar,
@@ -125,7 +125,7 @@ def test_curve_factors_are_eigenvectors_of_the_covariance_matrix(spark, data_dir
 
 
 def test_curve_factors_of_a_metal_too_large_for_one_task(spark, data_dir):
-    result = factors.curve_factors(metal_panel(spark, data_dir), METAL, max_in_task=1)
+    result = factors.curve_factors(metal_prices(spark, data_dir), METAL, max_in_task=1)
     check_curve_factors(result, data_dir)
 
 
