@@ -15,8 +15,18 @@ import corpus_pipeline
 from ingotrisk.llm import queries, queries_sql
 from tests.building import rows_of
 from tests.comparing import assert_same_table
-from tests.llm.corpus import BYTE_LEVEL, WORD_ENDS, in_order, library, library_ids, prose
+from tests.llm.corpus import (
+    BYTE_LEVEL,
+    WORD_ENDS,
+    in_order,
+    library,
+    library_ids,
+    lowest_reachable,
+    prose,
+)
 from tests.llm.test_repeats import plain_repeats
+from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_vectors import cosines
 
 
 def statement(sql: str, data_dir: str) -> pa.Table:
@@ -44,6 +54,24 @@ def test_embedding_groups_match_their_statement(spark, sample_dir):
     assert_same_table(found, statement(queries_sql.EMBEDDING_GROUPS, sample_dir))
 
 
+def test_simhash_groups_match_a_comparison_of_all_pairs(spark, sample_dir):
+    ids, own = zip(*texts(sample_dir))
+    prints = np.array(list(map(plain_fingerprint, own)), np.uint64)
+    links = np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 4).tolist()
+    expected = zip(ids, (f"{bits:016x}" for bits in prints), lowest_reachable(ids, links))
+    assert rows_of(queries.simhash_groups(spark, sample_dir)) == in_order(expected)
+
+
+def test_every_fiftieth_vector_finds_its_neighbours(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    ids, scores = table["vec_id"].to_numpy(), cosines(np.array(table["embedding"].to_pylist()))
+    np.fill_diagonal(scores, -2)
+    nearest = dict(zip(ids, ids[np.argsort(-scores)[:, :5]]))
+    truth = {(query, other) for query in ids[ids % 50 == 0] for other in nearest[query]}
+    found = rows_of(queries.nearest_neighbours(spark, sample_dir).select("query_id", "vec_id"))
+    assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
+
+
 def test_the_source_mix_counts_words_and_weighs_sources_in_turn(spark, sample_dir):
     mix = queries.source_mix(spark, sample_dir).toArrow()
     sizes = statement(queries_sql.SOURCE_SIZES, sample_dir)
