@@ -27,6 +27,7 @@ from ingotrisk.llm.chunks import ChunkCache, valid_texts
 from ingotrisk.llm.frames import in_portions, per_worker
 from ingotrisk.llm.vocabulary import load_library, read_tokenizer
 from ingotrisk.operators.relational import measured_lookup
+from ingotrisk.session import materialize
 
 SEGMENT_TOKENS = 2**17
 
@@ -91,7 +92,7 @@ class TokenFiles:
         parts = F.broadcast(self.spark.read.schema(_PARTS).parquet(f"{self.folder}/parts"))
         start = (F.col("part_start") + F.col("offset")).alias("start")
         placed = segments.join(parts, "part")
-        return placed.select(start, "n_tokens", "doc_ids", "lengths", "levels")
+        return placed.select("part", start, "n_tokens", "doc_ids", "lengths", "levels")
 
     def documents(self, *, packed: bool = False) -> DataFrame:
         """``doc_id, start, n_tokens, ids`` of every document, its end id included.
@@ -120,18 +121,19 @@ class TokenFiles:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """``position, token`` for each distinct ``position`` that lies within the stream.
 
-        No segment is decoded: each token is read where it lies.
+        Only the parts that hold any are read. No segment is decoded: each token is picked where
+        it lies.
         """
         position, start = F.col("position"), F.col("start")
         last = start + F.col("n_tokens") - 1
         cells = F.sequence(F.floor(start / SEGMENT_TOKENS), F.floor(last / SEGMENT_TOKENS))
-        directory = self.segments().select(start, "n_tokens", F.explode(cells).alias("cell"))
-        wanted = (
+        directory = self.segments().withColumn("cell", F.explode(cells))
+        wanted = materialize(
             positions.select(position, F.floor(position / SEGMENT_TOKENS).alias("cell"))
             .distinct()
             .join(directory, "cell")
             .where(position.between(start, last))
-            .groupBy("start")
+            .groupBy("part", "start")
             .agg(F.collect_list(position - start).alias("places"))
         )
 
@@ -141,8 +143,9 @@ class TokenFiles:
                 tokens = direct_codes.pick(row["levels"], places).astype(np.int32)
                 yield pa.record_batch({"position": row["start"] + places, "token": tokens})
 
-        codes = self.segments().select("start", "levels")
-        asked = measured_lookup(codes, wanted, ["start"], "inner")
+        parts = wanted.agg(F.collect_set("part")).first()[0]
+        codes = self.segments().where(F.col("part").isin(parts)).select("part", "start", "levels")
+        asked = measured_lookup(codes, wanted, ["part", "start"], "inner")
         return asked.mapInArrow(read, "position long, token int")
 
 
