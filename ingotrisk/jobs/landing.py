@@ -8,86 +8,85 @@ from pyspark.sql import functions as F
 from ingotrisk.operators import validation
 from ingotrisk.operators.cleaning import audit_rows, prepare_positions
 from ingotrisk.operators.relational import select_where
-from ingotrisk.session import cached, side_by_side
-from ingotrisk.sources import deliveries
+from ingotrisk.session import side_by_side
 from ingotrisk.sources.csv_files import union_books
 from ingotrisk.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
+class RawTable:
+    """The last delivery's records, written in one pass to an accepted and a rejected partition."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self.name = name
+        self.table = StoredTable(spark, f"{folder}/{name}", partition_by="outcome")
+
+    def land(self, records: DataFrame) -> None:
+        """Replace the table by a delivery's records."""
+        outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("rejected")
+        self.table.replace(records.withColumn("outcome", outcome))
+
+    def read(self) -> DataFrame:
+        """The records that fit their header."""
+        return self.table.read().where("outcome = 'accepted'").drop("outcome", "rejected_record")
+
+    def rejected(self) -> DataFrame:
+        """The ``file_id`` and text of the records that do not."""
+        records = self.table.read().where("outcome = 'rejected'")
+        return records.select("file_id", F.col("rejected_record").alias("record"))
+
+
 class Landing:
-    """The raw position and price tables in a folder, each with a table of rejected records."""
+    """The raw position and price tables in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.positions = StoredTable(spark, f"{folder}/raw_positions")
-        self.prices = StoredTable(spark, f"{folder}/raw_prices")
-        self.rejected_positions = StoredTable(spark, f"{folder}/rejected_positions")
-        self.rejected_prices = StoredTable(spark, f"{folder}/rejected_prices")
+        self.positions = RawTable(spark, folder, "raw_positions")
+        self.prices = RawTable(spark, folder, "raw_prices")
         self.row_counts = StoredTable(spark, f"{folder}/row_counts")
 
-    def land_positions(self, records: DataFrame) -> None:
-        """Replace the raw positions by a delivery's records."""
-        _land(records, self.positions, self.rejected_positions)
-
-    def land_prices(self, records: DataFrame) -> None:
-        """Replace the raw prices by a delivery's records."""
-        _land(records, self.prices, self.rejected_prices)
-
     def land(self, position_records: DataFrame, price_records: DataFrame) -> None:
         """Replace both raw tables."""
         side_by_side(
             self.spark,
-            lambda: self.land_positions(position_records),
-            lambda: self.land_prices(price_records),
+            lambda: self.positions.land(position_records),
+            lambda: self.prices.land(price_records),
         )
 
     def audit(self) -> DataFrame:
         """Per raw table, the stored numbers of rejected, landed, cleaned and usable rows."""
         counts = audit_rows(self.positions.read(), self.prices.read())
-        of_positions, of_prices = (
-            table.read().agg(F.count("*")).scalar()
-            for table in (self.rejected_positions, self.rejected_prices)
-        )
-        is_positions = F.col("table_name") == "raw_positions"
+        of_positions, of_prices = (_count(raw.rejected()) for raw in (self.positions, self.prices))
+        is_positions = F.col("table_name") == self.positions.name
         n_rejected = F.when(is_positions, of_positions).otherwise(of_prices)
         return counts.select("table_name", n_rejected.alias("n_rejected"), *counts.columns[1:])
 
     def receipts(self) -> DataFrame:
         """Per raw table and file with any record, how many were landed and how many rejected."""
-        stored = [
-            ("raw_positions", self.positions, True),
-            ("raw_positions", self.rejected_positions, False),
-            ("raw_prices", self.prices, True),
-            ("raw_prices", self.rejected_prices, False),
-        ]
         records = union_books(
-            table.read().select(F.lit(name).alias("table_name"), "file_id", F.lit(ok).alias("ok"))
-            for name, table, ok in stored
+            raw.table.read().select(F.lit(raw.name).alias("table_name"), "file_id", "outcome")
+            for raw in (self.positions, self.prices)
         )
         return records.groupBy("table_name", "file_id").agg(
-            F.count_if("ok").alias("n_landed"), F.count_if(~F.col("ok")).alias("n_rejected")
+            F.count_if(F.col("outcome") == "accepted").alias("n_landed"),
+            F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
         )
 
     def report_row_counts(self, n_cleaned_quotes: int) -> None:
         """Store and log each table's rejected, landed and cleaned rows, reading no column."""
 
-        def count(rows: DataFrame) -> Column:
-            return rows.agg(F.count("*")).scalar()
-
-        def row(name: str, landed: StoredTable, rejects: StoredTable, cleaned: Column) -> DataFrame:
-            return landed.read().agg(F.count("*").alias("n_landed")).select(
-                F.lit(name).alias("table_name"),
-                count(rejects.read()).alias("n_rejected"),
+        def row(raw: RawTable, n_cleaned: Column) -> DataFrame:
+            landed = raw.read().agg(F.count("*").alias("n_landed"))
+            return landed.select(
+                F.lit(raw.name).alias("table_name"),
+                _count(raw.rejected()).alias("n_rejected"),
                 "n_landed",
-                cleaned.alias("n_cleaned"),
+                n_cleaned.alias("n_cleaned"),
             )
 
-        n_positions = count(prepare_positions(self.positions.read()))
-        positions = row("raw_positions", self.positions, self.rejected_positions, n_positions)
-        prices = row("raw_prices", self.prices, self.rejected_prices, F.lit(n_cleaned_quotes))
-        self.row_counts.replace(positions.unionByName(prices))
+        positions = row(self.positions, _count(prepare_positions(self.positions.read())))
+        self.row_counts.replace(positions.unionByName(row(self.prices, F.lit(n_cleaned_quotes))))
         for counts in self.row_counts.read().collect():
             log.info("%s: %d records rejected, %d landed, %d cleaned", *counts)
 
@@ -106,10 +105,8 @@ def validate_quotes(raw: DataFrame, folder: str) -> DataFrame:
     return _problems(quarantined, validation.quote_warnings(accepted))
 
 
-def _land(records: DataFrame, table: StoredTable, rejects: StoredTable) -> None:
-    with cached(records):
-        rejects.replace(deliveries.rejected(records))
-        table.replace(deliveries.accepted(records))
+def _count(rows: DataFrame) -> Column:
+    return rows.agg(F.count("*")).scalar()
 
 
 def _sort_out(screened: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:

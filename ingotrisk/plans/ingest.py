@@ -31,7 +31,7 @@ def ingest_position_files(
 ) -> DataFrame:
     """Land every book's CSV files, aligned by header and tagged by book, and read them back."""
     landing = Landing(spark, output_dir or scratch_folder(spark))
-    landing.land_positions(read_position_records(spark, data_dir))
+    landing.positions.land(read_position_records(spark, data_dir))
     return landing.positions.read().select("file_id", "source_book", *POSITION_HEADERS.values())
 
 
@@ -40,7 +40,7 @@ def ingest_price_files(
 ) -> DataFrame:
     """Land the price CSV files as unchanged text, and read them back."""
     landing = Landing(spark, output_dir or scratch_folder(spark))
-    landing.land_prices(read_price_records(spark, data_dir))
+    landing.prices.land(read_price_records(spark, data_dir))
     return landing.prices.read().select("file_id", *PRICE_HEADERS.values())
 
 

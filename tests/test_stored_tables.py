@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ingotrisk.jobs.landing import Landing
 from ingotrisk.jobs.report import backfill_var_history
 from ingotrisk.jobs.stores import BookStore, PositionStore, PriceStore
 from ingotrisk.plans import ingest, quality, reports_sql, updates, updates_sql
@@ -60,10 +61,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_loading_twice_is_loading_once(spark, awkward_dir, tmp_path):
-    with stop_at_write(tmp_path, 3), pytest.raises(Stopped):
+    with stop_at_write(tmp_path, 2), pytest.raises(Stopped):
         ingest.reload_raw_tables(spark, awkward_dir, str(tmp_path))
     again = ingest.reload_raw_tables(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, ingest.reload_raw_tables(spark, awkward_dir))
+    assert_same_rows(Landing(spark, str(tmp_path)).audit(), again.drop("n_files"))
 
 
 def test_quarantined_rows_keep_their_raw_text(spark, awkward_dir, tmp_path):
