@@ -71,19 +71,19 @@ def minimum_risk_hedge(
         return trades.join(portfolios[[*keys, "traded"]])
 
     holdings, history = for_reuse(holdings, history)
-    # Series of one length lie on one calendar, so on that key all contracts meet all portfolios.
     contracts, unhedged = materialize_all(
-        _liquid_contracts(holdings, history, liquidity).withColumn("n_dates", F.size("prices")),
-        calendar_values(holdings, history, keys),
+        _liquid_contracts(holdings, history, liquidity), calendar_values(holdings, history, keys)
     )
+    # Series of one length lie on one calendar, so on that key all contracts meet all portfolios.
+    contracts = contracts.withColumns({"n_dates": F.size("prices"), "name": F.col("instrument")})
     portfolios = unhedged.select(*keys, "values", F.array().cast("array<string>").alias("traded"))
     schema = f"{holdings.select(*keys).schema.toDDL()}, {_TRADE}"
     schema, trades = f"{schema}, values array<double>, traded array<string>", []
     for trade_no in range(1, n_trades + 1):
         portfolios = portfolios.withColumns(
-            {"n_dates": F.size("values"), "instrument": F.struct(*keys).cast("string")}
+            {"n_dates": F.size("values"), "name": F.struct(*keys).cast("string")}
         )
-        sides = tiles(portfolios, contracts, ["n_dates"], "instrument", _TILE_SIZE)
+        sides = tiles(portfolios, contracts, ["n_dates"], "name", _TILE_SIZE)
         offers = compare_in_tiles(sides, ["n_dates"], best_in_tile, schema)
         offers = offers.withColumn("gain", F.col("var_before") - F.col("var_after"))
         best = best_per_key(offers.where(F.col("gain") > CENT), keys, ["gain", "instrument"])
