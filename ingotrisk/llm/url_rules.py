@@ -5,7 +5,8 @@ A null URL, or one without ``://``, has an empty host and path and no tokens, so
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ingotrisk.operators.relational import measured_lookup
 from ingotrisk.session import materialize
 
-ALLOW, BLOCK = "allow", "block"
+ALLOW, BLOCK = VERDICTS = "allow", "block"
 
 _PARTS = ("host", "path", "rest")
 _PARTS_PATTERN = r"(?s)://([^/?#]*)([^?#]*)(.*)"
@@ -71,70 +72,155 @@ def mine_rules(
     min_support: float = 0.01,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    basket_size: int = 12,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Mine rules ``(tokens, verdict, confidence, support, rarest)`` from ``(url, verdict)`` rows.
 
     A rule has to be borne out by ``min_support`` of the examples, and by ``min_count`` at least.
-    Repeated examples count once, and those without a verdict not at all. A rule is left out if
-    it is no more confident than the same rule with a token less.
+    Every token of every example counts; repeated examples count once, and those without a verdict
+    not at all. A rule is left out if it is no more confident than the same rule with a token less.
 
     FP-growth lists every subset of what baskets have in common, so long URLs that are much alike
-    would keep it busy for ever. Each example is therefore learnt from by its ``basket_size`` most
-    telling frequent tokens, which for an ordinary URL is all of them.
+    would keep it busy for ever. Examples with more than ``tree_depth`` frequent tokens are
+    therefore counted in afterwards. That depth never changes the result.
     """
-    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
+    labelled = examples.where(F.col("verdict").isin(*VERDICTS)).select("url", "verdict")
     labelled = materialize(labelled.distinct().withColumn("tokens", url_tokens(F.col("url"))))
     n_examples = labelled.count()
     least = max(min_count, math.ceil(min_support * n_examples))
 
-    occurrences = labelled.select("url", "verdict", F.explode_outer("tokens").alias("token"))
-    block_share = F.avg((F.col("verdict") == BLOCK).cast("int"))
-    frequent = materialize(
-        occurrences.groupBy("token")
-        .agg(F.count("token").alias("n_urls"), F.abs(block_share - 0.5).alias("purity"))
-        .where(F.col("n_urls") >= least)
-    )
-    ranked = F.when(F.col("n_urls").isNotNull(), F.struct("purity", "n_urls", "token"))
-    telling = F.slice(F.sort_array(F.collect_list(ranked), asc=False), 1, basket_size)["token"]
-    baskets = (
-        measured_lookup(occurrences, frequent, ["token"])
+    occurrences = labelled.select("url", "verdict", F.explode("tokens").alias("token"))
+    frequent = occurrences.groupBy("token").agg(F.count("*").alias("n_urls"))
+    frequent = materialize(frequent.where(F.col("n_urls") >= least))
+    baskets = materialize(
+        measured_lookup(occurrences, frequent, ["token"], "left_semi")
         .groupBy("url", "verdict")
-        .agg(F.array_append(telling, F.col("verdict")).alias("items"))
-    )
-    # Half a basket less, so that rounding the share up again gives exactly ``least``.
-    share = (least - 0.5) / max(n_examples, least)
-    model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(
-        materialize(baskets.select("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("own"))
+        .select("own", "verdict", (F.size("own") > tree_depth).alias("is_long"))
     )
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
+    counted = _grow_patterns(baskets.where(~F.col("is_long")), least, min_confidence)
+    if not baskets.where("is_long").isEmpty():
+        counted = _count_in_long(counted, baskets, least)
+
+    tallies = [F.struct(F.lit(name).alias("verdict"), F.col(name).alias("n")) for name in VERDICTS]
+    rules = (
+        counted.select("*", F.inline(F.array(*tallies)))
+        .withColumn("confidence", F.col("n") / _n_fitting())
+        .where((F.col("n") >= least) & (F.col("confidence") >= min_confidence))
+        .select("tokens", "verdict", "confidence", (F.col("n") / n_examples).alias("support"))
     )
-    rules = _without_redundant(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
     return (
-        rules.withColumn("token", F.explode("tokens"))
+        _without_redundant(materialize(rules))
+        .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy(*rules.columns)
         .agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
     )
 
 
+def _grow_patterns(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """``(tokens, allow, block)``: FP-growth's rules, with their baskets counted by verdict."""
+    n_baskets = baskets.count()
+    # Half a basket less, so that rounding the share up again gives exactly ``least``.
+    share = (least - 0.5) / max(n_baskets, least)
+    items = baskets.select(F.array_append("own", F.col("verdict")).alias("items"))
+    rules = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(items).associationRules
+
+    verdict, n_agreeing = F.col("consequent")[0], F.round(F.col("support") * n_baskets)
+    n_others = F.round(n_agreeing / F.col("confidence")) - n_agreeing
+    counts = [
+        F.when(verdict == name, n_agreeing).otherwise(n_others).cast("long").alias(name)
+        for name in VERDICTS
+    ]
+    tokens = F.sort_array("antecedent").alias("tokens")
+    counted = rules.where(verdict.isin(*VERDICTS)).select(tokens, *counts).distinct()
+    # MLlib ties its result to the active session, which need not be the one with our settings.
+    none = baskets.limit(0).select("own", *(F.lit(0) for _ in VERDICTS))
+    return none.toDF(*counted.columns).union(counted)
+
+
+def _count_in_long(counted: DataFrame, baskets: DataFrame, least: int) -> DataFrame:
+    """Add the long baskets to the counts, and the combinations that need them to make a rule."""
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
+    kinds = materialize(baskets.groupBy("own", "is_long").agg(*counts))
+    counted = materialize(counted)
+    probes = kinds.where("is_long").withColumn("token", F.explode("own"))
+    index = counted.select("tokens", F.col("tokens")[0].alias("token"))
+    fitting = measured_lookup(probes, index, ["token"], "inner").where(_has_all("own", "tokens"))
+    corrected = counted.union(fitting.select(*counted.columns)).groupBy("tokens").agg(*_sums())
+    levels = _long_combinations(kinds, least)
+    return reduce(lambda some, more: some.union(more), levels, corrected).distinct()
+
+
+def _long_combinations(kinds: DataFrame, least: int) -> Iterator[DataFrame]:
+    """The frequent combinations that a long basket has, length by length, counted in all baskets.
+
+    One that a single verdict has to itself, or that has a token which rules no basket out, can
+    only grow into redundant rules. The search ends there, which for near copies is at once.
+    """
+    holders, growing = kinds.withColumn("tokens", F.array().cast("array<string>")), None
+    last = F.coalesce(F.array_max("tokens"), F.lit(""))
+    while True:
+        holders = holders.withColumn("next", F.explode(F.filter("own", lambda own: own > last)))
+        holders = holders.withColumn("tokens", F.array_append("tokens", F.col("next"))).drop("next")
+        level = (
+            holders.groupBy("tokens")
+            .agg(*_sums(), F.bool_or("is_long").alias("is_long"))
+            .where(F.col("is_long") & (F.greatest(*VERDICTS) >= least))
+            .drop("is_long")
+        )
+        level = materialize(level if growing is None else _narrower_than(level, growing))
+        yield level
+        growing = level.where(F.least(*VERDICTS) > 0)
+        if growing.isEmpty():
+            return
+        holders = measured_lookup(holders, growing.select("tokens"), ["tokens"], "left_semi")
+        holders = materialize(holders)
+
+
+def _narrower_than(level: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are still growing and fit more baskets."""
+    parents = growing.select(F.col("tokens").alias("shorter"), _n_fitting().alias("n_before"))
+    return (
+        _with_shorter(level)
+        .join(parents, "shorter")
+        .where(F.col("n_before") > _n_fitting())
+        .groupBy(*level.columns)
+        .count()
+        .where(F.col("count") == F.size("tokens"))
+        .drop("count")
+    )
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     parents = rules.select(
         F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("reached")
     )
     redundant = (
-        rules.withColumn("shorter", F.explode(shorter))
+        _with_shorter(rules)
         .join(parents, ["shorter", "verdict"])
         .where(F.col("reached") >= F.col("confidence"))
     )
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
+def _with_shorter(combinations: DataFrame) -> DataFrame:
+    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    return combinations.withColumn("shorter", F.explode(shorter))
+
+
+def _has_all(own: str, tokens: str) -> Column:
+    return F.size(F.array_except(tokens, own)) == 0
+
+
+def _n_fitting() -> Column:
+    return F.col(ALLOW) + F.col(BLOCK)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in VERDICTS]
+
+
 def judge_urls(
     pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW
 ) -> DataFrame:
@@ -154,7 +240,7 @@ def judge_urls(
     )
     probes = rows.withColumn("own", url_tokens(F.col("url")))
     probes = probes.withColumn("token", F.explode_outer("own"))
-    fits = F.size(F.array_except("mined.tokens", "own")) == 0
+    fits = _has_all("own", "mined.tokens")
     return (
         measured_lookup(probes, index, ["token"])
         .groupBy(*rows.columns)

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.queries import URL_LIST
@@ -43,29 +45,50 @@ def test_the_longest_listed_rule_decides(spark):
     assert rows_of(apply_list(pages, URL_LIST)) == in_order(expected)
 
 
-def test_mined_rules_are_those_of_counting_every_combination(spark):
-    examples = frame(spark, EXAMPLES, [*labelled_urls(), ("http://free.test/art/", None)])
+def plain_rules(examples: DataFrame) -> dict[tuple, tuple[float, float]]:
+    """The confidence and support of each rule, from every combination of every example's tokens."""
+    rows = examples.dropna().select(url_tokens(F.col("url")), "verdict").collect()
     seen, together = Counter(), Counter()
-    for tokens, verdict in examples.dropna().select(url_tokens(F.col("url")), "verdict").collect():
-        for some in (c for n in range(1, 5) for c in combinations(sorted(tokens), n)):
+    for tokens, verdict in rows:
+        for some in (c for n in range(len(tokens)) for c in combinations(sorted(tokens), n + 1)):
             seen[some] += 1
             together[some, verdict] += 1
     strong = {rule: n / seen[rule[0]] for rule, n in together.items() if n >= 5}
     strong = {rule: confidence for rule, confidence in strong.items() if confidence >= 0.9}
-    expected = {
-        (some, verdict): confidence
+    return {
+        (some, verdict): (confidence, together[some, verdict] / len(rows))
         for (some, verdict), confidence in strong.items()
         if all(strong.get((s, verdict), 0) < confidence for s in combinations(some, len(some) - 1))
     }
-    mined = {(tuple(r.tokens), r.verdict): r.confidence for r in mine_rules(examples).collect()}
-    assert mined == expected and (("host:free", "path:prizes"), "block") in mined
+
+
+def by_rule(mined: DataFrame) -> dict[tuple, tuple[float, float]]:
+    return {(tuple(r.tokens), r.verdict): (r.confidence, r.support) for r in mined.collect()}
+
+
+def test_mined_rules_are_those_of_counting_every_combination(spark):
+    examples = frame(spark, EXAMPLES, [*labelled_urls(), ("http://free.test/art/", None)])
+    mined = by_rule(mine_rules(examples))
+    assert mined == plain_rules(examples) and (("host:free", "path:prizes"), "block") in mined
+
+
+@pytest.mark.parametrize("tree_depth", [0, 6, 12])
+def test_the_depth_of_the_tree_changes_no_rule(spark, tree_depth):
+    draw, rows = random.Random(2), []
+    for number in range(300):
+        words = draw.sample("abcdefg", draw.randint(1, 7))
+        blocked = ({*"abc"} <= {*words}) != (number % 41 == 0)
+        rows.append((f"http://x.test/{'/'.join(words)}/{number}", "block" if blocked else "allow"))
+    examples = frame(spark, EXAMPLES, rows)
+    mined = by_rule(mine_rules(examples, tree_depth=tree_depth))
+    assert mined == plain_rules(examples) and (("path:a", "path:b", "path:c"), "block") in mined
 
 
 def test_mined_rules_decide_where_the_list_does_not(spark):
-    # Without a bound on baskets, these long near copies would have 2 ** 60 frequent subsets.
+    # These long near copies have 2 ** 60 frequent subsets, none of them of a single verdict.
     long_path = "/".join(f"part{n}" for n in range(60))
-    alike = [(f"http://deep.test/{long_path}/{n}", "block") for n in range(20)]
-    mined = mine_rules(frame(spark, EXAMPLES, labelled_urls() + alike), basket_size=8)
+    alike = [(f"http://deep.test/{long_path}/{n}", "block" if n else "allow") for n in range(20)]
+    mined = mine_rules(frame(spark, EXAMPLES, labelled_urls() + alike))
     cases = [
         (1, "http://free.other/prizes", "block"),
         (1, "http://free.other/prizes", "block"),
@@ -73,6 +96,7 @@ def test_mined_rules_decide_where_the_list_does_not(spark):
         (3, "http://free.com/prizes", "allow"),
         (4, f"http://free.other/{'x/' * 50_000}prizes", "block"),
         (5, f"http://deep.test/{long_path}/new", "block"),
+        *((6, f"http://some.other/part{n}", "block") for n in range(60)),
         (None, None, "allow"),
     ]
     pages = with_clashing(frame(spark, PAGES, [case[:2] for case in cases]))
