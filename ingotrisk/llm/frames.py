@@ -14,6 +14,8 @@ from ingotrisk.llm.arrays import list_lengths, portions
 # The bytes of text, or elements of lists, that a task works on at once.
 PORTION = 4 * 2**20
 
+_COPIES_AT_ONCE = 4096
+
 
 def bounded_sample(frame: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
     """The ``max_rows`` rows whose unique key hashes lowest, however the table is partitioned."""
@@ -35,6 +37,23 @@ def work_groups(frame: DataFrame, *keys: str) -> GroupedData:
     return dealt.toDF(*frame.columns).groupBy(*keys)
 
 
+def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    The copies of a row that has very many are made by many tasks.
+    """
+    n, made = F.col(times), F.col("_made")
+    lots = (
+        frame.where(n > _COPIES_AT_ONCE)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_AT_ONCE))))
+        .repartition(shuffle_partitions(frame), n, made)
+        .withColumn(times, F.least(n - made, F.lit(_COPIES_AT_ONCE)))
+        .drop("_made")
+        .union(frame.where(n <= _COPIES_AT_ONCE))
+    )
+    return lots.withColumn(times, F.explode(F.array_repeat(F.lit(0), n.cast("int")))).drop(times)
+
+
 def per_worker(
     spark: SparkSession, payload: Any, build: Callable[[Any], Any]
 ) -> Callable[[], Any]:

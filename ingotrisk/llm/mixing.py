@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.arrays import offsets_of
-from ingotrisk.operators.relational import broadcast_lookup
+from ingotrisk.llm.frames import repeat_rows
+from ingotrisk.operators.relational import broadcast_lookup, measured_lookup
 from ingotrisk.session import materialize
 
 Source = str | None
@@ -96,20 +97,23 @@ def mix_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFram
     """Each document as often as a :func:`plan_mix` by words takes it.
 
     Texts stay whole: the one at which a source's share ends counts if half of it is taken.
-    A document without words is never taken.
+    A document without words is never taken. One of the rows that are equal in id, source and
+    text stands for them all.
     """
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
     sizes = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
-    times = (
-        plan_mix(sizes, weights, **options)
-        .taken()
-        .where(F.col("taken") > 0)
-        .groupBy(F.col("doc_id").alias("key"))
-        .agg(F.round(F.sum("taken") / F.max("size")).cast("int").alias("times"))
-    )
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("times")))
-    return rows.join(times, "key").select("row", copies).select("row.*")
+    times = F.zeroifnull(F.round(F.try_divide(F.sum("taken"), F.max("size")))).cast("long")
+    alike = plan_mix(sizes, weights, **options).taken().groupBy(F.col("doc_id").alias("key"))
+    shares = materialize(alike.agg(times.alias("times"), (F.count("*") > 1).alias("is_repeated")))
+
+    # Repeated rows are set aside first, so that every key of the large join is unique.
+    repeated = shares.where("is_repeated").select("key", "times")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    rows = measured_lookup(rows, repeated, ["key"])
+    once = rows.where(F.col("times") > 0).dropDuplicates(["key"]).select("row", "times")
+    single = rows.where(F.col("times").isNull()).drop("times").join(shares, "key")
+    single = single.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))))
+    return single.select("row").union(repeat_rows(once, "times")).select("row.*")
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], total: int) -> list[Fraction]:

@@ -16,6 +16,8 @@ neighbours (see :func:`~ingotrisk.llm.radix.anchored_runs`).
 Hashes only decide where suffixes meet. Whether they are equal is decided by their bytes.
 """
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 from itertools import pairwise
@@ -40,6 +42,8 @@ from ingotrisk.llm.arrays import (
 )
 from ingotrisk.llm.frames import shuffle_partitions, work_groups
 from ingotrisk.llm.radix import Runs, anchored_runs, digests, sort_suffixes
+from ingotrisk.operators.relational import measured_lookup
+from ingotrisk.session import materialize
 
 BLOCK_BYTES = 4 * 2**20
 CROWDED_RUNS = 2**14
@@ -68,8 +72,9 @@ def find_repeats(
     and ``kept`` is the remaining bytes. A null text is empty. Rows of one id remove nothing from
     each other, and a null id comes after all others.
 
-    An anchor with more than ``crowded_runs`` runs is split. Neither that nor ``block_bytes``
-    changes the result; with the longest document, they bound what a task holds.
+    An anchor with more than ``crowded_runs`` runs is split, and equal rows of over ``block_bytes``
+    together are sorted once. Neither limit changes the result; with the longest document, they
+    bound what a task holds.
     """
     found = _cut_repeats(docs.select("doc_id", "text"), window, block_bytes, crowded_runs, False)
     return found.select("row.doc_id", "n_bytes", "spans", "kept")
@@ -93,17 +98,40 @@ def _cut_repeats(
     if window < 1:
         raise ValueError("window must be at least one byte")
     text = F.coalesce("text", F.lit("")).cast("binary")
-    # A row costs memory even if its text is empty.
-    n_bytes = docs.agg(F.sum(F.length(text) + 64)).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs))
-    sort = _SuffixSort(window, n_blocks, crowded_runs, whole_characters)
-
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(n_blocks)).cast("int").alias("block"),
+        F.xxhash64("doc_id", text).alias("key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
         text.alias("text"),
         F.struct("*").withField("text", F.substring("text", 1, 0)).alias("row"),
     )
+    # A row costs memory even if its text is empty.
+    load = F.sum(F.length("text") + 64)
+    is_crowd = (F.count("*") > 1) & (load > block_bytes)
+    loads = rows.groupBy("key").agg(load.alias("load"), is_crowd.alias("is_crowd"))
+    n_bytes, n_crowds = loads.agg(F.zeroifnull(F.sum("load")), F.count_if("is_crowd")).first()
+    n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs))
+    sort = _SuffixSort(window, n_blocks, crowded_runs, whole_characters)
+    if n_crowds:
+        return _cut_with_crowds(rows, loads.where("is_crowd").select("key", "is_crowd"), sort)
+    return _sort_and_cut(rows, sort)
+
+
+def _cut_with_crowds(rows: DataFrame, crowds: DataFrame, sort: _SuffixSort) -> DataFrame:
+    """Sort one row for each crowd that is equal in id and text, and give its result to them all."""
+    crowd = F.when(F.col("is_crowd"), F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    rows = measured_lookup(rows, crowds, ["key"]).withColumn("crowd", crowd)
+    members, alone = rows.where("is_crowd"), F.col("crowd").isNull()
+    entrants = rows.where(alone).unionByName(members.dropDuplicates(["crowd"]))
+    found = materialize(_sort_and_cut(entrants.withColumn("row", F.struct("crowd", "row")), sort))
+    found = found.select("n_bytes", "spans", "kept", "row.*")
+    results = found.where(~alone).drop("row")
+    shared = measured_lookup(members.select("crowd", "row"), results, ["crowd"])
+    return found.where(alone).unionByName(shared).drop("crowd")
+
+
+def _sort_and_cut(rows: DataFrame, sort: _SuffixSort) -> DataFrame:
+    block = F.pmod("key", F.lit(sort.n_buckets)).cast("int").alias("block")
+    rows = rows.select(block, "doc_id", "text", "row")
     # The blocks are read three times, from one shuffle that Spark reuses.
     anchors = work_groups(rows, "block").applyInArrow(lambda own: sort.anchors(own), _ANCHORS)
     tied = work_groups(anchors, "bucket").applyInArrow(lambda news: sort.tied_anchors(news), _TIED)

@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingotrisk.llm.frames import repeat_rows
 from ingotrisk.operators.relational import measured_lookup
 from ingotrisk.session import materialize
 
@@ -245,7 +246,7 @@ def judge_urls(
         measured_lookup(probes, index, ["token"])
         .groupBy(*rows.columns)
         .agg(F.max(F.when(fits, F.col("mined"))).alias("mined"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .transform(repeat_rows, "copies")
         .select(
             "page_id",
             "host",

@@ -10,6 +10,7 @@ from ingotrisk.llm.radix import anchored_runs, sort_suffixes
 from ingotrisk.llm.repeats import find_repeats, remove_repeats
 from tests.building import rows_of
 from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose
+from tests.watching import watch
 
 
 def plain_repeats(rows: list[tuple], window: int) -> list[tuple]:
@@ -71,6 +72,17 @@ def test_spans_are_those_of_looking_up_every_window(spark, window, limits):
     assert in_order(found) == in_order(plain_repeats(rows, window))
 
 
+def test_a_crowd_of_equal_rows_is_sorted_once_and_each_gets_its_result(spark):
+    passage = prose(1, 20)
+    rows = [(1, passage), (9, prose(2, 20)), (9, prose(2, 20))]
+    rows += [(5, f"{passage} {prose(2, 20)}"), (None, passage), (None, None)] * 500
+    with watch(spark) as seen:
+        found = find_repeats(documents(spark, rows), block_bytes=8000).collect()
+    found = [(n, size, list(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in found]
+    assert in_order(found) == in_order(plain_repeats(rows, 50))
+    assert max(table.count() for table in seen.checkpointed if "kept" in table.columns) == 6
+
+
 def test_removal_leaves_whole_characters_and_all_columns(spark):
     passage = prose(1, 20)
     # The letters on each side of the passage share one of their two bytes.
