@@ -4,10 +4,10 @@ import logging
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingotrisk.functions.normal import normal_quantiles
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
 from ingotrisk.operators.calendar import Calendar
@@ -173,7 +173,7 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
             lookback_key="lookback_days",
         )
         volatilities = parametric.portfolio_volatility(returns, windows)
-        runs = runs.withColumn("z_score", _normal_quantiles(F.col("confidence")))
+        runs = runs.withColumn("z_score", normal_quantiles("confidence"))
         var = parametric.scaled_var(F.col("z_score"), F.col("horizon_days"))
         return join(volatilities, runs, ["level", "lookback_days"], "inner").select(
             *keys, var.alias("var"), "n_obs", "status"
@@ -203,11 +203,3 @@ def label_report(results: DataFrame) -> DataFrame:
         "n_obs",
         "status",
     )
-
-
-def _normal_quantiles(confidence: Column) -> Column:
-    @F.pandas_udf("double")
-    def quantiles(confidences: pd.Series) -> pd.Series:
-        return confidences.map(parametric.normal_quantile)
-
-    return quantiles(confidence)
