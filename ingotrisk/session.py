@@ -19,11 +19,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A holding is small in a shuffle but then meets a year of prices, so its tasks are kept small.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # One batch of a feed job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoints are written and read with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # These are batch jobs, which gain more from throughput than from short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
