@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ingotrisk.llm import direct_codes
-from ingotrisk.llm.arrays import byte_strings, list_lengths, lists, offsets_of, portions
+from ingotrisk.llm.arrays import byte_strings, flat_bytes, list_lengths, lists, offsets_of, portions
 from ingotrisk.llm.chunks import ChunkCache, valid_texts
 from ingotrisk.llm.frames import in_portions, per_worker
 from ingotrisk.llm.vocabulary import load_library, read_tokenizer
@@ -171,15 +171,44 @@ def _segments(doc_ids: pa.Array, id_lists: pa.ListArray, end_id: int) -> Iterato
 
 
 def _cached_library(source: str) -> Callable[[pa.Array], pa.ListArray]:
-    library = load_library(source)
-
-    def encode(chunks: list[str]) -> pa.ListArray:
+    encoder = _LibraryEncoder(source)
+    return ChunkCache(encoder, pa.int32(), encoder.specials.values())
+
+
+class _LibraryEncoder:
+    """The library's ids for each of some chunks, in few calls."""
+
+    def __init__(self, source: str):
+        self._library = load_library(source)
+        added = self._library.get_added_tokens_decoder()
+        self.specials = {number: token.content for number, token in added.items()}
+        # Without a normalizer, tokens spell out the bytes of the text.
+        keeps_bytes = self._library.normalizer is None
+        self._joins = keeps_bytes and " " not in "".join(self.specials.values())
+        spellings = self._library.get_vocab()
+        self._n_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        for token, number in spellings.items():
+            self._n_bytes[number] = len(token.encode() if number in added else token)
+
+    def __call__(self, chunks: list[str]) -> pa.ListArray:
+        spaced = [self._joins and chunk[0] == " " and not chunk[-1].isspace() for chunk in chunks]
+        others = [chunk for chunk, is_spaced in zip(chunks, spaced) if not is_spaced]
+        found = pa.concat_arrays([self._apart(others), self._joined([*compress(chunks, spaced)])])
+        return found.take(np.argsort(np.argsort(spaced, kind="stable"), kind="stable"))
+
+    def _apart(self, chunks: list[str]) -> pa.ListArray:
         ids, lengths = [], []
         for some in batched(chunks, _CHUNKS_PER_CALL):
-            encoding = library.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
         return lists(pa.array(ids, pa.int32()), offsets_of(lengths))
 
-    specials = [token.content for token in library.get_added_tokens_decoder().values()]
-    return ChunkCache(encode, pa.int32(), specials)
+    def _joined(self, chunks: list[str]) -> pa.ListArray:
+        """Chunks from a space to a visible character stay apart in one text, which is faster."""
+        ids = []
+        for text in map("".join, batched(chunks, _CHUNKS_PER_CALL)):
+            ids += self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        _, bounds = flat_bytes(pa.array(chunks, pa.string()))
+        return lists(ids, np.searchsorted(offsets_of(self._n_bytes[ids]), bounds))

@@ -10,7 +10,16 @@ from ingotrisk.llm import direct_codes
 from ingotrisk.llm.token_files import SEGMENT_TOKENS, TokenFiles
 from ingotrisk.llm.vocabulary import tokenizer_path
 from tests.building import frame, rows_of
-from tests.llm.corpus import BYTE_LEVEL, documents, in_order, library_ids, odd_rows, prose
+from tests.llm.corpus import (
+    BYTE_LEVEL,
+    ODD_TEXTS,
+    WORD_ENDS,
+    documents,
+    in_order,
+    library_ids,
+    odd_rows,
+    prose,
+)
 
 
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 20_000])
@@ -50,6 +59,16 @@ def test_files_hold_the_librarys_ids_in_the_order_of_the_documents(spark, tmp_pa
     assert rows_of(files.tokens_at(asked)) == in_order((at, stream[at]) for at in inside)
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_ENDS])
+def test_any_jumble_of_odd_characters_gets_the_librarys_ids(spark, tmp_path, name):
+    draw = random.Random(3)
+    pieces = [*"".join(ODD_TEXTS[1:]), *[" "] * 40, "'re", "'s", "<|endoftext|>"]
+    rows = [(n, "".join(draw.choices(pieces, k=n % 40))) for n in range(3000)]
+    files = TokenFiles.write(documents(spark, rows), str(tmp_path), tokenizer_path(name), 7)
+    stored = dict(files.documents().select("doc_id", "ids").collect())
+    assert stored == {n: [*library_ids(name, text), 7] for n, text in rows}
+
+
 def test_an_empty_table_gives_empty_files_that_are_never_replaced(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_path(BYTE_LEVEL), 0
     assert TokenFiles.write(*arguments).documents().count() == 0
