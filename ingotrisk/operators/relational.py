@@ -1,5 +1,6 @@
 """Filters and joins that hold up when one key owns a large share of the rows."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -101,6 +102,37 @@ def measured_lookup(
     return join(rows, entries, keys, how)
 
 
+def blocked_lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """:func:`lookup` of one wide entry a key, for rows that are then added up by ``groups``.
+
+    A join by key scatters each group, so nearly every row goes on to ship a wide partial sum. Here
+    the matrix of groups by keys is cut into one block a task. An entry travels once to each block
+    that needs it, and a group ships one sum from each block that it lies in. The grid is shaped so
+    that both together are fewest. ``rows`` is read several times, so it should be materialized.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group, key = F.xxhash64(*groups), F.xxhash64(*keys)
+    n_groups, n_keys = rows.agg(*map(F.approx_count_distinct, (group, key))).collect()[0]
+    across = min(max(round(math.sqrt(n_tasks * n_keys / max(n_groups, 1))), 1), n_tasks)
+    down = n_tasks // across
+    block = (F.pmod(group, F.lit(down)) * across + F.pmod(key, F.lit(across))).cast("int")
+
+    placed = rows.select(block.alias("_block"), *keys, F.struct("*").alias("_row"))
+    packed = entries.select(*keys, F.struct(*entries.drop(*keys).columns).alias("_entry"))
+    copies = lookup(placed.drop("_row").distinct(), packed, keys, "inner")
+    # A join would shuffle on the keys again, whereas a window stays within the block.
+    entry = F.first("_entry", ignorenulls=True).over(Window.partitionBy("_block", *keys))
+    return (
+        placed.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(down * across, "_block")
+        .withColumn("_entry", entry)
+        .where(F.col("_row").isNotNull())
+        .select("_row.*", "_entry.*")
+    )
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a table's measured size allows a broadcast, in a session that allows them at all."""
     if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -7,6 +7,7 @@ a portfolio has to skip.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.series import differences, drop_first, drop_last
 from ingotrisk.operators.calendar import Calendar, window_in
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import MAX_IN_TASK, broadcast_lookup, lookup, split_by_size
+from ingotrisk.operators.relational import (
+    MAX_IN_TASK,
+    blocked_lookup,
+    broadcast_lookup,
+    lookup,
+    split_by_size,
+)
 from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import reusable, side_by_side
 
@@ -49,19 +56,23 @@ def calendar_values(holdings: DataFrame, history: PriceHistory, keys: Sequence[s
     A date on which any holding is unpriced has NaN. Unlike VaR, these rows can be added up.
 
     If the series can be broadcast, the narrow holdings are brought together by portfolio first,
-    and no series is shuffled. A very large portfolio stays spread, and ships one sum a task.
+    and no series is shuffled. Otherwise they meet in blocks of portfolios by instruments. Either
+    way, a very large portfolio stays spread, and ships one sum a task.
     """
 
-    def add_up(some: DataFrame) -> DataFrame:
-        priced = with_price_series(some, history).withColumnRenamed("prices", "values")
+    def add_up(some: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
+        priced = with_price_series(some, history, join).withColumnRenamed("prices", "values")
         counts = {"n_positions": F.sum("n_positions"), "n_instruments": F.count("*")}
         return sum_series(priced, keys, "values", F.col("net_volume"), counts)
 
     holdings, history = for_reuse(holdings, history)
-    if not (keys and history.series_fit_broadcast):
+    if not keys:
         return add_up(holdings)
     small, large = split_by_size(holdings, keys, MAX_IN_TASK)
-    values = add_up(small.repartition(*keys))
+    if history.series_fit_broadcast:
+        values = add_up(small.repartition(*keys))
+    else:
+        values = add_up(small, partial(blocked_lookup, groups=keys))
     return values if large is None else values.unionByName(add_up(large))
 
 

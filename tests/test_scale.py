@@ -10,13 +10,14 @@ from ingotrisk.operators.attribution import trade_impact
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import prepare_quotes
 from ingotrisk.operators.holdings import BOOK
-from ingotrisk.operators.relational import MAX_IN_TASK, salted_lookup
+from ingotrisk.operators.relational import MAX_IN_TASK, blocked_lookup, lookup, salted_lookup
 from ingotrisk.operators.valuation import calendar_values
 from ingotrisk.plans import feeds
 from ingotrisk.plans.catalog import QUERIES
 from ingotrisk.sources.tables import StoredTable
 from tests import awkward
 from tests.building import frame, history_of, holdings_of, rows_of
+from tests.comparing import assert_same_table
 from tests.watching import watch
 
 
@@ -73,7 +74,9 @@ def test_revaluing_shuffles_holdings_but_no_series(spark, awkward_dir):
     assert steps == ["BroadcastHashJoin", "Exchange hashpartitioning"]
 
 
-def test_a_portfolio_too_large_for_one_task_is_valued_beside_small_ones(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_portfolio_too_large_for_one_task_is_valued_beside_small_ones(spark, broadcasts):
+    spark = spark if broadcasts else plain_session(spark)
     metals = [f"metal {n}" for n in range(MAX_IN_TASK + 1)]
     holdings = holdings_of(spark, [("small", metals[0], 3), *((None, m, 1) for m in metals)])
     values = calendar_values(holdings, history_of(spark, dict.fromkeys(metals, [1, 2])), BOOK)
@@ -81,6 +84,40 @@ def test_a_portfolio_too_large_for_one_task_is_valued_beside_small_ones(spark):
     assert rows_of(values.select(*BOOK, "values")) == expected
 
 
+def test_a_join_in_blocks_gives_the_rows_of_a_plain_one(spark):
+    held = [("a", 1), ("a", 1), ("a", None), (None, 1), (None, 2), ("b", 3), ("b", 2)]
+    rows = frame(spark, "g string, k long", held)
+    entries = frame(spark, "k int, v string", [(1, "x"), (2, None), (None, "y"), (4, "z")])
+    assert rows_of(blocked_lookup(rows, entries, ["k"], ["g"])) == rows_of(
+        lookup(rows, entries, ["k"])
+    )
+    assert blocked_lookup(rows.limit(0), entries, ["k"], ["g"]).isEmpty()
+
+
+def test_blocks_keep_groups_together_and_spread_a_hot_key(spark):
+    session = plain_session(spark)
+    key = "if(id % 3 = 0, 0, pmod(hash(id), 400)) AS k"
+    rows = session.range(40_000).selectExpr("id % 400 AS g", key)
+    entries = session.range(400).selectExpr("int(id) AS k", "id AS v")
+    joined = blocked_lookup(rows, entries, ["k"], ["g"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (placed["v"] == placed["k"]).all()
+    assert placed.groupby("g")["task"].nunique().max() == 4
+    assert placed.groupby("k")["task"].nunique().max() == 4
+    assert placed["task"].value_counts(normalize=True).max() < 1 / 6
+
+
+@pytest.mark.parametrize("name", ["approx_historical_var", "var_analysis", "var_cube"])
+def test_revaluing_in_blocks_gives_what_a_broadcast_gives(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with watch(session) as run:
+        in_blocks = QUERIES[name](session, awkward_dir).toArrow()
+    run.assert_plans_scale()
+    assert any("_block" in plan for plan in run.plans)
+    assert_same_table(in_blocks, QUERIES[name](spark, awkward_dir).toArrow())
+
+
 def test_salting_copies_only_the_entries_of_hot_keys(spark):
     session = plain_session(spark)
     rows = session.range(0, 9000, 1, 2).selectExpr("id AS row_id", "if(id % 3 = 0, 0, id) AS k")
