@@ -4,8 +4,6 @@ A series has at most one value per date, so its length is bounded by the calenda
 rows the tables have. Pass plain columns: most functions refer to their argument several times.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,13 +28,23 @@ def differences(series: Column, lag: int = 1) -> Column:
     return F.zip_with(drop_first(series, lag), drop_last(series, lag), lambda new, old: new - old)
 
 
-def running(series: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Every state of a recurrence: ``initial``, then ``step(state, value)`` for each value."""
-    return F.aggregate(
-        series,
-        F.array(initial),
-        lambda states, value: F.concat(states, F.array(step(F.element_at(states, -1), value))),
-    )
+def decayed_sums(series: Column, decay: float) -> Column:
+    """Each value plus ``decay`` times the result before it.
+
+    Every pass doubles how far back the sums reach, so a year of dates takes nine passes.
+    """
+    last_pass = F.floor(F.log2(F.greatest(F.size(series), F.lit(1))))
+
+    def reach_of(number: Column) -> Column:
+        lag = F.pow(2.0, number)
+        return F.struct(lag.cast("int").alias("lag"), F.pow(decay, lag).alias("weight"))
+
+    def extend(sums: Column, reach: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(0.0), reach["lag"]), sums)
+        earlier = F.slice(earlier, 1, F.size(sums))
+        return F.zip_with(sums, earlier, lambda own, before: own + reach["weight"] * before)
+
+    return F.aggregate(F.transform(F.sequence(F.lit(0), last_pass), reach_of), series, extend)
 
 
 def total(series: Column) -> Column:

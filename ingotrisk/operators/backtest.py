@@ -122,9 +122,13 @@ def limit_utilisation(book_vars: DataFrame, limits: DataFrame, today: Column) ->
 def _binomial_cdf(successes: Column, trials: Column, probability: float) -> Column:
     """The chance of at most so many successes, built up in logarithms to avoid underflow."""
     odds = probability / (1 - probability)
-    log_terms = series.running(
-        series.drop_first(F.sequence(F.lit(0), successes)),
-        trials * math.log1p(-probability),
-        lambda term, k: term + F.log((trials - k + 1) / k * odds),
-    )
-    return series.total(F.transform(log_terms, F.exp))
+
+    def with_term(log_term: Column, before: Column | float) -> Column:
+        return F.struct(log_term.alias("log_term"), (before + F.exp(log_term)).alias("total"))
+
+    def add_next(so_far: Column, k: Column) -> Column:
+        return with_term(so_far["log_term"] + F.log((trials - k + 1) / k * odds), so_far["total"])
+
+    no_success = with_term(trials * math.log1p(-probability), 0.0)
+    counts = series.drop_first(F.sequence(F.lit(0), successes))
+    return F.aggregate(counts, no_success, add_next)["total"]

@@ -82,11 +82,9 @@ def volatility_scaled_var(
     The variance starts at the mean squared P&L and is weighted exponentially from there.
     """
     pnl = F.col("pnl")
-    variances = series.running(
-        pnl,
-        F.try_divide(series.sum_of_squares(pnl), F.size(pnl)),
-        lambda variance, value: decay * variance + (1 - decay) * value * value,
-    )
+    opening = F.try_divide(series.sum_of_squares(pnl), F.size(pnl))
+    shocks = F.transform(pnl, lambda value: (1 - decay) * value * value)
+    variances = series.decayed_sums(F.concat(F.array(opening), shocks), decay)
     today = F.element_at("variances", -1)
     scaled = F.zip_with(
         pnl,

@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import UTC, datetime, timedelta
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,15 @@ from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows, assert_same_table
 
 
+@pytest.mark.parametrize("decay", [0.0, 0.94, 1.0])
+def test_decayed_sums_follow_their_recurrence_at_any_length(spark, decay):
+    rows = [(np.random.default_rng(n).random(n).tolist(),) for n in (0, 1, 2, 3, 8, 9, 257, 3000)]
+    table = frame(spark, "s array<double>", [*rows, (None,)])
+    for values, sums in table.select("s", series.decayed_sums(F.col("s"), decay)).collect():
+        expected = values and list(accumulate(values, lambda before, own: own + decay * before))
+        assert sums == (expected and pytest.approx(expected, rel=1e-12))
+
+
 def test_series_are_summed_across_block_boundaries(spark):
     values = np.random.default_rng(0).normal(size=(6, 70))
     rows = [(key, float(n), list(values[n])) for n, key in enumerate(["a"] * 4 + [None] * 2)]
