@@ -23,7 +23,7 @@ from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import MAX_IN_TASK, lookup, select_where, split_by_size
 from ingotrisk.operators.valuation import calendar_values, on_priced_dates, roll_up
 from ingotrisk.operators.vectors import gram_matrices, sum_series
-from ingotrisk.session import materialize
+from ingotrisk.session import materialize, snapshot
 
 _MAX_STEPS = 200
 
@@ -148,7 +148,7 @@ def _solve_across_tasks(metals: DataFrame, keys: Sequence[str], shrinkage: float
         sums = sum_series(weighted, keys, "row", weight)
         grams = gram_matrices(weighted, keys, "row", _sensitivity(weight, shrinkage))
         measured = lookup(lookup(searches, sums, keys), grams, keys)
-        searches = materialize(measured.select(*keys, _advance().alias("search")))
+        searches = snapshot(measured.select(*keys, _advance().alias("search")))
         if searches.where(~F.col("search.is_done")).isEmpty():
             return _factors_and_shares(materialize(weigh(searches)), keys, shrinkage)
     raise ArithmeticError("risk parity did not converge")

@@ -20,7 +20,7 @@ from ingotrisk.operators.valuation import (
     on_priced_dates,
     with_price_series,
 )
-from ingotrisk.session import materialize
+from ingotrisk.session import snapshot
 from ingotrisk.settings import CONFIDENCE
 
 _STEP_COLUMNS = ["instrument", "var_before", "var_after"]
@@ -112,7 +112,7 @@ def _unwind_across_tasks(
     without = F.zip_with("pnl", "own", lambda total, own: total - own)
     steps = []
     for step_no in range(1, n_steps + 1):
-        trials = materialize(
+        trials = snapshot(
             open_holdings.withColumn("without", without)
             .withColumns(
                 {
@@ -124,7 +124,7 @@ def _unwind_across_tasks(
         )
         lowest = trials.groupBy(*keys).agg(F.min("var_after").alias("lowest"))
         is_worthwhile = F.col("lowest") < F.col("var_before") - CENT
-        chosen = materialize(
+        chosen = snapshot(
             lookup(trials, lowest, keys)
             .where(is_worthwhile & (F.col("var_after") <= F.col("lowest") + CENT))
             .groupBy(*keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.operators.relational import lookup
-from ingotrisk.session import materialize
+from ingotrisk.session import snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,13 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). A long chain takes a logarithmic number of passes, the edges
     never multiply, and a hub's neighbours are aggregated rather than gathered in one task.
     """
-    edges = materialize(_downhill(edges))
+    edges = snapshot(_downhill(edges))
     while not _is_star_forest(edges):
         both_ways = edges.union(edges.select("lower", "node")).toDF("node", "neighbour")
         large_star = _with_lowest(both_ways).where(F.col("neighbour") > F.col("node"))
         lowered = _with_lowest(large_star.select("neighbour", "lowest").toDF("node", "neighbour"))
         small_star = lowered.select(F.explode(F.array("node", "neighbour")), "lowest")
-        edges = materialize(_downhill(small_star))
+        edges = snapshot(_downhill(small_star))
     return edges.toDF("node", "lowest")
 
 

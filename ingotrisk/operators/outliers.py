@@ -15,7 +15,7 @@ from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
 from ingotrisk.operators.prices import PRICE_KEY, by_instrument, price_returns, valid_quotes
 from ingotrisk.operators.relational import measured_lookup, select_where
-from ingotrisk.session import materialize
+from ingotrisk.session import snapshot
 
 THRESHOLD = 4.0
 BY_INSTRUMENT = ("instrument",)
@@ -217,7 +217,7 @@ def clip_outliers(quotes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     remaining, removed = _tested(quotes, value, BY_INSTRUMENT, "quote_id"), []
     for round_no in count(1):
         unfinished = remaining.groupBy(*BY_INSTRUMENT).agg(*summary).where(loses_any)
-        scored = materialize(
+        scored = snapshot(
             measured_lookup(remaining, unfinished, BY_INSTRUMENT, "inner").select(
                 *columns,
                 F.lit(round_no).alias("round_no"),

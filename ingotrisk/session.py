@@ -71,6 +71,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def snapshot(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table whose true size the optimizer then knows.
+
+    A checkpoint keeps the size estimate of its plan, and a join multiplies those of its sides. In
+    a loop, the digits of that estimate multiply with every pass until planning stalls, so the
+    state of a loop has to be a snapshot.
+    """
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     steps = [lambda frame=frame: materialize(frame) for frame in frames]

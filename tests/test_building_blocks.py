@@ -103,6 +103,13 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert dict(connected_components(frame(spark, "a int, b int", edges)).collect()) == expected
 
 
+def test_the_size_estimate_of_a_loop_does_not_grow_with_its_passes(spark):
+    chain = spark.range(20_000).selectExpr("id", "id + 1 AS next")
+    components = connected_components(chain)
+    assert rows_of(components.groupBy("lowest").count()) == [(0, 20_000)]
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_a_lookup_against_an_aggregate_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
