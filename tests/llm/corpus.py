@@ -16,7 +16,8 @@ BYTE_LEVEL, WORD_ENDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 # Names that the operators give to columns of their own.
 CLASHING = (
     "row key node block bucket ids score scores words fingerprint component_id n_tokens spans "
-    "kept copies times leads digest order file host path rule token row_id start taken"
+    "kept copies times leads digest order file host path rule token row_id start taken "
+    "n_words rejected_by time_0 point cluster distance draw step steps sizes shard prefix depth"
 ).split()
 
 ODD_TEXTS = [
