@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.bpe import round_trip
+from ingotrisk.llm.clustering import Clustering, quantize
 from ingotrisk.llm.embedding_dedup import CollisionPlan, near_duplicate_vectors
 from ingotrisk.llm.mixing import Source, plan_mix, word_count
 from ingotrisk.llm.neighbours import PermutationIndex
+from ingotrisk.llm.quality_rules import PROSE_RULES, Cascade, screen
 from ingotrisk.llm.repeats import find_repeats
 from ingotrisk.llm.simhash import near_duplicate_groups
 from ingotrisk.llm.token_counts import count_prefixes
@@ -39,6 +41,8 @@ TOXIC_SCORE = 0.5
 REPEAT_BYTES = 50
 QUERY_EVERY, N_NEIGHBOURS = 50, 5
 MAX_EPOCHS = 3
+VECTOR_LENGTH, VECTOR_SCALE = 64, 256
+N_CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -148,3 +152,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return plan_mix(sizes, cyclic_weights, max_epochs=MAX_EPOCHS).taken()
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and whether the rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return screen(docs, Cascade.plan(docs, PROSE_RULES)).drop("rejected_by")
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with the inertia and a digest of its centroid."""
+    points = quantize(read_table(spark, data_dir, "embeddings"), VECTOR_LENGTH, VECTOR_SCALE)
+    clustering = Clustering.fit(points, N_CLUSTERS, n_rounds=CLUSTER_ROUNDS, seed=CLUSTER_SEED)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustering.report().withColumn("centroid_sha256", digest).drop("centroid")

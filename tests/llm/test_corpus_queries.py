@@ -31,7 +31,7 @@ from tests.llm.test_vectors import cosines
 
 def statement(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "pages", "embeddings", "conversations"):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
@@ -102,6 +102,19 @@ def test_repeated_passages_match_a_lookup_of_every_window(spark, sample_dir):
     assert rows_of(queries.repeated_passages(spark, sample_dir)) == in_order(expected)
 
 
+def test_quality_rules_measure_exactly_and_keep_good_documents(spark, sample_dir):
+    verdicts = queries.quality_verdicts(spark, sample_dir).toArrow()
+    assert_same_table(verdicts.drop("kept"), statement(queries_sql.TEXT_MEASURES, sample_dir))
+    judged = pq.read_table(f"{sample_dir}/labels.parquet").join(verdicts, "doc_id").to_pandas()
+    kept = judged[~judged["base_failed"]].groupby("quality")["kept"].mean()
+    assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_centroid_clusters_match_their_statement(spark, sample_dir):
+    found = queries.centroid_clusters(spark, sample_dir).toArrow()
+    assert_same_table(found, statement(queries_sql.CENTROID_CLUSTERS, sample_dir))
+
+
 def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_path):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
     held_out = np.array([zlib.crc32(str(n).encode()) % 5 == 0 for n in labels["doc_id"]])

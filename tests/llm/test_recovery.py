@@ -6,10 +6,16 @@ from functools import partial
 import pytest
 
 from ingotrisk.llm import queries
+from ingotrisk.llm.prefix_trie import PrefixTrie
 from ingotrisk.session import side_by_side
 from tests.building import rows_of
 from tests.conftest import STARTED
 
+
+def conversation_nodes(spark, data_dir):
+    return PrefixTrie.build(queries.read_table(spark, data_dir, "conversations")).nodes()
+
+
 # The other queries map single rows and keep nothing on executors.
 SHUFFLING_QUERIES = [
     queries.url_verdicts,
@@ -20,6 +26,8 @@ SHUFFLING_QUERIES = [
     queries.repeated_passages,
     queries.nearest_neighbours,
     queries.source_mix,
+    queries.centroid_clusters,
+    conversation_nodes,
 ]
 
 
