@@ -117,7 +117,7 @@ def factor_var(
         lambda: market_factors(history.lookback(lookback_days), n_factors),
         lambda: parametric.holding_returns(holdings, history, keys, lookback_days),
     )
-    n_older = len(history.calendar.dates) - factors.shape[1]
+    n_older = history.calendar.n_dates - factors.shape[1]
     by_date = factors.T * np.sqrt(factors.shape[1])
 
     @F.pandas_udf("common_share double, factor_exposures array<double>")

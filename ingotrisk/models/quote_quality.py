@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import instrument_label
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.operators.calendar import AnyCalendar
 from ingotrisk.operators.prices import (
     PRICE_KEY,
     instrument_lifetime,
@@ -48,7 +48,7 @@ _RULE_OF_THUMB = QuoteModel(-5.5, (3.0,))
 
 
 def score_recent_quotes(
-    quotes: DataFrame, reviews: DataFrame, calendar: Calendar, recent_days: int = 180
+    quotes: DataFrame, reviews: DataFrame, calendar: AnyCalendar, recent_days: int = 180
 ) -> DataFrame:
     """Score the valid quotes of the last ``recent_days`` by a model of the verdicts before them.
 

@@ -1,6 +1,7 @@
 """One entry point for both VaR methods: for one set of settings, or a whole table of requests."""
 
 import logging
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.normal import normal_quantiles
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.operators.calendar import calendar_of
 from ingotrisk.operators.cleaning import POSITION_TYPES, TEXT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
@@ -30,6 +31,15 @@ REQUEST_LEVELS = (
 )
 
 
+class VarInputs(NamedTuple):
+    """The stored holdings and prices of a run, and the counts of its quotes."""
+
+    holdings: DataFrame
+    history: PriceHistory
+    n_quotes: int
+    n_outliers: int
+
+
 class VarRun(NamedTuple):
     """The results of a run, what they were computed from, and the counts of its quotes."""
 
@@ -62,28 +72,32 @@ def value_at_risk(
 def checked_var(
     positions: DataFrame, quotes: DataFrame, settings: VarSettings = VarSettings()
 ) -> VarRun:
-    """:func:`value_at_risk` of cleaned quotes, with their number and that of their outliers.
+    """:func:`value_at_risk` of cleaned quotes, with their number and that of their outliers."""
+    inputs = checked_inputs(positions, quotes, settings.levels)
+    return VarRun(portfolio_var(inputs.holdings, inputs.history, PORTFOLIO, settings), *inputs)
+
+
+def checked_inputs(positions: DataFrame, quotes: DataFrame, levels: Sequence[str]) -> VarInputs:
+    """Net cleaned positions by level, and turn cleaned quotes into prices and counts.
 
     Calendar, prices and counts all come from one pass over the quotes. Outliers draw a warning,
     but stay in the VaR input.
     """
     holdings, summary = side_by_side(
         quotes.sparkSession,
-        lambda: materialize(level_holdings(positions, settings.levels)),
+        lambda: materialize(level_holdings(positions, levels)),
         lambda: materialize(summarize_quotes(quotes)),
     )
     counts = [F.sum(count) for count in ("n_quotes", "n_outliers", F.size("open_dates"))]
     calendar, (n_quotes, n_outliers, n_open) = side_by_side(
         quotes.sparkSession,
-        lambda: Calendar.of(summary.select(F.explode("dates").alias("price_date"))),
+        lambda: calendar_of(summary.select(F.explode("dates").alias("price_date"))),
         lambda: summary.agg(*map(F.zeroifnull, counts)).first(),
     )
     n_outliers += count_open_outliers(summary, quotes) if n_open else 0
-    history = PriceHistory.from_entries(summary, calendar)
-    results = portfolio_var(holdings, history, PORTFOLIO, settings)
     severity = logging.WARNING if n_outliers else logging.INFO
     log.log(severity, "%d of %d cleaned quotes are price outliers", n_outliers, n_quotes)
-    return VarRun(results, holdings, history, n_quotes, n_outliers)
+    return VarInputs(holdings, PriceHistory.from_entries(summary, calendar), n_quotes, n_outliers)
 
 
 def portfolio_var(

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.series import count_below
+from ingotrisk.operators.relational import lookup, select_where
+from ingotrisk.session import local_table, materialize
+
+# The most dates of a whole history that enter plans as a literal: some ten years of weekdays.
+MAX_LITERAL_DATES = 2600
 
 
 @dataclass(frozen=True)
 class Calendar:
     """Distinct dates in ascending order.
 
-    There are at most 366 to a year however large the tables are, so they are fetched once and
-    enter later plans as a literal. Series of different rows line up by sharing a calendar.
+    There are at most 366 to a year however large the tables are, so those of a lookback are fetched
+    once and enter later plans as a literal. Series of different rows line up by sharing a calendar.
     """
 
     dates: tuple[date, ...]
@@ -26,10 +33,20 @@ class Calendar:
         """The dates that occur in a column."""
         return cls(tuple(sorted(frame.agg(F.collect_set(column)).collect()[0][0])))
 
+    @property
+    def n_dates(self) -> int:
+        """How many dates there are."""
+        return len(self.dates)
+
+    @property
+    def newest(self) -> date | None:
+        """The newest date, or None for an empty calendar."""
+        return max(self.dates, default=None)
+
     @property
     def end(self) -> Column:
-        """The newest date, or null for an empty calendar."""
-        return date_literal(max(self.dates, default=None))
+        """The newest date as a column."""
+        return date_literal(self.newest)
 
     @property
     def array(self) -> Column:
@@ -62,6 +79,119 @@ class Calendar:
         """An aggregate that lays a group's values, at most one per date, out along the calendar."""
         return align(collect_dated(value), self.array, absent)
 
+    def with_window(self, rows: DataFrame, end: str, lookback_days: int) -> DataFrame:
+        """Add the lookback up to each row's date ``end``: its ``window_days`` and the ``n_older``.
+
+        That date has to be one of the calendar's, or null.
+        """
+        n_older, n_inside = window_in(self.array, F.col(end), lookback_days)
+        days = F.slice(self.array, n_older + 1, n_inside)
+        return rows.withColumns({"n_older": n_older, "window_days": days})
+
+
+@dataclass(frozen=True)
+class CalendarTable:
+    """Any number of dates as a table of :func:`number_days`.
+
+    Every mistyped date lengthens the calendar of a whole history. In this form that enlarges no
+    plan: only the dates of one lookback are ever fetched, and rows find their own by a join.
+    """
+
+    days: DataFrame
+
+    @classmethod
+    def of(cls, frame: DataFrame, column: str = "price_date") -> CalendarTable:
+        """The dates that occur in a column."""
+        return cls(materialize(number_days(_distinct_dates(frame, column))))
+
+    @cached_property
+    def n_dates(self) -> int:
+        """How many dates there are."""
+        return self.days.count()
+
+    @cached_property
+    def newest(self) -> date | None:
+        """The newest date, or None for an empty calendar."""
+        return self.days.agg(F.max("price_date")).first()[0]
+
+    @property
+    def end(self) -> Column:
+        """The newest date as a column."""
+        return date_literal(self.newest)
+
+    def lookback(self, days: int) -> Calendar:
+        """The newest date and those at most ``days`` calendar days before it."""
+        first = date_literal(self.newest and days_before(self.newest, days))
+        return Calendar.of(self.days.where(F.col("price_date") >= first))
+
+    def until(self, as_of: date) -> CalendarTable:
+        """The dates up to and including ``as_of``."""
+        return CalendarTable(self.days.where(F.col("price_date") <= date_literal(as_of)))
+
+    def month_closes(self) -> Calendar:
+        """The newest date of each month."""
+        closes = self.days.groupBy(F.last_day("price_date")).agg(F.max("price_date").alias("day"))
+        return Calendar.of(closes, "day")
+
+    def spans(self, day: Column) -> Column:
+        """Whether a date of the history that this calendar was made of is still in it."""
+        return day <= self.end
+
+    def with_window(self, rows: DataFrame, end: str, lookback_days: int) -> DataFrame:
+        """As for :class:`Calendar`. Each distinct end meets the dates of the years it reaches."""
+        first = F.date_sub(end, _reach(lookback_days))
+        years = F.sequence(F.greatest(F.year(first), F.lit(date.min.year)), F.year(end))
+        day = F.col("_day")
+        days = self.days.select("price_date", F.year("price_date"), "day_no")
+        windows = (
+            rows.select(end)
+            .distinct()
+            .withColumn("_year", F.explode(years))
+            .join(days.toDF("_day", "_year", "day_no"), "_year")
+            .where(day.between(first, F.col(end)))
+            .groupBy(end)
+            .agg(
+                F.min("day_no").alias("n_older"),
+                F.sort_array(F.collect_list(day)).alias("window_days"),
+            )
+        )
+        return lookup(rows, windows, [end])
+
+
+AnyCalendar = Calendar | CalendarTable
+
+
+def calendar_of(frame: DataFrame, column: str = "price_date") -> AnyCalendar:
+    """The dates of a whole history: as a literal if they are few, and else as a table."""
+    few = _distinct_dates(frame, column).take(MAX_LITERAL_DATES + 1)
+    if len(few) > MAX_LITERAL_DATES:
+        return CalendarTable.of(frame, column)
+    return Calendar(tuple(sorted(row.price_date for row in few)))
+
+
+def number_days(days: DataFrame) -> DataFrame:
+    """To one row per ``price_date``, add its ``day_no`` from 0 and the ``gap_days`` since the last.
+
+    Dates are ranked within their year. Only a row a year is fetched, and there are 9,999 at most.
+    """
+    day, days = F.col("price_date"), materialize(days)
+    years = sorted(days.groupBy(F.year(day)).agg(F.count("*"), F.max(day)).collect())
+    numbers, counts, lasts = zip(*years) if years else ((), (), ())
+    starts = zip(numbers, accumulate(counts, initial=0), (None, *lasts))
+    starts = local_table(days.sparkSession, "year int, n_earlier int, previous date", starts)
+    in_year = Window.partitionBy("year").orderBy(day)
+    return days.join(F.broadcast(starts), F.year(day) == F.col("year")).select(
+        day,
+        (F.col("n_earlier") + F.row_number().over(in_year) - 1).alias("day_no"),
+        F.datediff(day, F.coalesce(F.lag(day).over(in_year), "previous")).alias("gap_days"),
+        *days.drop("price_date").columns,
+    )
+
+
+def days_before(day: date, days: int) -> date:
+    """The date so many days earlier, or the earliest that there is."""
+    return day - timedelta(min(days, (day - date.min).days))
+
 
 def date_literal(day: date | None) -> Column:
     """A date, or null, as a column."""
@@ -70,8 +200,7 @@ def date_literal(day: date | None) -> Column:
 
 def window_in(days: Column, end: Column, lookback_days: Column | int) -> tuple[Column, Column]:
     """How many of an array of dates lie before the lookback up to ``end``, and how many in it."""
-    reach = F.least(F.lit(lookback_days), F.lit((date.max - date.min).days))
-    n_older = count_below(days, F.date_sub(end, reach))
+    n_older = count_below(days, F.date_sub(end, _reach(lookback_days)))
     return n_older, count_below(days, F.date_add(end, 1)) - n_older
 
 
@@ -92,3 +221,12 @@ def fill_gaps(entries: Column, days: Column, absent: float | None = None) -> Col
         lambda day: F.struct(day.alias("day"), F.lit(absent).alias("value")),
     )
     return F.concat(entries, gaps)
+
+
+def _distinct_dates(frame: DataFrame, column: str) -> DataFrame:
+    day = F.col(column)
+    return select_where(frame, day.isNotNull(), day.alias("price_date")).distinct()
+
+
+def _reach(lookback_days: Column | int) -> Column:
+    return F.least(F.lit(lookback_days), F.lit((date.max - date.min).days))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrument_label
+from ingotrisk.operators.calendar import AnyCalendar, number_days
 from ingotrisk.operators.prices import (
     PRICE_KEY,
     PriceHistory,
@@ -15,21 +15,21 @@ from ingotrisk.operators.prices import (
     valid_quotes,
 )
 from ingotrisk.operators.relational import lookup, measured_lookup, select_where
+from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize
 
 
-def calendar_coverage(quotes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per calendar date: its place, the days since the last, and how much it prices."""
+def calendar_coverage(quotes: DataFrame) -> DataFrame:
+    """Per date of any quote: its place, the days since the last, and how much it prices."""
     day, valid = F.col("price_date"), F.col("valid")
     dated = select_where(
         quotes,
-        calendar.spans(day),
+        day.isNotNull(),
         day,
         F.when(valid, F.col("exchange")).alias("exchange"),
         F.when(valid, F.col("instrument")).alias("instrument"),
     )
-    day_no = F.array_position(calendar.array, day).cast("int") - 1
-    return (
+    return number_days(
         dated.groupBy(day, "exchange")
         .agg(F.count("*").alias("n_quotes"), F.count_distinct("instrument").alias("n_instruments"))
         .groupBy(day)
@@ -38,14 +38,6 @@ def calendar_coverage(quotes: DataFrame, calendar: Calendar) -> DataFrame:
             F.sum("n_instruments").alias("n_instruments"),
             F.count("exchange").alias("n_exchanges"),
         )
-        .select(
-            day,
-            day_no.alias("day_no"),
-            F.datediff(day, F.get(calendar.array, day_no - 1)).alias("gap_days"),
-            "n_quotes",
-            "n_instruments",
-            "n_exchanges",
-        )
     )
 
 
@@ -61,6 +53,54 @@ def missing_price_days(
     )
 
 
+def panel_repairs(
+    returns: DataFrame, calendar: AnyCalendar, keys: Sequence[str], lookback_days: int
+) -> DataFrame:
+    """From ``parametric.holding_returns``, what it takes to make each portfolio's panel gap-free.
+
+    The ``event`` is ``left_out`` for an ``instrument`` without a price in the window, with its
+    ``n`` positions. It is ``dropped_day`` for a ``price_date`` on which ``n`` of the others have
+    yet to start, and ``filled_day`` for a later one on which ``n`` prices are carried forward.
+    """
+    first, place = F.col("first_priced"), F.col("place") + 1
+    holdings = materialize(returns.select(*and_instrument(keys), "n_positions", first))
+    left_out = holdings.where(first.isNull()).select(
+        *keys,
+        F.lit("left_out").alias("event"),
+        instrument_label().alias("instrument"),
+        F.col("n_positions").alias("n"),
+    )
+    starts = (
+        holdings.where(first.isNotNull())
+        .groupBy(*keys, first)
+        .count()
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(first, "count")).alias("starts"))
+    )
+
+    def add_if_later(n: Column, start: Column) -> Column:
+        return F.when(start["first_priced"] > place, n + start["count"]).otherwise(n)
+
+    ones = F.transform("returns", lambda value: value.isNotNull().cast("double"))
+    totals = {"n_held": F.count(first), "window_end": F.max("window_end")}
+    counts = sum_series(returns.withColumn("n_priced", ones), keys, "n_priced", totals=totals)
+    counts = calendar.with_window(counts, "window_end", lookback_days)
+    n_waiting, n_carried = F.col("n_waiting"), F.col("n_held") - F.col("n_quoted").cast("long")
+    days = (
+        lookup(counts, starts, keys, "inner")
+        .select("*", F.posexplode("n_priced").alias("place", "n_quoted"))
+        .where((F.col("n_quoted") > 0) & (n_carried > 0))
+        .withColumn("n_waiting", F.aggregate("starts", F.lit(0).cast("long"), add_if_later))
+        .select(
+            *keys,
+            F.when(n_waiting > 0, "dropped_day").otherwise("filled_day").alias("event"),
+            F.element_at("window_days", place).alias("price_date"),
+            F.when(n_waiting > 0, n_waiting).otherwise(n_carried).alias("n"),
+        )
+    )
+    return left_out.unionByName(days, allowMissingColumns=True)
+
+
 def coverage_blockers(holdings: DataFrame, history: PriceHistory, keys: Sequence[str]) -> DataFrame:
     """The holdings that miss dates. ``n_sole`` counts those that repairing one alone wins back."""
     blockers = materialize(_with_missing_dates(holdings, history).where(F.size("missing") > 0))

@@ -52,17 +52,20 @@ def mark_exact_maturity(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Quotes that tie on the date each give a row; a position without a quote keeps one row.
     """
+    return measured_lookup(positions, newest_quotes(quotes).drop("maturity_month"), _CONTRACT)
+
+
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """All quotes on the newest date of their metal, maturity date and exchange, valued or not."""
     is_dated, keys = has_instrument() & F.col("price_date").isNotNull(), [*_CONTRACT, "price_date"]
-    dated = select_where(
-        quotes, is_dated, *keys, "quote_id", "quote_value", F.col("unit").alias("quote_unit")
-    )
+    details = "maturity_month", "quote_id", "quote_value", F.col("unit").alias("quote_unit")
+    dated = select_where(quotes, is_dated, *keys, *details)
     newest = (
         select_where(quotes, is_dated, *keys)
         .groupBy(*_CONTRACT)
         .agg(F.max("price_date").alias("price_date"))
     )
-    latest = measured_lookup(dated, newest, keys, "left_semi")
-    return measured_lookup(positions, latest, _CONTRACT)
+    return measured_lookup(dated, newest, keys, "left_semi")
 
 
 def exposures(holdings: DataFrame, quotes: DataFrame) -> DataFrame:

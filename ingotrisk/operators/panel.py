@@ -15,7 +15,7 @@ from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrument_label
 from ingotrisk.operators.calendar import align, collect_dated
 from ingotrisk.operators.prices import PRICE_KEY, PriceHistory
-from ingotrisk.operators.relational import compare_in_tiles, lookup, select_where, tiles
+from ingotrisk.operators.relational import TILE, compare_in_tiles, lookup, select_where, tiles
 from ingotrisk.session import materialize
 from ingotrisk.settings import LOOKBACK_DAYS
 
@@ -123,7 +123,8 @@ def centred_returns(held: DataFrame, keys: Sequence[str]) -> DataFrame:
 def return_covariance(held: DataFrame, keys: Sequence[str], tile_size: int = 512) -> DataFrame:
     """From :func:`own_lookback`, each portfolio's covariance matrix of returns, a row per cell.
 
-    A small matrix is one matrix product. A large one is cut into tiles that run side by side.
+    A small matrix is one matrix product. A large one is cut into tiles that run side by side, and
+    those above the diagonal also give their mirror images.
     """
 
     def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -137,13 +138,18 @@ def return_covariance(held: DataFrame, keys: Sequence[str], tile_size: int = 512
             "instrument_b": np.tile(right["instrument"].to_numpy(), len(left)),
             "covariance": (a @ b.T).ravel() / (n_obs - 1) if n_obs > 1 else np.nan,
         }
-        return pd.DataFrame({key: left[key].iloc[0] for key in (*keys, "n_obs")} | cells)
+        tile = pd.DataFrame({key: left[key].iloc[0] for key in (*keys, "n_obs")} | cells)
+        if left[TILE[0]].iloc[0] == left[TILE[1]].iloc[0]:
+            return tile
+        swapped = {"instrument_a": cells["instrument_b"], "instrument_b": cells["instrument_a"]}
+        return pd.concat([tile, tile.assign(**swapped)])
 
     returns = materialize(centred_returns(held, keys))
     cell = "instrument_a string, instrument_b string, covariance double, n_obs bigint"
     schema = f"{returns.select(*keys).schema.toDDL()}, {cell}"
     sides = tiles(returns, returns, keys, "instrument", tile_size)
-    return compare_in_tiles(sides, keys, multiply, schema)
+    upper = tuple(side.where(F.col(TILE[0]) <= F.col(TILE[1])) for side in sides)
+    return compare_in_tiles(upper, keys, multiply, schema)
 
 
 def hedge_ratios(panel: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,15 @@ from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
 from ingotrisk.operators.calendar import align, window_in
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, select_where
+from ingotrisk.operators.relational import (
+    MAX_IN_TASK,
+    blocked_lookup,
+    broadcast_lookup,
+    fits_broadcast,
+    lookup,
+    select_where,
+    split_by_size,
+)
 from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize, reusable, side_by_side
 from ingotrisk.settings import CONFIDENCE, HORIZON_DAYS, LOOKBACK_DAYS
@@ -53,26 +61,30 @@ def holding_returns(
         lambda: reusable(holdings),
         lambda: materialize(_instrument_returns(history, lookback_days)),
     )
-    join = broadcast_lookup if fits_broadcast(instruments) else lookup
-    days = F.col(lookback_key) if lookback_key else lookback_days
-    n_older, _ = window_in(history.calendar.array, F.col("window_end"), days)
-    windows = (
+    are_few = fits_broadcast(instruments)
+    join = broadcast_lookup if are_few else lookup
+    ends = (
         join(holdings, instruments.select(*INSTRUMENT, "quoted_on"), INSTRUMENT)
         .groupBy(*keys)
         .agg(F.max("quoted_on").alias("window_end"))
-        .withColumn("n_older", n_older)
     )
+    windows = history.calendar.with_window(ends, "window_end", lookback_days)
+    if lookback_key:
+        n_cut, _ = window_in(F.col("window_days"), F.col("window_end"), F.col(lookback_key))
+        windows = windows.withColumn("n_older", F.col("n_older") + n_cut)
+    placed = lookup(holdings, windows.drop("window_days"), keys)
+    if are_few:
+        # Holdings of one portfolio meet while they are narrow, so that tasks can add up series.
+        joined = broadcast_lookup(placed.hint("rebalance", *keys), instruments, INSTRUMENT)
+    else:
+        joined = _meet_in_blocks(materialize(placed), instruments, keys)
 
     def in_window(name: str) -> Column:
         return series.drop_first(F.col(name), F.col("n_older") - F.col("n_left_out"))
 
     first_priced = F.nullif(F.array_position(in_window("is_priced"), True).cast("int"), F.lit(0))
-    # Holdings of one portfolio meet while they are narrow, so that tasks can add up their series.
-    return (
-        join(lookup(holdings, windows, keys).hint("rebalance", *keys), instruments, INSTRUMENT)
-        .withColumns({"returns": in_window("returns"), "first_priced": first_priced})
-        .drop("is_priced", "n_left_out")
-    )
+    cut = {"returns": in_window("returns"), "first_priced": first_priced}
+    return joined.withColumns(cut).drop("is_priced", "n_left_out")
 
 
 def portfolio_volatility(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -208,6 +220,13 @@ def component_var(
     )
 
 
+def _meet_in_blocks(holdings: DataFrame, instruments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join series that are too many to broadcast, scattering only the very large portfolios."""
+    small, large = split_by_size(holdings, keys, MAX_IN_TASK)
+    joined = blocked_lookup(small, instruments, INSTRUMENT, keys)
+    return joined if large is None else joined.unionByName(lookup(large, instruments, INSTRUMENT))
+
+
 def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:
     """Per instrument, its latest price and its returns over the lookback that ends there.
 
@@ -227,14 +246,14 @@ def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:
 
     newest = F.try_element_at("quoted", F.lit(-1))
     latest = newest["day"].alias("quoted_on"), newest["value"].alias("price")
-    n_older, n_inside = window_in(history.calendar.array, F.col("quoted_on"), lookback_days)
-    own_days = F.slice(history.calendar.array, n_older + 1, n_inside)
+    priced = select_where(history.entries(), newest.isNotNull(), *INSTRUMENT, "quoted", *latest)
     return (
-        select_where(history.entries(), newest.isNotNull(), *INSTRUMENT, "quoted", *latest)
+        history.calendar.with_window(priced, "quoted_on", lookback_days)
+        .withColumnRenamed("n_older", "n_left_out")
         .withColumn("entries", F.filter(F.transform("quoted", with_return), F.isnotnull))
-        .withColumns({"n_left_out": n_older, "returns": align(F.col("entries"), own_days)})
+        .withColumn("returns", align(F.col("entries"), F.col("window_days")))
         .withColumn("is_priced", F.transform("returns", lambda value: value.isNotNull()))
-        .drop("quoted", "entries")
+        .drop("quoted", "entries", "window_days")
     )
 
 

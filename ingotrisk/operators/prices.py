@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, has_instrument
-from ingotrisk.operators.calendar import Calendar, align, collect_dated
+from ingotrisk.operators.calendar import AnyCalendar, Calendar, align, calendar_of, collect_dated
 from ingotrisk.operators.relational import fits_broadcast, select_where
+from ingotrisk.operators.sieve import Sieve
 from ingotrisk.session import materialize
 
 PRICE_KEY = (*INSTRUMENT, "price_date")
@@ -23,32 +24,40 @@ PRICE_KEY = (*INSTRUMENT, "price_date")
 
 @dataclass(frozen=True)
 class PriceHistory:
-    """Daily prices with the calendar that they lie on, and whichever other forms are stored."""
+    """Daily prices with the calendar that they lie on, and whichever other forms are stored.
+
+    Series lie along a literal calendar, which a :meth:`lookback` or :meth:`priced` always has.
+    """
 
     prices: DataFrame
-    calendar: Calendar
+    calendar: AnyCalendar
     stored_entries: DataFrame | None = None
     stored_series: DataFrame | None = None
     series_fit_broadcast: bool = False
 
     @classmethod
     def from_quotes(
-        cls, quotes: DataFrame, calendar: Calendar | None = None, *, on_duplicate: str = "mean"
+        cls,
+        quotes: DataFrame,
+        calendar: AnyCalendar | None = None,
+        *,
+        on_duplicate: str = "mean",
+        wanted: Sieve | None = None,
     ) -> PriceHistory:
         """The history of cleaned quotes. Any dated quote, valid or not, extends the calendar.
 
         A caller who already knows that calendar saves a pass over the quotes by giving it.
         """
-        prices = daily_prices(quotes, on_duplicate=on_duplicate).select(*PRICE_KEY, "price")
-        return cls(prices, calendar or Calendar.of(quotes))
+        prices = daily_prices(quotes, on_duplicate=on_duplicate, wanted=wanted)
+        return cls(prices.select(*PRICE_KEY, "price"), calendar or calendar_of(quotes))
 
     @classmethod
     def from_prices(cls, prices: DataFrame) -> PriceHistory:
         """The history of a table that already has one price per instrument and date."""
-        return cls(prices.select(*PRICE_KEY, "price"), Calendar.of(prices))
+        return cls(prices.select(*PRICE_KEY, "price"), calendar_of(prices))
 
     @classmethod
-    def from_entries(cls, entries: DataFrame, calendar: Calendar) -> PriceHistory:
+    def from_entries(cls, entries: DataFrame, calendar: AnyCalendar) -> PriceHistory:
         """The history of a stored table of :meth:`entries`."""
         prices = entries.select(*INSTRUMENT, F.inline("quoted").alias("price_date", "price"))
         return cls(prices, calendar, entries.select(*INSTRUMENT, "quoted"))
@@ -88,7 +97,7 @@ class PriceHistory:
         series = materialize(series)
         return replace(self, stored_series=series, series_fit_broadcast=fits_broadcast(series))
 
-    def _cut_to(self, calendar: Calendar) -> PriceHistory:
+    def _cut_to(self, calendar: AnyCalendar) -> PriceHistory:
         if self.stored_entries is None:
             return PriceHistory(self.prices.where(calendar.spans(F.col("price_date"))), calendar)
         inside = F.filter("quoted", lambda entry: calendar.spans(entry["day"]))
@@ -115,10 +124,13 @@ def valid_quotes(quotes: DataFrame, *columns: Column | str) -> DataFrame:
     return select_where(quotes, F.col("valid"), *PRICE_KEY, *columns)
 
 
-def daily_prices(quotes: DataFrame, *, on_duplicate: str = "mean") -> DataFrame:
+def daily_prices(
+    quotes: DataFrame, *, on_duplicate: str = "mean", wanted: Sieve | None = None
+) -> DataFrame:
     """Per instrument and date, the mean, least and greatest valid per-tonne quote, with counts.
 
     With ``on_duplicate="error"``, a second quote for an instrument and date fails the job.
+    With a sieve of the ``wanted`` instruments, the quotes of nearly all others are never shuffled.
     """
     if on_duplicate not in ("mean", "error"):
         raise ValueError(f"on_duplicate must be mean or error, not {on_duplicate!r}")
@@ -128,8 +140,9 @@ def daily_prices(quotes: DataFrame, *, on_duplicate: str = "mean") -> DataFrame:
         price = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(price)
     # An instrument's maturities share a month, so one bit per day counts the distinct ones.
     maturity_days = F.expr("bit_or(shiftleft(1L, dayofmonth(maturity)))")
+    valid = valid_quotes(quotes, "maturity", "mt_quote")
     return (
-        valid_quotes(quotes, "maturity", "mt_quote")
+        (wanted.sift(valid) if wanted else valid)
         .groupBy(*PRICE_KEY)
         .agg(
             price.alias("price"),
@@ -141,17 +154,21 @@ def daily_prices(quotes: DataFrame, *, on_duplicate: str = "mean") -> DataFrame:
     )
 
 
+def quoted_days(quotes: DataFrame) -> DataFrame:
+    """Per instrument and date with any quote, the daily ``price``: null if none has a value."""
+    is_dated = has_instrument() & F.col("price_date").isNotNull()
+    dated = select_where(quotes, is_dated, *PRICE_KEY, "mt_quote")
+    return dated.groupBy(*PRICE_KEY).agg(F.avg("mt_quote").alias("price"))
+
+
 def latest_prices(quotes: DataFrame) -> DataFrame:
     """Per instrument, its newest daily ``price`` and the date it was ``quoted_on``.
 
     ``last_date`` is the newest date of any of its quotes, with or without a value.
     """
-    is_dated = has_instrument() & F.col("price_date").isNotNull()
     priced_date = F.when(F.col("price").isNotNull(), F.col("price_date"))
     return (
-        select_where(quotes, is_dated, *PRICE_KEY, "mt_quote")
-        .groupBy(*PRICE_KEY)
-        .agg(F.avg("mt_quote").alias("price"))
+        quoted_days(quotes)
         .groupBy(*INSTRUMENT)
         .agg(
             F.max("price_date").alias("last_date"),

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from ingotrisk.session import materialize
 MAX_IN_TASK = 5000
 
 TILE = ("left_shard", "right_shard")
+SALT = "_salt"
 
 # Salts are hashed to tasks, so each stands for only a part of a task's fair share of the rows.
 _SALTS_PER_TASK = 4
@@ -65,21 +66,33 @@ def salted_lookup(
     entries of all other keys are not copied.
     """
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = [F.when(key_hash.isin(hashes), n) for n, hashes in _hot_keys(rows, key_hash).items()]
-    n_salts = F.coalesce(*hot, F.lit(1))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = salt_count(hot_keys(rows, key_hash, n_tasks), key_hash)
+    copies = each_salt(entries, n_salts).hint("merge")
+    return lookup(one_salt(rows, n_salts), copies, [*keys, SALT], how).drop(SALT)
+
+
+def salt_count(hot: Mapping[int, Sequence[int]], key_hash: Column) -> Column:
+    """The number of salts of a row's key, given the :func:`hot_keys`."""
+    return F.coalesce(*[F.when(key_hash.isin(*own), n) for n, own in hot.items()], F.lit(1))
+
+
+def one_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """Each row with one of the salts of its key."""
     ids = [name for name in rows.columns if name.endswith("_id")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), n_salts)
-    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = lookup(rows.withColumn("_salt", salt), copies.hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), n_salts))
+
 
+def each_salt(entries: DataFrame, n_salts: Column) -> DataFrame:
+    """Each entry once for every salt of its key."""
+    return entries.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+
+def hot_keys(rows: DataFrame, key_hash: Column, n_tasks: int) -> dict[int, list[int]]:
     """The hashes of the keys that need several salts, by that number rounded up to a power of 2.
 
     There are fewer such keys than salts in all, so their number does not grow with the rows.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(key_hash.alias("key_hash")).count()
     share = counts.agg(F.sum("count")).scalar() / (_SALTS_PER_TASK * n_tasks)
     needed = F.ceil(F.col("count") / F.greatest(share, F.lit(_MIN_ROWS_PER_SALT))).alias("needed")

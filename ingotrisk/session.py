@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -65,6 +68,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/ingotrisk-{uuid.uuid4().hex}"
 
 
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of the driver as a table of one partition, which needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

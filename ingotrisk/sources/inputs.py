@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.functions.instruments import INSTRUMENT
+from ingotrisk.operators.calendar import MAX_LITERAL_DATES, AnyCalendar, Calendar, calendar_of
 from ingotrisk.operators.cleaning import (
     ACTIVITY_TYPES,
     POSITION_TYPES,
@@ -23,6 +24,8 @@ from ingotrisk.operators.cleaning import (
 from ingotrisk.operators.holdings import level_holdings, net_holdings
 from ingotrisk.operators.prices import PriceHistory, daily_prices
 from ingotrisk.operators.relational import select_where
+from ingotrisk.operators.sieve import Sieve
+from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import DAILY_LEVELS, LOOKBACK_DAYS
 from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, read_records
 
@@ -56,9 +59,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it was landed."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_feed(
@@ -119,9 +127,13 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_quotes(spread(read_table(spark, data_dir, "raw_prices")))
 
 
-def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily prices of the landed quotes."""
-    return daily_prices(read_quotes(spark, data_dir))
+def read_prices(spark: SparkSession, data_dir: str, held: DataFrame | None = None) -> DataFrame:
+    """The daily prices of the landed quotes.
+
+    Given materialized holdings, nearly all instruments that are not ``held`` are left out.
+    """
+    wanted = None if held is None else Sieve.of(held, INSTRUMENT)
+    return daily_prices(read_quotes(spark, data_dir), wanted=wanted)
 
 
 @dataclass(frozen=True)
@@ -133,7 +145,7 @@ class LandedQuotes:
     """
 
     raw: DataFrame
-    calendar: Calendar
+    calendar: AnyCalendar
     spellings: Mapping[str, date] | None
 
     @classmethod
@@ -146,8 +158,10 @@ class LandedQuotes:
         spellings = dict(dated.take(max_spellings + 1))
         if len(spellings) > max_spellings:
             log.warning("Dates have over %d spellings, so no scan can skip any", max_spellings)
-            return cls(raw, Calendar.of(dated), None)
-        return cls(raw, Calendar(tuple(sorted(set(spellings.values())))), spellings)
+            return cls(raw, calendar_of(dated), None)
+        dates = tuple(sorted(set(spellings.values())))
+        are_few = len(dates) <= MAX_LITERAL_DATES
+        return cls(raw, Calendar(dates) if are_few else calendar_of(dated), spellings)
 
     def on(self, calendar: Calendar) -> DataFrame:
         """The cleaned quotes from the first to the last date of a calendar."""
@@ -160,7 +174,7 @@ class LandedQuotes:
         return prepare_quotes(spread(chosen))
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
+def read_calendar(spark: SparkSession, data_dir: str) -> AnyCalendar:
     """The dates of the landed quotes."""
     return LandedQuotes.read(spark, data_dir).calendar
 
@@ -170,6 +184,19 @@ def read_history(spark: SparkSession, data_dir: str) -> PriceHistory:
     return PriceHistory.from_quotes(read_quotes(spark, data_dir), read_calendar(spark, data_dir))
 
 
+def with_held_history(holdings: DataFrame, data_dir: str) -> tuple[DataFrame, PriceHistory]:
+    """The holdings, materialized, and a history with their instruments' prices and few others."""
+    spark = holdings.sparkSession
+
+    def sieve_holdings() -> tuple[DataFrame, Sieve]:
+        stored = materialize(holdings)
+        return stored, Sieve.of(stored, INSTRUMENT)
+
+    steps = sieve_holdings, lambda: read_calendar(spark, data_dir)
+    (stored, wanted), calendar = side_by_side(spark, *steps)
+    return stored, PriceHistory.from_quotes(read_quotes(spark, data_dir), calendar, wanted=wanted)
+
+
 def read_window(spark: SparkSession, data_dir: str, days: int = LOOKBACK_DAYS) -> PriceHistory:
     """The part of the history that lies within the lookback of the newest quote."""
     landed = LandedQuotes.read(spark, data_dir)

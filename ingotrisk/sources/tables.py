@@ -133,7 +133,7 @@ class StoredTable:
             stored = rows.withColumn(_SLOT, self._slot()).sortWithinPartitions(_SLOT)
             options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
         elif self.sort_by:
-            stored = rows.sortWithinPartitions(self.sort_by)
+            stored = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         writer = stored.write.options(**options)
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
         self.schema = stored.schema
@@ -169,18 +169,20 @@ class StoredTable:
 
     def _completed(self) -> Iterator[str]:
         """The folders of completed writes, newest first; older ones are looked at only if asked."""
-        files, pattern = self._hadoop(f"{self.path}/[0-9]*-*-*")
+        files, pattern = file_system(self.spark, f"{self.path}/[0-9]*-*-*")
         for status in reversed(files.globStatus(pattern) or []):
             if files.exists(status.getPath().suffix("/_SUCCESS")):
                 yield status.getPath().toString()
 
     def _size(self, folder: str) -> int:
-        files, path = self._hadoop(folder)
+        files, path = file_system(self.spark, folder)
         return files.getContentSummary(path).getLength()
 
-    def _hadoop(self, location: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def file_system(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system of a location, and the location as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _replaces_rows(changes: Sequence[str]) -> bool:

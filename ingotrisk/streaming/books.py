@@ -9,7 +9,7 @@ from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrume
 from ingotrisk.functions.series import differences
 from ingotrisk.jobs.stores import PositionStore, PriceStore
 from ingotrisk.operators import changes
-from ingotrisk.operators.calendar import Calendar, collect_dated
+from ingotrisk.operators.calendar import AnyCalendar, Calendar, collect_dated
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings
@@ -65,7 +65,7 @@ class PricingReadiness(FeedJob):
     """Track, per book and new date, how many of its instruments the quote feed has priced."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, book_holdings: DataFrame, landed: Calendar
+        self, spark: SparkSession, folder: str, book_holdings: DataFrame, landed: AnyCalendar
     ) -> None:
         super().__init__(spark, folder)
         self.landed = landed

@@ -1,11 +1,13 @@
 """What jobs read, shuffle and keep, and how they spread a hot key."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ingotrisk.models import quote_quality
+from ingotrisk.operators import parametric
 from ingotrisk.operators.attribution import trade_impact
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import prepare_quotes
@@ -18,33 +20,10 @@ from ingotrisk.sources.tables import StoredTable
 from tests import awkward
 from tests.building import frame, history_of, holdings_of, rows_of
 from tests.comparing import assert_same_table
+from tests.measuring import largest_task_share, measured, plain_session, rows_made
 from tests.watching import watch
 
 
-def plain_session(spark):
-    """A session that neither broadcasts nor splits skewed partitions by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
-
-
-def largest_task_share(table) -> float:
-    counts = [n for _, n in table.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
-
-
-def rows_made(table, operator: str) -> list[int]:
-    """How many rows each such operator gave in the plan of a table that has been collected."""
-    nodes, counts = [table._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName().startswith(operator):
-            counts.append(node.metrics().apply("numOutputRows").value())
-    return counts
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -107,7 +86,10 @@ def test_blocks_keep_groups_together_and_spread_a_hot_key(spark):
     assert placed["task"].value_counts(normalize=True).max() < 1 / 6
 
 
-@pytest.mark.parametrize("name", ["approx_historical_var", "var_analysis", "var_cube"])
+@pytest.mark.parametrize(
+    "name",
+    ["approx_historical_var", "var_analysis", "var_cube", "portfolio_volatility", "component_var"],
+)
 def test_revaluing_in_blocks_gives_what_a_broadcast_gives(spark, awkward_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -118,6 +100,17 @@ def test_revaluing_in_blocks_gives_what_a_broadcast_gives(spark, awkward_dir, na
     assert_same_table(in_blocks, QUERIES[name](spark, awkward_dir).toArrow())
 
 
+def test_parametric_var_ships_few_sums_a_book_when_nothing_may_be_broadcast(spark):
+    session, chance = plain_session(spark), random.Random(1)
+    prices = {f"metal {n}": [chance.uniform(9, 11) for _ in range(20)] for n in range(100)}
+    held = [(f"book {n}", metal, 1) for n in range(400) for metal in chance.sample([*prices], 30)]
+    inputs = holdings_of(session, held), history_of(session, prices), BOOK
+    volatilities = parametric.portfolio_volatility(parametric.holding_returns(*inputs), BOOK)
+    assert [row.status for row in volatilities.collect()] == ["ok"] * 400
+    # The second exchange from the top has the partial sums. A join by instrument gives 14 a book.
+    assert measured(volatilities, "Exchange", "shuffleRecordsWritten")[1] == 2 * 400
+
+
 def test_salting_copies_only_the_entries_of_hot_keys(spark):
     session = plain_session(spark)
     rows = session.range(0, 9000, 1, 2).selectExpr("id AS row_id", "if(id % 3 = 0, 0, id) AS k")
