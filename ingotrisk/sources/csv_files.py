@@ -3,14 +3,22 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ingotrisk.functions.parsing import DAY_FIRST
 from ingotrisk.operators.cleaning import normalize_headers
-from ingotrisk.operators.relational import select_where
-from ingotrisk.sources.deliveries import POSITION_HEADERS, PRICE_HEADERS, split_fields
+from ingotrisk.operators.relational import measured_lookup, select_where
+from ingotrisk.sources.byte_ranges import RANGE_BYTES, SplitFiles, split_files
+from ingotrisk.sources.deliveries import (
+    POSITION_HEADERS,
+    PRICE_HEADERS,
+    align_fields,
+    header_names,
+    layout,
+    split_fields,
+)
 from ingotrisk.sources.tables import StoredTable
 
 # Quotes are doubled rather than escaped, and padding is data.
@@ -24,18 +32,36 @@ CSV_OPTIONS = {
 EXPORT_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "lineSep": "\n"}
 
 
-def read_csv(
-    spark: SparkSession, path: str, headers: Mapping[str, str], *, multi_line: bool = False
+def format_options(file_format: str) -> Mapping[str, object]:
+    """The options with which tables of a format are written and read."""
+    return EXPORT_OPTIONS if file_format == "csv" else {}
+
+
+def read_files(
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    *,
+    pattern: str = "*",
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
+    """``deliveries.read_records`` for files on disk, with ``file_id, path, received_at``.
+
+    Each file has its own header and may hold quoted line breaks. A large one is read by a task for
+    every ``range_bytes``; see :func:`split_files`.
+    """
+    return _aligned(split_files(spark, path, pattern=pattern, range_bytes=range_bytes), headers)
+
+
+def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """The records of a CSV file, or a folder of files with one header, as text.
 
     The result has the shape of ``deliveries.read_records``, except that unlisted columns stay
-    columns. Large files are read in parallel unless ``multi_line`` allows quoted line breaks.
+    columns. Large files are read in parallel and in one pass, so no field may hold a line break.
     A file whose header differs from the others' fails the read rather than being scrambled.
     """
     reader = spark.read.options(
         **CSV_OPTIONS,
-        multiLine=multi_line,
         enforceSchema=False,
         columnPruning=False,
         columnNameOfCorruptRecord="rejected_record",
@@ -63,15 +89,33 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_position_csvs(spark: SparkSession, books: Iterable[tuple[str, str]]) -> DataFrame:
-    """The records of a few books, each given as its name and a file or folder."""
-    return union_books(
-        tag_book(read_csv(spark, path, POSITION_HEADERS, multi_line=True), book)
-        for book, path in books
-    )
+    """The records of a few books, each given as its name and a file or folder.
+
+    Unlisted columns become columns too, so that they can serve as levels, unless a name is taken.
+    """
+
+    def read_book(book: str, path: str) -> DataFrame:
+        split = split_files(spark, path)
+        records = tag_book(_aligned(split, POSITION_HEADERS), book).drop("path")
+        names = split.files.select(F.explode(header_names(F.col("header")))).distinct().dropna()
+        for name in sorted({name for [name] in names.collect()} - {"", *POSITION_HEADERS}):
+            if name.lower() not in map(str.lower, records.columns):
+                records = records.withColumn(name, _other_value(name))
+        return records
+
+    return union_books(read_book(book, path) for book, path in books)
+
+
+def read_book_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of the files ``<folder>/<book>/*.csv``, however many and however large."""
+    records = read_files(spark, folder, POSITION_HEADERS, pattern="*.csv", range_bytes=range_bytes)
+    # The path is a URI, in which a plus sign stands for itself.
+    book = F.replace(F.element_at(F.split("path", "/"), -2), F.lit("+"), F.lit("%2B"))
+    return records.withColumn("source_book", F.url_decode(book)).drop("path")
 
 
 def list_book_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<book>/*.csv`` as a delivery table, for when there are many books."""
+    """The files ``<folder>/<book>/*.csv`` as a delivery table, each whole in one row."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -110,3 +154,13 @@ def export_quotes(quotes: DataFrame, path: str, date_format: str = DAY_FIRST) ->
         *[F.to_date(name, date_format).alias(name) for name in dates],
         *values,
     )
+
+
+def _aligned(split: SplitFiles, headers: Mapping[str, str]) -> DataFrame:
+    about = split.files.drop("header").columns
+    layouts = split.files.select(*about, *layout(header_names(F.col("header")), headers))
+    return align_fields(measured_lookup(split.records, layouts, ["file_id"]), headers, about)
+
+
+def _other_value(name: str) -> Column:
+    return F.get(F.filter("other_columns", lambda column: column["name"] == name), 0)["value"]

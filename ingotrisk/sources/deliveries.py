@@ -5,7 +5,7 @@ them differently, and a reader per file does not scale to many thousands of book
 of built-in expressions reads any number of files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +55,6 @@ def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     A file is cut into pieces that are dealt out anew, so a huge one is not left to a single task.
     """
     about = files.drop("content").columns
-    header, fields = F.col("header"), F.col("fields")
-    places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in headers])
-    every_place = F.sequence(F.lit(0), F.size(header) - 1)
     starts = F.sequence(F.lit(2), F.size("records"), F.lit(_RECORDS_PER_PIECE))
     pieces = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PIECE))
     records = (
@@ -65,17 +62,33 @@ def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
             _with_header(files, with_records=True),
             F.size("records") > 1,
             *about,
-            header,
-            places.alias("places"),
-            F.array_except(every_place, places).alias("other_places"),
+            *layout(F.col("header"), headers),
             pieces.alias("pieces"),
         )
         .select("*", F.posexplode("pieces").alias("piece_no", "piece"))
         .drop("pieces")
         .repartition(*about, "piece_no")
         .withColumn("record", F.explode("piece"))
-        .withColumn("fields", split_fields(F.col("record")))
     )
+    return align_fields(records, headers, about)
+
+
+def header_names(record: Column) -> Column:
+    """The names in a header record, without quotes and padding."""
+    return F.transform(split_fields(record), lambda field: strip(_value(field)))
+
+
+def layout(names: Column, headers: Mapping[str, str]) -> list[Column]:
+    """A file's ``header`` names, the ``places`` of the listed ones, and the ``other_places``."""
+    places = F.array(*[F.array_position(names, name).cast("int") - 1 for name in headers])
+    other_places = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), places)
+    return [names.alias("header"), places.alias("places"), other_places.alias("other_places")]
+
+
+def align_fields(records: DataFrame, headers: Mapping[str, str], about: Sequence[str]) -> DataFrame:
+    """Turn rows with a ``record`` and its file's :func:`layout` into :func:`read_records`."""
+    header, fields = F.col("header"), F.col("fields")
+    records = records.withColumn("fields", split_fields(F.col("record")))
 
     def other_column(place: Column) -> Column:
         return F.struct(header[place].alias("name"), _value(F.get(fields, place)).alias("value"))
@@ -130,7 +143,7 @@ def _with_header(files: DataFrame, *, with_records: bool) -> DataFrame:
     records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
     first = F.nullif(F.regexp_extract("text", _RECORD, 0), F.lit(""))
     about = files.drop("content").columns
-    header = F.transform(split_fields(first), lambda field: strip(_value(field)))
+    header = header_names(first)
     texts = select_where(files, content != "", *about, text.otherwise(content).alias("text"))
     wanted = [header.alias("header"), *([records.alias("records")] if with_records else [])]
     return select_where(texts, F.lit(True), *about, *wanted)
