@@ -4,18 +4,24 @@ import sys
 
 from pyspark import cloudpickle
 
+from ingotrisk.jobs.database import RiskDatabase
+from ingotrisk.jobs.marks import MarkingStore
 from ingotrisk.jobs.report import read_report, run_var_report
 from ingotrisk.operators.analysis import checked_var, value_at_risk
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.session import build_session
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, TOTAL, VarSettings
+from ingotrisk.sources.quote_store import QuoteStore
 
 __all__ = [
     "HISTORICAL",
     "PARAMETRIC",
     "TOTAL",
+    "MarkingStore",
     "PriceHistory",
+    "QuoteStore",
+    "RiskDatabase",
     "VarSettings",
     "build_session",
     "checked_var",

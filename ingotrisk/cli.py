@@ -8,12 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingotrisk.jobs.report import run_var_report
+from ingotrisk.jobs.database import RiskDatabase
 from ingotrisk.plans.catalog import QUERIES
 from ingotrisk.session import build_session
 from ingotrisk.settings import DAILY_LEVELS, HISTORICAL, PARAMETRIC, VarSettings
 from ingotrisk.sources import csv_files
-from ingotrisk.sources.deliveries import POSITION_HEADERS, read_records
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,11 +43,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         as_of=options.as_of,
     )
     if options.books:
-        positions = read_records(csv_files.list_book_files(spark, options.books), POSITION_HEADERS)
+        positions = csv_files.read_book_folder(spark, options.books)
     else:
         positions = csv_files.read_position_csvs(spark, options.book)
     prices = csv_files.read_price_csv(spark, options.prices)
-    report = run_var_report(positions, prices, options.output, settings, options.format)
+    database = RiskDatabase(spark, options.output, options.database, report_format=options.format)
+    report = database.run(positions, prices, settings)
     return report.orderBy("section", "member").select("title", "member", "var_text", "status")
 
 
@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     books.add_argument("--books", metavar="FOLDER", help="a folder of <book>/*.csv")
     report.add_argument("--prices", required=True, help="the price file, or a folder of them")
     report.add_argument("--output", required=True, help="folder for the raw tables and the report")
+    report.add_argument("--database", help="the catalog database that names the published tables")
     report.add_argument("--method", choices=[HISTORICAL, PARAMETRIC], default=default.method)
     report.add_argument("--levels", nargs="+", default=DAILY_LEVELS, help="Total, or columns")
     report.add_argument("--confidence", type=float, default=default.confidence)

@@ -1,19 +1,44 @@
 """Land delivered records as raw tables, and sort landed rows into accepted and quarantined."""
 
 import logging
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.operators import validation
-from ingotrisk.operators.cleaning import audit_rows, prepare_positions
+from ingotrisk.operators.cleaning import (
+    POSITION_TYPES,
+    QUOTE_TYPES,
+    audit_rows,
+    prepare_positions,
+    prepare_quotes,
+)
 from ingotrisk.operators.relational import select_where
-from ingotrisk.session import side_by_side
-from ingotrisk.sources.csv_files import union_books
+from ingotrisk.session import local_table, side_by_side
 from ingotrisk.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+# A number that a load measures: what is counted, and in which column if not in whole records.
+Measure = tuple[str, str | None]
+REJECTED, LANDED, USABLE = ("rejected", None), ("landed", None), ("usable", None)
+
+
+class _Cleaning(NamedTuple):
+    prepare: Callable[[DataFrame], DataFrame]
+    types: Mapping[str, str]
+    is_usable: str
+
+
+_CLEANINGS = {
+    "raw_positions": _Cleaning(prepare_positions, POSITION_TYPES, "usable"),
+    "raw_prices": _Cleaning(prepare_quotes, QUOTE_TYPES, "valid"),
+}
+
 
 class RawTable:
     """The last delivery's records, written in one pass to an accepted and a rejected partition."""
@@ -22,10 +47,33 @@ class RawTable:
         self.name = name
         self.table = StoredTable(spark, f"{folder}/{name}", partition_by="outcome")
 
-    def land(self, records: DataFrame) -> None:
-        """Replace the table by a delivery's records."""
-        outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("rejected")
-        self.table.replace(records.withColumn("outcome", outcome))
+    def land(self, records: DataFrame, *, profile: bool = False) -> dict[Measure, int]:
+        """Replace the table by some records, and return how many were rejected and landed.
+
+        With ``profile``, landed records are also cleaned on their way, to count the usable ones
+        and each column's ``missing`` and ``unreadable`` values. They are still landed as they came.
+
+        The tasks that write do the counting, so it costs no job and no read. Each of them reports
+        once, however often it is tried.
+        """
+        if "rejected_record" not in records.columns:
+            records = records.withColumn("rejected_record", F.lit(None).cast("string"))
+        fits = F.col("rejected_record").isNull()
+        rows = records.withColumn("outcome", F.when(fits, "accepted").otherwise("rejected"))
+        conditions = {REJECTED: ~fits, LANDED: fits}
+        if profile:
+            prepare, types, is_usable = _CLEANINGS[self.name]
+            rows = prepare(rows.withColumn("_raw", F.struct("*")))
+            conditions[USABLE] = fits & F.col(is_usable)
+            for name in types:
+                is_missing = F.col("_raw")[name].isNull()
+                conditions["missing", name] = fits & is_missing
+                conditions["unreadable", name] = fits & ~is_missing & F.col(name).isNull()
+        counts, seen = [F.count_if(one) for one in conditions.values()], Observation()
+        rows = rows.observe(seen, *[count.alias(f"n_{at}") for at, count in enumerate(counts)])
+        self.table.replace(rows.select("_raw.*") if profile else rows)
+        found = seen.get
+        return {measure: found[f"n_{at}"] for at, measure in enumerate(conditions)}
 
     def read(self) -> DataFrame:
         """The records that fit their header."""
@@ -45,14 +93,26 @@ class Landing:
         self.positions = RawTable(spark, folder, "raw_positions")
         self.prices = RawTable(spark, folder, "raw_prices")
         self.row_counts = StoredTable(spark, f"{folder}/row_counts")
+        self.load_profile = StoredTable(spark, f"{folder}/load_profile")
 
-    def land(self, position_records: DataFrame, price_records: DataFrame) -> None:
-        """Replace both raw tables."""
-        side_by_side(
+    def land(
+        self, position_records: DataFrame, price_records: DataFrame, *, profile: bool = False
+    ) -> dict[str, dict[Measure, int]]:
+        """Replace both raw tables, and return by their names what :meth:`RawTable.land` counts."""
+        counts = side_by_side(
             self.spark,
-            lambda: self.positions.land(position_records),
-            lambda: self.prices.land(price_records),
+            lambda: self.positions.land(position_records, profile=profile),
+            lambda: self.prices.land(price_records, profile=profile),
         )
+        return dict(zip((self.positions.name, self.prices.name), counts))
+
+    def land_and_profile(self, position_records: DataFrame, price_records: DataFrame) -> DataFrame:
+        """Land with a profile, and keep and return that as ``load_profile``, a row a count."""
+        loads = self.land(position_records, price_records, profile=True)
+        rows = [(name, *measure, n) for name, own in loads.items() for measure, n in own.items()]
+        schema = "table_name string, measure string, column_name string, n bigint"
+        self.load_profile.replace(local_table(self.spark, schema, rows))
+        return self.load_profile.read()
 
     def audit(self) -> DataFrame:
         """Per raw table, the stored numbers of rejected, landed, cleaned and usable rows."""
@@ -62,35 +122,43 @@ class Landing:
         n_rejected = F.when(is_positions, of_positions).otherwise(of_prices)
         return counts.select("table_name", n_rejected.alias("n_rejected"), *counts.columns[1:])
 
-    def receipts(self) -> DataFrame:
-        """Per raw table and file with any record, how many were landed and how many rejected."""
-        records = union_books(
-            raw.table.read().select(F.lit(raw.name).alias("table_name"), "file_id", "outcome")
-            for raw in (self.positions, self.prices)
-        )
-        return records.groupBy("table_name", "file_id").agg(
-            F.count_if(F.col("outcome") == "accepted").alias("n_landed"),
-            F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
-        )
-
-    def report_row_counts(self, n_cleaned_quotes: int) -> None:
-        """Store and log each table's rejected, landed and cleaned rows, reading no column."""
-
-        def row(raw: RawTable, n_cleaned: Column) -> DataFrame:
-            landed = raw.read().agg(F.count("*").alias("n_landed"))
-            return landed.select(
-                F.lit(raw.name).alias("table_name"),
-                _count(raw.rejected()).alias("n_rejected"),
-                "n_landed",
-                n_cleaned.alias("n_cleaned"),
-            )
-
-        positions = row(self.positions, _count(prepare_positions(self.positions.read())))
-        self.row_counts.replace(positions.unionByName(row(self.prices, F.lit(n_cleaned_quotes))))
-        for counts in self.row_counts.read().collect():
+    def report_row_counts(
+        self, loads: Mapping[str, Mapping[Measure, int]], n_cleaned: Mapping[str, int]
+    ) -> None:
+        """Store and log each table's rejected, landed and cleaned rows, which are known by now."""
+        rows = [(name, own[REJECTED], own[LANDED], n_cleaned[name]) for name, own in loads.items()]
+        schema = "table_name string, n_rejected bigint, n_landed bigint, n_cleaned bigint"
+        self.row_counts.replace(local_table(self.spark, schema, rows))
+        for counts in rows:
             log.info("%s: %d records rejected, %d landed, %d cleaned", *counts)
 
 
+def count_while_read(rows: DataFrame, expected: int) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives their number once a job has read them.
+
+    Ahead of a shuffle, a repeated stage is counted twice and an empty one may not report. So the
+    rows are counted by a job of their own if the number is not the ``expected`` one.
+    """
+    seen = Observation()
+
+    def count() -> int:
+        # Asking for an observation whose stage adaptive execution has pruned is an error.
+        with suppress(Py4JJavaError):
+            if seen.get["n"] == expected:
+                return expected
+        return rows.count()
+
+    return rows.observe(seen, F.count("*").alias("n")), count
+
+
+def receipts(landed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per file with any record, how many were landed and how many rejected."""
+    fits = F.col("fits")
+    records = landed.select("file_id", F.lit(True)).union(rejected.select("file_id", F.lit(False)))
+    counts = F.count_if(fits).alias("n_landed"), F.count_if(~fits).alias("n_rejected")
+    return records.toDF("file_id", "fits").groupBy("file_id").agg(*counts)
+
+
 def validate_positions(raw: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:
     """Store the accepted and the quarantined positions, and return one row per problem found."""
     accepted, quarantined = _sort_out(validation.screen_positions(raw), f"{folder}/positions")

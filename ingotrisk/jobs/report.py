@@ -4,22 +4,21 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingotrisk.jobs.landing import Landing
+from ingotrisk.jobs.landing import LANDED, Landing, count_while_read
 from ingotrisk.operators.analysis import checked_var, label_report
 from ingotrisk.operators.calendar import Calendar
-from ingotrisk.operators.cleaning import prepare_lots, prepare_positions, prepare_quotes
-from ingotrisk.operators.coverage import missing_price_days
+from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
 from ingotrisk.operators.historical import historical_var
-from ingotrisk.operators.holdings import PORTFOLIO, unknown_levels
+from ingotrisk.operators.holdings import PORTFOLIO
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import narrow, revalue
 from ingotrisk.session import materialize, side_by_side
-from ingotrisk.settings import CONFIDENCE, HISTORICAL, LOOKBACK_DAYS, VarSettings
-from ingotrisk.sources.csv_files import EXPORT_OPTIONS, union_books
+from ingotrisk.settings import CONFIDENCE, LOOKBACK_DAYS, VarSettings
+from ingotrisk.sources.csv_files import format_options
 from ingotrisk.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -37,26 +36,29 @@ def run_var_report(
 ) -> DataFrame:
     """Land both deliveries, clean them, measure VaR, and publish and return the report.
 
-    The numbers of rejected, landed and cleaned rows are logged, and kept as ``row_counts``.
+    The numbers of rejected, landed and cleaned rows are logged, and kept as ``row_counts``. They
+    are observed while the rows are written and cleaned, so no table is read for their sake.
     Every table is replaced as a whole, so after a stop the job is simply run again.
     """
     spark = position_records.sparkSession
     landing = Landing(spark, output_dir)
-    landing.land(position_records, price_records)
-    positions = prepare_lots(landing.positions.read(), settings.levels)
+    loads = landing.land(position_records, price_records)
+    landed, n_read = count_while_read(landing.positions.read(), loads["raw_positions"][LANDED])
+    positions = prepare_lots(landed, settings.levels)
     run = checked_var(positions, prepare_quotes(landing.prices.read()), settings)
     report = label_report(run.results).withColumn("n_outliers", F.lit(run.n_outliers).cast("long"))
+    n_cleaned = {"raw_positions": n_read(), "raw_prices": run.n_quotes}
     published, _ = side_by_side(
         spark,
         lambda: publish_report(report, output_dir, report_format),
-        lambda: landing.report_row_counts(run.n_quotes),
+        lambda: landing.report_row_counts(loads, n_cleaned),
     )
     return published
 
 
 def publish_report(report: DataFrame, output_dir: str, report_format: str = "parquet") -> DataFrame:
     """Replace the report, one folder per section, as Parquet or CSV, and read it back."""
-    table = _report_table(report.sparkSession, output_dir, report_format)
+    table = report_table(report.sparkSession, output_dir, report_format)
     table.replace(report)
     log.info("Published the VaR report to %s", table.current_folders()[0])
     return table.read()
@@ -64,49 +66,12 @@ def publish_report(report: DataFrame, output_dir: str, report_format: str = "par
 
 def read_report(spark: SparkSession, output_dir: str, report_format: str = "parquet") -> DataFrame:
     """The report last published to a folder. No section of an earlier one is part of it."""
-    table = _report_table(spark, output_dir, report_format)
+    table = report_table(spark, output_dir, report_format)
     columns = [f"{name} {_REPORT_NUMBERS.get(name, 'string')}" for name in table.read().columns]
     table.schema = StructType.fromDDL(", ".join(columns))
     return table.read()
 
 
-def write_run_log(
-    raw_positions: DataFrame, raw_prices: DataFrame, output_dir: str, settings: VarSettings
-) -> DataFrame:
-    """Run historical VaR, and keep and return all that the run has to say, as ``var_run_log``.
-
-    Its events are ``positions_cleaned``, ``prices_cleaned`` and ``outliers`` with their counts,
-    each ``unknown_level``, each portfolio's ``skipped_day`` with its unpriced positions, and each
-    portfolio's status with its ``var`` and its number of P&L values. Counts are in ``n``.
-    """
-    if settings.method != HISTORICAL:
-        raise ValueError("only historical VaR skips days and has a run log")
-    spark, positions = raw_positions.sparkSession, prepare_lots(raw_positions, settings.levels)
-    run = checked_var(positions, prepare_quotes(raw_prices), settings)
-    history = run.history.until(settings.as_of) if settings.as_of else run.history
-    skipped = missing_price_days(run.holdings, history.lookback(settings.lookback_days), PORTFOLIO)
-
-    def event(name: str, n: Column | int | None = None, level: str | None = None) -> Column:
-        fields = F.struct(F.lit(name), F.lit(level), F.lit(n))
-        return fields.cast("struct<event: string, level: string, n: bigint>")
-
-    general = [
-        event("positions_cleaned", F.count("*")),
-        event("prices_cleaned", run.n_quotes),
-        event("outliers", run.n_outliers),
-        *(event("unknown_level", level=one) for one in unknown_levels(positions, settings.levels)),
-    ]
-    counted = prepare_positions(raw_positions).agg(F.array(*general).alias("events"))
-    parts = [
-        counted.select(F.inline("events")),
-        skipped.withColumn("event", F.lit("skipped_day")).withColumnRenamed("n_missing", "n"),
-        run.results.withColumnsRenamed({"status": "event", "n_obs": "n"}),
-    ]
-    table = StoredTable(spark, f"{output_dir}/var_run_log")
-    table.replace(union_books(parts).select("event", *PORTFOLIO, "price_date", "n", "var"))
-    return table.read()
-
-
 def report_request_problems(problems: DataFrame, output_dir: str) -> None:
     """Keep every problem with a request in the table ``request_problems``, and warn of each."""
     table = StoredTable(problems.sparkSession, f"{output_dir}/request_problems")
@@ -144,11 +109,12 @@ def backfill_var_history(
     return table.read()
 
 
-def _report_table(spark: SparkSession, output_dir: str, report_format: str) -> StoredTable:
+def report_table(spark: SparkSession, output_dir: str, report_format: str) -> StoredTable:
+    """All versions of the report in a folder."""
     return StoredTable(
         spark,
         f"{output_dir}/var_report",
         partition_by="section",
         file_format=report_format,
-        options=EXPORT_OPTIONS if report_format == "csv" else {},
+        options=format_options(report_format),
     )
