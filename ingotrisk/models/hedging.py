@@ -1,162 +1,210 @@
-"""Hedge trades in liquid contracts that cut a portfolio's historical VaR."""
+"""Hedge trades in liquid contracts that cut a portfolio's historical VaR.
 
-from collections.abc import Sequence
+VaR has many local minima, so the search is greedy: it makes the best trial trade again and again,
+and ends when none gains enough. That may take hundreds of trades, too many for a Spark job each.
+So each pass tries all contracts, in tiles, and one task then trades among the most promising for
+as long as that gains. A portfolio is finished only by a pass that finds nothing in any contract.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingotrisk.functions.instruments import (
-    INSTRUMENT,
-    contract_month_number,
-    instrument_label,
-    month_number,
-)
+from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
 from ingotrisk.functions.rolling import tail_losses
+from ingotrisk.functions.series import tail_loss
 from ingotrisk.functions.units import CENT
-from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import best_per_key, compare_in_tiles, lookup, tiles
+from ingotrisk.operators.relational import compare_in_tiles, lookup, tiles
 from ingotrisk.operators.valuation import calendar_values, for_reuse, skip_unpriced
-from ingotrisk.session import materialize, materialize_all
+from ingotrisk.session import snapshot
 from ingotrisk.settings import CONFIDENCE
 
-_TRADE = "instrument string, hedge_tonnes double, var_before double, var_after double"
-_TILE_SIZE = 64
+log = logging.getLogger(__name__)
 
-# Sizes are first tried in this many geometric steps from one tonne to the limit, on either side,
-# and then on ever finer even grids around the best.
-_COARSE_STEPS, _FINE_STEPS, _REFINEMENTS = 32, 8, 3
+_TRADE = "instrument string, hedge_tonnes double, var_before double, var_after double, part double"
 
 
-@dataclass(frozen=True)
-class Liquidity:
-    """What makes a contract fit to trade in, judged from the prices and the firm's own holdings.
+@dataclass(frozen=True, kw_only=True)
+class HedgeRules:
+    """What may be traded, and what is worth trading.
 
-    It has not expired, is priced on the newest date and on ``min_priced_share`` of all dates, and
-    has ``min_positions``. A trade may be ``max_participation`` of the firm's gross tonnes in it.
+    A portfolio's trades in a contract net to at most ``participation`` of its daily volume. Trials
+    buy or sell that limit, halved up to ``n_halvings`` times. A trade has to gain more than
+    ``min_gain`` dollars plus ``min_gain_share`` of the unhedged VaR. A task works on
+    ``contracts_at_once``, which bears on the number of passes but limits no search.
     """
 
-    min_priced_share: float = 0.9
-    min_positions: int = 20
-    max_participation: float = 0.25
+    participation: float = 0.2
+    n_halvings: int = 10
+    min_gain: float = CENT / 2
+    min_gain_share: float = 0.0009
+    confidence: float = CONFIDENCE
+    contracts_at_once: int = 128
+
+    def __post_init__(self) -> None:
+        if self.min_gain <= 0 or self.min_gain_share < 0:
+            raise ValueError("min_gain must be positive and min_gain_share at least 0")
 
 
 def minimum_risk_hedge(
     holdings: DataFrame,
     history: PriceHistory,
+    depth: DataFrame,
     keys: Sequence[str],
-    n_trades: int = 5,
-    confidence: float = CONFIDENCE,
-    liquidity: Liquidity = Liquidity(),
+    rules: HedgeRules = HedgeRules(),
 ) -> DataFrame:
-    """Per portfolio and ``trade_no``: the contract, the whole tonnes to buy, and VaR around it.
+    """Per portfolio and ``trade_no``: the contract, the signed tonnes, and VaR around the trade.
 
-    Up to ``n_trades`` are chosen one after another. Each time, every liquid contract of any metal
-    is sized to the lowest historical VaR, and the best one is taken if it gains more than a cent.
-    VaR has many local minima, so this is a good hedge rather than a proven optimum. A contract
-    must be priced on all the portfolio's dates, so no trade lowers VaR by hiding a bad day.
+    ``depth`` has each instrument's ``daily_volume``. A contract may be of any metal, held or not.
+    It has to be priced on the newest date and on all the portfolio's dates, so no trade lowers VaR
+    by hiding a bad day. A negative VaR counts as zero.
 
-    Trades have the ``status`` ``ok``. A portfolio without any has one row, numbered 0, that says
-    ``no_data`` if it has no VaR and ``no_gain`` otherwise.
+    ``status`` says why the search ended: ``hedged`` with under a cent left, ``no_further_gain``,
+    or ``no_data`` without a VaR. A portfolio without trades has one row, numbered 0.
     """
-
-    def best_in_tile(portfolios: pd.DataFrame, contracts: pd.DataFrame) -> pd.DataFrame:
-        contracts = contracts.sort_values("instrument")
-        states = zip(portfolios["values"], portfolios["traded"])
-        trades = pd.DataFrame([_best_trade(*state, contracts, confidence) for state in states])
-        return trades.join(portfolios[[*keys, "traded"]])
-
     holdings, history = for_reuse(holdings, history)
-    contracts, unhedged = materialize_all(
-        _liquid_contracts(holdings, history, liquidity), calendar_values(holdings, history, keys)
+    contracts = snapshot(_contracts(history, depth, rules))
+    values = calendar_values(holdings, history, keys).withColumn("all_values", F.col("values"))
+    loss = tail_loss(F.col("pnl"), rules.confidence)
+    searching = skip_unpriced(values, history.calendar).select(
+        *keys,
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("all_values").alias("values"),
+        F.when(loss < 0, 0.0).otherwise(loss).alias("unhedged"),
+        F.array().cast(f"array<struct<{_TRADE}>>").alias("trades"),
     )
-    # Series of one length lie on one calendar, so on that key all contracts meet all portfolios.
-    contracts = contracts.withColumns({"n_dates": F.size("prices"), "name": F.col("instrument")})
-    portfolios = unhedged.select(*keys, "values", F.array().cast("array<string>").alias("traded"))
-    schema = f"{holdings.select(*keys).schema.toDDL()}, {_TRADE}"
-    schema, trades = f"{schema}, values array<double>, traded array<string>", []
-    for trade_no in range(1, n_trades + 1):
-        portfolios = portfolios.withColumns(
-            {"n_dates": F.size("values"), "name": F.struct(*keys).cast("string")}
+    searching = snapshot(searching)
+    finished = [searching.where(F.col("unhedged").isNull())]
+    searching = searching.where(F.col("unhedged").isNotNull())
+    while not (offers := snapshot(_offers(searching, contracts, rules))).isEmpty():
+        finished.append(searching.join(offers, "row_id", "left_anti"))
+        searching = snapshot(_trade(searching, offers, rules))
+    log.info("The search for hedges took %d passes over all contracts", len(finished))
+    return _trade_rows(reduce(DataFrame.unionByName, finished, searching), keys)
+
+
+def _contracts(history: PriceHistory, depth: DataFrame, rules: HedgeRules) -> DataFrame:
+    is_liquid = (F.col("daily_volume") > 0) & ~F.isnan(F.try_element_at("prices", F.lit(-1)))
+    return (
+        lookup(history.series(), depth, INSTRUMENT, "inner")
+        .where(is_liquid)
+        .select(
+            instrument_label().alias("instrument"),
+            "prices",
+            (rules.participation * F.col("daily_volume")).alias("limit"),
         )
-        sides = tiles(portfolios, contracts, ["n_dates"], "name", _TILE_SIZE)
-        offers = compare_in_tiles(sides, ["n_dates"], best_in_tile, schema)
-        offers = offers.withColumn("gain", F.col("var_before") - F.col("var_after"))
-        best = best_per_key(offers.where(F.col("gain") > CENT), keys, ["gain", "instrument"])
-        best = materialize(best)
-        if best.isEmpty():
-            break
-        trades.append(best.withColumns({"trade_no": F.lit(trade_no), "status": F.lit("ok")}))
-        traded = F.array_append("traded", F.col("instrument")).alias("traded")
-        portfolios = best.select(*keys, "values", traded)
-
-    left_alone = lookup(unhedged, trades[0], keys, "left_anti") if trades else unhedged
-    without_trade = historical_var(skip_unpriced(left_alone, history.calendar), keys, confidence)
-    without_trade = without_trade.select(
-        *keys,
-        F.lit(0).alias("trade_no"),
-        F.lit(None).cast("string").alias("instrument"),
-        F.lit(0.0).alias("hedge_tonnes"),
-        F.col("var").alias("var_before"),
-        F.col("var").alias("var_after"),
-        F.when(F.col("var").isNull(), "no_data").otherwise("no_gain").alias("status"),
     )
-    trades = [trade.select(*without_trade.columns) for trade in trades]
-    return reduce(DataFrame.unionByName, trades, without_trade)
 
 
-def _liquid_contracts(holdings: DataFrame, history: PriceHistory, rules: Liquidity) -> DataFrame:
-    interest = holdings.groupBy(*INSTRUMENT).agg(
-        F.sum("n_positions").alias("n_positions"), F.sum("gross_volume").alias("gross_volume")
-    )
-    n_priced = F.size(F.array_remove("prices", np.nan))
-    is_liquid = (
-        (contract_month_number() > month_number(history.calendar.end))
-        & ~F.isnan(F.element_at("prices", -1))
-        & (n_priced >= rules.min_priced_share * F.size("prices"))
-        & (F.col("n_positions") >= rules.min_positions)
+def _offers(portfolios: DataFrame, contracts: DataFrame, rules: HedgeRules) -> DataFrame:
+    """For each portfolio that can still gain, the ``contracts`` in which it gains most."""
+
+    def try_tile(some: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for portfolio in some.to_dict("records"):
+            search = _Search(portfolio, among, rules)
+            outcomes = search.trials().min(axis=1)
+            offers = pd.DataFrame({"instrument": search.names, "outcome": outcomes})
+            found.append(offers[outcomes < search.bar()].assign(row_id=portfolio["row_id"]))
+        return pd.concat(found)
+
+    # Series of one length lie on one calendar, so on that key all contracts meet all portfolios.
+    sides = (
+        portfolios.withColumn("n_dates", F.size("values")),
+        contracts.withColumns({"n_dates": F.size("prices"), "row_id": F.col("instrument")}),
     )
-    max_tonnes = F.floor(rules.max_participation * F.col("gross_volume")).cast("double")
+    sides = tiles(*sides, ["n_dates"], "row_id", rules.contracts_at_once)
+    schema = "instrument string, row_id long, outcome double"
+    rank = F.row_number().over(Window.partitionBy("row_id").orderBy("outcome", "instrument"))
     return (
-        lookup(interest, history.series(), INSTRUMENT, "inner")
-        .where(is_liquid)
-        .withColumns({"instrument": instrument_label(), "max_tonnes": max_tonnes})
-        .select("instrument", "prices", "max_tonnes")
+        compare_in_tiles(sides, ["n_dates"], try_tile, schema)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= rules.contracts_at_once)
+        .join(contracts, "instrument")
+        .groupBy("row_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*contracts.columns))).alias("contracts"))
+    )
+
+
+def _trade(portfolios: DataFrame, offers: DataFrame, rules: HedgeRules) -> DataFrame:
+    """The portfolios that have offers, after all the trades among those that gain enough."""
+
+    def trade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for portfolio in batch.to_dict("records"):
+                search = _Search(portfolio, pd.DataFrame(list(portfolio.pop("contracts"))), rules)
+                search.exhaust()
+                yield pd.DataFrame([portfolio | {"values": search.values, "trades": search.trades}])
+
+    n_tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offered = portfolios.join(offers, "row_id").repartition(n_tasks, F.xxhash64("row_id"))
+    return offered.mapInPandas(trade, portfolios.schema)
+
+
+def _trade_rows(portfolios: DataFrame, keys: Sequence[str]) -> DataFrame:
+    unhedged = F.col("unhedged")
+    left = F.coalesce(F.array_min("trades.var_after"), unhedged)
+    status = F.when(left.isNull(), "no_data").when(left < CENT, "hedged")
+    return portfolios.select(
+        *keys,
+        unhedged,
+        status.otherwise("no_further_gain").alias("status"),
+        F.posexplode_outer("trades").alias("place", "trade"),
+    ).select(
+        *keys,
+        F.zeroifnull(F.col("place") + 1).alias("trade_no"),
+        "trade.instrument",
+        "trade.hedge_tonnes",
+        *[F.coalesce(f"trade.{n}", unhedged).alias(n) for n in ("var_before", "var_after")],
+        "status",
     )
 
 
-def _best_trade(
-    values: np.ndarray, traded: np.ndarray, contracts: pd.DataFrame, confidence: float
-) -> dict:
-    """Size all contracts at once and take the best. One that cannot serve is sized to nothing."""
-    kept, prices = ~np.isnan(values), np.stack(contracts["prices"])
-    pnl, moves = np.diff(values[kept]), np.diff(prices[:, kept])
-    if len(pnl) == 0:
-        pnl, moves = np.zeros(1), np.zeros((len(contracts), 1))
-    can_serve = ~np.isnan(moves).any(axis=1) & ~contracts["instrument"].isin(traded)
-    limits, moves = np.where(can_serve, contracts["max_tonnes"], 0)[:, None], np.nan_to_num(moves)
-
-    def best_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.clip(np.round(sizes), -limits, limits)
-        outcomes = tail_losses(pnl + sizes[..., None] * moves[:, None], confidence)
-        return np.take_along_axis(sizes, outcomes.argmin(1, keepdims=True), 1), outcomes.min(1)
-
-    growth = np.maximum(limits, 1) ** (1 / _COARSE_STEPS)
-    ladder = growth ** np.arange(_COARSE_STEPS + 1)
-    tonnes, outcomes = best_of(np.hstack([0 * limits, ladder, -ladder]))
-    step = np.abs(tonnes) * (growth - 1)
-    for _ in range(_REFINEMENTS):
-        step /= _FINE_STEPS
-        tonnes, outcomes = best_of(tonnes + step * np.arange(-_FINE_STEPS, _FINE_STEPS + 1))
-    best = outcomes.argmin()
-    return {
-        "instrument": contracts["instrument"].iloc[best],
-        "hedge_tonnes": tonnes[best, 0],
-        "var_before": float(tail_losses(pnl, confidence)),
-        "var_after": outcomes[best],
-        "values": values + tonnes[best] * prices[best],
-    }
+class _Search:
+    """One portfolio's trials in some contracts. As parts of a limit, sizes add up exactly."""
+
+    def __init__(self, portfolio: dict, contracts: pd.DataFrame, rules: HedgeRules) -> None:
+        self.rules, self.unhedged = rules, portfolio["unhedged"]
+        self.values, self.trades = np.array(portfolio["values"]), list(portfolio["trades"])
+        self.kept, prices = ~np.isnan(self.values), np.stack(contracts["prices"])
+        can_serve = ~np.isnan(prices[:, self.kept]).any(axis=1)
+        self.names = contracts["instrument"].to_numpy()[can_serve]
+        self.prices, self.limits = prices[can_serve], contracts["limit"].to_numpy()[can_serve]
+        halves = 0.5 ** np.arange(rules.n_halvings, -1, -1)
+        self.parts = np.column_stack([halves, -halves]).ravel()
+        tonnes = np.outer(self.limits, self.parts)
+        self.moves = tonnes[..., None] * np.diff(self.prices[:, self.kept])[:, None]
+        self.used = np.zeros(len(self.names))
+        for trade in self.trades:
+            self.used[self.names == trade["instrument"]] += trade["part"]
+
+    def var(self) -> float:
+        return self.trades[-1]["var_after"] if self.trades else self.unhedged
+
+    def bar(self) -> float:
+        """The VaR that the next trade has to get below."""
+        return self.var() - self.rules.min_gain - self.rules.min_gain_share * self.unhedged
+
+    def trials(self) -> np.ndarray:
+        """The VaR after each trial, by contract and size; infinite where the limit forbids it."""
+        losses = tail_losses(np.diff(self.values[self.kept]) + self.moves, self.rules.confidence)
+        is_permitted = np.abs(self.used[:, None] + self.parts) <= 1
+        return np.where(is_permitted, np.maximum(losses, 0), np.inf)
+
+    def exhaust(self) -> None:
+        """Make the best trial for as long as it gains enough; the smallest, if several are best."""
+        while (outcomes := self.trials()).min() < self.bar():
+            contract, size = np.unravel_index(outcomes.argmin(), outcomes.shape)
+            part, name = self.parts[size], self.names[contract]
+            tonnes = part * self.limits[contract]
+            trade = {"instrument": name, "hedge_tonnes": tonnes, "var_before": self.var()}
+            self.trades.append(trade | {"var_after": outcomes.min(), "part": part})
+            self.values = self.values + tonnes * self.prices[contract]
+            self.used[self.names == name] += part

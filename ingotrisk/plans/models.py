@@ -15,6 +15,7 @@ from ingotrisk.models import (
     unwind,
 )
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
+from ingotrisk.operators.liquidity import market_depth
 from ingotrisk.plans.common import METAL, metal_prices
 from ingotrisk.settings import SUMMARY_LEVELS
 from ingotrisk.sources.inputs import (
@@ -51,11 +52,13 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return parity.risk_parity(books, read_window(spark, data_dir), BOOK)
 
 
-def minimum_risk_hedge(spark: SparkSession, data_dir: str, n_trades: int = 5) -> DataFrame:
-    """For each business line, the ``n_trades`` trades in liquid contracts that cut its VaR most."""
-    keys = ["business_line"]
+def minimum_risk_hedge(
+    spark: SparkSession, data_dir: str, rules: hedging.HedgeRules = hedging.HedgeRules()
+) -> DataFrame:
+    """For each business line, trades in liquid contracts that cut its VaR until none gains more."""
+    keys, depth = ["business_line"], market_depth(read_table(spark, data_dir, "market_activity"))
     lines = read_holdings(spark, data_dir, keys)
-    return hedging.minimum_risk_hedge(lines, read_window(spark, data_dir), keys, n_trades)
+    return hedging.minimum_risk_hedge(lines, read_window(spark, data_dir), depth, keys, rules)
 
 
 def curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ingotrisk.models.hedging import Liquidity, minimum_risk_hedge
+from ingotrisk.models.hedging import HedgeRules, minimum_risk_hedge
 from ingotrisk.models.parity import risk_parity
 from ingotrisk.models.unwind import greedy_unwind
 from ingotrisk.operators.holdings import BOOK
-from ingotrisk.plans import models
+from ingotrisk.plans import models, positions_sql
 from ingotrisk.plans.common_sql import INPUTS, LABEL
 from ingotrisk.sources.inputs import read_holdings, read_window
-from tests.building import history_of, holdings_of
+from tests.building import frame, history_of, holdings_of
 from tests.comparing import assert_same_rows, fetch
 
 
@@ -81,39 +81,50 @@ def test_spreading_a_large_portfolio_over_tasks_changes_nothing(spark, data_dir,
     assert_same_rows(optimise(*inputs, max_in_task=1), optimise(*inputs))
 
 
-def check_hedges(hedges, data_dir, key):
-    """Replay each portfolio's trades, and return the share of its VaR that they leave."""
-    prices, portfolios, left = price_table(data_dir), holding_pnl(data_dir, key), {}
-    for name, trades in by_portfolio(hedges.where("status = 'ok'"), key).items():
-        dates, pnl = portfolios[name].index, portfolios[name].iloc[1:].sum(axis=1)
-        assert trades["instrument"].is_unique
-        for trade in trades.sort_values("trade_no").itertuples():
+def check_hedges(hedges, data_dir) -> pd.DataFrame:
+    """Replay each line's trades, try every further one, and give their number and the VaR left."""
+    prices, lines, found = price_table(data_dir), holding_pnl(data_dir, "business_line"), []
+    depth = fetch(positions_sql.LIQUIDATION_HORIZON, data_dir).set_index("instrument")
+    parts = np.outer([1, -1], 0.5 ** np.arange(11)).ravel()
+    for name, trades in by_portfolio(hedges, "business_line").items():
+        if name not in lines:
+            assert list(trades["status"]) == ["no_data"]
+            continue
+        dates, unhedged = lines[name].index, lines.pop(name).iloc[1:].sum(axis=1).to_numpy()
+        is_priced = prices.loc[[*dates, prices.index.max()]].notna().all()
+        limits = 0.2 * depth["daily_volume"].reindex(prices.columns[is_priced])
+        limits = limits[limits > 0]
+        moves = prices.loc[dates, limits.index].diff().iloc[1:]
+        pnl, net = unhedged, 0 * limits
+        for trade in trades.dropna().sort_values("trade_no").itertuples():
             assert trade.var_before == pytest.approx(var(pnl))
-            pnl += trade.hedge_tonnes * prices.loc[dates, trade.instrument].diff().iloc[1:]
-            assert trade.var_after == pytest.approx(var(pnl)) and trade.var_after < trade.var_before
-        left[name] = trades["var_after"].min() / trades["var_before"].max()
-    return pd.Series(left)
+            pnl = pnl + trade.hedge_tonnes * moves[trade.instrument].to_numpy()
+            net[trade.instrument] += trade.hedge_tonnes
+            assert trade.var_after == pytest.approx(max(var(pnl), 0))
+            assert trade.var_after < trade.var_before and (net.abs() <= limits + 1e-9).all()
 
+        left, tonnes = max(var(pnl), 0), np.outer(limits, parts)
+        for base, used in ((pnl, net), (unhedged, 0 * net)):
+            trials = base + tonnes[..., None] * moves.T.to_numpy()[:, None]
+            outcomes = -np.quantile(trials, 0.01, axis=-1)
+            is_permitted = np.abs((used / limits).to_numpy()[:, None] + parts) <= 1 + 1e-9
+            best = np.maximum(outcomes[is_permitted], 0).min(initial=np.inf)
+            assert best >= left - 0.01 - 0.001 * max(var(unhedged), 0)
+        assert set(trades["status"]) == {"hedged" if left < 0.01 else "no_further_gain"}
+        found.append((trades["trade_no"].max(), left / max(var(unhedged), 0.01)))
+    assert not lines
+    return pd.DataFrame(found, columns=["n_trades", "share_left"])
 
-def test_hedges_cut_the_var_of_business_lines_as_stated(spark, sample_dir):
-    left = check_hedges(models.minimum_risk_hedge(spark, sample_dir), sample_dir, "business_line")
-    assert len(left) > 10 and left.median() < 0.7
 
+def test_hedges_cut_var_as_stated_until_no_trial_gains(spark, sample_dir):
+    found = check_hedges(models.minimum_risk_hedge(spark, sample_dir), sample_dir)
+    assert len(found) > 10 and found["share_left"].median() < 0.7
+    assert found["n_trades"].max() > 15
 
-def test_the_first_hedge_is_close_to_the_best_of_every_size(spark, awkward_dir):
-    inputs = read_holdings(spark, awkward_dir, BOOK), read_window(spark, awkward_dir), BOOK
-    hedges = minimum_risk_hedge(*inputs, n_trades=1, liquidity=Liquidity(0.9, 1, 100.0))
-    check_hedges(hedges, awkward_dir, "source_book")
-    traded = set(hedges.toPandas()["instrument"])
-    assert not traded & {"Nickel_Feb-2026_ORVX", "Nickel_Jun-2027_ORVX"}
 
-    pnl = holding_pnl(awkward_dir)[""]
-    moves = price_table(awkward_dir).loc[pnl.index, pnl.columns].diff().iloc[1:].to_numpy()
-    every_trade = np.multiply.outer(range(-9000, 9000, 5), moves.T)
-    outcomes = pnl.iloc[1:].sum(axis=1).to_numpy() + every_trade
-    best = -np.quantile(outcomes, 0.01, axis=-1).max()
-    trade = hedges.where("source_book IS NULL").first()
-    assert trade["var_before"] - trade["var_after"] >= 0.98 * (trade["var_before"] - best)
+def test_working_on_few_contracts_at_once_limits_no_search(spark, data_dir):
+    hedges = models.minimum_risk_hedge(spark, data_dir, HedgeRules(contracts_at_once=12))
+    assert check_hedges(hedges, data_dir)["n_trades"].max() > 0
 
 
 def test_a_hedge_is_found_in_an_unheld_metal_and_every_book_is_answered(spark):
@@ -121,11 +132,14 @@ def test_a_hedge_is_found_in_an_unheld_metal_and_every_book_is_answered(spark):
     walk = np.random.default_rng(0).normal(size=60).cumsum()
     prices = {"Tin": [None, *(900 + 5 * walk)], "Lead": [None, *(50 + walk / 100)]}
     history = history_of(spark, prices | {"Cobalt": [9, 8, 7]})
-    held = [("A", "Tin", 10), ("B", "Cobalt", 1), ("C", "Unpriced", 1), ("C", "Lead", 100_000)]
-    holdings = holdings_of(spark, held)
-    hedges = minimum_risk_hedge(holdings, history, BOOK, liquidity=Liquidity(0.9, 1))
+    held = [("A", "Tin", 10), ("B", "Cobalt", 1), ("C", "Unpriced", 1), ("D", "Cobalt", -1)]
+    volumes = [(metal, "Dec-2026", "ORVX", 50_000.0) for metal in ("Lead", "Cobalt")]
+    schema = "metal string, maturity_month string, exchange string, daily_volume double"
+    depth = frame(spark, schema, volumes)
+    hedges = minimum_risk_hedge(holdings_of(spark, held), history, depth, BOOK)
     assert sorted(hedges.drop("var_before").collect()) == [
-        ("A", 1, "Lead_Dec-2026_ORVX", -5000, pytest.approx(0, abs=1e-6), "ok"),
-        ("B", 0, None, 0, 1, "no_gain"),
-        ("C", 0, None, 0, None, "no_data"),
+        ("A", 1, "Lead_Dec-2026_ORVX", -5000, pytest.approx(0, abs=1e-6), "hedged"),
+        ("B", 0, None, None, 1, "no_further_gain"),
+        ("C", 0, None, None, None, "no_data"),
+        ("D", 0, None, None, 0, "hedged"),
     ]
