@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingotrisk.operators.analysis import checked_var
 from ingotrisk.operators.panel import held_prices, own_lookback, return_panel
+from ingotrisk.session import reusable, scratch_folder
 from ingotrisk.settings import DAILY_LEVELS, VarSettings
 from ingotrisk.sources.inputs import read_holdings, read_lots, read_prices, read_quotes
+from ingotrisk.sources.quote_store import QuoteStore
 
 DAILY_RUN = VarSettings(levels=DAILY_LEVELS)
 METAL = ("metal",)
@@ -17,12 +19,23 @@ def landed_var(spark: SparkSession, data_dir: str, settings: VarSettings) -> Dat
     return checked_var(lots, read_quotes(spark, data_dir), settings).results
 
 
+def firm_prices(holdings: DataFrame, data_dir: str) -> DataFrame:
+    """The firm's holdings with all their prices. Other quotes are sifted out ahead of a shuffle."""
+    holdings = reusable(holdings)
+    return held_prices(holdings, read_prices(holdings.sparkSession, data_dir, holdings))
+
+
 def metal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm's holdings with their prices, within each metal's own lookback."""
-    held = held_prices(read_holdings(spark, data_dir), read_prices(spark, data_dir))
-    return own_lookback(held, METAL)
+    return own_lookback(firm_prices(read_holdings(spark, data_dir), data_dir), METAL)
 
 
 def metal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return panel of the firm's holdings, with each metal as a portfolio."""
-    return return_panel(read_holdings(spark, data_dir), read_prices(spark, data_dir), METAL)
+    holdings = reusable(read_holdings(spark, data_dir))
+    return return_panel(holdings, read_prices(spark, data_dir, holdings), METAL)
+
+
+def stored_quotes(spark: SparkSession, data_dir: str, output_dir: str | None) -> QuoteStore:
+    """The landed quotes by date. In an ``output_dir`` they are cleaned once for all later runs."""
+    return QuoteStore(spark, output_dir or scratch_folder(spark)).sync(data_dir)

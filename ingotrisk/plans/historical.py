@@ -1,6 +1,7 @@
 """Queries on historical simulation: what today's holdings would have made on past days."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ingotrisk.operators import attribution, backtest, historical, outliers, val
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
-from ingotrisk.plans.common import landed_var
+from ingotrisk.plans.common import landed_var, stored_quotes
 from ingotrisk.session import materialize_all
 from ingotrisk.settings import (
     CONFIDENCE,
@@ -43,6 +44,18 @@ def historical_var_by_level(
     return landed_var(spark, data_dir, settings)
 
 
+def var_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 6, 30),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Historical VaR by level as of a past date, read from that lookback's partitions alone."""
+    window = stored_quotes(spark, data_dir, output_dir).window(LOOKBACK_DAYS, as_of)
+    valuations = valuation.revalue(read_level_holdings(spark, data_dir), window, PORTFOLIO)
+    return historical.historical_var(valuations, PORTFOLIO)
+
+
 def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day historical VaR of all positions as a single portfolio."""
     return historical.historical_var(_by_level(spark, data_dir, [TOTAL]), [])

@@ -217,3 +217,11 @@ FROM tail JOIN holdings USING (p) JOIN prices USING ({INSTRUMENT}, price_date)
 JOIN (SELECT {INSTRUMENT}, price_date AS previous_date, price AS previous FROM prices)
     USING ({INSTRUMENT}, previous_date)
 GROUP BY ALL"""
+
+VAR_AS_OF = f"""
+WITH {INPUTS}, {holdings(DAILY_LEVELS)}, past_prices AS (
+    SELECT prices.*
+    FROM prices, (SELECT max(price_date) AS last FROM quotes WHERE price_date <= DATE '2026-06-30')
+    WHERE price_date BETWEEN last - 365 AND last),
+{simulation(prices="past_prices")}
+SELECT p.level, p.member, var, n_obs, status FROM historical"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
 from ingotrisk.functions.parsing import DAY_FIRST
-from ingotrisk.jobs.landing import Landing
+from ingotrisk.jobs.database import RiskDatabase
+from ingotrisk.jobs.landing import Landing, receipts
 from ingotrisk.operators import cleaning, prices
 from ingotrisk.operators.cleaning import POSITION_TYPES, QUOTE_TYPES, TEXT
 from ingotrisk.session import scratch_folder
@@ -59,8 +60,22 @@ def reload_raw_tables(
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land both deliveries, and give each file's receipt: its records landed and rejected."""
-    return _land_both(spark, data_dir, output_dir).receipts()
+    """Land and publish both deliveries, and give each file's records landed and rejected."""
+    database = RiskDatabase(spark, output_dir or scratch_folder(spark))
+    database.land(read_position_records(spark, data_dir), read_price_records(spark, data_dir))
+    return csv_files.union_books(
+        receipts(database.table(name), database.table(f"{name}_rejected")).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in ("raw_positions", "raw_prices")
+    )
+
+
+def load_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land both deliveries, counting on the way usable rows and missing and unreadable values."""
+    return Landing(spark, output_dir or scratch_folder(spark)).land_and_profile(
+        read_position_records(spark, data_dir), read_price_records(spark, data_dir)
+    )
 
 
 def scan_positions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from ingotrisk.plans.common_sql import (
     INSTRUMENT,
     LABEL,
     POSITION_COLUMNS,
+    PRICE_COLUMNS,
     cleaned_positions,
+    day,
     inputs,
+    number,
     text,
 )
 
@@ -130,3 +133,28 @@ SELECT quote_id, strftime(price_date, '%d/%m/%Y') AS price_date_text,
     strftime(maturity, '%d/%m/%Y') AS maturity_text, price_date, maturity, quote_value, metal,
     exchange, unit
 FROM quotes"""
+
+
+def _load_counts(table: str, sent: str, columns: list[str], usable: str) -> str:
+    readers = {"maturity": day, "price_date": day, "volume": number, "quote_value": number}
+    counted = {
+        "'rejected', NULL": f"{sent}_records WHERE rejected",
+        "'landed', NULL": sent,
+        "'usable', NULL": usable,
+    }
+    for name in columns:
+        is_lost = f"{name} IS NOT NULL AND {readers.get(name, text)(name)} IS NULL"
+        counted[f"'missing', '{name}'"] = f"{sent} WHERE {name} IS NULL"
+        counted[f"'unreadable', '{name}'"] = f"{sent} WHERE {is_lost}"
+    return " UNION ALL ".join(
+        f"SELECT '{table}', {measure}, count(*) FROM {rows}" for measure, rows in counted.items()
+    )
+
+
+_POSITION_TEXTS = [*POSITION_COLUMNS.values(), "source_book"]
+
+LOAD_PROFILE = f"""
+WITH {DELIVERIES}, {inputs("sent_positions", "sent_prices")}
+FROM ({_load_counts("raw_positions", "sent_positions", _POSITION_TEXTS, "usable")} UNION ALL
+      {_load_counts("raw_prices", "sent_prices", [*PRICE_COLUMNS.values()], "quotes WHERE valid")}
+) counts(table_name, measure, column_name, n)"""

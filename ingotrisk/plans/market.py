@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingotrisk.jobs.matrix import BLOCK_WIDTH, MatrixExport
 from ingotrisk.operators import coverage, curves, panel, screening
-from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.prices import latest_prices
+from ingotrisk.plans.common import stored_quotes
 from ingotrisk.session import scratch_folder
 from ingotrisk.settings import LOOKBACK_DAYS
 from ingotrisk.sources.inputs import (
@@ -36,19 +37,26 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_prices(read_quotes(spark, data_dir)).withColumn("age_days", age)
 
 
-def quotes_on_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """The cross-section of quotes on one date, by default the newest."""
-    landed = LandedQuotes.read(spark, data_dir)
-    chosen = Calendar((day,)) if day else landed.calendar.lookback(0)
-    return landed.on(chosen).select(*_QUOTE)
+def quotes_on_date(
+    spark: SparkSession, data_dir: str, day: date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The cross-section of quotes on one date, by default the newest, from its partition alone."""
+    return stored_quotes(spark, data_dir, output_dir).on(day).select(*_QUOTE)
 
 
 def lookback_global(
-    spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The quotes within the lookback of the newest quote of all, as historical VaR cuts them."""
-    landed = LandedQuotes.read(spark, data_dir)
-    return landed.on(landed.calendar.lookback(lookback_days)).select(*_QUOTE)
+    """The quotes within the lookback of the newest quote of all, from their partitions alone."""
+    return stored_quotes(spark, data_dir, output_dir).lookback(lookback_days).select(*_QUOTE)
+
+
+def history_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote date of all history, numbered, with how much it prices: stray dates stand out."""
+    return coverage.calendar_coverage(read_quotes(spark, data_dir))
 
 
 def pricing_calendar(
@@ -56,8 +64,7 @@ def pricing_calendar(
 ) -> DataFrame:
     """The quote dates of the lookback, with the quotes, instruments and exchanges of each."""
     landed = LandedQuotes.read(spark, data_dir)
-    window = landed.calendar.lookback(lookback_days)
-    return coverage.calendar_coverage(landed.on(window), window)
+    return coverage.calendar_coverage(landed.on(landed.calendar.lookback(lookback_days)))
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,14 @@ def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.price_matrix(read_window(spark, data_dir))
 
 
+def price_matrix_blocks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = BLOCK_WIDTH
+) -> DataFrame:
+    """Export the lookback's prices with a column an instrument, in blocks of a fixed width."""
+    export = MatrixExport(spark, output_dir or scratch_folder(spark))
+    return export.write(read_window(spark, data_dir), width)
+
+
 def calendar_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spread and implied carry between neighbouring contract months."""
     return curves.calendar_spreads(read_prices(spark, data_dir))

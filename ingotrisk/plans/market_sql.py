@@ -25,14 +25,32 @@ LOOKBACK_GLOBAL = f"""
 WITH {INPUTS}
 SELECT quote_id, instrument, price_date, mt_quote FROM quotes JOIN calendar USING (price_date)"""
 
-PRICING_CALENDAR = f"""
-WITH {INPUTS}
+_COVERAGE = """
 SELECT price_date, (row_number() OVER w - 1)::INT AS day_no,
     (price_date - lag(price_date) OVER w)::INT AS gap_days, count(*) AS n_quotes,
     count(DISTINCT instrument) FILTER (valid) AS n_instruments,
     count(DISTINCT exchange) FILTER (valid) AS n_exchanges
-FROM quotes JOIN calendar USING (price_date)
-GROUP BY price_date WINDOW w AS (ORDER BY price_date)"""
+FROM dated GROUP BY price_date WINDOW w AS (ORDER BY price_date)"""
+
+PRICING_CALENDAR = f"""
+WITH {INPUTS}, dated AS (FROM quotes JOIN calendar USING (price_date)) {_COVERAGE}"""
+
+HISTORY_CALENDAR = f"""
+WITH {INPUTS}, dated AS (FROM quotes WHERE price_date IS NOT NULL) {_COVERAGE}"""
+
+PRICE_MATRIX_BLOCKS = f"""
+WITH {INPUTS}, cells AS (
+    SELECT metal, {LABEL} AS label, price_date, price,
+        dense_rank() OVER (PARTITION BY metal ORDER BY {LABEL}) - 1 AS place,
+        (place // 16)::INT AS block_no
+    FROM recent_prices)
+SELECT metal, block_no, price_date, instruments,
+    {", ".join(f"max(price) FILTER (place % 16 = {n}) AS price_{n}" for n in range(16))}
+FROM cells JOIN (
+    SELECT metal, block_no, list(DISTINCT label ORDER BY label) AS instruments
+    FROM cells GROUP BY ALL
+) USING (metal, block_no)
+GROUP BY ALL"""
 
 PRICE_MATRIX = f"""
 WITH {INPUTS}, cells AS (SELECT metal, {LABEL} AS label, price_date, price FROM recent_prices)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingotrisk.operators import marking, panel, parametric
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PRICE_KEY
-from ingotrisk.plans.common import METAL, landed_var, metal_panel, metal_prices
+from ingotrisk.plans.common import METAL, firm_prices, landed_var, metal_panel, metal_prices
 from ingotrisk.session import materialize
 from ingotrisk.settings import (
     CONFIDENCE,
@@ -21,11 +21,10 @@ from ingotrisk.settings import (
     VarSettings,
 )
 from ingotrisk.sources.inputs import (
-    read_history,
     read_holdings,
     read_level_holdings,
-    read_prices,
     read_quotes,
+    with_held_history,
 )
 
 
@@ -74,14 +73,13 @@ def var_horizon_scaling(spark: SparkSession, data_dir: str, horizon_days: int =
 def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm's and each business line's parametric VaR, allocated to instruments."""
     holdings = read_level_holdings(spark, data_dir, SUMMARY_LEVELS)
-    returns = parametric.holding_returns(holdings, read_history(spark, data_dir), PORTFOLIO)
+    returns = parametric.holding_returns(*with_held_history(holdings, data_dir), PORTFOLIO)
     return parametric.component_var(returns, PORTFOLIO)
 
 
 def held_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of the instruments that the firm holds."""
-    held = panel.held_prices(read_holdings(spark, data_dir), read_prices(spark, data_dir))
-    return panel.price_rows(held, METAL)
+    return panel.price_rows(firm_prices(read_holdings(spark, data_dir), data_dir), METAL)
 
 
 def lookback_per_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +117,7 @@ def align_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metal portfolio's weights, for exactly the instruments of its covariance matrix."""
     holdings = materialize(read_holdings(spark, data_dir))
     exposed = marking.exposures(holdings, read_quotes(spark, data_dir))
-    recent = panel.own_lookback(panel.held_prices(holdings, read_prices(spark, data_dir)), METAL)
+    recent = panel.own_lookback(firm_prices(holdings, data_dir), METAL)
     return marking.align_weights(marking.asset_weights(exposed, METAL), recent, METAL)
 
 
@@ -136,11 +134,11 @@ def _volatility_by_level(
     spark: SparkSession, data_dir: str, levels: Sequence[str] = DAILY_LEVELS
 ) -> DataFrame:
     holdings = read_level_holdings(spark, data_dir, levels)
-    returns = parametric.holding_returns(holdings, read_history(spark, data_dir), PORTFOLIO)
+    returns = parametric.holding_returns(*with_held_history(holdings, data_dir), PORTFOLIO)
     return parametric.portfolio_volatility(returns, PORTFOLIO)
 
 
 def _volatility_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     books = read_holdings(spark, data_dir, BOOK)
-    returns = parametric.holding_returns(books, read_history(spark, data_dir), BOOK)
+    returns = parametric.holding_returns(*with_held_history(books, data_dir), BOOK)
     return parametric.portfolio_volatility(returns, BOOK)

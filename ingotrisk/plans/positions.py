@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators import exposure, holdings, liquidity, marking, screening
+from ingotrisk.jobs.marks import MarkingStore
+from ingotrisk.operators import expiry, exposure, holdings, liquidity, marking, screening
 from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
+from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import select_where
+from ingotrisk.session import materialize_all, scratch_folder
 from ingotrisk.settings import TOTAL
 from ingotrisk.sources.inputs import (
     LandedQuotes,
@@ -24,30 +27,62 @@ from ingotrisk.sources.inputs import (
 )
 
 _POSITION = ("position_id", *INSTRUMENT, "net_volume")
+_MARKED = (*_POSITION, "price", "price_date")
 
 
-def mark_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position at its instrument's latest price, with its signed and gross value."""
-    positions = read_positions(spark, data_dir).select(*_POSITION)
-    return marking.with_values(marking.mark_latest(positions, read_quotes(spark, data_dir)))
+def mark_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every position at its instrument's latest price, with its signed and gross value.
 
+    With an ``output_dir``, positions and prices are kept there in buckets, and marking them in
+    this way or any other needs no shuffle from then on.
+    """
+    if output_dir:
+        marked = MarkingStore(spark, output_dir).sync(data_dir).mark_latest()
+    else:
+        positions = read_positions(spark, data_dir).select(*_POSITION)
+        marked = marking.mark_latest(positions, read_quotes(spark, data_dir))
+    return marking.with_values(marked.select(*_MARKED))
 
-def mark_on_date(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 30)) -> DataFrame:
+
+def mark_on_date(
+    spark: SparkSession, data_dir: str, day: date = date(2026, 9, 30), output_dir: str | None = None
+) -> DataFrame:
     """Every position at the prices of one date, with no fallback to earlier ones."""
-    positions = read_positions(spark, data_dir).select(*_POSITION)
-    quotes = LandedQuotes.read(spark, data_dir).on(Calendar((day,)))
-    return marking.with_values(marking.mark_on_date(positions, quotes, day)).drop("gross_value")
+    if output_dir:
+        marked = MarkingStore(spark, output_dir).sync(data_dir).mark_on_date(day)
+    else:
+        positions = read_positions(spark, data_dir).select(*_POSITION)
+        quotes = LandedQuotes.read(spark, data_dir).on(Calendar((day,)))
+        marked = marking.mark_on_date(positions, quotes, day)
+    return marking.with_values(marked.select(*_MARKED)).drop("gross_value")
 
 
-def mark_latest_exact_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_latest_exact_maturity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every position with the newest unconverted quotes of its exact contract date."""
-    positions, quotes = read_positions(spark, data_dir), read_quotes(spark, data_dir)
+    if output_dir:
+        marked = MarkingStore(spark, output_dir).sync(data_dir).mark_exact_maturity()
+    else:
+        positions, quotes = read_positions(spark, data_dir), read_quotes(spark, data_dir)
+        marked = marking.mark_exact_maturity(positions, quotes)
     contract = ["metal", "maturity", "exchange"]
-    return marking.mark_exact_maturity(positions, quotes).select(
+    return marked.select(
         "position_id", "quote_id", *contract, "quote_value", "quote_unit", "price_date"
     )
 
 
+def position_price_moves(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = date(2026, 8, 31),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every position's profit or loss from price moves since a date, joined bucket by bucket."""
+    store = MarkingStore(spark, output_dir or scratch_folder(spark)).sync(data_dir)
+    return store.mark_moves(since).select(*_POSITION, *BOOK, "opening_price", "price", "pnl")
+
+
 def position_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book and the signed and gross market value of each position that can be valued."""
     marked = marking.mark_latest(read_positions(spark, data_dir), read_quotes(spark, data_dir))
@@ -143,6 +178,21 @@ def liquidation_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.liquidation_horizon(read_holdings(spark, data_dir), depth)
 
 
+def roll_expiring_holdings(spark: SparkSession, data_dir: str, months_ahead: int = 1) -> DataFrame:
+    """What rolling each book's expiring futures costs, and how it changes its historical VaR."""
+    history = read_history(spark, data_dir)
+    books, entries = materialize_all(read_holdings(spark, data_dir, BOOK), history.entries())
+    history = PriceHistory.from_entries(entries, history.calendar)
+    return expiry.roll_effects(expiry.plan_rolls(books, history, months_ahead), history, BOOK)
+
+
+def roll_orders(spark: SparkSession, data_dir: str, months_ahead: int = 1) -> DataFrame:
+    """Each book's expiring holdings, with the month to roll into and the cost, or else as stuck."""
+    books, history = read_holdings(spark, data_dir, BOOK), read_history(spark, data_dir)
+    due = expiry.plan_rolls(books, history, months_ahead).where(F.col("outcome").isNotNull())
+    return due.select(*BOOK, *INSTRUMENT, "outcome", "target_month", "net_volume", "roll_cost")
+
+
 def _exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return marking.exposures(read_level_holdings(spark, data_dir), read_quotes(spark, data_dir))
 

@@ -6,8 +6,11 @@ from ingotrisk.plans.common_sql import (
     INPUTS,
     INSTRUMENT,
     LABEL,
+    by_key,
     day,
+    holdings,
     number,
+    simulation,
     text,
 )
 
@@ -148,3 +151,46 @@ FROM (SELECT instrument, avg(traded) AS daily_volume, arg_max(open, traded_on) A
       FROM days GROUP BY ALL)
 FULL JOIN (SELECT {LABEL} AS instrument, sum(net_volume) AS held FROM usable GROUP BY ALL)
     USING (instrument)"""
+
+POSITION_PRICE_MOVES = f"""
+WITH {INPUTS}
+SELECT position_id, {INSTRUMENT}, net_volume, source_book, opening_price, price,
+    net_volume * (price - opening_price) AS pnl
+FROM positions LEFT JOIN latest USING ({INSTRUMENT}) LEFT JOIN (
+    SELECT {INSTRUMENT}, arg_max(price, price_date) AS opening_price
+    FROM prices WHERE price_date <= DATE '2026-08-31' GROUP BY ALL
+) USING ({INSTRUMENT})"""
+
+_MONTH = "strptime(maturity_month, '%b-%Y')"
+
+_ROLLS = f"""
+{INPUTS}, {holdings(by_key("source_book"))},
+cutoff AS (SELECT date_trunc('month', end_date) + INTERVAL 1 MONTH AS last_due FROM today),
+targets AS (
+    SELECT metal, exchange, maturity_month AS next_month, price AS next_price
+    FROM prices, today, cutoff WHERE price_date = end_date AND {_MONTH} > last_due
+    QUALIFY row_number() OVER (PARTITION BY metal, exchange ORDER BY {_MONTH}) = 1),
+rolls AS (
+    SELECT *, CASE WHEN {_MONTH} <= last_due
+                   THEN if(next_price - price IS NULL, 'stuck', 'rolled') END AS outcome,
+        if(outcome = 'rolled', next_month, NULL) AS target_month,
+        if(outcome = 'rolled', net_volume * (next_price - price), NULL) AS roll_cost
+    FROM (FROM holdings, cutoff)
+    LEFT JOIN latest USING ({INSTRUMENT}) LEFT JOIN targets USING (metal, exchange))"""
+
+ROLL_ORDERS = f"""
+WITH {_ROLLS}
+SELECT p.source_book, {INSTRUMENT}, outcome, target_month, net_volume, roll_cost
+FROM rolls WHERE outcome IS NOT NULL"""
+
+ROLL_EXPIRING_HOLDINGS = f"""
+WITH {_ROLLS}, rolled AS (
+    SELECT p, metal, coalesce(target_month, maturity_month) AS maturity_month, exchange,
+        sum(net_volume) AS net_volume, sum(n_positions) AS n_positions
+    FROM rolls GROUP BY ALL),
+{simulation()}, {simulation("rolled", prefix="later_")}
+SELECT p.source_book, n_rolled, n_stuck, roll_cost, h.var AS var_before, l.var AS var_after
+FROM (SELECT p, count(*) FILTER (outcome = 'rolled') AS n_rolled,
+          count(*) FILTER (outcome = 'stuck') AS n_stuck, coalesce(sum(roll_cost), 0) AS roll_cost
+      FROM rolls GROUP BY p)
+JOIN historical h USING (p) JOIN later_historical l USING (p)"""

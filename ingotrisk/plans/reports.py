@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.jobs import report
+from ingotrisk.jobs.database import REPORT, RiskDatabase
+from ingotrisk.jobs.run_log import write_run_log
 from ingotrisk.operators import analysis
 from ingotrisk.operators.holdings import BOOK, net_holdings, portfolio_slice
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.plans.common import DAILY_RUN, landed_var
-from ingotrisk.session import materialize_all, scratch_folder, side_by_side
+from ingotrisk.session import materialize, reusable, scratch_folder, side_by_side
 from ingotrisk.settings import CONFIDENCE, HISTORICAL, LOOKBACK_DAYS, PARAMETRIC, VarSettings
 from ingotrisk.sources.inputs import (
     read_history,
@@ -23,6 +25,7 @@ from ingotrisk.sources.inputs import (
     read_price_records,
     read_table,
     spread,
+    with_held_history,
 )
 
 # The desk's list of breakdowns, mostly as its files spell them. Positions have no trader yet.
@@ -35,6 +38,8 @@ _DESK_LEVELS = (
     "MaturityMonth",
     "strategy",
 )
+_BOOK_LEVELS = ("Total", "BUSINESS LINE", "TRADER", "METAL", "source_book")
+_RAW_TABLES = ("raw_positions", "raw_prices")
 
 
 def daily_var_report(
@@ -68,8 +73,40 @@ def write_var_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the landed tables' daily VaR as CSV, a section per level, and read it back."""
+    database = RiskDatabase(spark, output_dir or scratch_folder(spark), report_format="csv")
+    return database.publish_report(report_labels(spark, data_dir))
+
+
+def publish_risk_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Publish a run on the landed tables, then one on the delivered files, under the same names.
+
+    Returns what a reader who knows only those names finds after each.
+    """
     folder = output_dir or scratch_folder(spark)
-    return report.publish_report(report_labels(spark, data_dir), folder, "csv")
+    database = RiskDatabase(spark, folder, name, report_path=report_path)
+
+    def visible(run_no: int) -> DataFrame:
+        n_positions, n_quotes = (
+            spark.table(f"{database.name}.{table}").agg(F.count("*")).scalar()
+            for table in _RAW_TABLES
+        )
+        return spark.table(f"{database.name}.{REPORT}").select(
+            F.lit(run_no).alias("run_no"),
+            *("level", "member", "section", "var", "n_obs", "status"),
+            n_positions.alias("n_positions"),
+            n_quotes.alias("n_quotes"),
+        )
+
+    database.run(*(read_table(spark, data_dir, table) for table in _RAW_TABLES), DAILY_RUN)
+    first = visible(1)
+    database.run(read_position_records(spark, data_dir), read_price_records(spark, data_dir))
+    return first.union(visible(2))
 
 
 def var_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,17 +137,23 @@ def var_run_log(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Run historical VaR and keep its log: counts, unknown levels, skipped days and results."""
-    return report.write_run_log(
-        read_table(spark, data_dir, "raw_positions"),
-        spread(read_table(spark, data_dir, "raw_prices")),
-        output_dir or scratch_folder(spark),
-        VarSettings(levels=levels, confidence=confidence, lookback_days=lookback_days),
-    )
+    settings = VarSettings(levels=levels, confidence=confidence, lookback_days=lookback_days)
+    return _logged_run(spark, data_dir, output_dir, settings).drop("instrument")
+
+
+def parametric_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: VarSettings = VarSettings(method=PARAMETRIC, levels=_BOOK_LEVELS),
+) -> DataFrame:
+    """Run parametric VaR and keep its log, with instruments left out and days dropped or filled."""
+    return _logged_run(spark, data_dir, output_dir, settings)
 
 
 def var_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical and parametric VaR side by side for every book."""
-    books, history = read_holdings(spark, data_dir, BOOK), read_history(spark, data_dir)
+    books, history = with_held_history(read_holdings(spark, data_dir, BOOK), data_dir)
     historical, parametric = (
         results.withColumnsRenamed({n: f"{method}_{n}" for n in ("var", "n_obs", "status")})
         for method, results in _both_methods(books, history, BOOK).items()
@@ -139,10 +182,18 @@ def var_history_backfill(
     return report.backfill_var_history(holdings, history, output_dir or scratch_folder(spark))
 
 
+def _logged_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: VarSettings
+) -> DataFrame:
+    positions, quotes = (read_table(spark, data_dir, name) for name in _RAW_TABLES)
+    return write_run_log(positions, spread(quotes), output_dir or scratch_folder(spark), settings)
+
+
 def _both_methods(
     holdings: DataFrame, history: PriceHistory, keys: tuple[str, ...]
 ) -> dict[str, DataFrame]:
-    holdings, entries = materialize_all(holdings, history.entries())
+    steps = partial(reusable, holdings), partial(materialize, history.entries())
+    holdings, entries = side_by_side(holdings.sparkSession, *steps)
     history = PriceHistory.from_entries(entries, history.calendar)
     counts = ("n_positions", "n_instruments")
     methods = (HISTORICAL, PARAMETRIC)

@@ -7,6 +7,7 @@ from ingotrisk.plans.common_sql import (
     DELIVERIES,
     INPUTS,
     INSTRUMENT,
+    LABEL,
     METHODS,
     Z_SCORES,
     by_key,
@@ -106,3 +107,35 @@ UNION ALL BY NAME SELECT 'positions_cleaned' AS event, count(*) AS n FROM positi
 UNION ALL BY NAME SELECT 'prices_cleaned' AS event, count(*) AS n FROM quotes
 UNION ALL BY NAME SELECT 'outliers' AS event, count(*) AS n FROM scored WHERE is_outlier
 UNION ALL BY NAME SELECT 'unknown_level' AS event, 'TRADER' AS level"""
+
+_BOOK_LEVELS = """
+    SELECT unnest([{level: 'Total', member: 'Total'}, ('BUSINESS LINE', business_line),
+        ('METAL', metal), ('source_book', source_book)]) AS p, * FROM usable"""
+
+PARAMETRIC_RUN_LOG = f"""
+WITH {INPUTS}, {holdings(_BOOK_LEVELS)}, {covariance_method()}
+SELECT 'left_out' AS event, p.level, p.member, {LABEL} AS instrument, NULL::DATE AS price_date,
+    n_positions AS n
+FROM holdings ANTI JOIN own_prices USING (p, {INSTRUMENT})
+UNION ALL BY NAME SELECT 'dropped_day' AS event, p.level, p.member, price_date, count(*) AS n
+FROM carried WHERE price IS NULL GROUP BY ALL
+UNION ALL BY NAME SELECT 'filled_day' AS event, p.level, p.member, price_date, count(*) AS n
+FROM panel WHERE quoted IS NULL GROUP BY ALL
+UNION ALL BY NAME SELECT status AS event, p.level, p.member, n_obs AS n, var FROM parametric
+UNION ALL BY NAME SELECT 'positions_cleaned' AS event, count(*) AS n FROM positions
+UNION ALL BY NAME SELECT 'prices_cleaned' AS event, count(*) AS n FROM quotes
+UNION ALL BY NAME SELECT 'outliers' AS event, count(*) AS n FROM scored WHERE is_outlier
+UNION ALL BY NAME SELECT 'unknown_level' AS event, 'TRADER' AS level"""
+
+
+def _visible(run_no: int, tables: str) -> str:
+    return f"""(
+    WITH {tables}
+    SELECT {run_no} AS run_no, * EXCLUDE (title, var_text),
+        (SELECT count(*) FROM positions) AS n_positions, (SELECT count(*) FROM quotes) AS n_quotes
+    FROM ({report("historical")}))"""
+
+
+_SECOND_RUN = f"{_DELIVERED}, {holdings(by_level('Total', 'business_line'))}, {simulation()}"
+
+PUBLISH_RISK_DATABASE = f"{_visible(1, BY_LEVEL)} UNION ALL {_visible(2, _SECOND_RUN)}"

@@ -20,7 +20,7 @@ RELATIVE_TOLERANCE = 1e-9
 AMOUNT_TOLERANCE = 1e-4
 TONNES_TOLERANCE = 1e-7
 RATIO_TOLERANCE = 1e-10
-AMOUNT_WORDS = {"var", "pnl", "value", "exposure", "effect", "benefit", "shortfall", "loss"}
+AMOUNT_WORDS = {"var", "pnl", "value", "exposure", "effect", "benefit", "shortfall", "loss", "cost"}
 AMOUNT_COLUMNS = {"current_volatility", "difference"}
 
 

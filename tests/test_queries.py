@@ -26,6 +26,13 @@ FAMILIES = [
     "stream_trade_marks",
     "var_restatements",
     "pnl_explain",
+    "publish_risk_database",
+    "parametric_run_log",
+    "roll_expiring_holdings",
+    "position_price_moves",
+    "price_matrix_blocks",
+    "load_profile",
+    "var_as_of",
 ]
 CASES = [
     *(("awkward_dir", name) for name in STATEMENTS),

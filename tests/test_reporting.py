@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import functions as F
 
 from ingotrisk import checked_var, prepare_positions, prepare_quotes, read_report
-from ingotrisk.jobs.report import publish_report
+from ingotrisk.jobs.landing import Landing, count_while_read
+from ingotrisk.jobs.report import publish_report, run_var_report
 from ingotrisk.operators import outliers
-from ingotrisk.plans import feeds, historical, ingest_sql, quality_sql, reports
+from ingotrisk.plans import feeds, historical, ingest, ingest_sql, quality_sql, reports
 from ingotrisk.plans.common_sql import DELIVERIES, FEEDS, INPUTS
 from ingotrisk.sources.tables import StoredTable
 from tests import awkward
 from tests.building import frame, rows_of
-from tests.comparing import fetch
+from tests.comparing import assert_same_table, fetch, run_statement
 from tests.watching import watch
 
 
@@ -57,6 +58,35 @@ def test_the_current_report_has_no_section_of_an_earlier_one(spark, awkward_dir,
     assert rows_of(stored) == sorted(r.args for r in run.logged("records rejected")) == expected
 
 
+def test_the_counts_of_a_report_cost_no_read_of_their_own(spark, awkward_dir):
+    with watch(spark) as run:
+        reports.daily_var_report(spark, awkward_dir)
+    assert len(run.logged("records rejected")) == 2
+    assert "ReadSchema: struct<>" not in "".join(run.plans)
+
+
+def test_a_profile_comes_from_the_two_writes_that_land_the_records(spark, awkward_dir, tmp_path):
+    with watch(spark) as run:
+        ingest.load_profile(spark, awkward_dir, str(tmp_path))
+    assert sum("Scan parquet" in plan for plan in run.plans) == 2
+    landed = Landing(spark, str(tmp_path)).prices.read().drop("received_at", "other_columns")
+    assert_same_table(landed.toArrow(), run_statement(ingest_sql.INGEST_PRICE_FILES, awkward_dir))
+
+
+def test_an_observed_count_that_surprises_is_counted_again(spark):
+    rows, count = count_while_read(spark.range(0, 100, 1, 1), expected=100)
+    assert len(rows.take(3)) == 3 and count() == 100
+    rows, count = count_while_read(spark.range(90), expected=100)
+    assert len(rows.collect()) == count() == 90
+
+
+def test_a_report_of_positions_without_any_volume_still_has_its_counts(spark, tmp_path):
+    positions = frame(spark, "raw_positions", [awkward.position("A", "steady", volume="n/a")])
+    assert run_var_report(positions, frame(spark, "raw_prices", []), str(tmp_path)).isEmpty()
+    counts = StoredTable(spark, f"{tmp_path}/row_counts").read()
+    assert rows_of(counts) == [("raw_positions", 0, 1, 1), ("raw_prices", 0, 0, 0)]
+
+
 def test_all_of_many_bad_requests_are_stored_and_warned_of(spark, tmp_path):
     requests = [{"request_id": n, "confidence": 1.0 + n} for n in range(150)]
     data_dir = awkward.write_tables(tmp_path, {"var_requests": requests})
