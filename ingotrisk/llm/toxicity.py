@@ -7,45 +7,53 @@ then hands a count of one down to the next level, as Kneser-Ney does; any other
 whole count (Siivola et al., "On Growing and Pruning Kneser-Ney Smoothed N-Gram Models", 2007).
 Rare and neutral expressions end up in the shared counts, and weigh the same in both likelihoods.
 
+The models are tables with every word of the labelled texts. They are broadcast if they prove
+small, and joined otherwise.
+
 Words are lower-cased runs of letters, marks and digits, and are known by a 32-bit hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.arrays import find, flat_values, list_lengths, offsets_of, portions
 from ingotrisk.llm.frames import bounded_sample, per_worker
-from ingotrisk.session import cached
+from ingotrisk.operators.relational import fits_broadcast, lookup, measured_lookup, salted_lookup
+from ingotrisk.session import cached, materialize, snapshot
 
 DISCOUNT = 0.75
+CLASSES = ("ordinary", "toxic")
+MIN_RATIO = 2.0
 
 # Added to a text's length, so that one word cannot decide about a text of very few.
 _LENGTH_PRIOR = 20
 # What a likelihood-ratio statistic exceeds by chance once in a hundred times.
 _SIGNIFICANT = 6.63
+_PASSAGE_WORDS = 5
 _START = 0
 _WORDS_AT_ONCE = 2**18
-_SCORE_FIELDS = ("ordinary_log_likelihood", "toxic_log_likelihood", "margin", "score")
+_CROWD = ["toxic", "min_hash"]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models. Arrays of two rows have the ordinary class first.
+    """Both language models. Tables have a column for each class, like ``chance_toxic``.
 
-    The last column of ``unigrams`` and ``backoffs`` is for all words outside of ``words``.
+    A word's probability after another is the ``share`` of the two in ``bigrams``, if they are
+    there, plus the other's ``backoff`` times its own ``chance`` in ``words``. An unseen word has
+    the chances ``unknown``. Words that are not ``telling`` have theirs in that same ratio.
     """
 
-    words: np.ndarray
-    unigrams: np.ndarray
-    backoffs: np.ndarray
-    bigrams: np.ndarray
-    bigram_shares: np.ndarray
+    words: DataFrame
+    bigrams: DataFrame
+    unknown: Sequence[float]
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -56,172 +64,288 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_labels: int = 500_000,
-        max_ngrams: int = 200_000,
-        min_ratio: float = 8.0,
+        min_ratio: float | None = MIN_RATIO,
     ) -> ToxicityModel:
         """Learn from the whole texts of the documents that ``(doc_id, toxic)`` marks 0 or 1.
 
         At most ``max_labels`` labelled ids are used, chosen by hash; one with several labels is
-        toxic if any says so. Copies would make all their words look typical of their class, so
-        the texts of a class that have the same min-hash count once, and a bigram once a text.
+        toxic if any says so. Every distinct text counts, however long, and a bigram once a text.
+        Near copies would make all their words look typical of their class, so a passage that one
+        of them has word for word from their model is counted for the model alone.
 
-        An n-gram is distinctive if it is significantly over ``min_ratio`` times as frequent in one
-        class. The model holds at most ``max_ngrams`` words and as many bigrams, which bounds its
-        broadcast. With one class or none, all texts score alike, and without toxic labels low.
+        An n-gram stays with its class if it is significantly over ``min_ratio`` times as frequent
+        in one; see :func:`validation_losses`. With None all stay, which is plain Kneser-Ney.
+        Otherwise all texts score alike with one class or none, and low without toxic labels.
         """
-        verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-        verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        examples = (
+        verdicts = bounded_sample(_verdicts(labels), "doc_id", max_labels)
+        texts = (
             docs.select("doc_id", "text")
-            .join(F.broadcast(bounded_sample(verdicts, "doc_id", max_labels)), "doc_id")
-            .select(_word_codes(F.col("text")).alias("words"), "toxic")
-            .groupBy("toxic", _min_hash(F.col("words")).alias("min_hash"))
-            .agg(F.max("words").alias("words"))
+            .join(F.broadcast(verdicts), "doc_id")
+            .select(word_codes(F.col("text")).alias("words"), "toxic")
+            .distinct()
+            .withColumn("min_hash", _min_hash(F.col("words")))
         )
-        with cached(examples):
-            model = _smooth(*_count_ngrams(examples, max_ngrams, min_ratio))
-            margin = model._scores(docs.sparkSession, F.col("words"))["margin"]
+        with cached(texts):
+            examples = _examples(texts)
+            model = _smooth(examples, min_ratio)
+            margins = model._with_scores(examples).withColumn("margin", F.round("margin", 3))
             # Margins are bounded, so this is at most some ten thousand rows.
-            margins = examples.select(F.round(margin, 3).alias("margin"), "toxic")
-            bins = margins.groupBy("margin", "toxic").count().toArrow()
+            count = (F.sum("percent_new") / 100).alias("count")
+            bins = margins.groupBy("margin", "toxic").agg(count).toArrow()
         slope, intercept = _calibrate(bins.sort_by([(n, "ascending") for n in bins.column_names]))
         return replace(model, slope=slope, intercept=intercept)
 
+    def log_likelihoods(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, log_ordinary, log_toxic``: each whole text's log-likelihood in either model."""
+        rows = docs.select("doc_id", word_codes(F.col("text")).alias("words"))
+        return self._with_logs(rows, self.words).select("doc_id", *_each("log"))
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, both log-likelihoods, their ``margin`` per word and a ``score`` from 0 to 1.
+        """``doc_id``, the ``margin`` per word of its log-likelihoods and a ``score`` from 0 to 1.
 
-        Every row is scored, from its text alone and without a shuffle. A text that is null or has
-        no words has a margin of zero.
+        Every row is scored from its text alone, be it repeated or without an id, and other columns
+        are ignored. A text that is null or has no words has a margin of zero. No rows give none.
         """
-        scores = self._scores(docs.sparkSession, _word_codes(F.col("text")))
-        return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+        rows = docs.select("doc_id", word_codes(F.col("text")).alias("words"))
+        return self._with_scores(rows).select("doc_id", "margin", "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score below the threshold."""
-        scores = self._scores(docs.sparkSession, _word_codes(F.col("text")))
-        return docs.where(scores["score"] < threshold)
-
-    def probabilities(self, contexts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Per class, the probability of each word after its context."""
-        context, word = np.split(find(np.append(contexts, codes), self.words), 2)
-        backed_off = self.backoffs.take(context, axis=1) * self.unigrams.take(word, axis=1)
-        bigram = find((contexts.astype(np.int64) << 32) | codes.view(np.uint32), self.bigrams)
-        known = np.flatnonzero(bigram >= 0)
-        backed_off[:, known] += self.bigram_shares[:, bigram[known]]
-        return backed_off
-
-    def _scores(self, spark: SparkSession, words: Column) -> Column:
-        model = per_worker(spark, vars(self), lambda fields: ToxicityModel(**fields))
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in _SCORE_FIELDS))
-        def scores(texts: pa.Array) -> pa.Array:
-            parts = portions(list_lengths(texts), _WORDS_AT_ONCE)
-            return pa.concat_arrays([model()._score_texts(texts[rows]) for rows in parts])
-
-        return scores(words)
-
-    def _score_texts(self, texts: pa.ListArray) -> pa.StructArray:
-        codes, lengths = flat_values(texts).to_numpy(), list_lengths(texts)
-        contexts = np.roll(codes, 1)
-        contexts[offsets_of(lengths)[:-1][lengths > 0]] = _START
-        text = np.repeat(np.arange(len(texts)), lengths)
-        logs = np.log(self.probabilities(contexts, codes))
-        ordinary, toxic = (np.bincount(text, own, len(texts)).astype(float) for own in logs)
-        margin = (toxic - ordinary) / (lengths + _LENGTH_PRIOR)
-        score = _logistic(self.slope * margin + self.intercept)
-        return pa.StructArray.from_arrays([ordinary, toxic, margin, score], _SCORE_FIELDS)
+        """The rows that score below the threshold, with all their columns, however named."""
+        rows = docs.select(F.struct("*").alias("row"), word_codes(F.col("text")).alias("words"))
+        return self._with_scores(rows).where(F.col("score") < threshold).select("row.*")
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        # Taking all other words for unknown ones shifts both log-likelihoods by the same amount.
+        logs = self._with_logs(rows, self.words.where("telling"))
+        margin = (F.col("log_toxic") - F.col("log_ordinary")) / (F.col("n_words") + _LENGTH_PRIOR)
+        score = 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
+        return logs.withColumns({"margin": margin, "score": score})
+
+    def _with_logs(self, rows: DataFrame, words: DataFrame) -> DataFrame:
+        """Add to rows of ``words`` their number ``n_words`` and each class's ``log`` likelihood."""
+        is_small = fits_broadcast(words) and fits_broadcast(self.bigrams)
+        add_logs = _logs_by_broadcast if is_small else _logs_by_join
+        return add_logs(rows, words, self.bigrams, self.unknown)
+
+
+def validation_losses(
+    docs: DataFrame, labels: DataFrame, min_ratios: Sequence[float | None] = (None, 2, 4, 8, 16)
+) -> dict[float | None, float]:
+    """For each ``min_ratio``, the Brier score on a quarter of the labels of a fit on the others.
+
+    Take the lowest. Labels that are kept back for evaluation should not be passed.
+    """
+    is_tested = F.pmod(F.xxhash64(F.lit("validation"), "doc_id"), F.lit(4)) == 0
+    tested = _verdicts(labels).where(is_tested)
+    error = F.avg((F.col("score") - F.col("toxic").cast("int")) ** 2)
 
+    def loss(min_ratio: float | None) -> float:
+        model = ToxicityModel.fit(docs, labels.where(~is_tested), min_ratio=min_ratio)
+        scores = model.score(docs.join(tested, "doc_id", "left_semi"))
+        return scores.join(tested, "doc_id").agg(error).first()[0]
 
-def _word_codes(text: Column) -> Column:
+    return {min_ratio: loss(min_ratio) for min_ratio in min_ratios}
+
+
+def word_codes(text: Column) -> Column:
+    """The hashes of a text's words, in order."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.transform(words, lambda word: F.hash(word))
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    known = labels.where(F.col("toxic").cast("int").isin(0, 1))
+    return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+
+
+def _each(prefix: str) -> list[str]:
+    return [f"{prefix}_{name}" for name in CLASSES]
+
+
+def _bigram_at(words: Column, word: Column, at: Column) -> Column:
+    context = F.coalesce(F.get(words, at - 1), F.lit(_START)).cast("long")
+    return F.shiftleft(context, 32).bitwiseOR(word.cast("long").bitwiseAND(0xFFFFFFFF))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.transform(words, lambda word, at: _bigram_at(words, word, at))
+
+
+def _halves(bigram: Column) -> tuple[Column, Column]:
+    """A bigram's context and its word."""
+    return tuple(F.shiftright(bits, 32).cast("int") for bits in (bigram, F.shiftleft(bigram, 32)))
+
+
 def _min_hash(words: Column) -> Column:
-    """The lowest hash of five words in a row, which near copies mostly share."""
-
-    def shingle_hash(word: Column, at: Column) -> Column:
-        return F.when(at >= 4, F.xxhash64(word, *(F.get(words, at - back) for back in range(1, 5))))
-
-    return F.coalesce(F.array_min(F.transform(words, shingle_hash)), F.xxhash64(words))
-
-
-def _count_ngrams(
-    examples: DataFrame, max_ngrams: int, min_ratio: float
-) -> tuple[np.ndarray, pa.Table, pa.Table]:
-    """Each class's number of bigrams, the counts of the vocabulary and the distinctive bigrams."""
-    toxic = F.col("toxic")
-
-    def bigram_at(word: Column, at: Column) -> Column:
-        context = F.coalesce(F.get("words", at - 1), F.lit(_START)).cast("long")
-        return F.shiftleft(context, 32).bitwiseOR(word.cast("long").bitwiseAND(0xFFFFFFFF))
-
-    distinct = F.array_distinct(F.transform("words", bigram_at))
-    bigrams = examples.select(toxic, F.explode(distinct).alias("bigram"))
-    halves = F.shiftright(F.shiftleft("bigram", 32), 32), F.shiftright("bigram", 32)
-    is_context = F.col("half") == 1
-    words = (
-        bigrams.select(toxic, F.posexplode(F.array(*halves)).alias("half", "word"))
-        .groupBy(F.col("word").cast("int").alias("word"))
-        .agg(
-            F.count_if(~is_context & ~toxic).alias("n_ordinary"),
-            F.count_if(~is_context & toxic).alias("n_toxic"),
-            F.count_if(is_context & ~toxic).alias("after_ordinary"),
-            F.count_if(is_context & toxic).alias("after_toxic"),
-        )
-    )
-    with cached(words):
-        totals = [n or 0 for n in words.agg(F.sum("n_ordinary"), F.sum("n_toxic")).first()]
-        evidence = _evidence(*totals, min_ratio)
-        uses = sum(F.col(name) for name in words.columns[1:])
-        vocabulary = words.withColumn("distinctive", evidence > _SIGNIFICANT).where(uses > 2)
-        vocabulary = vocabulary.orderBy(F.desc("distinctive"), uses.desc(), "word")
-        vocabulary = vocabulary.limit(max_ngrams).toArrow()
-    distinctive = (
-        bigrams.groupBy("bigram")
-        .agg(F.count_if(~toxic).alias("n_ordinary"), F.count_if(toxic).alias("n_toxic"))
-        .where(evidence > _SIGNIFICANT)
-        .orderBy(evidence.desc(), "bigram")
+    """The lowest hash of a passage, which near copies mostly share."""
+
+    def passage_hash(word: Column, at: Column) -> Column:
+        earlier = [F.get(words, at - back) for back in range(1, _PASSAGE_WORDS)]
+        return F.when(at >= len(earlier), F.xxhash64(word, *earlier))
+
+    return F.coalesce(F.array_min(F.transform(words, passage_hash)), F.xxhash64(words))
+
+
+def _passages(words: Column) -> Column:
+    """The passage that ends at each word, as text that starts with its last bigram."""
+
+    def passage(word: Column, at: Column) -> Column:
+        earlier = [F.get(words, at - back) for back in range(2, _PASSAGE_WORDS)]
+        return F.concat_ws(" ", _bigram_at(words, word, at), *earlier)
+
+    return F.transform(words, passage)
+
+
+def _examples(texts: DataFrame) -> DataFrame:
+    """Every text with the distinct ``bigrams`` that are counted for it, and its ``percent_new``.
+
+    Texts of one class and min-hash may be near copies. One of them is taken as their model, and the
+    others are compared with it passage by passage.
+    """
+    words, digest = F.col("words"), F.xxhash64("words")
+    crowds = texts.groupBy(*_CROWD)
+    crowds = crowds.agg(F.count("*").alias("n"), F.min(digest).alias("model_digest"))
+    placed = measured_lookup(texts, crowds.where(F.col("n") > 1).drop("n"), _CROWD)
+    models = placed.where(digest == F.col("model_digest")).select(*_CROWD, words.alias("model"))
+    is_copy = F.coalesce(digest != F.col("model_digest"), F.lit(False))
+
+    own_passages = F.array_except(_passages(words), _passages(F.col("model")))
+    own_bigrams = F.transform("own", lambda one: F.substring_index(one, " ", 1).cast("long"))
+    copies = salted_lookup(placed.where(is_copy), models, _CROWD).withColumn("own", own_passages)
+    copies = copies.select(
+        "toxic",
+        words,
+        F.array_distinct(own_bigrams).alias("bigrams"),
+        F.ceil(100.0 * F.size("own") / F.size(words)).alias("percent_new"),
     )
-    return np.array(totals, float), vocabulary, distinctive.limit(max_ngrams).toArrow()
+    others = placed.where(~is_copy)
+    others = others.select("toxic", words, F.array_distinct(_bigrams(words)), F.lit(100))
+    return snapshot(copies).union(others)
 
 
-def _evidence(all_ordinary: int, all_toxic: int, min_ratio: float) -> Column:
-    """The likelihood-ratio statistic against an n-gram's two rates being within the ratio."""
-    if not all_ordinary or not all_toxic:
-        return F.lit(0.0)
-    ordinary, toxic = F.col("n_ordinary"), F.col("n_toxic")
+def _stays(totals: Sequence[int], min_ratio: float | None) -> Column:
+    """Whether a likelihood-ratio test finds an n-gram's two rates not to be within the ratio."""
+    if min_ratio is None or not all(totals):
+        return F.lit(min_ratio is None)
+    (all_ordinary, all_toxic), (ordinary, toxic) = totals, map(F.col, _each("n"))
     low, high = (all_toxic / (all_toxic + all_ordinary * r) for r in (min_ratio, 1 / min_ratio))
     seen = F.try_divide(toxic, toxic + ordinary)
     allowed = F.least(F.greatest(seen, F.lit(low)), F.lit(high))
     terms = toxic * F.log(seen / allowed), ordinary * F.log((1 - seen) / (1 - allowed))
-    return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-
-
-def _smooth(totals: np.ndarray, vocabulary: pa.Table, distinctive: pa.Table) -> ToxicityModel:
-    """Turn counts into the probabilities and back-off weights of both models."""
-
-    def per_class(table: pa.Table, prefix: str) -> np.ndarray:
-        return np.array([table[f"{prefix}_{name}"].to_numpy() for name in ("ordinary", "toxic")])
-
-    words, bigrams = vocabulary["word"].to_numpy(), distinctive["bigram"].to_numpy()
-    first, second = (find(half.astype(np.int32), words) for half in (bigrams >> 32, bigrams))
-    known = (first >= 0) & (second >= 0)
-    first, second, pairs = first[known], second[known], per_class(distinctive, "n")[:, known]
-    followers = np.maximum(per_class(vocabulary, "after"), 1)
-    bigram_shares = np.maximum(pairs - DISCOUNT, 0) / followers[:, first]
-    backoffs = np.ones((2, len(words) + 1))
-    np.subtract.at(backoffs, (slice(None), first), bigram_shares)
-
-    counts = per_class(vocabulary, "n")
-    counts = np.column_stack([counts, totals - counts.sum(axis=1)])
-    np.subtract.at(counts, (slice(None), second), np.maximum(pairs - 1, 0))
-    stays = np.append(vocabulary["distinctive"].to_numpy(), False).astype(bool)
-    own = stays * np.maximum(counts - DISCOUNT, 0) / np.maximum(counts.sum(1, keepdims=True), 1)
-    shared = np.maximum(np.where(stays, counts > 0, counts).sum(axis=0), 1)
-    unigrams = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-    return ToxicityModel(words, unigrams, backoffs, bigrams[known], bigram_shares)
+    return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms) > _SIGNIFICANT
+
+
+def _counts(prefix: str, condition: Column) -> list[Column]:
+    classes = zip(_each(prefix), (~F.col("toxic"), F.col("toxic")))
+    return [F.count_if(condition & is_own).alias(name) for name, is_own in classes]
+
+
+def _sums(table: DataFrame, amounts: Sequence[Column | str]) -> list[float]:
+    return list(table.agg(*[F.zeroifnull(F.sum(amount)) for amount in amounts]).first())
+
+
+def _less(count: Column | str, amount: float) -> Column:
+    return F.greatest(count, F.lit(amount)) - amount
+
+
+def _smooth(examples: DataFrame, min_ratio: float | None) -> ToxicityModel:
+    """Count both classes' n-grams, and turn that into probabilities and back-off weights."""
+    uses = examples.select("toxic", F.explode("bigrams").alias("bigram"))
+    context, word = _halves(F.col("bigram"))
+    counts = snapshot(
+        uses.select("toxic", F.posexplode(F.array(context, word)).alias("half", "word"))
+        .groupBy("word")
+        .agg(*_counts("after", F.col("half") == 0), *_counts("n", F.col("half") == 1))
+    )
+    stays = _stays(_sums(counts, _each("n")), min_ratio)
+    pairs = snapshot(uses.groupBy("bigram").agg(*_counts("n", F.lit(True))).where(stays))
+
+    # A bigram that stays takes its discounted count from its context, and hands its word only one.
+    def taken_from(half: Column, prefix: str, amount: float) -> DataFrame:
+        sums = [F.sum(_less(n, amount)).alias(own) for n, own in zip(_each("n"), _each(prefix))]
+        return pairs.groupBy(half.alias("word")).agg(*sums)
+
+    levels = lookup(counts, taken_from(context, "kept", DISCOUNT), ["word"])
+    levels = lookup(levels, taken_from(word, "spared", 1), ["word"]).withColumn("stays", stays)
+    handed = [F.col(f"n_{name}") - F.zeroifnull(f"spared_{name}") for name in CLASSES]
+    own = [F.when(F.col("stays"), _less(count, DISCOUNT)).otherwise(0.0) for count in handed]
+    shared = sum(F.when(F.col("stays"), F.sign(count)).otherwise(count) for count in handed)
+    shared = F.greatest(shared, F.lit(1))
+    *sums, all_shared = _sums(levels, [*handed, *own, shared])
+    sizes, all_own = [max(size, 1) for size in sums[: len(CLASSES)]], sums[len(CLASSES) :]
+    # The unknown word has a shared count of one.
+    unknown = [(1 - kept / size) / (all_shared + 1) for size, kept in zip(sizes, all_own)]
+
+    columns, shares = [], []
+    for name, part, size, unit in zip(CLASSES, own, sizes, unknown):
+        n_after = F.greatest(f"after_{name}", F.lit(1))
+        columns.append((part / size + unit * shared).alias(f"chance_{name}"))
+        columns.append((1 - F.zeroifnull(f"kept_{name}") / n_after).alias(f"backoff_{name}"))
+        shares.append((_less(f"n_{name}", DISCOUNT) / n_after).alias(f"share_{name}"))
+    telling = F.col("stays") | F.coalesce("kept_toxic", "spared_toxic").isNotNull()
+    in_context = pairs.withColumn("word", context).join(counts.drop(*_each("n")), "word")
+    return ToxicityModel(
+        snapshot(levels.select("word", telling.alias("telling"), *columns)),
+        snapshot(in_context.select("bigram", *shares)),
+        unknown,
+    )
+
+
+def _logs_by_broadcast(
+    rows: DataFrame, words: DataFrame, bigrams: DataFrame, unknown: Sequence[float]
+) -> DataFrame:
+    def per_class(table: pa.Table, prefix: str, absent: Sequence[float]) -> np.ndarray:
+        """A row a class, whose last place is for whatever is not found."""
+        return np.array([np.append(table[name], last) for name, last in zip(_each(prefix), absent)])
+
+    words, bigrams = words.toArrow(), bigrams.toArrow()
+    arrays = [words["word"].to_numpy(), bigrams["bigram"].to_numpy()]
+    arrays += [per_class(words, "chance", unknown), per_class(words, "backoff", (1, 1))]
+    model = per_worker(rows.sparkSession, [*arrays, per_class(bigrams, "share", (0, 0))], tuple)
+
+    def sum_logs(texts: pa.ListArray) -> pa.StructArray:
+        known_words, known_bigrams, chances, backoffs, shares = model()
+        codes, lengths = flat_values(texts).to_numpy(), list_lengths(texts)
+        contexts = np.roll(codes, 1)
+        contexts[offsets_of(lengths)[:-1][lengths > 0]] = _START
+        context, word = np.split(find(np.append(contexts, codes), known_words), 2)
+        bigram = find((contexts.astype(np.int64) << 32) | codes.view(np.uint32), known_bigrams)
+        logs = np.log(shares.take(bigram, 1) + backoffs.take(context, 1) * chances.take(word, 1))
+        text = np.repeat(np.arange(len(texts)), lengths)
+        sums = [np.bincount(text, own, len(texts)).astype(float) for own in logs]
+        return pa.StructArray.from_arrays([lengths, *sums], ["n_words", *_each("log")])
+
+    @F.arrow_udf("n_words int, log_ordinary double, log_toxic double")
+    def logs_of(texts: pa.Array) -> pa.Array:
+        parts = portions(list_lengths(texts), _WORDS_AT_ONCE)
+        return pa.concat_arrays([sum_logs(texts[some]) for some in parts])
+
+    return rows.withColumn("logs", logs_of("words")).select(*rows.columns, "logs.*")
+
+
+def _logs_by_join(
+    rows: DataFrame, words: DataFrame, bigrams: DataFrame, unknown: Sequence[float]
+) -> DataFrame:
+    """Each distinct text's bigrams meet the tables in joins that spread the frequent ones."""
+    keyed = rows.withColumn("text_id", F.array(*(F.xxhash64(F.lit(n), "words") for n in range(2))))
+    context, word = _halves(F.col("bigram"))
+    steps = materialize(keyed.select("text_id", "words").distinct())
+    steps = steps.select("text_id", F.explode(_bigrams(F.col("words"))).alias("bigram"))
+    steps = steps.withColumns({"context": context, "word": word})
+    steps = measured_lookup(steps, bigrams, ["bigram"])
+    for key, prefix in (("context", "backoff"), ("word", "chance")):
+        entries = words.select(F.col("word").alias(key), *_each(prefix))
+        steps = measured_lookup(steps, entries, [key])
+
+    def log_sum(name: str, if_unknown: float) -> Column:
+        backoff = F.coalesce(f"backoff_{name}", F.lit(1.0))
+        chance = F.coalesce(f"chance_{name}", F.lit(if_unknown))
+        return F.sum(F.log(F.zeroifnull(f"share_{name}") + backoff * chance)).alias(f"log_{name}")
+
+    logs = map(log_sum, CLASSES, unknown)
+    sums = steps.groupBy("text_id").agg(F.count("*").alias("n_words"), *logs)
+    return measured_lookup(keyed, sums, ["text_id"]).fillna(0, sums.columns[1:]).drop("text_id")
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

@@ -1,12 +1,16 @@
 """The toxicity models, on made-up texts with made-up insults."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ingotrisk.llm.toxicity import ToxicityModel
+from ingotrisk.llm.toxicity import CLASSES, ToxicityModel, validation_losses
 from tests.building import frame, rows_of
+from tests.comparing import assert_same_table
 from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
@@ -43,14 +47,91 @@ def test_unseen_words_and_phrases_are_told_apart(spark):
     assert rows_of(kept) == in_order((*row, *CLASHING) for row in clean)
 
 
-def test_both_models_are_distributions_within_their_bounds(spark):
-    model = fitted(spark, max_labels=300, max_ngrams=500)
-    assert len(model.words) == 500 and 0 < len(model.bigrams) <= 500
-    vocabulary = np.append(model.words, np.int32(12345))
-    for context in [*np.unique(model.bigrams >> 32), 12345]:
-        contexts = np.full(len(vocabulary), context, np.int32)
-        chances = model.probabilities(contexts, vocabulary)
-        assert (chances > 0).all() and chances.sum(axis=1) == pytest.approx([1, 1])
+def fit_on(spark, texts: list[tuple[str, int]], **options) -> ToxicityModel:
+    docs = documents(spark, enumerate(text for text, _ in texts))
+    labels = frame(spark, LABELS, enumerate(toxic for _, toxic in texts))
+    return ToxicityModel.fit(docs, labels, **options)
+
+
+def plain_log_likelihood(text: str, examples: list[tuple[str, int]], toxic: int) -> float:
+    """Interpolated Kneser-Ney with dictionaries, over counts of the classes that have a word."""
+
+    def bigrams(line: str) -> list[tuple]:
+        return list(zip([None, *line.split()], line.split()))
+
+    def interpolate(counts: Counter, word: str, lower: float) -> float:
+        kept = max(counts[word] - 0.75, 0) + 0.75 * len(counts) * lower
+        return kept / counts.total() if counts else lower
+
+    pairs = Counter(b for line, own in examples if own == toxic for b in set(bigrams(line)))
+    continuations = Counter(word for _, word in pairs)
+    shared = Counter(word for word, _ in {(w, own) for line, own in examples for w in line.split()})
+    total = 0.0
+    for context, word in bigrams(text):
+        # The start of a text and the unknown word each have a shared count of one.
+        chance = interpolate(continuations, word, shared.get(word, 1) / (shared.total() + 2))
+        followers = Counter({after: n for (before, after), n in pairs.items() if before == context})
+        total += math.log(interpolate(followers, word, chance))
+    return total
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_unpruned_models_are_plain_kneser_ney(spark, broadcast_limit):
+    session, draw = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    lines = {(" ".join(draw.choices("abcdef"[n % 2 :][:5], k=4)), n % 2) for n in range(60)}
+    examples, texts = sorted(lines), ["a b a b f", "f f f", "c unseen d", "unseen", ""]
+    found = fit_on(session, examples, min_ratio=None).log_likelihoods(
+        documents(session, enumerate(texts))
+    )
+    expected = [[plain_log_likelihood(text, examples, own) for own in (0, 1)] for text in texts]
+    np.testing.assert_allclose([row[1:] for row in rows_of(found)], expected)
+
+
+def test_pruned_models_are_distributions_whose_likelihoods_give_the_score(spark):
+    model = fitted(spark, max_labels=300)
+    words, bigrams = model.words.toPandas().set_index("word"), model.bigrams.toPandas()
+    assert len(words) > 5000 and len(bigrams) > 0
+    for name, unknown in zip(CLASSES, model.unknown):
+        assert words[f"chance_{name}"].min() >= unknown > 0
+        assert words[f"chance_{name}"].sum() + unknown == pytest.approx(1)
+        shares = bigrams.groupby(bigrams["bigram"] // 2**32)[f"share_{name}"].sum()
+        np.testing.assert_allclose(words[f"backoff_{name}"].add(shares, fill_value=0), 1)
+
+    docs = documents(spark, [row[:2] for row in labelled_texts()[400:]])
+    both = model.score(docs).join(model.log_likelihoods(docs), "doc_id").join(docs, "doc_id")
+    per_word = (F.col("log_toxic") - F.col("log_ordinary")) / (F.size(F.split("text", " ")) + 20)
+    assert both.agg(F.max(F.abs(per_word - F.col("margin")))).first()[0] < 1e-9
+
+
+def test_scores_are_the_same_when_nothing_may_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = odd_rows(*(text for _, text, _ in labelled_texts()[400:440]))
+    joined, broadcast = (fitted(one).score(documents(one, rows)) for one in (session, spark))
+    assert_same_table(joined.toArrow(), broadcast.toArrow())
+    assert "Python" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_with_one_footer_all_count_and_so_does_the_end_of_a_very_long_one(spark):
+    footer, long = prose(1, 200), prose(2, 100_000)
+    texts = [(f"own{n} {footer}", 0) for n in range(1000)] + [(f"{long} last", 1)]
+    n_words = len({word for text, _ in texts for word in text.split()})
+    assert fit_on(spark, texts).words.count() == n_words + 1
+
+
+def test_near_copies_of_one_toxic_text_do_not_make_its_plain_words_toxic(spark):
+    plain = " ".join(f"plain{n}" for n in range(200))
+    copies = [(f"{plain} zorp zorp copy{n}", 1) for n in range(300)]
+    model = fit_on(spark, [row[1:] for row in labelled_texts()] + copies)
+    assert model.drop_toxic(documents(spark, [(1, plain), (2, "zorp " * 9)])).first().doc_id == 1
+
+
+def test_validation_shows_that_pruning_pays(spark):
+    rows = labelled_texts()
+    labels = frame(spark, LABELS, [(n, toxic) for n, _, toxic in rows])
+    losses = validation_losses(documents(spark, [row[:2] for row in rows]), labels, [None, 8])
+    assert losses[8] < losses[None] / 2
 
 
 @pytest.mark.parametrize("labels", [[], [(5, 0), (6, 0), (0, 0)]])
