@@ -4,9 +4,11 @@ Vectors are projected on many random lines. On each line, a window centred on a
 others. A pair is verified if it collides on so many lines as a pair at the threshold almost surely
 does (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015).
 
-A window catches a fixed share of all vectors, so counting over a whole label would be quadratic.
-A label is therefore first cut into cells of bounded size by the signs of further projections, in
-as many independent ways as the recall needs, and collisions are counted within cells. A cell that
+The windows of a few leading lines name the pairs whose collisions are counted. One window catches
+a fixed share of all vectors, which would be quadratic. So the vectors of a leading line are first
+grouped into cells, by randomly shifted grids on further projections, and the cells are laid out
+along it one after another. Grids are scaled to how far a label's vectors lie apart, so a direction
+that they all share crowds no cell. There are as many leading lines as the recall needs. A cell that
 stays large, as a crowd of near copies does, is worked through in tiles. Pairs never leave a task.
 """
 
@@ -21,16 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from ingotrisk.llm.arrays import flat_values, list_lengths, lists, whole
+from ingotrisk.functions.series import sum_of_squares
+from ingotrisk.llm.arrays import flat_values, list_lengths, lists, places_within, portions, whole
 from ingotrisk.llm.frames import work_groups
 from ingotrisk.llm.linking import component_ids, lowest_linked
 from ingotrisk.llm.vectors import directions, has_direction, matrix, norms
 from ingotrisk.operators.relational import measured_lookup
+from ingotrisk.operators.vectors import sum_series
 from ingotrisk.session import materialize
 
 # Half the width of a window, in standard deviations of the gap within a pair at the threshold.
 _WINDOW_DEVIATIONS = 2.0
-_CELL = ["peers", "cut", "cell"]
+# A grid's mesh, in deviations of the gap within a typical pair, which it then parts half the time.
+_MESH_DEVIATIONS = 1.6
+_MAX_GRIDS = 48
+# A place on a leading line is a hash of the cell above the position within it, in window steps.
+_POSITION_BITS, _WINDOW_STEPS = 24, 1024
+_PAIRS_AT_ONCE = 2**14
+_BUCKET = ["peers", "line", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,8 @@ class CollisionPlan:
     """The settings of the search, and what follows from them.
 
     A pair exactly at ``min_cosine`` is missed with a probability of at most ``miss_rate``, and a
-    nearer one more rarely. Cells aim at ``cell_size`` vectors, and tiles at twice that a side.
+    nearer one more rarely. Cells are packed into buckets of about ``cell_size`` vectors, and tiles
+    have twice that a side. A ``spread`` is the root mean square distance between unit vectors.
     """
 
     min_cosine: float = 0.98
@@ -51,10 +62,15 @@ class CollisionPlan:
         if not (0 < self.min_cosine < 1 and 0 < self.miss_rate < 1):
             raise ValueError("min_cosine and miss_rate must lie strictly between 0 and 1")
 
+    @property
+    def radius(self) -> float:
+        """The distance between two unit vectors at the threshold."""
+        return math.sqrt(2 - 2 * self.min_cosine)
+
     @property
     def half_window(self) -> float:
         """How far from a vector another may fall on a line and still collide with it."""
-        return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine)
+        return _WINDOW_DEVIATIONS * self.radius
 
     @property
     def min_collisions(self) -> int:
@@ -63,21 +79,82 @@ class CollisionPlan:
         at_most = accumulate(math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_rate / 2 for chance in at_most)
 
-    def n_cuts(self, n_signs: int) -> int:
-        """How many cuts into cells it takes to stay within the other half of the misses."""
-        parted = 1 - (1 - math.acos(self.min_cosine) / math.pi) ** n_signs
-        return math.ceil(math.log(self.miss_rate / 2, parted)) if n_signs else 1
+    def layout(self, n_vectors: int, spread: float) -> tuple[int, int]:
+        """The numbers of grids and of leading lines that keep to the other half of the misses.
+
+        More grids leave fewer pairs but take more lines, each of which ships every vector once.
+        The cheapest is chosen, taking a vector shipped to cost as much as ``cell_size`` pairs.
+        """
+
+        def chance(distance: float, n_grids: int) -> float:
+            mesh = self._mesh(spread) / distance / math.sqrt(2)
+            same_cell = math.erf(mesh) - (1 - math.exp(-(mesh**2))) / (mesh * math.sqrt(math.pi))
+            return math.erf(self.half_window / distance / math.sqrt(2)) * same_cell**n_grids
+
+        def n_lines(n_grids: int) -> int:
+            missed_by_one = math.log1p(-chance(self.radius, n_grids))
+            return math.ceil(math.log(self.miss_rate / 2) / missed_by_one)
+
+        def cost(n_grids: int) -> float:
+            n_pairs = n_vectors * chance(max(spread, self.radius), n_grids) / 2
+            return n_lines(n_grids) * (self.cell_size + n_pairs)
+
+        best = min(range(_MAX_GRIDS + 1), key=cost)
+        return best, n_lines(best)
+
+    def places(self, units: np.ndarray, n_vectors: int, spread: float) -> np.ndarray:
+        """Each vector's place on every leading line of a label with that many vectors."""
+        n_grids, n_lines = self.layout(n_vectors, spread)
+        draw, middle = np.random.default_rng([self.seed, 1]), 1 << (_POSITION_BITS - 1)
+        found = np.empty((len(units), n_lines), np.int64)
+        for line in range(n_lines):
+            projected = units @ draw.standard_normal((units.shape[1], 1 + n_grids))
+            meshes = np.floor(projected[:, 1:] / self._mesh(spread) + draw.random(n_grids))
+            hashes = meshes.astype(np.int64) @ draw.integers(2**63, size=n_grids)
+            # Two bits are left to spare, so that no difference of places overflows.
+            cells = hashes >> (_POSITION_BITS + 2)
+            steps = np.floor(projected[:, 0] * _WINDOW_STEPS / self.half_window)
+            steps = np.clip(steps, -middle // 2, middle // 2).astype(np.int64)
+            found[:, line] = (cells << _POSITION_BITS) + middle + steps
+        return found
 
     def project(self, units: np.ndarray) -> np.ndarray:
-        """Where the vectors fall on each line, one row a line."""
+        """Where the vectors fall on each of the lines on which collisions count, a row a line."""
         shape = self.n_projections, units.shape[1]
         return np.random.default_rng([self.seed, 0]).standard_normal(shape) @ units.T
 
-    def cells(self, units: np.ndarray, n_signs: int) -> np.ndarray:
-        """Each vector's cell in every cut."""
-        shape = self.n_cuts(n_signs), units.shape[1], n_signs
-        signs = units @ np.random.default_rng([self.seed, 1]).standard_normal(shape) > 0
-        return (signs @ (1 << np.arange(n_signs))).T
+    def _mesh(self, spread: float) -> float:
+        return _MESH_DEVIATIONS * max(spread, self.radius)
+
+
+class Windows:
+    """Each vector's rank on every sorted line, and the ranks that the window around it covers."""
+
+    def __init__(self, lines: np.ndarray, half_window: float) -> None:
+        orders, rank_type = np.argsort(lines, axis=1), np.min_scalar_type(lines.shape[1])
+        pairs = list(zip(np.take_along_axis(lines, orders, axis=1), lines))
+        first = [np.searchsorted(ordered, own - half_window, "left") for ordered, own in pairs]
+        past = [np.searchsorted(ordered, own + half_window, "right") for ordered, own in pairs]
+        self.ranks, self.first, self.past = (
+            np.ascontiguousarray(np.transpose(ranks), rank_type)
+            for ranks in (np.argsort(orders, axis=1), first, past)
+        )
+
+    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair, the lines on which the window around the query holds the other."""
+        ranks = self.ranks.take(others, axis=0)
+        first, past = (ends.take(queries, axis=0) for ends in (self.first, self.past))
+        return np.count_nonzero((first <= ranks) & (ranks < past), axis=1)
+
+
+def window_pairs(places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort a leading line, and give each pair within a window once, a bounded number at a time."""
+    order, ranks = np.argsort(places), np.arange(len(places))
+    ordered = places[order]
+    n_ahead = np.searchsorted(ordered, ordered + _WINDOW_STEPS, "right") - ranks - 1
+    for some in portions(n_ahead, _PAIRS_AT_ONCE):
+        queries = np.repeat(ranks[some], n_ahead[some])
+        yield order[queries], order[queries + 1 + places_within(n_ahead[some])]
 
 
 def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPlan()) -> DataFrame:
@@ -86,7 +163,8 @@ def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPl
     Rows of equal label and vector length link if their cosine, in doubles, reaches the plan's.
     ``n_links`` counts the other rows linked directly, repeated ones too. ``component_id`` is the
     lowest id that links lead to, and the rows with that id are ``kept``. A row links with nothing
-    and is kept if its id or label is null, or if its vector is null, zero or not finite.
+    and is kept if its id or label is null, or if its vector is null, zero or not finite. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     label, embedding = F.col("label"), F.col("embedding")
     takes_part = F.col("vec_id").isNotNull() & label.isNotNull() & has_direction(embedding)
@@ -103,10 +181,11 @@ def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPl
             "copies",
         )
     )
-    located = materialize(_with_cells(materialize(distinct), plan))
+    located = materialize(_with_places(materialize(distinct), plan))
 
     node_type = located.schema["node"].dataType
-    found = work_groups(_in_tiles(located, 2 * plan.cell_size), *_CELL, "low", "high").applyInArrow(
+    tiles = work_groups(_in_tiles(located, 2 * plan.cell_size), *_BUCKET, "low", "high")
+    found = tiles.applyInArrow(
         lambda tile: _link_tile(tile, plan),
         StructType().add("node", node_type).add("other", node_type).add("n_links", LongType()),
     )
@@ -129,47 +208,47 @@ def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPl
     )
 
 
-def count_collisions(queries: np.ndarray, others: np.ndarray, half_window: float) -> np.ndarray:
-    """Per query and other vector, the lines on which the window around the query holds the other.
+def _describe_peers(distinct: DataFrame) -> DataFrame:
+    """``peers, n_vectors, spread``. The spread follows from the length of the mean direction."""
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
+    divisors = F.array_repeat(largest, F.size("embedding"))
+    scaled = distinct.withColumn("parts", F.zip_with("embedding", divisors, lambda x, by: x / by))
+    weight, counts = 1 / F.sqrt(sum_of_squares(F.col("parts"))), {"n_vectors": F.count("*")}
+    mean_cosine = sum_of_squares(F.col("parts")) / F.pow("n_vectors", 2)
+    spread = F.round(F.sqrt(F.greatest(2 - 2 * mean_cosine, F.lit(0.0))), 2)
+    sums = sum_series(scaled, ["peers"], "parts", weight, counts)
+    return sums.select("peers", "n_vectors", spread.alias("spread"))
 
-    Both arguments have one row a line.
-    """
-    counts = np.zeros((queries.shape[1], others.shape[1]), np.min_scalar_type(len(queries)))
-    place_type = np.min_scalar_type(others.shape[1])
-    for centres, line in zip(queries, others):
-        order = np.argsort(line)
-        places = np.argsort(order).astype(place_type)
-        first = np.searchsorted(line[order], centres - half_window, "left").astype(place_type)
-        past = np.searchsorted(line[order], centres + half_window, "right").astype(place_type)
-        counts += (first[:, None] <= places) & (places < past[:, None])
-    return counts
-
-
-def _with_cells(distinct: DataFrame, plan: CollisionPlan) -> DataFrame:
-    """Add ``cells``, of which a label has more the more vectors it has."""
-    n_signs = F.greatest(F.ceil(F.log2(F.count("*") / plan.cell_size)), F.lit(0))
-    depths = distinct.groupBy("peers").agg(n_signs.alias("n_signs"))
+
+def _with_places(distinct: DataFrame, plan: CollisionPlan) -> DataFrame:
+    """Add each vector's ``places`` on the leading lines of its label, and their ``n_buckets``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes = np.column_stack([batch["n_signs"], list_lengths(batch["embedding"])])
+            lengths = list_lengths(batch["embedding"])
+            shapes = np.column_stack([batch["n_vectors"], batch["spread"], lengths])
             for shape in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == shape).all(axis=1)).drop_columns("n_signs")
-                cells = plan.cells(directions(alike["embedding"]), int(shape[0]))
-                offsets = np.arange(len(alike) + 1) * cells.shape[1]
-                yield alike.append_column("cells", lists(cells.ravel(), offsets))
+                alike = batch.filter((shapes == shape).all(axis=1))
+                places = plan.places(directions(alike["embedding"]), int(shape[0]), shape[1])
+                offsets = np.arange(len(alike) + 1) * places.shape[1]
+                yield alike.append_column("places", lists(places.ravel(), offsets))
 
-    schema = StructType([*distinct.schema]).add("cells", ArrayType(LongType()))
-    return measured_lookup(distinct, depths, ["peers"]).mapInArrow(locate, schema)
+    described = measured_lookup(distinct, _describe_peers(distinct), ["peers"])
+    schema = StructType([*described.schema]).add("places", ArrayType(LongType()))
+    n_buckets = F.ceil(F.col("n_vectors") / plan.cell_size).alias("n_buckets")
+    return described.mapInArrow(locate, schema).select(*distinct.columns, "places", n_buckets)
 
 
 def _in_tiles(located: DataFrame, side: int) -> DataFrame:
-    """Each vector in each of its cells. A large cell's shards meet in tiles ``(low, high)``."""
-    members = located.select("*", F.posexplode("cells").alias("cut", "cell"))
-    sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / side).alias("n_shards"))
+    """Each vector in its bucket on every line. A large one's shards meet in tiles (low, high)."""
+    bucket = F.pmod(F.hash(F.shiftright("place", _POSITION_BITS)), "n_buckets")
+    members = located.select("*", F.posexplode("places").alias("line", "place"))
+    members = members.withColumn("bucket", bucket).drop("place", "n_buckets")
+    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / side).alias("n_shards"))
     n_shards = F.coalesce("n_shards", F.lit(1))
     return (
-        measured_lookup(members, sizes.where(F.col("n_shards") > 1), _CELL)
+        measured_lookup(members, sizes.where(F.col("n_shards") > 1), _BUCKET)
+        .withColumn("places", F.slice("places", 1, F.col("line") + 1))
         .withColumn("shard", F.pmod(F.xxhash64("node"), n_shards))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_shards - 1)))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
@@ -179,12 +258,12 @@ def _in_tiles(located: DataFrame, side: int) -> DataFrame:
 
 def _link_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     """For each vector with links in a tile, their number and the lowest vector they lead to."""
-    queries, others, passing = _candidates(tile, plan)
-    rows = matrix(tile["embedding"])
+    rows, links = matrix(tile["embedding"]), []
     lengths = norms(rows)
-    cosines = rows[queries] @ rows[others].T / np.outer(lengths[queries], lengths[others])
-    query, other = np.nonzero(passing & (cosines >= plan.min_cosine))
-    left, right = queries[query], others[other]
+    for pairs in _candidates(tile, rows / lengths[:, None], plan):
+        cosines = (rows[pairs[0]] * rows[pairs[1]]).sum(axis=1) / lengths[pairs].prod(axis=0)
+        links.append(pairs[:, cosines >= plan.min_cosine])
+    left, right = np.hstack(links)
 
     nodes, copies = whole(tile["node"]), tile["copies"].to_numpy()
     n_links = np.zeros(len(tile), np.int64)
@@ -195,19 +274,14 @@ def _link_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     return pa.table({"node": nodes.take(linked), "other": lowest, "n_links": n_links[linked]})
 
 
-def _candidates(tile: pa.Table, plan: CollisionPlan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that collide often enough and that no earlier cut has seen.
-
-    Returns the rows on either side that are in any such pair, and which of their pairs they are.
-    """
-    cut, low, high = (tile[name][0].as_py() for name in ("cut", "low", "high"))
-    queries, others = (np.flatnonzero(tile["shard"].to_numpy() == shard) for shard in (low, high))
-    lines = plan.project(directions(tile["embedding"]))
-    counts = count_collisions(lines[:, queries], lines[:, others], plan.half_window)
-    passing = counts >= plan.min_collisions
-    if low == high:
-        passing = np.triu(passing, 1)
-    for cells in flat_values(tile["cells"]).to_numpy().reshape(len(tile), -1).T[:cut]:
-        passing &= cells[queries, None] != cells[others]
-    left, right = passing.any(axis=1), passing.any(axis=0)
-    return queries[left], others[right], passing[left][:, right]
+def _candidates(tile: pa.Table, units: np.ndarray, plan: CollisionPlan) -> Iterator[np.ndarray]:
+    """The tile's pairs of rows that first meet on its leading line, and collide often enough."""
+    *earlier, own = flat_values(tile["places"]).to_numpy().reshape(len(tile), -1).T
+    shards, has_two_sides = tile["shard"].to_numpy(), tile["low"][0] != tile["high"][0]
+    windows, enough = Windows(plan.project(units), plan.half_window), plan.min_collisions
+    for pairs in map(np.stack, window_pairs(own)):
+        if has_two_sides:
+            pairs = pairs[:, shards[pairs[0]] != shards[pairs[1]]]
+        for places in earlier:
+            pairs = pairs[:, np.abs(places[pairs[0]] - places[pairs[1]]) > _WINDOW_STEPS]
+        yield pairs[:, windows.collisions(*pairs) >= enough]

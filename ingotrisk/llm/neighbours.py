@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from ingotrisk.llm.arrays import flat_values, lists, places_within
+from ingotrisk.llm.arrays import ArrowColumn, flat_values, list_lengths, lists, places_within
 from ingotrisk.llm.frames import bounded_sample, work_groups
 from ingotrisk.llm.vectors import directions, has_direction, matrix, norms
+from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, salted_lookup
 from ingotrisk.session import materialize
 
 # The sides of a tile, and the most numbers that one step within a task makes.
@@ -48,8 +49,10 @@ class Reach(NamedTuple):
 class PermutationIndex:
     """The pivots, and ``(vec_id, embedding, order)`` for every vector that takes part.
 
-    A row takes no part, as an entry or as a query, if its id is null or its vector is null, zero,
-    not finite or of another length than most. Of the rows of one id, the greatest vector counts.
+    A row takes no part, as an entry or as a query, if its id is null or its vector is null, zero or
+    not finite. Of the rows of one id, the greatest vector counts, and other columns are ignored.
+    Only vectors of one length have a cosine, so each length has inverted files of its own. They
+    share the pivots, which are padded with zeros. An empty index finds nothing.
     """
 
     pivots: np.ndarray
@@ -72,14 +75,11 @@ class PermutationIndex:
         ``max_pivots`` at most, which bounds their broadcast.
         """
         usable = materialize(_usable(vectors))
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == length)
+        n_pivots = min(math.ceil(8 * math.sqrt(usable.count())), max_pivots)
         pivots = np.ones((1, 1), np.float32)
-        if n_vectors:
-            n_pivots = min(math.ceil(8 * math.sqrt(n_vectors)), max_pivots)
-            sample = bounded_sample(usable, "vec_id", n_pivots).toArrow()
-            pivots = _unlike(directions(sample["embedding"]).astype(np.float32))
+        if n_pivots:
+            sample = bounded_sample(usable, "vec_id", n_pivots).toArrow()["embedding"]
+            pivots = _unlike(_padded_directions(sample, list_lengths(sample).max()))
         order_length = min(order_length, len(pivots))
         entries = materialize(_with_order(usable, pivots, order_length))
         return cls(pivots, entries, order_length, min(n_postings, order_length))
@@ -95,8 +95,9 @@ class PermutationIndex:
             return Reach(1, 0)
 
         files_needed, distances = [], []
-        theirs = _nearest_pivots(directions(pairs["embedding"]), self.pivots, self.order_length)
-        for query, order in zip(directions(pairs["query"]), theirs):
+        width = self.pivots.shape[1]
+        asked, found = (_padded_directions(pairs[name], width) for name in ("query", "embedding"))
+        for query, order in zip(asked, _nearest_pivots(found, self.pivots, self.order_length)):
             own = _nearest_pivots(query[None], self.pivots, len(self.pivots))
             files_needed.append(np.isin(own, order[: self.n_postings]).argmax() + 1)
             distances.append(footrules(own[:, : self.order_length], order[None]).item())
@@ -109,20 +110,19 @@ class PermutationIndex:
 
         Queries are rows of ``(vec_id, embedding)`` and never find their own id. The score is the
         cosine in doubles, and ties go to the lower id. A query whose files hold fewer than ``k``
-        others is compared with all entries. The reach is calibrated if none is given.
+        others, or that is longer than every pivot, is compared with all entries of its length. The
+        reach is calibrated if none is given.
         """
         n_files, max_footrule = reach or self.calibrate(k)
         n_nearest = min(max(n_files, self.order_length), len(self.pivots))
-        queries = materialize(_with_order(self._fitting(queries), self.pivots, n_nearest))
-        probes = queries.withColumn("file", F.explode(F.slice("order", 1, n_files)))
+        queries = materialize(_with_order(_usable(queries), self.pivots, n_nearest))
+        probes = _in_files(queries.where(F.size("embedding") <= self.pivots.shape[1]), n_files)
         probes = probes.withColumn("order", F.slice("order", 1, self.order_length))
 
         # Ties go to the lower id, so no later copy of a vector can be in any result.
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         contenders = self.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        postings = materialize(contenders.drop("copy")).withColumn(
-            "file", F.explode(F.slice("order", 1, self.n_postings))
-        )
+        postings = _in_files(materialize(contenders.drop("copy")), self.n_postings)
         found = materialize(_nearest_in_files(probes, postings, k, max_footrule))
 
         complete = found.where(F.col("rank") == k).select("query_id")
@@ -133,7 +133,7 @@ class PermutationIndex:
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """What :meth:`search` approximates, by brute force in tiles."""
-        return self._compare_with_all(self._fitting(queries), k)
+        return self._compare_with_all(_usable(queries), k)
 
     def recall(self, queries: DataFrame, k: int, reach: Reach | None = None) -> float:
         """The share of these queries' true neighbours that :meth:`search` finds; 1 if none."""
@@ -143,9 +143,6 @@ class PermutationIndex:
         n_hits, n_true = truth.agg(F.count("hit"), F.count("*")).first()
         return n_hits / n_true if n_true else 1.0
 
-    def _fitting(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
-
     def _compare_with_all(self, queries: DataFrame, k: int) -> DataFrame:
         one_file = "vec_id", "embedding", F.size("embedding").alias("file")
         return _nearest_in_files(queries.select(*one_file), self.entries.select(*one_file), k, None)
@@ -170,6 +167,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(vec_id).agg(F.max("embedding").alias("embedding"))
 
 
+def _in_files(vectors: DataFrame, count: int) -> DataFrame:
+    """Each vector in the ``file`` of its length and of each of its nearest pivots."""
+    own_files = F.shiftleft(F.size("embedding").cast("long"), 32)
+    posted = vectors.withColumn("file", F.explode(F.slice("order", 1, count)))
+    return posted.withColumn("file", own_files + F.col("file"))
+
+
+def _padded_directions(embeddings: ArrowColumn, width: int) -> np.ndarray:
+    """Vectors of any lengths as unit rows, padded with zeros or cut to one width."""
+    lengths, rows = list_lengths(embeddings), np.zeros((len(embeddings), width), np.float32)
+    for length in np.unique(lengths):
+        alike = lengths == length
+        rows[alike, :length] = directions(embeddings.filter(alike))[:, :width]
+    return rows
+
+
 def _steps(n_rows: int, rows_at_once: int) -> Iterator[slice]:
     step = max(rows_at_once, 1)
     return (slice(first, first + step) for first in range(0, n_rows, step))
@@ -185,7 +198,7 @@ def _unlike(sample: np.ndarray) -> np.ndarray:
 
 
 def _nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    distances = -(units.astype(np.float32) @ pivots.T)
+    distances = -(units @ pivots.T)
     nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
     in_order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
     return np.take_along_axis(nearest, in_order, axis=1).astype(np.int32)
@@ -197,7 +210,8 @@ def _with_order(vectors: DataFrame, pivots: np.ndarray, count: int) -> DataFrame
     def add_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _steps(len(batch), _NUMBERS_AT_ONCE // len(shared.value)):
-                orders = _nearest_pivots(directions(batch["embedding"][rows]), shared.value, count)
+                units = _padded_directions(batch["embedding"][rows], shared.value.shape[1])
+                orders = _nearest_pivots(units, shared.value, count)
                 offsets = np.arange(len(orders) + 1) * count
                 yield batch[rows].append_column("order", lists(orders.ravel(), offsets))
 
@@ -210,7 +224,6 @@ def _nearest_in_files(
 ) -> DataFrame:
     """Each query's ``k`` nearest among the postings of the files that it probes."""
     sides = probes.select("file", F.lit(True)).union(postings.select("file", F.lit(False)))
-    # There is at most one row a pivot.
     counts = materialize(
         sides.toDF("file", "asks")
         .groupBy("file")
@@ -220,9 +233,10 @@ def _nearest_in_files(
         )
         .where(F.least("n_query_shard", "n_entry_shard") > 0)
     )
+    join = broadcast_lookup if fits_broadcast(counts) else salted_lookup
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(F.broadcast(counts), "file").select(
+        return join(side, counts, ["file"], "inner").select(
             *side.columns,
             F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other),

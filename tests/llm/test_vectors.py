@@ -3,7 +3,12 @@
 import numpy as np
 import pytest
 
-from ingotrisk.llm.embedding_dedup import CollisionPlan, count_collisions, near_duplicate_vectors
+from ingotrisk.llm.embedding_dedup import (
+    CollisionPlan,
+    Windows,
+    near_duplicate_vectors,
+    window_pairs,
+)
 from ingotrisk.llm.neighbours import PermutationIndex, Reach, footrules
 from tests.building import frame, rows_of
 from tests.llm.corpus import in_order, lowest_reachable, with_clashing
@@ -27,10 +32,10 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
     return np.array([(vectors * one).sum(axis=1) for one in vectors]) / np.outer(lengths, lengths)
 
 
-@pytest.mark.parametrize("cell_size", [512, 24])
-def test_links_are_those_of_comparing_all_pairs(spark, cell_size):
+@pytest.mark.parametrize(("cell_size", "mean_cosine"), [(512, 0), (24, 0), (24, 0.8), (4, 0.8)])
+def test_links_are_those_of_comparing_all_pairs(spark, cell_size, mean_cosine):
     draw = np.random.default_rng(1)
-    centres = draw.standard_normal((150, LENGTH))
+    centres = np.sqrt(1 - mean_cosine) * draw.standard_normal((150, LENGTH)) + np.sqrt(mean_cosine)
     # A third of the rows crowd around one centre, at about the threshold from each other.
     vectors = centres[[0] * 150 + draw.integers(0, 150, 300).tolist()]
     vectors = vectors + 0.1 * draw.standard_normal(vectors.shape)
@@ -52,11 +57,40 @@ def test_the_collision_count_passes_near_pairs_and_prunes_far_ones():
     axes = np.linalg.qr(draw.standard_normal((500, 64, 2)))[0]
     units, near = axes[..., 0], axes @ [0.98, np.sqrt(1 - 0.98**2)]
     lines, others = plan.project(units), plan.project(near)
-    counts = count_collisions(lines, others, plan.half_window)
+    queries, partners = np.indices((500, 500)).reshape(2, -1)
+    windows = Windows(np.hstack([lines, others]), plan.half_window)
+    counts = windows.collisions(queries, 500 + partners).reshape(500, 500)
     assert np.array_equal(counts, (abs(lines[..., None] - others[:, None]) <= 0.4).sum(axis=0))
     assert np.array_equal(counts >= plan.min_collisions, np.eye(500))
 
 
+@pytest.mark.parametrize(
+    ("mean_cosine", "most_copies", "most_pairs"), [(0, 15, 0.03), (0.5, 20, 0.05), (0.8, 40, 0.15)]
+)
+def test_a_direction_that_all_vectors_share_crowds_no_window(mean_cosine, most_copies, most_pairs):
+    n, draw = 200_000, np.random.default_rng(1)
+    sample = np.sqrt(1 - mean_cosine) * draw.standard_normal((8000, 64)) + np.sqrt(mean_cosine)
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    lines = CollisionPlan().places(sample, n, np.sqrt(2 - 2 * mean_cosine)).T
+    n_pairs = sum(len(queries) for line in lines for queries, _ in window_pairs(line))
+    assert len(lines) <= most_copies and n_pairs < most_pairs * len(sample) ** 2 / 2
+
+
+def test_pairs_at_the_threshold_meet_on_a_leading_line_as_often_as_promised():
+    axes = np.linalg.qr(np.random.default_rng(1).standard_normal((4000, 64, 2)))[0]
+    units = np.vstack([axes[..., 0], axes @ [0.98, np.sqrt(1 - 0.98**2)]])
+    lines = CollisionPlan(miss_rate=0.02).places(units, 10**7, np.sqrt(2)).T
+    pairs = np.hstack([np.stack(some) for line in lines for some in window_pairs(line)])
+    met = np.unique(pairs.min(axis=0)[abs(pairs[0] - pairs[1]) == 4000])
+    assert 0.985 * 4000 < len(met) < 4000
+
+
+def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):
+    rows = [(1, [1.0, 0, 0, 0], 0), (2, [49.0, 9, 3, 3], 0), (3, [49.0, -9, -3, -3.000001], 0)]
+    found = near_duplicate_vectors(table(spark, rows))
+    assert rows_of(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     ones = [1.0] * LENGTH
     alone = [*((n, vector, 1) for n, vector in enumerate(UNUSABLE * 2)), (20, [1.0], 1)]
@@ -111,3 +145,16 @@ def test_a_query_gets_all_candidates_if_they_are_few(spark):
     found = PermutationIndex.build(rows, n_postings=1).search(rows, 5, Reach(1, 0))
     pairs = [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 0), (2, 2, 1)]
     assert rows_of(found) == [(*pair, 0.0) for pair in pairs]
+
+
+def test_vectors_of_every_length_find_the_neighbours_of_their_own(spark):
+    draw, rows, truth = np.random.default_rng(1), [], {}
+    for length, count in ((8, 400), (4, 240), (30, 3)):
+        vectors, first = draw.standard_normal((count, length)), len(rows)
+        rows += [(first + n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+        nearest = first + np.argsort(-cosines(vectors))[:, 1:6]
+        truth[length] = {(first + n, other) for n, own in enumerate(nearest) for other in own}
+    rows = table(spark, rows)
+    found = {row[::2] for row in PermutationIndex.build(rows).search(rows, 5).collect()}
+    assert len(found) == sum(map(len, truth.values()))
+    assert all(len(found & own) >= 0.9 * len(own) for own in truth.values())
