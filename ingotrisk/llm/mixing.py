@@ -15,12 +15,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.arrays import offsets_of
-from ingotrisk.llm.frames import repeat_rows
-from ingotrisk.operators.relational import broadcast_lookup, measured_lookup
+from ingotrisk.llm.frames import shuffle_partitions
+from ingotrisk.operators.relational import broadcast_lookup, measured_lookup, salted_lookup
 from ingotrisk.session import materialize
 
 Source = str | None
@@ -31,6 +32,7 @@ MAX_SOURCES = 200_000
 
 # Running totals are taken within stretches of about so many rows, and then across the stretches.
 _STRETCH_ROWS = 8192
+_TEXT = ("doc_id", "text")
 
 
 def word_count(text: Column) -> Column:
@@ -44,19 +46,37 @@ class Mix:
     """A planned mix.
 
     ``rows`` is the input with ``row_id, source_size, target``. ``pieces`` is the mix itself: block
-    ``slot`` holds, from its token ``offset`` on, ``n_tokens`` of the row ``row_id`` (``doc_id``),
-    starting at that row's token ``first``. ``epoch`` counts the earlier passes over the source.
+    ``slot`` of ``n_slots`` holds, from its token ``offset`` on, ``n_tokens`` of the row ``row_id``
+    (``doc_id``, ``size``), starting at that row's token ``first``. ``epoch`` counts the earlier
+    passes over the source.
     """
 
     rows: DataFrame
     pieces: DataFrame
+    n_slots: int
 
     def taken(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken, source`` for every input row."""
-        totals = self.pieces.groupBy("row_id").agg(F.sum("n_tokens").alias("taken"))
+        """``doc_id, size, source_size, target, taken, source, slots`` for every input row.
+
+        ``slots`` lists, in order, the blocks of the mix that hold any of the row's tokens.
+        """
+        totals = self.pieces.groupBy("row_id").agg(
+            F.sum("n_tokens").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+        )
         taken = F.coalesce("taken", F.lit(0)).alias("taken")
+        slots = F.coalesce("slots", F.array()).alias("slots")
         joined = self.rows.join(totals, "row_id", "left")
-        return joined.select("doc_id", "size", "source_size", "target", taken, "source")
+        return joined.select("doc_id", "size", "source_size", "target", taken, "source", slots)
+
+    def uses(self) -> DataFrame:
+        """``doc_id, row_id, slot, offset``: where each use of at least half of a row begins."""
+        by_use = self.pieces.groupBy("doc_id", "row_id", "size", "epoch").agg(
+            F.min("slot").alias("slot"),
+            F.min_by("offset", "slot").alias("offset"),
+            F.sum("n_tokens").alias("taken"),
+        )
+        whole = by_use.where(2 * F.col("taken") >= F.col("size"))
+        return whole.select("doc_id", "row_id", "slot", "offset")
 
 
 def plan_mix(
@@ -75,7 +95,8 @@ def plan_mix(
     to the nearest token, so its last block may be short and end within a document. No row is used
     more than ``max_epochs`` times. Null is a source like any other, a null or negative size is
     zero, and rows that repeat or lack an id are documents of their own. The result depends on the
-    seed, not on partitioning. More than :data:`MAX_SOURCES` sources raise ValueError.
+    seed, not on partitioning. More than :data:`MAX_SOURCES` sources raise ValueError. Other columns
+    are ignored, and an empty table gives an empty mix.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     rows = materialize(sizes.select("doc_id", F.col("source").cast("string"), size))
@@ -85,35 +106,63 @@ def plan_mix(
     sources = sizes.sparkSession.createDataFrame(plan)
     rows = broadcast_lookup(rows, sources, ["source"])
 
-    slots = _ranked_slots(sources, int(plan["n_blocks"].to_numpy().sum()), len(plan))
+    n_slots = int(plan["n_blocks"].to_numpy().sum())
+    slots = _ranked_slots(sources, n_slots, len(plan))
     pieces = _cut_into_blocks(rows, block_tokens, seed).join(slots, ["source_no", "block"])
+    origin = "row_id", "doc_id", "source", "size"
     return Mix(
-        rows.select("row_id", "doc_id", "source", "size", "source_size", "target"),
-        pieces.select("slot", "offset", "source", "row_id", "doc_id", "epoch", "first", "n_tokens"),
+        rows.select(*origin, "source_size", "target"),
+        pieces.select("slot", "offset", *origin, "epoch", "first", "n_tokens"),
+        n_slots,
     )
 
 
 def mix_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
-    """Each document as often as a :func:`plan_mix` by words takes it.
+    """The documents of a :func:`plan_mix` by words, in its order, with all their columns.
 
-    Texts stay whole: the one at which a source's share ends counts if half of it is taken.
-    A document without words is never taken. One of the rows that are equal in id, source and
-    text stands for them all.
+    Partitions, and so the files that they are written to, follow each other in that order. Texts
+    stay whole however long, each where its first word is scheduled, and the one at which a source's
+    share ends counts if half of it is taken. A document without words is never taken. One of the
+    rows that are equal in id, source and text stands for them all.
     """
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
     sizes = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
-    times = F.zeroifnull(F.round(F.try_divide(F.sum("taken"), F.max("size")))).cast("long")
-    alike = plan_mix(sizes, weights, **options).taken().groupBy(F.col("doc_id").alias("key"))
-    shares = materialize(alike.agg(times.alias("times"), (F.count("*") > 1).alias("is_repeated")))
+    mix = plan_mix(sizes, weights, **options)
+    uses = materialize(mix.uses().withColumnRenamed("doc_id", "key"))
 
-    # Repeated rows are set aside first, so that every key of the large join is unique.
-    repeated = shares.where("is_repeated").select("key", "times")
+    # Only repeated rows are shuffled to make their key unique.
+    repeated = mix.rows.groupBy(F.col("doc_id").alias("key")).count().where(F.col("count") > 1)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    rows = measured_lookup(rows, repeated, ["key"])
-    once = rows.where(F.col("times") > 0).dropDuplicates(["key"]).select("row", "times")
-    single = rows.where(F.col("times").isNull()).drop("times").join(shares, "key")
-    single = single.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))))
-    return single.select("row").union(repeat_rows(once, "times")).select("row.*")
+    rows, is_single = measured_lookup(rows, repeated, ["key"]), F.col("count").isNull()
+    unique = rows.where(is_single).union(rows.where(~is_single).dropDuplicates(["key"]))
+
+    n_parts = shuffle_partitions(docs)
+    part = _divide(F.col("slot") * n_parts, max(mix.n_slots, 1)).cast("int")
+    return (
+        salted_lookup(uses, unique.drop("count"), ["key"], "inner")
+        .select("slot", "offset", "row")
+        .repartitionById(n_parts, part)
+        .sortWithinPartitions("slot", "offset")
+        .select("row.*")
+    )
+
+
+def stored_positions(docs: DataFrame) -> DataFrame:
+    """``position, doc_id, text``: the rows of a Parquet folder, numbered from 0 as they lie in it.
+
+    That recovers the order of a stored mix. A table that is not read from files has no order, and
+    its positions are null.
+    """
+    try:
+        about = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return docs.select(F.lit(None).cast("long").alias("position"), "doc_id", "text")
+    rows = docs.select(about["file_path"].alias("file"), about["row_index"].alias("place"), *_TEXT)
+    in_folder = Window.partitionBy(F.regexp_replace("file", "[^/]*$", "")).orderBy("file")
+    n_before = (F.sum("count").over(in_folder) - F.col("count")).alias("n_before")
+    files = rows.groupBy("file").count().select("file", n_before)
+    position = (F.col("n_before") + F.col("place")).alias("position")
+    return measured_lookup(rows, files, ["file"]).select(position, *_TEXT)
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], total: int) -> list[Fraction]:

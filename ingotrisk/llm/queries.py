@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ingotrisk.llm.bpe import round_trip
 from ingotrisk.llm.clustering import Clustering, quantize
 from ingotrisk.llm.embedding_dedup import CollisionPlan, near_duplicate_vectors
-from ingotrisk.llm.mixing import Source, plan_mix, word_count
+from ingotrisk.llm.mixing import Source, plan_mix, stored_positions, word_count
 from ingotrisk.llm.neighbours import PermutationIndex
 from ingotrisk.llm.quality_rules import PROSE_RULES, Cascade, screen
 from ingotrisk.llm.repeats import find_repeats
@@ -21,9 +21,17 @@ from ingotrisk.llm.simhash import near_duplicate_groups
 from ingotrisk.llm.token_counts import count_prefixes
 from ingotrisk.llm.token_files import TokenFiles
 from ingotrisk.llm.toxicity import ToxicityModel
-from ingotrisk.llm.url_rules import ALLOW, BLOCK, ListedRule, apply_list, judge_urls, mine_rules
+from ingotrisk.llm.url_rules import (
+    ALLOW,
+    BLOCK,
+    ListedRule,
+    apply_list,
+    cross_validate,
+    judge_urls,
+    mine_rules,
+)
 from ingotrisk.llm.vocabulary import tokenizer_path
-from ingotrisk.session import scratch_folder
+from ingotrisk.session import materialize, scratch_folder
 
 URL_LIST = (
     ListedRule(ALLOW, "com", "/"),
@@ -51,9 +59,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. Rules mined from the listed pages decide about the others."""
+    """Allow or block every page. Rules mined from the listed pages decide about the others.
+
+    A mined rule that rests on one host, or only restates one listed rule, is not carried over.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_LIST, mine_rules(apply_list(pages, URL_LIST))).drop("url")
+    examples = materialize(apply_list(pages, URL_LIST).where(F.col("rule").isNotNull()))
+    mined = cross_validate(mine_rules(examples), examples, ["host", "rule"])
+    return judge_urls(pages, URL_LIST, mined).drop("url")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +109,13 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def encode_mix(docs: DataFrame) -> DataFrame:
+    """:func:`encode_with_digests` of a stored mix, with each row's ``position`` in it."""
+    rows = stored_positions(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    unpacked = {name: F.col("doc_id")[name] for name in ("doc_id", "position")}
+    return encode_with_digests(rows).withColumns(unpacked)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report both forms by their digests."""
     return encode_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
@@ -148,7 +168,7 @@ def cyclic_weights(sources: Sequence[Source]) -> list[int]:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix as large as the corpus takes."""
+    """How many words of every document a mix as large as the corpus takes, and in which slots."""
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return plan_mix(sizes, cyclic_weights, max_epochs=MAX_EPOCHS).taken()

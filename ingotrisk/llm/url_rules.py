@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.llm.frames import repeat_rows
 from ingotrisk.operators.relational import measured_lookup
-from ingotrisk.session import materialize
+from ingotrisk.session import materialize, snapshot
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
 
@@ -170,13 +170,13 @@ def _long_combinations(kinds: DataFrame, least: int) -> Iterator[DataFrame]:
             .where(F.col("is_long") & (F.greatest(*VERDICTS) >= least))
             .drop("is_long")
         )
-        level = materialize(level if growing is None else _narrower_than(level, growing))
+        level = snapshot(level if growing is None else _narrower_than(level, growing))
         yield level
         growing = level.where(F.least(*VERDICTS) > 0)
         if growing.isEmpty():
             return
         holders = measured_lookup(holders, growing.select("tokens"), ["tokens"], "left_semi")
-        holders = materialize(holders)
+        holders = snapshot(holders)
 
 
 def _narrower_than(level: DataFrame, growing: DataFrame) -> DataFrame:
@@ -222,6 +222,52 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in VERDICTS]
 
 
+def cross_validate(
+    mined: DataFrame,
+    examples: DataFrame,
+    groups: Sequence[str],
+    *,
+    min_count: int = 5,
+    min_confidence: float = 0.9,
+) -> DataFrame:
+    """The mined rules that still hold when any one group of their examples is held out.
+
+    ``groups`` names columns of the examples, such as their host. Rows that agree in one are not
+    independent evidence, and a rule that only they bear out says nothing about other pages.
+    """
+    members = [F.struct(F.lit(n).alias("by"), F.xxhash64(n).alias("member")) for n in groups]
+    rows = examples.where(F.col("verdict").isin(*VERDICTS))
+    rows = rows.select("url", "verdict", F.array(*members).alias("members")).distinct()
+    agrees = F.col("verdict") == F.col("mined.verdict")
+    counts = materialize(
+        _with_candidates(rows, mined)
+        .where(F.col("mined").isNotNull())
+        .select("mined.tokens", "mined.verdict", agrees.alias("agrees"), F.inline("members"))
+        .groupBy("tokens", "verdict", "by", "member")
+        .agg(F.count_if("agrees").alias("n_right"), F.count("*").alias("n"))
+    )
+    key = ["tokens", "verdict", "by"]
+    totals = counts.groupBy(*key).agg(F.sum("n_right").alias("all_right"), F.sum("n").alias("all"))
+    n_right, n_fitting = F.col("all_right") - F.col("n_right"), F.col("all") - F.col("n")
+    holds = (n_right >= min_count) & (n_right >= min_confidence * n_fitting)
+    failed = measured_lookup(counts, totals, key).where(~holds)
+    return mined.join(failed.select(*key[:2]), key[:2], "left_anti")
+
+
+def _with_candidates(rows: DataFrame, mined: DataFrame) -> DataFrame:
+    """Each row at least once, and once with each ``mined`` rule whose tokens its URL has.
+
+    Rules are found by an inverted index, in which each is posted under its rarest token.
+    """
+    index = mined.select(
+        F.col("rarest").alias("token"),
+        F.struct("confidence", "support", "verdict", "tokens").alias("mined"),
+    )
+    probes = rows.withColumn("own", url_tokens(F.col("url")))
+    posted = measured_lookup(probes.withColumn("token", F.explode_outer("own")), index, ["token"])
+    return posted.withColumn("mined", F.when(_has_all("own", "mined.tokens"), F.col("mined")))
+
+
 def judge_urls(
     pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW
 ) -> DataFrame:
@@ -230,22 +276,14 @@ def judge_urls(
     The list decides first, then the best mined rule whose tokens the URL has, then the default.
     The best rule is the most confident, then the best supported, then one that blocks. Returns
     ``page_id, host, path, rule, verdict, mined_rule, confidence, url``.
-
-    Mined rules are found by an inverted index, in which each is posted under its rarest token.
+    Other columns are ignored, and no pages give no rows.
     """
     rows = apply_list(pages, listed)
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    index = mined.select(
-        F.col("rarest").alias("token"),
-        F.struct("confidence", "support", "verdict", "tokens").alias("mined"),
-    )
-    probes = rows.withColumn("own", url_tokens(F.col("url")))
-    probes = probes.withColumn("token", F.explode_outer("own"))
-    fits = _has_all("own", "mined.tokens")
     return (
-        measured_lookup(probes, index, ["token"])
+        _with_candidates(rows, mined)
         .groupBy(*rows.columns)
-        .agg(F.max(F.when(fits, F.col("mined"))).alias("mined"))
+        .agg(F.max("mined").alias("mined"))
         .transform(repeat_rows, "copies")
         .select(
             "page_id",

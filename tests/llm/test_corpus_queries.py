@@ -17,11 +17,13 @@ from tests.building import rows_of
 from tests.comparing import assert_same_table
 from tests.llm.corpus import (
     BYTE_LEVEL,
+    CLASHING,
     WORD_ENDS,
     in_order,
     library,
     library_ids,
     lowest_reachable,
+    odd_rows,
     prose,
 )
 from tests.llm.test_repeats import plain_repeats
@@ -146,6 +148,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {n for n in times if times[n] == 3} == {*range(140, 160), 202}
     assert min(times) >= 20 and len(result) == 141
     assert all(row.ids == library_ids(WORD_ENDS, left[row.doc_id]) for row in result)
+    assert sorted(row.position for row in result) == list(range(141))
+
+
+def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, tmp_path):
+    odd = odd_rows(prose(1, 150_000), prose(2, 60_000))
+    extra = dict.fromkeys([*CLASHING, "position", "place", "slot", "offset", "count"], "clash")
+    rows = [{"doc_id": n, "text": text, "source": None, "n_chars": None} | extra for n, text in odd]
+    types = {"doc_id": pa.int64(), "n_chars": pa.int64()}
+    schema = pa.schema({name: types.get(name, pa.string()) for name in rows[0]})
+    pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [5, 6], "toxic": [0, None]}), tmp_path / "labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids")
+    with_words = {(n, text) for n, text in odd if n not in range(4)}
+    assert rows_of(found) == in_order((n, library_ids(WORD_ENDS, text)) for n, text in with_words)
 
 
 def test_the_pipeline_passes_an_empty_table_through(spark, sample_dir, tmp_path):

@@ -1,12 +1,15 @@
 """Targets, the schedule and the blocks of a mix."""
 
 import random
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from ingotrisk.llm.mixing import capped_targets, golden_stride, mix_documents, plan_mix
+from ingotrisk.llm.mixing import capped_targets, golden_stride, mix_documents, plan_mix, word_count
+from ingotrisk.llm.queries import encode_mix
 from tests.building import frame, rows_of
 from tests.llm.corpus import CLASHING, prose, with_clashing
 
@@ -67,6 +70,59 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark):
     assert pieces(sizes.repartition(5), 1) == pieces(sizes, 1) != pieces(sizes, 2)
 
 
+def spark_hash(*parts: int | str | bytes) -> int:
+    digest = 42
+    for part in parts:
+        digest = xxh64_intdigest(struct.pack("<q", part) if isinstance(part, int) else part, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_schedule(rows: list[tuple], key_of) -> list[tuple[int, int, int]]:
+    """Slot, id and word number of every word of a mix of 89 blocks of ten words."""
+    n_blocks, words = {"a": 50, "b": 30, "c": 9}, {}
+    for source in n_blocks:
+        draws = sorted(
+            (epoch, spark_hash(bytes(4), epoch, *key_of(row), len(row[1].split())), row)
+            for epoch in range(3)
+            for row in rows
+            if row[2] == source
+        )
+        words[source] = iter([(r[0], at) for *_, r in draws for at in range(len(r[1].split()))])
+    owners = [source for source, n in n_blocks.items() for _ in range(n)]
+    # 55 / 89 is as near to the golden ratio as a grid of 89 gets.
+    return [(slot, *next(words[owners[slot * 55 % 89]])) for slot in range(89) for _ in range(10)]
+
+
+def test_slots_and_stored_order_are_those_of_a_plain_schedule(spark, tmp_path):
+    rows = [(n, prose(n, 1 + n % 23), "abbc"[n % 4]) for n in range(100)]
+    docs = frame(spark, "doc_id long, text string, source string", rows).repartition(3)
+    settings = {"weights": {"a": 50, "b": 30, "c": 9}, "total": 890, "block_tokens": 10}
+
+    found = plan_mix(docs.withColumn("size", word_count(docs.text)), **settings).taken()
+    words = plain_schedule(rows, lambda row: row[:1])
+    slots = {n: sorted({slot for slot, own, _ in words if own == n}) for n in range(100)}
+    assert {row.doc_id: row.slots for row in found.collect()} == slots
+
+    mix_documents(docs, **settings).write.parquet(f"{tmp_path}/mix")
+    encoded = encode_mix(spark.read.parquet(f"{tmp_path}/mix")).select("position", "doc_id")
+    uses, current = [], {}
+    for _, n, at in plain_schedule(rows, lambda row: (row[0], row[2], spark_hash(row[1]))):
+        if at == 0:
+            current[n] = [n, 0]
+            uses.append(current[n])
+        current[n][1] += 1
+    order = [n for n, taken in uses if 2 * taken >= 1 + n % 23]
+    assert sorted(encoded.collect()) == list(enumerate(order))
+    assert encode_mix(docs.limit(1)).first().position is None
+
+
+def test_a_very_long_text_stays_whole(spark):
+    rows = [(1, prose(1, 200_000), "long"), (2, prose(2, 100_000), "short")]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    mixed = mix_documents(docs, {"long": 1, "short": 1}, total=400_000)
+    assert rows_of(mixed) == [rows[0], rows[1], rows[1]]
+
+
 def test_documents_are_repeated_or_left_out_whole(spark):
     rows = [(n, prose(n, 10), "large") for n in range(28)] + [(50, None, "large")]
     rows += [(60, prose(60, 10), None), (60, prose(60, 10), None), (None, prose(61, 20), None)]
@@ -80,4 +136,4 @@ def test_documents_are_repeated_or_left_out_whole(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "crawl", 0)]])
 def test_nothing_is_taken_from_nothing(spark, rows):
     taken = plan_mix(frame(spark, SIZES, rows), WEIGHTS).taken()
-    assert rows_of(taken) == [(1, 0, 0, 0.0, 0, "crawl")] * len(rows)
+    assert rows_of(taken) == [(1, 0, 0, 0.0, 0, "crawl", [])] * len(rows)

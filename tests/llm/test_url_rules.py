@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.queries import URL_LIST
-from ingotrisk.llm.url_rules import apply_list, judge_urls, mine_rules, url_tokens
+from ingotrisk.llm.url_rules import apply_list, cross_validate, judge_urls, mine_rules, url_tokens
 from tests.building import frame, rows_of
 from tests.llm.corpus import in_order, with_clashing
 
@@ -104,6 +104,38 @@ def test_mined_rules_decide_where_the_list_does_not(spark):
     assert rows_of(judged.select("page_id", "url", "verdict")) == in_order(cases)
 
 
+def test_the_index_finds_the_rule_that_a_scan_of_all_rules_finds(spark):
+    mined, draw = mine_rules(frame(spark, EXAMPLES, labelled_urls())), random.Random(3)
+    hosts, paths = ["free", "city", "old", "test", "new"], ["prizes", "maps", "art", "news"]
+    urls = [
+        f"http://{'.'.join(draw.sample(hosts, 2))}/{'/'.join(draw.sample(paths, n % 3))}"
+        for n in range(200)
+    ]
+    judged = judge_urls(frame(spark, PAGES, enumerate(urls)), [], mined)
+    rules = sorted((r.confidence, r.support, r.verdict, r.tokens) for r in mined.collect())
+    found = judged.withColumn("own", url_tokens(F.col("url"))).collect()
+    for page in found:
+        fitting = [(rule[2], " ".join(rule[3])) for rule in rules if {*rule[3]} <= {*page.own}]
+        assert (page.verdict, page.mined_rule) == [("allow", None), *fitting][-1]
+    assert len({page.mined_rule for page in found}) > 5
+
+
+def test_a_rule_has_to_hold_without_any_one_host_or_listed_rule(spark):
+    urls = [f"http://h{n % 9}.example.com/en/{n}" for n in range(40)]
+    urls += [f"http://k{n % 9}.casino.net/{('es', 'fr')[n % 2]}/{n}" for n in range(40)]
+    urls += [f"http://only.net/{('es', 'fr')[n % 2]}/recipes/{n}" for n in range(40)]
+    examples = apply_list(frame(spark, PAGES, enumerate(urls)), URL_LIST)
+    mined = mine_rules(examples)
+    assert {("path:en",), ("path:recipes",)} <= {tokens for tokens, _ in by_rule(mined)}
+    held = cross_validate(mined, examples, ["host", "rule"])
+    assert set(by_rule(held)) == {(("host:casino",), "block"), (("host:net",), "block")}
+    pages = frame(spark, PAGES, enumerate(["http://a.org/en/recipes", "http://casino.org/"]))
+    assert rows_of(judge_urls(pages, URL_LIST, held)[["page_id", "verdict"]]) == [
+        (0, "allow"),
+        (1, "block"),
+    ]
+
+
 def test_no_examples_give_no_rules_and_no_pages_no_rows(spark):
     mined = mine_rules(frame(spark, EXAMPLES, []))
     assert judge_urls(frame(spark, PAGES, []), URL_LIST, mined).count() == 0
