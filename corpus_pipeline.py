@@ -1,7 +1,8 @@
 """From raw documents to an encoded training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, whatever further ones these have and however they are
+named. Every stage takes whole texts of any length, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +16,47 @@ from ingotrisk.session import scratch_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labelled documents finds toxic."""
+    """Drop what a model fitted on the folder's labelled documents finds toxic.
+
+    A row is judged by its text alone, so repeats fare alike. A null or empty text has no evidence
+    against it, and stays unless most labels are toxic.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs, queries.TOXIC_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
+    """Keep the first document of each SimHash group.
+
+    Null and empty texts form one group, of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, and count the characters anew."""
+    """Cut out the passages that an earlier document has, and count the characters anew.
+
+    Earlier means a smaller id, so rows of one id take nothing from each other.
+    """
     remaining = remove_repeats(docs, queries.REPEAT_BYTES)
     return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
+    """Repeat, leave out and interleave documents so that each source has its share throughout.
+
+    Null is a source like any other. Rows without words go, and repeated rows all count.
+    """
     return mix_documents(docs, queries.cyclic_weights, max_epochs=queries.MAX_EPOCHS)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, with digests of them and of their decoding."""
-    return queries.encode_with_digests(docs)
+    """Every row's position in the mix and token ids, with digests of them and of their decoding.
+
+    A null or empty text has no ids, and repeated rows and null ids are encoded like any other.
+    """
+    return queries.encode_mix(docs)
 
 
 STAGES = [
