@@ -65,7 +65,8 @@ def salted_lookup(
     offered under several salts, and a row picks one by its task and any ``*_id`` columns. The
     entries of all other keys are not copied.
     """
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = salt_count(hot_keys(rows, key_hash, n_tasks), key_hash)
     copies = each_salt(entries, n_salts).hint("merge")
