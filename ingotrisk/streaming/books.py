@@ -161,6 +161,7 @@ class LiveVar(FeedJob):
     """Merge the quote feed into the daily prices, and republish historical VaR after a batch.
 
     Each portfolio's value on each date is kept, so a batch revalues only the dates it touches.
+    Unless it brings a new date, it also leaves alone the portfolios that hold nothing it prices.
     """
 
     def __init__(
@@ -180,7 +181,7 @@ class LiveVar(FeedJob):
         self.values = StoredTable(
             spark, f"{folder}/portfolio_values", [*PORTFOLIO, "price_date"], sort_by="price_date"
         )
-        self.published = StoredTable(spark, f"{folder}/live_var")
+        self.published = StoredTable(spark, f"{folder}/live_var", PORTFOLIO)
         side_by_side(
             spark,
             lambda: self.prices.open_with(opening_prices),
@@ -188,24 +189,32 @@ class LiveVar(FeedJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        touched = self.prices.merge(batch).select("price_date")
+        touched, holdings = self.prices.merge(batch), self.holdings.read()
         if self.published.exists():
-            due = Calendar.of(touched.union(self.published.read().select("as_of_date")))
+            last = Calendar.of(self.published.read(), "as_of_date")
+            due = Calendar(tuple(sorted({*Calendar.of(touched).dates, *last.dates})))
         else:
-            due = Calendar.of(self.prices.read())
+            last, due = None, Calendar.of(self.prices.read())
         due = due.lookback(self.settings.lookback_days)
+        window_stays = last is not None and last.newest == due.newest
+        if window_stays:
+            concerned = self.holdings.matching(touched, INSTRUMENT).select(*PORTFOLIO).distinct()
+            holdings = self.holdings.matching(materialize(concerned), PORTFOLIO)
         prices = self.prices.read().where(due.holds("price_date"))
-        valued = materialize(revalue(self.holdings.read(), PriceHistory(prices, due), PORTFOLIO))
+        valued = materialize(revalue(holdings, PriceHistory(prices, due), PORTFOLIO))
         self.values.upsert(value_series(valued, PORTFOLIO).drop("seq", "pnl"))
 
         is_recent = F.col("price_date") >= F.date_sub(due.end, self.settings.lookback_days)
         in_order = F.sort_array(collect_dated(F.col("portfolio_value")))["value"].alias("values")
-        series = self.values.read().where(is_recent).groupBy(*PORTFOLIO).agg(in_order)
+        portfolios = valued.select(*PORTFOLIO)
+        values = self.values.matching(portfolios, PORTFOLIO) if window_stays else self.values.read()
+        series = values.where(is_recent).groupBy(*PORTFOLIO).agg(in_order)
         pnl = F.coalesce(differences(F.col("values")), F.array())
-        current = lookup(valued.select(*PORTFOLIO), series, PORTFOLIO)
+        current = lookup(portfolios, series, PORTFOLIO)
         current = current.withColumns({"pnl": pnl, "as_of_date": due.end})
         keys = [*PORTFOLIO, "as_of_date"]
-        self.published.replace(historical_var(current, keys, self.settings.confidence))
+        publish = self.published.upsert if window_stays else self.published.replace
+        publish(historical_var(current, keys, self.settings.confidence))
 
     def result(self) -> DataFrame:
         return self.published.read()

@@ -5,10 +5,13 @@ from datetime import UTC, date, datetime
 import pytest
 
 from ingotrisk import PARAMETRIC, VarSettings
-from ingotrisk.plans import positions, reports, updates
+from ingotrisk.operators.restatement import restate_var
+from ingotrisk.plans import feeds, positions, reports, updates, updates_sql
+from ingotrisk.sources.inputs import read_prices, read_table
 from tests import awkward
 from tests.awkward import position, quote
 from tests.building import rows_of
+from tests.comparing import assert_same_table, run_statement
 from tests.watching import watch
 
 
@@ -92,6 +95,34 @@ def test_a_late_amendment_restates_the_var_of_its_day(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_restating_books_in_parts_changes_nothing(spark, awkward_dir, broadcasts):
+    spark = spark if broadcasts else spark.newSession()
+    if not broadcasts:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = ["raw_positions", "position_updates", "price_updates"]
+    landed, *feeds = (read_table(spark, awkward_dir, name) for name in tables)
+    found = restate_var(landed, read_prices(spark, awkward_dir), *feeds, holdings_at_once=2)
+    assert_same_table(found.toArrow(), run_statement(updates_sql.VAR_RESTATEMENTS, awkward_dir))
+
+
+def test_a_correction_republishes_only_the_portfolios_that_it_concerns(spark, tmp_path):
+    quotes = [*september("steady", {29: 104, 30: 100}), *september("frozen", {29: 51, 30: 50})]
+    held = [position("A", "steady"), position("A", "frozen")]
+    for name, rows in (("raw_positions", held), ("raw_prices", quotes)):
+        awkward.write_table(tmp_path / f"{name}.parquet", name, rows)
+    for number, price in enumerate([52, 53]):
+        times = dict.fromkeys(["sent_at", "received_at"], datetime(2026, 10, 1, number, tzinfo=UTC))
+        rows = september("frozen", {29: price}, update_id=number, **times)
+        path = tmp_path / f"price_updates.parquet/{number}.parquet"
+        awkward.write_table(path, "price_updates", rows)
+        live = feeds.stream_var_refresh(spark, str(tmp_path), f"{tmp_path}/out")
+    expected = {"Total": 70, "Flow": 70, "Nickel": 40, "Zinc": 30}
+    assert dict(live.select("member", "var").collect()) == expected
+    last_write = spark.read.parquet(str(max((tmp_path / "out/live_var").iterdir())))
+    assert {row.member for row in last_write.collect()} == {"Total", "Flow", "Zinc"}
+
+
 def test_a_days_change_in_value_is_split_into_market_and_trading(spark, tmp_path):
     assert rows_of(updates.pnl_explain(spark, late_amendment(tmp_path))) == [
         (date(2026, 10, 1), "A", 1000, -40, 0, 5 * 96, 15 * 96),
