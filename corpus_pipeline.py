@@ -27,7 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group.
 
-    Null and empty texts form one group, of repeated rows one stays, and rows without an id all do.
+    Null and empty texts form one group, of rows with one id one stays, and those without all do.
     """
     return drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE

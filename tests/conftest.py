@@ -33,7 +33,7 @@ def spark() -> SparkSession:
 def sample_dir() -> str:
     """A realistic set of input tables."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
+        pytest.fail("set TEST_DATA_DIR to the folder of sample tables", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
