@@ -42,7 +42,11 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, ids, text``: :func:`encode_texts` and then :func:`decode_ids`, in one pass."""
+    """``doc_id, ids, text``: :func:`encode_texts` and then :func:`decode_ids`, in one pass.
+
+    Every row gives one, be it repeated or without an id. Other columns are ignored, whatever their
+    names, and an empty table gives an empty result.
+    """
     source = read_tokenizer(tokenizer_path)
     encoder = per_worker(docs.sparkSession, source, _cached_encoder)
     decoder = per_worker(docs.sparkSession, source, StreamingDecoder)

@@ -84,7 +84,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """The documents with the spans of :func:`find_repeats` cut out of their ``text``.
 
     A character that is partly covered goes as a whole. A document of which nothing is left is
-    dropped; one that had a null or empty text stays as it is.
+    dropped; one that had a null or empty text stays as it is. All other columns pass through,
+    whatever their names, and an empty table gives an empty result.
     """
     found = _cut_repeats(docs, window, BLOCK_BYTES, CROWDED_RUNS, True)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))

@@ -66,7 +66,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row; see :func:`group_fingerprints`."""
+    """``doc_id, fingerprint, component_id`` for every row; see :func:`group_fingerprints`.
+
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
+    """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance)
 
 

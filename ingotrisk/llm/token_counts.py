@@ -36,6 +36,7 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Element ``k`` of ``prefix_tokens``, counting from 1, is the number of tokens in the first ``k``
     characters. A null or empty text has no elements and no tokens. Nothing is shuffled.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     source = read_tokenizer(tokenizer_path, byte_level_only=True)
     count_steps = per_worker(docs.sparkSession, source, _cached_steps)

@@ -60,6 +60,7 @@ class TokenFiles:
         ``end_id`` follows every document, so a null or empty text is that one token. Every row is
         stored: those of one id in the order of a hash of their text, and those without an id
         last. Tables that the folder already holds are never replaced; Spark raises an error.
+        Other columns are ignored, whatever their names, and an empty table stores no token.
         """
         spark, schema = docs.sparkSession, StructType.fromDDL(_SEGMENTS)
         encoder = per_worker(spark, read_tokenizer(tokenizer_path), _cached_library)

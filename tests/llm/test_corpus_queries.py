@@ -160,7 +160,8 @@ def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": [5, 6], "toxic": [0, None]}), tmp_path / "labels.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids")
-    with_words = {(n, text) for n, text in odd if n not in range(4)}
+    # The first four texts have no words, and of two texts under one id the lower stays.
+    with_words = {(n, min(t for own, t in odd if own == n)) for n, _ in odd if n not in range(4)}
     assert rows_of(found) == in_order((n, library_ids(WORD_ENDS, text)) for n, text in with_words)
 
 
