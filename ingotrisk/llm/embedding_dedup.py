@@ -83,21 +83,25 @@ class CollisionPlan:
         """The numbers of grids and of leading lines that keep to the other half of the misses.
 
         More grids leave fewer pairs but take more lines, each of which ships every vector once.
-        The cheapest is chosen, taking a vector shipped to cost as much as ``cell_size`` pairs.
+        A cell larger than a tile ships it once more for each further tile. The cheapest layout is
+        chosen, taking a vector shipped to cost as much as ``cell_size`` pairs.
         """
 
-        def chance(distance: float, n_grids: int) -> float:
+        def in_cell(distance: float, n_grids: int) -> float:
             mesh = self._mesh(spread) / distance / math.sqrt(2)
-            same_cell = math.erf(mesh) - (1 - math.exp(-(mesh**2))) / (mesh * math.sqrt(math.pi))
-            return math.erf(self.half_window / distance / math.sqrt(2)) * same_cell**n_grids
+            return (math.erf(mesh) + math.expm1(-(mesh**2)) / mesh / math.sqrt(math.pi)) ** n_grids
+
+        def in_window(distance: float) -> float:
+            return math.erf(self.half_window / distance / math.sqrt(2))
 
         def n_lines(n_grids: int) -> int:
-            missed_by_one = math.log1p(-chance(self.radius, n_grids))
+            missed_by_one = math.log1p(-in_window(self.radius) * in_cell(self.radius, n_grids))
             return math.ceil(math.log(self.miss_rate / 2) / missed_by_one)
 
         def cost(n_grids: int) -> float:
-            n_pairs = n_vectors * chance(max(spread, self.radius), n_grids) / 2
-            return n_lines(n_grids) * (self.cell_size + n_pairs)
+            typical = max(spread, self.radius)
+            n_in_cell = n_vectors * in_cell(typical, n_grids)
+            return n_lines(n_grids) * (self.cell_size + n_in_cell * (1 + in_window(typical)) / 2)
 
         best = min(range(_MAX_GRIDS + 1), key=cost)
         return best, n_lines(best)

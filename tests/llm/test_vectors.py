@@ -65,7 +65,7 @@ def test_the_collision_count_passes_near_pairs_and_prunes_far_ones():
 
 
 @pytest.mark.parametrize(
-    ("mean_cosine", "most_copies", "most_pairs"), [(0, 15, 0.03), (0.5, 20, 0.05), (0.8, 40, 0.15)]
+    ("mean_cosine", "most_copies", "most_pairs"), [(0, 20, 0.01), (0.5, 32, 0.02), (0.8, 70, 0.07)]
 )
 def test_a_direction_that_all_vectors_share_crowds_no_window(mean_cosine, most_copies, most_pairs):
     n, draw = 200_000, np.random.default_rng(1)
@@ -73,7 +73,10 @@ def test_a_direction_that_all_vectors_share_crowds_no_window(mean_cosine, most_c
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     lines = CollisionPlan().places(sample, n, np.sqrt(2 - 2 * mean_cosine)).T
     n_pairs = sum(len(queries) for line in lines for queries, _ in window_pairs(line))
-    assert len(lines) <= most_copies and n_pairs < most_pairs * len(sample) ** 2 / 2
+    # A vector is shipped to every tile of its cell, on every line.
+    cells = np.concatenate([np.unique_counts(line >> 24).counts for line in lines]) / len(sample)
+    assert cells @ np.ceil(cells * n / 1024) < most_copies
+    assert n_pairs < most_pairs * len(sample) ** 2 / 2
 
 
 def test_pairs_at_the_threshold_meet_on_a_leading_line_as_often_as_promised():
