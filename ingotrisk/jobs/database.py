@@ -98,6 +98,12 @@ class RiskDatabase:
         """A published table, read by its name."""
         return self.spark.table(f"{self.name}.{name}")
 
+    def path_is_current(self) -> bool:
+        """Whether the report's path has the rows of its table, as it may not after a stop."""
+        named, options = self.table(REPORT), format_options(self.report_format)
+        copy = self.spark.read.load(self.report_path, self.report_format, named.schema, **options)
+        return named.exceptAll(copy).union(copy.exceptAll(named)).isEmpty()
+
     def _publish(self, entries: list[_Entry]) -> None:
         current = self._entries() | {entry.table_name: entry for entry in entries}
         schema = ", ".join(f"{field} string" for field in _Entry._fields)

@@ -22,8 +22,8 @@ from ingotrisk.operators.prices import quoted_days
 from ingotrisk.operators.relational import SALT
 from ingotrisk.session import local_table, side_by_side
 from ingotrisk.sources.buckets import Buckets
-from ingotrisk.sources.inputs import read_quotes, read_table, spread, table_path
-from ingotrisk.sources.ledger import Ledger
+from ingotrisk.sources.inputs import read_quotes, spread
+from ingotrisk.sources.ledger import Ledger, Update
 from ingotrisk.sources.tables import StoredTable
 
 _CONTENTS = "n_buckets int, hot map<int, array<bigint>>, positions string, prices string"
@@ -50,17 +50,22 @@ class MarkingStore:
     def sync(self, data_dir: str) -> MarkingStore:
         """Follow the landed tables. If only quotes have changed, no position is read."""
 
-        def load_positions(raw: DataFrame) -> None:
-            self.load(prepare_positions(spread(raw)), read_quotes(self.spark, data_dir))
+        def follow(name: str, reload: Update) -> bool:
+            return Ledger(self.spark, f"{self.folder}/{name}").catch_up(data_dir, name, reload)
 
-        def load_quotes(raw: DataFrame) -> None:
-            if not was_loaded:
-                self.reprice(prepare_quotes(spread(raw)))
+        def follow_positions(quotes: DataFrame) -> bool:
+            def load(raw: DataFrame) -> None:
+                self.load(prepare_positions(spread(raw)), quotes)
 
-        was_loaded = False
-        for name, load in (("raw_positions", load_positions), ("raw_prices", load_quotes)):
-            ledger, raw = Ledger(self.spark, f"{self.folder}/{name}"), table_path(data_dir, name)
-            was_loaded = ledger.catch_up(read_table(self.spark, data_dir, name), raw, load)
+            return follow("raw_positions", load)
+
+        def take_quotes(raw: DataFrame) -> None:
+            quotes = prepare_quotes(spread(raw))
+            if not follow_positions(quotes):
+                self.reprice(quotes)
+
+        if not follow("raw_prices", take_quotes):
+            follow_positions(read_quotes(self.spark, data_dir))
         return self
 
     def load(self, positions: DataFrame, quotes: DataFrame) -> None:

@@ -92,6 +92,8 @@ def publish_risk_database(
     database = RiskDatabase(spark, folder, name, report_path=report_path)
 
     def visible(run_no: int) -> DataFrame:
+        if not database.path_is_current():
+            raise OSError(f"{database.report_path} does not show the published report")
         n_positions, n_quotes = (
             spark.table(f"{database.name}.{table}").agg(F.count("*")).scalar()
             for table in _RAW_TABLES

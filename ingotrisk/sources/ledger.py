@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingotrisk.session import local_table
+from ingotrisk.sources.inputs import read_table, table_path
 from ingotrisk.sources.tables import StoredTable
 
 Update = Callable[[DataFrame], None]
@@ -23,15 +24,16 @@ class Ledger:
         self.table = StoredTable(spark, path)
 
     def catch_up(
-        self, landed: DataFrame, location: str, reload: Update, extend: Update | None = None
+        self, data_dir: str, name: str, reload: Update, extend: Update | None = None
     ) -> bool:
-        """Pass on what has changed in ``landed``, a plain read of ``location``; true if anything.
+        """Pass on what has changed in an input table, and say whether anything has.
 
         If files were only added, ``extend`` gets their rows. Otherwise ``reload`` gets all rows.
         After a stop midway, everything is reloaded.
         """
         checksum, newest = self.table.read().first() if self.table.exists() else (None, None)
         time, entry = F.unix_micros("modificationTime"), F.xxhash64("path", "length", "time")
+        location = table_path(data_dir, name)
         listing = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
         of_known, of_all, latest = (
             listing.select("path", "length", time.alias("time"))
@@ -48,7 +50,9 @@ class Ledger:
 
         if checksum is not None:
             self._note(None, None)
+        # Files that have arrived since the listing are left for the next call.
         written = F.col("_metadata.file_modification_time")
+        landed = read_table(self.spark, data_dir, name)
         listed = landed.where(written <= F.timestamp_micros(F.lit(latest)))
         if only_added and extend:
             extend(listed.where(written > F.timestamp_micros(F.lit(newest))))

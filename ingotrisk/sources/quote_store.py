@@ -18,7 +18,7 @@ from ingotrisk.operators.cleaning import prepare_quotes
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.session import materialize
 from ingotrisk.settings import LOOKBACK_DAYS
-from ingotrisk.sources.inputs import read_table, spread, table_path
+from ingotrisk.sources.inputs import spread
 from ingotrisk.sources.ledger import Ledger
 from ingotrisk.sources.tables import StoredTable
 
@@ -57,8 +57,8 @@ class QuoteStore:
     def sync(self, data_dir: str) -> QuoteStore:
         """Follow the landed quotes: take up new files, and start over if a known one changed."""
         self.ledger.catch_up(
-            read_table(self.spark, data_dir, "raw_prices"),
-            table_path(data_dir, "raw_prices"),
+            data_dir,
+            "raw_prices",
             lambda raw: self.load(prepare_quotes(spread(raw))),
             lambda raw: self.add(prepare_quotes(spread(raw))),
         )

@@ -43,7 +43,9 @@ def test_names_and_path_show_only_the_newest_run(spark, tmp_path, file_format):
     second = [("VaR_by_DESK", "north", 10)]
     assert by_name(spark, database.name) == (1, 4, second) and by_path() == second
     assert database.table("raw_positions").first().desk == "north"
-    assert all(path.exists() for path in files)
+    assert all(path.exists() for path in files) and database.path_is_current()
+    mirror(database.table("var_report").limit(0), path, file_format)
+    assert not database.path_is_current()
 
 
 @pytest.mark.parametrize("write_no", [1, 2, 4])
