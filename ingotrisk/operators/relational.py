@@ -20,6 +20,9 @@ SALT = "_salt"
 _SALTS_PER_TASK = 4
 _MIN_ROWS_PER_SALT = 100
 
+# Every further block copies entries and sums, which fewer rows than this do not repay.
+_MIN_ROWS_PER_BLOCK = 2500
+
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 100
 
@@ -126,9 +129,11 @@ def blocked_lookup(
     that needs it, and a group ships one sum from each block that it lies in. The grid is shaped so
     that both together are fewest. ``rows`` is read several times, so it should be materialized.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group, key = F.xxhash64(*groups), F.xxhash64(*keys)
-    n_groups, n_keys = rows.agg(*map(F.approx_count_distinct, (group, key))).collect()[0]
+    counts = F.count("*"), *map(F.approx_count_distinct, (group, key))
+    n_rows, n_groups, n_keys = rows.agg(*counts).collect()[0]
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_partitions, n_rows // _MIN_ROWS_PER_BLOCK), 1)
     across = min(max(round(math.sqrt(n_tasks * n_keys / max(n_groups, 1))), 1), n_tasks)
     down = n_tasks // across
     block = (F.pmod(group, F.lit(down)) * across + F.pmod(key, F.lit(across))).cast("int")

@@ -23,7 +23,7 @@ class Sieve:
 
     Spark adds such a filter by itself only below a selective predicate, and never through the
     expressions that clean a key. This one is a plain condition, so it can go anywhere in a plan.
-    It lets every row with one of the keys pass, and about one in 200 of the others.
+    It lets every row with one of the keys pass, and under one in a hundred of the others.
     """
 
     keys: Sequence[str]
@@ -41,15 +41,17 @@ class Sieve:
     ) -> Sieve:
         """The sieve of a table's keys, null being a value like any other.
 
-        It is sized by an estimate of their number, and never takes more than ``max_bytes``. With
-        more keys than that has room for, it only lets more rows pass. ``table`` is read twice, so
-        it should be materialized.
+        It never takes more than ``max_bytes``, and with more keys than that has room for, it only
+        lets more rows pass. The table is read once: the words in use are found for the largest
+        size, which shows about how many keys there are, and are then folded to the size these need.
         """
-        n_keys = table.agg(F.approx_count_distinct(_hash(keys))).first()[0]
-        n_words = max(min(n_keys * bytes_per_key, max_bytes) // 8, 1)
-        found = table.groupBy(_place(keys, n_words)).agg(F.bit_or(_mask(keys))).toArrow()
+        most_words = _power_of_two_up_to(max_bytes // 8)
+        found = table.groupBy(_place(keys, most_words)).agg(F.bit_or(_mask(keys))).toArrow()
+        places, masks = (column.to_numpy() for column in found.columns)
+        n_keys = int(np.bitwise_count(masks.view(np.uint64)).sum()) // _N_BITS
+        n_words = min(2 * _power_of_two_up_to(n_keys * bytes_per_key // 8), most_words)
         words = np.zeros(n_words, np.int64)
-        words[found[0].to_numpy()] = found[1].to_numpy()
+        np.bitwise_or.at(words, places % n_words, masks)
         one_row = pa.table({"words": pa.ListArray.from_arrays([0, n_words], words)})
         return cls(keys, n_words, table.sparkSession.createDataFrame(one_row))
 
@@ -59,6 +61,10 @@ class Sieve:
         return rows.where(F.bitwise_not(word).bitwiseAND(_mask(self.keys)) == 0)
 
 
+def _power_of_two_up_to(limit: int) -> int:
+    return 1 << max(limit.bit_length() - 1, 0)
+
+
 def _hash(keys: Sequence[str]) -> Column:
     # As text, a value hashes alike whichever integer type a table gives it.
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -100,7 +100,7 @@ def test_revaluing_in_blocks_gives_what_a_broadcast_gives(spark, awkward_dir, na
     assert_same_table(in_blocks, QUERIES[name](spark, awkward_dir).toArrow())
 
 
-def test_parametric_var_ships_few_sums_a_book_when_nothing_may_be_broadcast(spark):
+def test_parametric_var_ships_one_sum_a_book_when_nothing_may_be_broadcast(spark):
     session, chance = plain_session(spark), random.Random(1)
     prices = {f"metal {n}": [chance.uniform(9, 11) for _ in range(20)] for n in range(100)}
     held = [(f"book {n}", metal, 1) for n in range(400) for metal in chance.sample([*prices], 30)]
@@ -108,7 +108,7 @@ def test_parametric_var_ships_few_sums_a_book_when_nothing_may_be_broadcast(spar
     volatilities = parametric.portfolio_volatility(parametric.holding_returns(*inputs), BOOK)
     assert [row.status for row in volatilities.collect()] == ["ok"] * 400
     # The second exchange from the top has the partial sums. A join by instrument gives 14 a book.
-    assert measured(volatilities, "Exchange", "shuffleRecordsWritten")[1] == 2 * 400
+    assert measured(volatilities, "Exchange", "shuffleRecordsWritten")[1] == 400
 
 
 def test_salting_copies_only_the_entries_of_hot_keys(spark):
