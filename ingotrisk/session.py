@@ -76,6 +76,13 @@ def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> D
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
+def adopt(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """A table of another session as one of ``spark``. Its scans keep that session's settings."""
+    if frame.sparkSession is spark:
+        return frame
+    return spark.createDataFrame([], frame.schema).limit(0).union(frame)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

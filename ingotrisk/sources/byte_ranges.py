@@ -23,7 +23,7 @@ from ingotrisk.operators.relational import (
     lookup,
     measured_lookup,
 )
-from ingotrisk.session import materialize
+from ingotrisk.session import adopt, materialize
 
 RANGE_BYTES = 32 * 2**20
 
@@ -93,7 +93,7 @@ def _read_lines(spark: SparkSession, path: str, pattern: str, range_bytes: int)
         (line.contains('"') & line.rlike(_ENDS_INSIDE)).alias("opens"),
         (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).alias("stays"),
     )
-    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
+    return adopt(spark, lines)
 
 
 def _summarize(lines: DataFrame) -> DataFrame:

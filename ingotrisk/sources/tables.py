@@ -11,19 +11,25 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, measured_lookup
+from ingotrisk.session import adopt
+from ingotrisk.sources.slots import (
+    SLOT,
+    WRITE_OPTIONS,
+    in_slot_order,
+    in_slots,
+    reading_session,
+    wanted_slots,
+)
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 # A folder of these kinds takes the place of all earlier changes since the full version.
 _FOLDED = {_APPEND: "appends", _UPSERT: "upserts"}
 
-_SLOT, _N_SLOTS = "_slot", 4096
-_ROWS_PER_PAGE = 2000
-
 
 @dataclass
 class StoredTable:
@@ -67,15 +73,14 @@ class StoredTable:
         """The current rows that agree with some row of ``probes`` in the ``on`` columns.
 
         The probes are measured first, so they should be materialized. If they prove small, they
-        are broadcast and the table is not shuffled. If they have the ``index_by`` columns, only
-        their slots are read. If they have the ``sort_by`` column, only their range of it is read,
-        so it has to agree wherever the ``on`` columns do.
+        are broadcast and the table is not shuffled. If they have the ``index_by`` columns and are
+        fewer than the table's pages, about one page is read for each. If they have the ``sort_by``
+        column, only their range of it is read, so it has to agree wherever the ``on`` columns do.
         """
-        wanted, in_slots = probes.select(*on), None
+        wanted, folders, slots = probes.select(*on), self.current_folders(), None
         if self.index_by and set(self.index_by) <= set(on):
-            slots = probes.agg(F.collect_set(self._slot())).first()[0]
-            in_slots = F.expr(f"{_SLOT} IN ({', '.join(map(str, slots)) or 'NULL'})")
-        rows = self._merge(self.current_folders(), in_slots)
+            slots = wanted_slots(probes, self.index_by, sum(map(self._size, folders)))
+        rows = self._merge(folders, slots)
         if self.sort_by in probes.columns:
             order = F.col(self.sort_by)
             low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
@@ -130,19 +135,20 @@ class StoredTable:
         folder = f"{self.path}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         stored, options = rows, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         if self.index_by:
-            stored = rows.withColumn(_SLOT, self._slot()).sortWithinPartitions(_SLOT)
-            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+            # A single change is soon folded, so it is not worth a shuffle.
+            stored = in_slot_order(rows, self.index_by, None if kind in _FOLDED else self.key)
+            options |= WRITE_OPTIONS
         elif self.sort_by:
             stored = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         writer = stored.write.options(**options)
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
         self.schema = stored.schema
 
-    def _merge(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
+    def _merge(self, folders: Sequence[str], slots: Sequence[int] | None = None) -> DataFrame:
         """The rows of some folders, each key's from the last that has it."""
         if not folders:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        base, *changes = [self._load(folder, condition) for folder in folders]
+        base, *changes = self._load_slots(folders, slots)
         if not _replaces_rows(folders[1:]):
             return reduce(DataFrame.unionByName, changes, base)
         if not self.key:
@@ -155,17 +161,21 @@ class StoredTable:
         join = measured_lookup if self.has_hot_keys else lookup
         return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
 
-    def _load(self, folder: str, condition: Column | None) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options)
+    def _load_slots(self, folders: Sequence[str], slots: Sequence[int] | None) -> list[DataFrame]:
+        """Each folder's rows in the given slots, or all its rows."""
+        if slots is None:
+            return [self._load(self.spark, folder).drop(SLOT) for folder in folders]
+        session, is_wanted = reading_session(self.spark, slots), in_slots(slots)
+        scans = (self._load(session, folder).where(is_wanted).drop(SLOT) for folder in folders)
+        return [adopt(self.spark, scan) for scan in scans]
+
+    def _load(self, session: SparkSession, folder: str) -> DataFrame:
+        reader = session.read.format(self.file_format).options(**self.options)
         rows = reader.load(folder, schema=self.schema)
         self.schema = self.schema or rows.schema
-        rows = rows if condition is None else rows.where(condition)
-        return rows.select(*[f"`{name}`" for name in self.schema.names if name != _SLOT])
-
-    def _slot(self) -> Column:
-        # As text, a value hashes alike whichever integer type a probe gives it.
-        parts = [F.col(name).cast("string") for name in self.index_by]
-        return F.pmod(F.hash(*parts), F.lit(_N_SLOTS))
+        if SLOT in self.schema.names and self.schema[SLOT].dataType != LongType():
+            raise ValueError(f"the table at {self.path} has an outdated index; build it anew")
+        return rows.select(*[f"`{name}`" for name in self.schema.names])
 
     def _completed(self) -> Iterator[str]:
         """The folders of completed writes, newest first; older ones are looked at only if asked."""
