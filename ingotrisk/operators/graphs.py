@@ -1,9 +1,9 @@
 """Connected components of an edge table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.relational import SALT, each_salt, hot_keys, lookup, salt_count
 from ingotrisk.session import snapshot
 
 
@@ -12,29 +12,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). A long chain takes a logarithmic number of passes, the edges
-    never multiply, and a hub's neighbours are aggregated rather than gathered in one task.
+    never multiply, and a hub's neighbours are spread over tasks in proportion to their number.
     """
     edges = snapshot(_downhill(edges))
     while not _is_star_forest(edges):
         both_ways = edges.union(edges.select("lower", "node")).toDF("node", "neighbour")
-        large_star = _with_lowest(both_ways).where(F.col("neighbour") > F.col("node"))
-        lowered = _with_lowest(large_star.select("neighbour", "lowest").toDF("node", "neighbour"))
+        # No node has more rows in the second step than in the first, so both share their salts.
+        n_salts = hub_salts(both_ways)
+        large_star = with_lowest(both_ways, n_salts).where(F.col("neighbour") > F.col("node"))
+        relinked = large_star.select("neighbour", "lowest").toDF("node", "neighbour")
+        lowered = with_lowest(relinked, n_salts)
         small_star = lowered.select(F.explode(F.array("node", "neighbour")), "lowest")
         edges = snapshot(_downhill(small_star))
     return edges.toDF("node", "lowest")
 
 
+def hub_salts(edges: DataFrame) -> Column:
+    """For rows of ``(node, neighbour)``, into how many parts those of a node are to be cut."""
+    n_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salt_count(hot_keys(edges, F.xxhash64("node"), n_tasks), F.xxhash64("node"))
+
+
+def with_lowest(edges: DataFrame, n_salts: Column) -> DataFrame:
+    """To rows of ``(node, neighbour)``, add the ``lowest`` of the node and all its neighbours."""
+    lowest = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("lowest"))
+    salted = edges.withColumn(SALT, F.pmod(F.hash("neighbour"), n_salts))
+    return lookup(salted, each_salt(lowest, n_salts), ["node", SALT]).drop(SALT)
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its higher node to its lower."""
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("lower")
     return edges.select(*ends).where(F.col("node") != F.col("lower")).distinct()
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("lowest"))
-    return lookup(edges, lowest, ["node"])
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.select("node", F.lit(True)).union(edges.select("lower", F.lit(False)))

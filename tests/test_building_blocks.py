@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.rolling import slice_quantiles, tail_losses
-from ingotrisk.operators.graphs import connected_components
+from ingotrisk.operators.graphs import connected_components, hub_salts, with_lowest
 from ingotrisk.operators.relational import (
     TILE,
     asof_join,
@@ -26,6 +26,7 @@ from ingotrisk.session import materialize, scratch_folder, shared_folder
 from ingotrisk.sources.inputs import LandedQuotes, read_holdings
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows, assert_same_table
+from tests.measuring import largest_task_share, plain_session
 
 
 @pytest.mark.parametrize("decay", [0.0, 0.94, 1.0])
@@ -65,6 +66,12 @@ def test_quantiles_agree_with_numpy(spark, probability):
     assert [row[0] for row in table.collect()] == pytest.approx([*expected, None])
 
 
+def test_quantiles_slide_over_a_very_long_series():
+    values, starts = np.random.default_rng(1).normal(size=100_000), np.arange(100_000 - 59)
+    expected = np.quantile(np.lib.stride_tricks.sliding_window_view(values, 60), 0.01, axis=1)
+    assert np.allclose(slice_quantiles(values, starts, starts + 60, 0.01), expected)
+
+
 def test_the_asof_join_agrees_with_a_search_of_all_ticks(spark):
     chance, start = random.Random(2), datetime(2026, 10, 1, tzinfo=UTC)
 
@@ -110,6 +117,12 @@ def test_the_size_estimate_of_a_loop_does_not_grow_with_its_passes(spark):
     assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
+def test_the_neighbours_of_a_hub_are_spread_without_adaptive_execution(spark):
+    star = plain_session(spark).range(20_000).selectExpr("30000L AS node", "id AS neighbour")
+    assert largest_task_share(with_lowest(star, hub_salts(star)).where("lowest = 0")) < 1 / 5
+    assert rows_of(connected_components(star).groupBy("lowest").count()) == [(0, 20_000)]
+
+
 def test_a_lookup_against_an_aggregate_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
