@@ -14,8 +14,9 @@ from ingotrisk.operators.calendar import Calendar
 from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO
+from ingotrisk.operators.long_history import revalue_whole_history
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.valuation import narrow, revalue
+from ingotrisk.operators.valuation import narrow
 from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import CONFIDENCE, LOOKBACK_DAYS, VarSettings
 from ingotrisk.sources.csv_files import format_options
@@ -100,7 +101,7 @@ def backfill_var_history(
     due = [day for day in history.calendar.month_closes().dates if day in redo or day not in done]
     log.info("Backfilling %d dates; %d are already stored", len(due), len(done))
     if due or not table.exists():
-        valuations = materialize(revalue(holdings, history.priced(), PORTFOLIO))
+        valuations = materialize(revalue_whole_history(holdings, history, PORTFOLIO))
         for start in range(0, max(len(due), 1), dates_per_write):
             days = Calendar(tuple(due[start : start + dates_per_write]))
             dated = valuations.withColumn("as_of_date", F.explode(days.array))

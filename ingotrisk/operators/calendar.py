@@ -66,6 +66,10 @@ class Calendar:
         """The newest date of each month."""
         return Calendar(tuple({(day.year, day.month): day for day in self.dates}.values()))
 
+    def month_ends(self) -> Column:
+        """The last calendar day of each month that has a date, as one array."""
+        return F.transform(self.month_closes().array, F.last_day)
+
     def spans(self, day: Column) -> Column:
         """Whether a date lies between the oldest and the newest date, inclusive."""
         return (day >= date_literal(min(self.dates, default=None))) & (day <= self.end)
@@ -133,6 +137,10 @@ class CalendarTable:
         closes = self.days.groupBy(F.last_day("price_date")).agg(F.max("price_date").alias("day"))
         return Calendar.of(closes, "day")
 
+    def month_ends(self) -> Column:
+        """As for :class:`Calendar`, by a subquery. There are fewer than 120,000 months."""
+        return self.days.agg(F.sort_array(F.collect_set(F.last_day("price_date")))).scalar()
+
     def spans(self, day: Column) -> Column:
         """Whether a date of the history that this calendar was made of is still in it."""
         return day <= self.end
@@ -204,9 +212,9 @@ def window_in(days: Column, end: Column, lookback_days: Column | int) -> tuple[C
     return n_older, count_below(days, F.date_add(end, 1)) - n_older
 
 
-def collect_dated(value: Column, on: str = "price_date") -> Column:
+def collect_dated(value: Column) -> Column:
     """An aggregate of ``(day, value)`` entries, for groups with at most one row per date."""
-    return F.collect_list(F.struct(F.col(on).alias("day"), value.alias("value")))
+    return F.collect_list(F.struct(F.col("price_date").alias("day"), value.alias("value")))
 
 
 def align(entries: Column, days: Column, absent: float | None = None) -> Column:

@@ -12,12 +12,11 @@ from ingotrisk.functions.instruments import (
     month_number,
 )
 from ingotrisk.functions.units import CENT
-from ingotrisk.operators.calendar import align, collect_dated
 from ingotrisk.operators.cleaning import TEXT, clean_table
 from ingotrisk.operators.holdings import usable_positions
 from ingotrisk.operators.prices import PriceHistory, by_instrument
 from ingotrisk.operators.relational import lookup
-from ingotrisk.session import materialize
+from ingotrisk.session import materialize, reusable
 
 # Each maturity bucket with the last number of months that it takes.
 _MATURITY_BUCKETS = {"expired": -1, "0-3m": 3, "4-6m": 6, "7-12m": 12}
@@ -125,30 +124,38 @@ def month_end_marks(
 
     Only a price of the month itself can serve as its mark.
     """
-    month_ends = F.transform(history.calendar.month_closes().array, F.last_day)
+    holdings = reusable(holdings)
     closing = (
         history.prices.withColumn("month_end", F.last_day("price_date"))
         .where(F.datediff("month_end", "price_date") <= max_age_days)
         .groupBy(*INSTRUMENT, "month_end")
         .agg(F.max("price_date").alias("day"), F.max_by("price", "price_date").alias("price"))
     )
-    entries = collect_dated(F.struct("day", "price"), on="month_end")
-    marks = by_instrument(closing).agg(align(entries, month_ends).alias("marks"))
-    months = F.arrays_zip(
-        month_ends.alias("month_end"), F.coalesce("marks", F.array()).alias("mark")
-    )
-    value = F.sum(F.col("net_volume") * F.col("mark.price"))
-    return (
-        lookup(holdings, marks, INSTRUMENT)
-        .select(*keys, "net_volume", F.inline(months))
+    mark = F.struct("month_end", "day", "price")
+    marks = by_instrument(closing).agg(F.collect_list(mark).alias("marks"))
+    # A holding meets only its own marks, so other instruments' stray months cost it nothing.
+    marked = (
+        lookup(holdings, marks, INSTRUMENT, "inner")
+        .select(*keys, "net_volume", F.inline("marks"))
         .groupBy(*keys, "month_end")
         .agg(
-            F.coalesce(value, F.lit(0.0)).alias("net_value"),
-            F.count("mark").alias("n_priced"),
-            F.count_if(F.col("mark").isNull()).alias("n_unpriced"),
-            F.min("mark.day").alias("oldest_mark"),
+            F.sum(F.col("net_volume") * F.col("price")).alias("net_value"),
+            F.count("*").alias("n_priced"),
+            F.min("day").alias("oldest_mark"),
         )
     )
+    portfolios = holdings.groupBy(*keys).agg(F.count("*").alias("n_held")).where("n_held > 0")
+    months = portfolios.withColumn("month_ends", history.calendar.month_ends())
+    months = months.select(*keys, "n_held", F.explode("month_ends").alias("month_end"))
+    n_priced = F.zeroifnull("n_priced")
+    return lookup(months, marked, [*keys, "month_end"]).select(
+        *keys,
+        "month_end",
+        F.zeroifnull("net_value").alias("net_value"),
+        n_priced.alias("n_priced"),
+        (F.col("n_held") - n_priced).alias("n_unpriced"),
+        "oldest_mark",
+    )
 
 
 def _instrument_shocks(instruments: DataFrame, rules: DataFrame) -> DataFrame:

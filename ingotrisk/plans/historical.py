@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.operators import attribution, backtest, historical, outliers, valuation
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
+from ingotrisk.operators.long_history import revalue_whole_history
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.plans.common import landed_var, stored_quotes
@@ -148,7 +149,7 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def var_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each book's VaR by how often losses exceeded it."""
     books, history = read_holdings(spark, data_dir, BOOK), read_history(spark, data_dir)
-    tested = backtest.backtest(valuation.revalue(books, history.priced(), BOOK), BOOK)
+    tested = backtest.backtest(revalue_whole_history(books, history, BOOK), BOOK)
     return backtest.grade_backtest(tested, BOOK)
 
 
@@ -223,4 +224,4 @@ def _by_key(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFram
 
 def _over_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = read_level_holdings(spark, data_dir)
-    return valuation.revalue(holdings, read_history(spark, data_dir).priced(), PORTFOLIO)
+    return revalue_whole_history(holdings, read_history(spark, data_dir), PORTFOLIO)

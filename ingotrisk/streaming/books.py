@@ -9,7 +9,7 @@ from ingotrisk.functions.instruments import INSTRUMENT, and_instrument, instrume
 from ingotrisk.functions.series import differences
 from ingotrisk.jobs.stores import PositionStore, PriceStore
 from ingotrisk.operators import changes
-from ingotrisk.operators.calendar import AnyCalendar, Calendar, collect_dated
+from ingotrisk.operators.calendar import AnyCalendar, Calendar, calendar_of, collect_dated
 from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO, level_holdings
@@ -192,9 +192,10 @@ class LiveVar(FeedJob):
         touched, holdings = self.prices.merge(batch), self.holdings.read()
         if self.published.exists():
             last = Calendar.of(self.published.read(), "as_of_date")
-            due = Calendar(tuple(sorted({*Calendar.of(touched).dates, *last.dates})))
+            recent = calendar_of(touched).lookback(self.settings.lookback_days)
+            due = Calendar(tuple(sorted({*recent.dates, *last.dates})))
         else:
-            last, due = None, Calendar.of(self.prices.read())
+            last, due = None, calendar_of(self.prices.read())
         due = due.lookback(self.settings.lookback_days)
         window_stays = last is not None and last.newest == due.newest
         if window_stays:

@@ -41,6 +41,10 @@ def test_a_table_answers_as_a_literal_does(spark):
         "historical_var_by_level",
         "parametric_run_log",
         "var_by_book",
+        "stressed_var",
+        "var_backtest",
+        "var_backtest_summary",
+        "month_end_marks",
     ],
 )
 def test_a_hundred_thousand_stray_dates_enlarge_no_plan(spark, tmp_path, name):
