@@ -40,6 +40,7 @@ URL_LIST = (
     ListedRule(BLOCK, "net", "/es/"),
     ListedRule(BLOCK, "net", "/fr/"),
 )
+RULE_SIGNIFICANCE = 0.05
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 0
@@ -61,11 +62,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. Rules mined from the listed pages decide about the others.
 
-    A mined rule that rests on one host, or only restates one listed rule, is not carried over.
+    A mined rule that may be luck, rests on one host or only restates a listed rule is left out.
     """
     pages = read_table(spark, data_dir, "pages")
     examples = materialize(apply_list(pages, URL_LIST).where(F.col("rule").isNotNull()))
-    mined = cross_validate(mine_rules(examples), examples, ["host", "rule"])
+    mined = mine_rules(examples, significance=RULE_SIGNIFICANCE)
+    mined = cross_validate(mined, examples, ["host", "rule"])
     return judge_urls(pages, URL_LIST, mined).drop("url")
 
 

@@ -5,15 +5,16 @@ A null URL, or one without ``://``, has an empty host and path and no tokens, so
 
 import math
 import string
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingotrisk.llm.frames import repeat_rows
+from ingotrisk.llm.frames import repeat_rows, shuffle_partitions
+from ingotrisk.llm.significance import evidence, most_evidence, needed_evidence
 from ingotrisk.operators.relational import measured_lookup
 from ingotrisk.session import materialize, snapshot
 
@@ -21,6 +22,10 @@ ALLOW, BLOCK = VERDICTS = "allow", "block"
 
 _PARTS = ("host", "path", "rest")
 _PARTS_PATTERN = r"(?s)://([^/?#]*)([^?#]*)(.*)"
+_OTHER = {ALLOW: BLOCK, BLOCK: ALLOW}
+
+# From the number of a rule's tokens to the evidence that each of them needs.
+_Needed = Callable[[Column], Column]
 
 
 class ListedRule(NamedTuple):
@@ -73,6 +78,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_count: int = 5,
     min_confidence: float = 0.9,
+    significance: float | None = None,
     tree_depth: int = 12,
 ) -> DataFrame:
     """Mine rules ``(tokens, verdict, confidence, support, rarest)`` from ``(url, verdict)`` rows.
@@ -81,6 +87,10 @@ def mine_rules(
     Every token of every example counts; repeated examples count once, and those without a verdict
     not at all. A rule is left out if it is no more confident than the same rule with a token less.
 
+    With a ``significance`` level, each token has to raise the confidence by more than luck would.
+    That also ends the search wherever no longer rule could pass. Without one, dozens of frequent
+    tokens that vary independently give exponentially many rules, nearly all of them by chance.
+
     FP-growth lists every subset of what baskets have in common, so long URLs that are much alike
     would keep it busy for ever. Examples with more than ``tree_depth`` frequent tokens are
     therefore counted in afterwards. That depth never changes the result.
@@ -100,21 +110,26 @@ def mine_rules(
         .select("own", "verdict", (F.size("own") > tree_depth).alias("is_long"))
     )
     counted = _grow_patterns(baskets.where(~F.col("is_long")), least, min_confidence)
-    if not baskets.where("is_long").isEmpty():
-        counted = _count_in_long(counted, baskets, least)
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
+    kinds = materialize(baskets.groupBy("own", "is_long").agg(*counts))
+    needed = partial(needed_evidence, n_choices=frequent.count(), level=significance)
+    if not kinds.where("is_long").isEmpty():
+        counted = _count_in_long(counted, kinds, least, needed)
 
     tallies = [F.struct(F.lit(name).alias("verdict"), F.col(name).alias("n")) for name in VERDICTS]
     rules = (
         counted.select("*", F.inline(F.array(*tallies)))
         .withColumn("confidence", F.col("n") / _n_fitting())
         .where((F.col("n") >= least) & (F.col("confidence") >= min_confidence))
-        .select("tokens", "verdict", "confidence", (F.col("n") / n_examples).alias("support"))
+        .withColumn("support", F.col("n") / n_examples)
     )
+    rules = _without_redundant(materialize(rules))
+    if significance is not None:
+        rules = _significant(materialize(rules), kinds, needed)
     return (
-        _without_redundant(materialize(rules))
-        .withColumn("token", F.explode("tokens"))
+        rules.withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
-        .groupBy(*rules.columns)
+        .groupBy("tokens", "verdict", "confidence", "support")
         .agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
     )
 
@@ -140,59 +155,102 @@ def _grow_patterns(baskets: DataFrame, least: int, min_confidence: float) -> Dat
     return none.toDF(*counted.columns).union(counted)
 
 
-def _count_in_long(counted: DataFrame, baskets: DataFrame, least: int) -> DataFrame:
+def _count_in_long(counted: DataFrame, kinds: DataFrame, least: int, needed: _Needed) -> DataFrame:
     """Add the long baskets to the counts, and the combinations that need them to make a rule."""
-    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
-    kinds = materialize(baskets.groupBy("own", "is_long").agg(*counts))
     counted = materialize(counted)
-    probes = kinds.where("is_long").withColumn("token", F.explode("own"))
-    index = counted.select("tokens", F.col("tokens")[0].alias("token"))
-    fitting = measured_lookup(probes, index, ["token"], "inner").where(_has_all("own", "tokens"))
-    corrected = counted.union(fitting.select(*counted.columns)).groupBy("tokens").agg(*_sums())
-    levels = _long_combinations(kinds, least)
+    in_long = _fitting_kinds(counted, kinds.where("is_long"))
+    corrected = counted.union(in_long).groupBy("tokens").agg(*_sums())
+    levels = _long_combinations(kinds, least, needed)
     return reduce(lambda some, more: some.union(more), levels, corrected).distinct()
 
 
-def _long_combinations(kinds: DataFrame, least: int) -> Iterator[DataFrame]:
+def _fitting_kinds(combinations: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``(tokens, allow, block)`` for each combination and each kind of basket that has it."""
+    # The empty combination is posted under the empty token, which every basket asks for.
+    probes = kinds.withColumn("token", F.explode(F.array_append("own", "")))
+    index = combinations.select("tokens", F.coalesce(F.get("tokens", 0), F.lit("")).alias("token"))
+    fitting = measured_lookup(probes, index, ["token"], "inner").where(_has_all("own", "tokens"))
+    return fitting.select("tokens", *VERDICTS)
+
+
+def _long_combinations(kinds: DataFrame, least: int, needed: _Needed) -> Iterator[DataFrame]:
     """The frequent combinations that a long basket has, length by length, counted in all baskets.
 
     One that a single verdict has to itself, or that has a token which rules no basket out, can
-    only grow into redundant rules. The search ends there, which for near copies is at once.
+    only grow into redundant rules. The search ends there, which for near copies is at once. It also
+    ends where a token rules too few baskets out to be significant in any longer rule.
     """
     holders, growing = kinds.withColumn("tokens", F.array().cast("array<string>")), None
-    last = F.coalesce(F.array_max("tokens"), F.lit(""))
+    longer = {
+        "tokens": F.array_append("tokens", F.col("next")),
+        "own": F.slice("own", F.col("place") + 2, F.size("own")),
+    }
     while True:
-        holders = holders.withColumn("next", F.explode(F.filter("own", lambda own: own > last)))
-        holders = holders.withColumn("tokens", F.array_append("tokens", F.col("next"))).drop("next")
+        holders = holders.select("*", F.posexplode("own").alias("place", "next"))
+        holders = holders.withColumns(longer).drop("place", "next")
         level = (
             holders.groupBy("tokens")
             .agg(*_sums(), F.bool_or("is_long").alias("is_long"))
             .where(F.col("is_long") & (F.greatest(*VERDICTS) >= least))
-            .drop("is_long")
+            .select("tokens", *VERDICTS, F.lit(math.inf).alias("promise"))
         )
         level = snapshot(level if growing is None else _narrower_than(level, growing))
-        yield level
-        growing = level.where(F.least(*VERDICTS) > 0)
+        yield level.drop("promise")
+        may_pass = F.col("promise") >= needed(F.size("tokens") + 1)
+        growing = level.where((F.least(*VERDICTS) > 0) & may_pass)
         if growing.isEmpty():
             return
         holders = measured_lookup(holders, growing.select("tokens"), ["tokens"], "left_semi")
-        holders = snapshot(holders)
+        holders = holders.where(F.size("own") > 0)
+        holders = snapshot(holders.repartition(shuffle_partitions(kinds), "tokens", "own"))
 
 
 def _narrower_than(level: DataFrame, growing: DataFrame) -> DataFrame:
-    """The combinations that, less any one token, are still growing and fit more baskets."""
-    parents = growing.select(F.col("tokens").alias("shorter"), _n_fitting().alias("n_before"))
+    """The combinations that, less any one token, are still growing and fit more baskets.
+
+    Their ``promise`` is the most evidence that the weakest token can have in a longer rule.
+    """
+    promises = [F.min(most_evidence(F.col(name), _ruled_out(_OTHER[name]))) for name in VERDICTS]
     return (
-        _with_shorter(level)
-        .join(parents, "shorter")
-        .where(F.col("n_before") > _n_fitting())
-        .groupBy(*level.columns)
-        .count()
+        _with_parents(level, growing)
+        .where(_ruled_out(ALLOW) + _ruled_out(BLOCK) > 0)
+        .groupBy("tokens", *VERDICTS)
+        .agg(F.count("*").alias("count"), F.greatest(*promises).alias("promise"))
         .where(F.col("count") == F.size("tokens"))
         .drop("count")
     )
 
 
+def _significant(rules: DataFrame, kinds: DataFrame, needed: _Needed) -> DataFrame:
+    """The rules in which every token has the evidence that it needs."""
+    shorter = _with_shorter(rules).select(F.col("shorter").alias("tokens")).distinct()
+    parents = _fitting_kinds(shorter, kinds).groupBy("tokens").agg(*_sums())
+    by_verdict = [
+        F.when(
+            F.col("verdict") == right,
+            evidence(F.col(right), F.col(wrong), _ruled_out(right), _ruled_out(wrong)),
+        )
+        for right, wrong in _OTHER.items()
+    ]
+    return (
+        _with_parents(rules, parents)
+        .groupBy(*rules.columns)
+        .agg(F.min(F.coalesce(*by_verdict)).alias("weakest"))
+        .where(F.col("weakest") >= needed(F.size("tokens")))
+    )
+
+
+def _with_parents(combinations: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each combination once for each token, with the counts of the combination less that token."""
+    before = F.struct(*VERDICTS).alias("before")
+    parents = counted.select(F.col("tokens").alias("shorter"), before)
+    return _with_shorter(combinations).join(parents, "shorter")
+
+
+def _ruled_out(verdict: str) -> Column:
+    return F.col("before")[verdict] - F.col(verdict)
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     parents = rules.select(
         F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("reached")

@@ -1,5 +1,6 @@
 """Listed and mined URL rules. All addresses are made up."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -84,6 +85,47 @@ def test_the_depth_of_the_tree_changes_no_rule(spark, tree_depth):
     assert mined == plain_rules(examples) and (("path:a", "path:b", "path:c"), "block") in mined
 
 
+def plainly_significant(examples: DataFrame, level: float) -> dict[tuple, tuple[float, float]]:
+    """The plain rules in which each token passes a likelihood-ratio test of its own."""
+    rows = examples.select(url_tokens(F.col("url")), "verdict").collect()
+    n_frequent = sum(n >= 5 for n in Counter(token for own, _ in rows for token in own).values())
+
+    def passes(tokens: tuple, verdict: str, token: str) -> bool:
+        fitting = [(token in own, v == verdict) for own, v in rows if {*tokens} - {token} <= {*own}]
+        cells, (has, right) = Counter(fitting), map(Counter, zip(*fitting))
+        ratio = sum(
+            n * math.log(n * len(fitting) / has[h] / right[r]) for (h, r), n in cells.items()
+        )
+        is_better = cells[True, True] * len(fitting) > has[True] * right[True]
+        return is_better and math.exp(-ratio) <= level / 2 / (2 * n_frequent) ** len(tokens)
+
+    rules = plain_rules(examples)
+    return {rule: rules[rule] for rule in rules if all(passes(*rule, token) for token in rule[0])}
+
+
+@pytest.mark.parametrize("tree_depth", [0, 6, 12])
+def test_ending_the_search_early_loses_no_significant_rule(spark, tree_depth):
+    draw, rows = random.Random(4), []
+    for number in range(450):
+        words = draw.sample("abcdefgh", draw.randint(2, 7))
+        blocked = ({*"abc"} <= {*words}) != (number % 23 == 0)
+        rows.append((f"http://x.test/{'/'.join(words)}/{number}", "block" if blocked else "allow"))
+    examples = frame(spark, EXAMPLES, rows)
+    mined = by_rule(mine_rules(examples, significance=0.05, tree_depth=tree_depth))
+    assert mined == plainly_significant(examples, 0.05)
+    assert {(("path:a", "path:b", "path:c"), "block")} == set(mined) < set(plain_rules(examples))
+
+
+def test_long_urls_with_random_verdicts_give_no_significant_rule(spark):
+    draw, words = random.Random(5), [f"word{n}" for n in range(30)]
+    rows = [
+        (f"http://x.test/{'/'.join(draw.sample(words, 24))}", draw.choice(["allow", "block"]))
+        for _ in range(200)
+    ]
+    for some in (rows, []):
+        assert mine_rules(frame(spark, EXAMPLES, some), significance=0.05).isEmpty()
+
+
 def test_mined_rules_decide_where_the_list_does_not(spark):
     # These long near copies have 2 ** 60 frequent subsets, none of them of a single verdict.
     long_path = "/".join(f"part{n}" for n in range(60))
