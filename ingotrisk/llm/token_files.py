@@ -26,7 +26,7 @@ from ingotrisk.llm.arrays import byte_strings, flat_bytes, list_lengths, lists,
 from ingotrisk.llm.chunks import ChunkCache, valid_texts
 from ingotrisk.llm.frames import in_portions, per_worker
 from ingotrisk.llm.vocabulary import load_library, read_tokenizer
-from ingotrisk.operators.relational import measured_lookup
+from ingotrisk.operators.relational import fits_broadcast, measured_lookup
 from ingotrisk.session import materialize
 
 SEGMENT_TOKENS = 2**17
@@ -89,10 +89,9 @@ class TokenFiles:
     def segments(self) -> DataFrame:
         """The stored segments, each with its ``start`` in the stream."""
         segments = self.spark.read.schema(_SEGMENTS).parquet(f"{self.folder}/segments")
-        # One short row a file is less than Spark's own listing of those files.
-        parts = F.broadcast(self.spark.read.schema(_PARTS).parquet(f"{self.folder}/parts"))
+        parts = self.spark.read.schema(_PARTS).parquet(f"{self.folder}/parts")
         start = (F.col("part_start") + F.col("offset")).alias("start")
-        placed = segments.join(parts, "part")
+        placed = segments.join(F.broadcast(parts) if fits_broadcast(parts) else parts, "part")
         return placed.select("part", start, "n_tokens", "doc_ids", "lengths", "levels")
 
     def documents(self, *, packed: bool = False) -> DataFrame:
