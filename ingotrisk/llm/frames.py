@@ -38,7 +38,12 @@ def work_groups(frame: DataFrame, *keys: str) -> GroupedData:
 
 
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column.
+    """Each row as often as its column ``times`` says, without that column."""
+    return numbered_copies(frame, times).drop(times)
+
+
+def numbered_copies(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, which then numbers the copies from 0.
 
     The copies of a row that has very many are made by many tasks.
     """
@@ -47,11 +52,10 @@ def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
         frame.where(n > _COPIES_AT_ONCE)
         .withColumn("_made", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_AT_ONCE))))
         .repartition(shuffle_partitions(frame), n, made)
-        .withColumn(times, F.least(n - made, F.lit(_COPIES_AT_ONCE)))
-        .drop("_made")
-        .union(frame.where(n <= _COPIES_AT_ONCE))
+        .union(frame.where(n.between(1, _COPIES_AT_ONCE)).withColumn("_made", F.lit(0)))
     )
-    return lots.withColumn(times, F.explode(F.array_repeat(F.lit(0), n.cast("int")))).drop(times)
+    numbers = F.sequence(made, F.least(n, made + _COPIES_AT_ONCE) - 1)
+    return lots.withColumn(times, F.explode(numbers)).drop("_made")
 
 
 def per_worker(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.llm.arrays import offsets_of
-from ingotrisk.llm.frames import shuffle_partitions
+from ingotrisk.llm.frames import numbered_copies, shuffle_partitions
 from ingotrisk.operators.relational import broadcast_lookup, measured_lookup, salted_lookup
 from ingotrisk.session import materialize
 
@@ -99,7 +99,10 @@ def plan_mix(
     are ignored, and an empty table gives an empty mix.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    rows = materialize(sizes.select("doc_id", F.col("source").cast("string"), size))
+    rows = sizes.select("doc_id", F.col("source").cast("string"), size)
+    # Equal rows are told apart by a number, so that each draws a place of its own in the shuffle.
+    kinds = rows.groupBy(*rows.columns).agg(F.count("*").alias("copy"))
+    rows = materialize(numbered_copies(kinds, "copy"))
     # Rows are numbered as they are read from the checkpoint, and so alike in every read.
     rows = rows.withColumn("row_id", F.monotonically_increasing_id())
     plan = _plan_sources(rows, weights, total, max_epochs, block_tokens)
@@ -247,10 +250,11 @@ def _cut_into_blocks(rows: DataFrame, block_tokens: int, seed: int) -> DataFrame
     """Shuffle each source anew for every epoch, and cut its tokens into numbered blocks."""
     last_epoch = _divide(F.col("quota") - 1, F.col("source_size"))
     stretch = F.col("epoch") * F.col("n_stretches") + F.pmod("draw", "n_stretches")
+    later_copy = F.nullifzero("copy")
     copies = (
         rows.where((F.col("size") > 0) & (F.col("quota") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size", later_copy))
         .withColumn("stretch", stretch)
     )
     start, block_start = F.col("start"), F.col("block") * block_tokens

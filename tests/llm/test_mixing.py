@@ -70,6 +70,18 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark):
     assert pieces(sizes.repartition(5), 1) == pieces(sizes, 1) != pieces(sizes, 2)
 
 
+def test_equal_rows_are_scattered_through_the_mix(spark):
+    rows = [(7 if n % 3 == 0 else 100 + n, "crawl", 4) for n in range(30_000)]
+    sizes = frame(spark, SIZES, rows)
+    pieces, again = (
+        plan_mix(table, WEIGHTS, block_tokens=4000).pieces.drop("row_id")
+        for table in (sizes, sizes.repartition(5))
+    )
+    by_slot = [n for _, n in pieces.where("doc_id = 7").groupBy("slot").count().collect()]
+    assert sum(by_slot) == 10_000 and len(by_slot) == 30 and max(by_slot) < 450
+    assert rows_of(pieces) == rows_of(again)
+
+
 def spark_hash(*parts: int | str | bytes) -> int:
     digest = 42
     for part in parts:
