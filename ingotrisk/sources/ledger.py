@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ingotrisk.session import local_table
 from ingotrisk.sources.inputs import read_table, table_path
@@ -11,17 +12,19 @@ from ingotrisk.sources.tables import StoredTable
 
 Update = Callable[[DataFrame], None]
 
+_ENTRY = "checksum bigint, newest bigint, taken bigint"
+
 
 class Ledger:
-    """What was last taken from a landed table: a checksum of its listing, and its newest time.
+    """What was last seen of a landed table: a checksum of its listing, and its newest time.
 
-    Only names, sizes and times of files are compared, so no landed file is opened to find that
-    nothing has changed.
+    Beside them stands the time up to which its files are wholly ``taken``. Only names, sizes and
+    times of files are compared, so no landed file is opened to find that nothing has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, schema=StructType.fromDDL(_ENTRY))
 
     def catch_up(
         self, data_dir: str, name: str, reload: Update, extend: Update | None = None
@@ -29,9 +32,10 @@ class Ledger:
         """Pass on what has changed in an input table, and say whether anything has.
 
         If files were only added, ``extend`` gets their rows. Otherwise ``reload`` gets all rows.
-        After a stop midway, everything is reloaded.
+        After a stop midway the same step gets its rows again, so ``extend`` has to ignore those
+        that it has already.
         """
-        checksum, newest = self.table.read().first() if self.table.exists() else (None, None)
+        checksum, newest, taken = self.table.read().first() if self.table.exists() else [None] * 3
         time, entry = F.unix_micros("modificationTime"), F.xxhash64("path", "length", "time")
         location = table_path(data_dir, name)
         listing = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
@@ -44,23 +48,23 @@ class Ledger:
             )
             .first()
         )
-        only_added = checksum is not None and of_known == checksum
-        if only_added and of_all == checksum:
+        only_added = None not in (checksum, taken) and of_known == checksum
+        if only_added and of_all == checksum and taken == newest:
             return False
 
+        extends = only_added and extend is not None
         if checksum is not None:
-            self._note(None, None)
+            self._note(of_all, latest, taken if extends else None)
         # Files that have arrived since the listing are left for the next call.
         written = F.col("_metadata.file_modification_time")
         landed = read_table(self.spark, data_dir, name)
         listed = landed.where(written <= F.timestamp_micros(F.lit(latest)))
-        if only_added and extend:
-            extend(listed.where(written > F.timestamp_micros(F.lit(newest))))
+        if extends:
+            extend(listed.where(written > F.timestamp_micros(F.lit(taken))))
         else:
             reload(listed)
-        self._note(of_all, latest)
+        self._note(of_all, latest, latest)
         return True
 
-    def _note(self, checksum: int | None, newest: int | None) -> None:
-        row = local_table(self.spark, "checksum bigint, newest bigint", [(checksum, newest)])
-        self.table.replace(row)
+    def _note(self, checksum: int | None, newest: int, taken: int | None) -> None:
+        self.table.replace(local_table(self.spark, _ENTRY, [(checksum, newest, taken)]))

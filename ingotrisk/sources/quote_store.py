@@ -2,7 +2,7 @@
 
 Landed dates are text, so any cut by date has to scan and parse the whole history. Here quotes are
 cleaned once. A lookback or a cross-section then takes its dates from the stored calendar, and opens
-only the files of the partitions that it overlaps.
+only the files of the partitions that it overlaps. So does a delivery of further quotes.
 """
 
 from __future__ import annotations
@@ -13,9 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingotrisk.operators.calendar import CalendarTable, date_literal, days_before
+from ingotrisk.operators.calendar import (
+    Calendar,
+    CalendarTable,
+    date_literal,
+    days_before,
+    number_days,
+)
 from ingotrisk.operators.cleaning import prepare_quotes
 from ingotrisk.operators.prices import PriceHistory
+from ingotrisk.operators.sieve import Sieve
 from ingotrisk.session import materialize
 from ingotrisk.settings import LOOKBACK_DAYS
 from ingotrisk.sources.inputs import spread
@@ -67,26 +74,47 @@ class QuoteStore:
     def load(self, quotes: DataFrame) -> None:
         """Make cleaned quotes the whole store. A large period is written by many tasks."""
         self.table.replace(self._placed(quotes))
-        self._number_days()
+        self._number_days(self._stamped(self.table.read()))
 
     def add(self, quotes: DataFrame) -> None:
-        """Add cleaned quotes of new or of past dates. One whose id is stored is not added again."""
-        self.table.insert_new(materialize(self._placed(quotes)))
-        self._number_days()
+        """Add cleaned quotes of new or of past dates, opening no partition but theirs.
+
+        One whose id its partition has is not added again, so after a stop the call is repeated.
+        """
+        placed, period = materialize(self._placed(quotes)), F.col(self.partition)
+        periods, has_undated = placed.agg(F.collect_set(period), F.bool_or(period.isNull())).first()
+        theirs = Calendar(tuple(sorted(periods))).holds(self.partition)
+        self.table.insert_new(placed, theirs | period.isNull() if has_undated else theirs)
+        days = self._stamped(placed)
+        if self.days.exists():
+            days = days.union(self.days.read().select(*days.columns))
+        self._number_days(days)
 
     def calendar(self, as_of: date | None = None) -> CalendarTable:
         """The dates that have any quote, valid or not, up to ``as_of``."""
-        calendar = CalendarTable(self.days.read())
+        calendar = CalendarTable(self.days.read().drop("version"))
         return calendar.until(as_of) if as_of else calendar
 
     def read(self) -> DataFrame:
         """All quotes, dated or not."""
         return self.table.read().drop(self.partition)
 
+    def changed_since(self, version: int) -> Calendar:
+        """The partitions, by their first days, written to after that version of the quotes."""
+        return self.periods_of(self.days.read().where(F.col("version") > version))
+
+    def periods_of(self, rows: DataFrame, column: str = "price_date") -> Calendar:
+        """The partitions that the dates of a column fall in; fewer than 50,000 even by day."""
+        return Calendar.of(rows.select(self.period_of(F.col(column)).alias(column)), column)
+
+    def in_periods(self, periods: Calendar) -> DataFrame:
+        """The quotes of some partitions, which need not be neighbours."""
+        return self.table.read().where(periods.holds(self.partition)).drop(self.partition)
+
     def between(self, first: date | None, last: date | None) -> DataFrame:
         """The quotes from one date to another, both included; none if either is None."""
         low, high = date_literal(first), date_literal(last)
-        overlaps = F.col(self.partition).between(self._period_of(low), self._period_of(high))
+        overlaps = F.col(self.partition).between(self.period_of(low), self.period_of(high))
         rows = self.table.read().where(overlaps & F.col("price_date").between(low, high))
         return rows.drop(self.partition)
 
@@ -100,20 +128,32 @@ class QuoteStore:
         newest = self.calendar(as_of).newest
         return self.between(newest and days_before(newest, days), newest)
 
-    def window(self, days: int = LOOKBACK_DAYS, as_of: date | None = None) -> PriceHistory:
-        """The daily prices of a :meth:`lookback`, which is all that historical VaR needs."""
+    def window(
+        self, days: int = LOOKBACK_DAYS, as_of: date | None = None, wanted: Sieve | None = None
+    ) -> PriceHistory:
+        """The daily prices of a :meth:`lookback`, which is all that historical VaR needs.
+
+        With a sieve of the ``wanted`` instruments, nearly all others are left out.
+        """
         calendar = self.calendar(as_of).lookback(days)
         quotes = self.between(min(calendar.dates, default=None), calendar.newest)
-        return PriceHistory.from_quotes(quotes, calendar)
+        return PriceHistory.from_quotes(quotes, calendar, wanted=wanted)
 
-    def _period_of(self, day: Column) -> Column:
+    def period_of(self, day: Column) -> Column:
+        """The partition that a date falls in."""
         first, last = date_literal(_FIRST_DATE), date_literal(_LAST_DATE)
         held = F.when(day < first, first).when(day > last, last).otherwise(day)
         return held if self.period == "day" else F.trunc(held, self.period)
 
     def _placed(self, quotes: DataFrame) -> DataFrame:
-        placed = quotes.withColumn(self.partition, self._period_of(F.col("price_date")))
+        placed = quotes.withColumn(self.partition, self.period_of(F.col("price_date")))
         return placed.select(*self.table.schema.names).hint("rebalance", self.partition)
 
-    def _number_days(self) -> None:
-        self.days.replace(CalendarTable.of(self.table.read()).days)
+    def _stamped(self, quotes: DataFrame) -> DataFrame:
+        """The dates of quotes just written, with the ``version`` that they made."""
+        version = F.lit(self.table.version()).alias("version")
+        return quotes.where(F.col("price_date").isNotNull()).select("price_date", version)
+
+    def _number_days(self, stamped: DataFrame) -> None:
+        days = stamped.groupBy("price_date").agg(F.max("version").alias("version"))
+        self.days.replace(number_days(days))

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -101,11 +101,14 @@ class StoredTable:
         """Let ``rows`` take the place of all stored rows that share a key with one of them."""
         self._change(rows, _UPSERT)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose key is not stored yet, so that a repeat adds nothing."""
+    def insert_new(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Add those of ``rows`` whose key is not stored yet, so that a repeat adds nothing.
+
+        Given the condition ``within``, keys are looked for only in the stored rows that meet it.
+        """
         if self.exists():
-            known = self.matching(rows, self.key).select(*self.key).distinct()
-            rows = lookup(rows, known, self.key, "left_anti")
+            known = self.matching(rows, self.key) if within is None else self.read().where(within)
+            rows = lookup(rows, known.select(*self.key).distinct(), self.key, "left_anti")
         self._change(rows, _APPEND)
 
     def current_folders(self) -> list[str]:

@@ -96,6 +96,41 @@ def test_a_stopped_sync_is_made_good_by_the_next(spark, tmp_path, write_no):
     assert rows_of(store.lookback().select("quote_id")) == [(1,), (2,)]
 
 
+def test_a_delivery_opens_only_its_own_partitions_even_after_a_stop(spark, tmp_path):
+    land(tmp_path, 1, {1: date(2026, 7, 1), 2: date(2026, 8, 3), 3: END})
+    QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    assert spoil(tmp_path.glob("out/*/*/price_month=2026-0[79]-01/*.parquet")) == 2
+    land(tmp_path, 2, {4: date(2026, 8, 4), 5: date(2026, 10, 1)})
+    with stop_at_write(tmp_path / "out", 2, after=True), pytest.raises(Stopped):
+        QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    land(tmp_path, 3, {6: date(2026, 8, 4)})
+    store = QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    assert len(list(tmp_path.glob("out/quotes_by_month/*-full-*"))) == 1
+    assert store.calendar().n_dates == 5
+    august = store.between(date(2026, 8, 1), date(2026, 8, 31))
+    assert rows_of(august.union(store.on()).select("quote_id")) == [(2,), (4,), (5,), (6,)]
+
+
+def test_a_file_that_changes_after_a_stopped_sync_starts_the_store_over(spark, tmp_path):
+    land(tmp_path, 1, {1: END})
+    QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    land(tmp_path, 2, {2: END})
+    with stop_at_write(tmp_path / "out", 2, after=True), pytest.raises(Stopped):
+        QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    land(tmp_path, 12, {3: END})
+    store = QuoteStore(spark, f"{tmp_path}/out").sync(str(tmp_path))
+    assert rows_of(store.read().select("quote_id")) == [(1,), (3,)]
+
+
+def test_quotes_are_added_once_whether_dated_or_not(spark, tmp_path):
+    rows = [quote("steady", END, 1, quote_id=1), {"quote_id": 2}]
+    store = QuoteStore(spark, str(tmp_path))
+    for some in (rows, rows, rows[1:], []):
+        store.add(prepare_quotes(frame(spark, "raw_prices", some)))
+    assert rows_of(store.read().select("quote_id")) == [(1,), (2,)]
+    assert store.calendar().lookback(9).dates == (END,)
+
+
 def test_an_unknown_period_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="period"):
         QuoteStore(spark, str(tmp_path), "decade")
