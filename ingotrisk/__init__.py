@@ -12,6 +12,7 @@ from ingotrisk.operators.cleaning import prepare_positions, prepare_quotes
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.session import build_session
 from ingotrisk.settings import HISTORICAL, PARAMETRIC, TOTAL, VarSettings
+from ingotrisk.sources.closes import PriceCloses
 from ingotrisk.sources.quote_store import QuoteStore
 
 __all__ = [
@@ -19,6 +20,7 @@ __all__ = [
     "PARAMETRIC",
     "TOTAL",
     "MarkingStore",
+    "PriceCloses",
     "PriceHistory",
     "QuoteStore",
     "RiskDatabase",

@@ -161,15 +161,16 @@ def quoted_days(quotes: DataFrame) -> DataFrame:
     return dated.groupBy(*PRICE_KEY).agg(F.avg("mt_quote").alias("price"))
 
 
-def latest_prices(quotes: DataFrame) -> DataFrame:
+def latest_prices(quotes: DataFrame, *within: Column) -> DataFrame:
     """Per instrument, its newest daily ``price`` and the date it was ``quoted_on``.
 
-    ``last_date`` is the newest date of any of its quotes, with or without a value.
+    ``last_date`` is the newest date of any of its quotes, with or without a value. ``within`` may
+    give further keys that follow from the date, such as its month.
     """
     priced_date = F.when(F.col("price").isNotNull(), F.col("price_date"))
     return (
         quoted_days(quotes)
-        .groupBy(*INSTRUMENT)
+        .groupBy(*INSTRUMENT, *within)
         .agg(
             F.max("price_date").alias("last_date"),
             F.max(priced_date).alias("quoted_on"),

@@ -229,6 +229,7 @@ PRICE_COLUMNS = {
 }
 
 INPUTS = inputs()
+PAST_INPUTS = inputs(prices=f"(FROM raw_prices WHERE {day('price_date')} <= DATE '2026-06-15')")
 DELIVERIES = f"""{file_records("position_files", "sent_positions", POSITION_COLUMNS)},
 {file_records("price_files", "sent_prices", PRICE_COLUMNS)}"""
 METHODS = f"{simulation()}, {covariance_method()}"

@@ -12,8 +12,9 @@ from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.long_history import revalue_whole_history
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
+from ingotrisk.operators.sieve import Sieve
 from ingotrisk.plans.common import landed_var, stored_quotes
-from ingotrisk.session import materialize_all
+from ingotrisk.session import materialize, materialize_all, side_by_side
 from ingotrisk.settings import (
     CONFIDENCE,
     DAILY_LEVELS,
@@ -52,9 +53,13 @@ def var_as_of(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Historical VaR by level as of a past date, read from that lookback's partitions alone."""
-    window = stored_quotes(spark, data_dir, output_dir).window(LOOKBACK_DAYS, as_of)
-    valuations = valuation.revalue(read_level_holdings(spark, data_dir), window, PORTFOLIO)
-    return historical.historical_var(valuations, PORTFOLIO)
+    holdings, store = side_by_side(
+        spark,
+        lambda: materialize(read_level_holdings(spark, data_dir)),
+        lambda: stored_quotes(spark, data_dir, output_dir),
+    )
+    window = store.window(LOOKBACK_DAYS, as_of, Sieve.of(holdings, INSTRUMENT))
+    return historical.historical_var(valuation.revalue(holdings, window, PORTFOLIO), PORTFOLIO)
 
 
 def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:

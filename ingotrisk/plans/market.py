@@ -11,6 +11,7 @@ from ingotrisk.operators.prices import latest_prices
 from ingotrisk.plans.common import stored_quotes
 from ingotrisk.session import scratch_folder
 from ingotrisk.settings import LOOKBACK_DAYS
+from ingotrisk.sources.closes import PriceCloses
 from ingotrisk.sources.inputs import (
     LandedQuotes,
     read_calendar,
@@ -37,6 +38,18 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_prices(read_quotes(spark, data_dir)).withColumn("age_days", age)
 
 
+def latest_quotes_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 6, 15),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each instrument's latest price as of a past date, from stored closes and one partition."""
+    store = stored_quotes(spark, data_dir, output_dir)
+    age = F.datediff(store.calendar(as_of).end, "quoted_on")
+    return PriceCloses(store).sync().latest(as_of).withColumn("age_days", age)
+
+
 def quotes_on_date(
     spark: SparkSession, data_dir: str, day: date | None = None, output_dir: str | None = None
 ) -> DataFrame:

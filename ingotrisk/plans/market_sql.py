@@ -1,6 +1,6 @@
 """What the queries of ``market`` return, in DuckDB SQL."""
 
-from ingotrisk.plans.common_sql import INPUTS, INSTRUMENT, LABEL
+from ingotrisk.plans.common_sql import INPUTS, INSTRUMENT, LABEL, PAST_INPUTS
 
 _MONTH = "strptime(maturity_month, '%b-%Y')::DATE"
 
@@ -10,13 +10,16 @@ SELECT {INSTRUMENT}, price_date, avg(mt_quote) AS price, min(mt_quote) AS low,
     max(mt_quote) AS high, count(*) AS n_quotes, count(DISTINCT maturity) AS n_maturities
 FROM quotes WHERE valid GROUP BY ALL"""
 
-LATEST_QUOTES = f"""
-WITH {INPUTS}
+_LATEST = f"""
 SELECT {INSTRUMENT}, last_date, quoted_on, price, ((FROM today) - quoted_on)::INT AS age_days
 FROM (SELECT {INSTRUMENT}, max(price_date) AS last_date FROM quotes
       WHERE instrument IS NOT NULL AND price_date IS NOT NULL GROUP BY ALL)
 LEFT JOIN latest USING ({INSTRUMENT})"""
 
+LATEST_QUOTES = f"WITH {INPUTS} {_LATEST}"
+
+LATEST_QUOTES_AS_OF = f"WITH {PAST_INPUTS} {_LATEST}"
+
 QUOTES_ON_DATE = f"""
 WITH {INPUTS}
 SELECT quote_id, instrument, price_date, mt_quote FROM quotes WHERE price_date = (FROM today)"""

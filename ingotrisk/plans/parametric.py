@@ -1,15 +1,23 @@
 """Queries on variance-covariance VaR, and on the per-metal panels and matrices behind it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingotrisk.operators import marking, panel, parametric
+from ingotrisk.operators import analysis, marking, panel, parametric
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.prices import PRICE_KEY
-from ingotrisk.plans.common import METAL, firm_prices, landed_var, metal_panel, metal_prices
-from ingotrisk.session import materialize
+from ingotrisk.plans.common import (
+    METAL,
+    firm_prices,
+    landed_var,
+    metal_panel,
+    metal_prices,
+    stored_quotes,
+)
+from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import (
     CONFIDENCE,
     DAILY_LEVELS,
@@ -20,6 +28,7 @@ from ingotrisk.settings import (
     TOTAL,
     VarSettings,
 )
+from ingotrisk.sources.closes import PriceCloses
 from ingotrisk.sources.inputs import (
     read_holdings,
     read_level_holdings,
@@ -47,6 +56,22 @@ def parametric_var_by_level(
     return landed_var(spark, data_dir, settings)
 
 
+def parametric_var_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 6, 15),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Parametric VaR by level as of a past date, from the partitions of its lookbacks alone."""
+    holdings, closes = side_by_side(
+        spark,
+        lambda: materialize(read_level_holdings(spark, data_dir)),
+        lambda: PriceCloses(stored_quotes(spark, data_dir, output_dir)).sync(),
+    )
+    history = closes.held_history(holdings, PORTFOLIO, LOOKBACK_DAYS, as_of)
+    return analysis.portfolio_var(holdings, history, PORTFOLIO, VarSettings(method=PARAMETRIC))
+
+
 def parametric_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day variance-covariance VaR of all positions as a single portfolio."""
     return parametric.parametric_var(_volatility_by_level(spark, data_dir, [TOTAL]), [])

@@ -4,15 +4,23 @@ from ingotrisk.plans.common_sql import (
     BY_BOOK,
     BY_LEVEL,
     BY_METAL,
+    DAILY_LEVELS,
     INSTRUMENT,
     LABEL,
+    METHODS,
+    PAST_INPUTS,
     Z_99,
     Z_SCORES,
+    holdings,
 )
 
 PARAMETRIC_VAR_BY_LEVEL = f"""
 WITH {BY_LEVEL} SELECT p.level, p.member, var, n_obs, status FROM parametric"""
 
+PARAMETRIC_VAR_AS_OF = f"""
+WITH {PAST_INPUTS}, {holdings(DAILY_LEVELS)}, {METHODS}
+SELECT p.level, p.member, var, n_obs, status FROM parametric"""
+
 PARAMETRIC_VAR = f"""
 WITH {BY_LEVEL} SELECT var, n_obs, status FROM parametric WHERE p.level = 'Total'"""
 

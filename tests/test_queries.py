@@ -33,6 +33,8 @@ FAMILIES = [
     "price_matrix_blocks",
     "load_profile",
     "var_as_of",
+    "parametric_var_as_of",
+    "latest_quotes_as_of",
 ]
 CASES = [
     *(("awkward_dir", name) for name in STATEMENTS),
