@@ -1,6 +1,7 @@
 """The daily run, from delivered records to a published VaR report, and the history of past runs."""
 
 import logging
+import math
 from collections.abc import Collection
 from datetime import date
 
@@ -10,13 +11,12 @@ from pyspark.sql.types import StructType
 
 from ingotrisk.jobs.landing import LANDED, Landing, count_while_read
 from ingotrisk.operators.analysis import checked_var, label_report
-from ingotrisk.operators.calendar import Calendar
+from ingotrisk.operators.calendar import closing_days, date_literal, number_days
 from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO
-from ingotrisk.operators.long_history import revalue_whole_history
+from ingotrisk.operators.long_history import revalue_whole_history, valuations_as_of
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.valuation import narrow
 from ingotrisk.session import materialize, side_by_side
 from ingotrisk.settings import CONFIDENCE, LOOKBACK_DAYS, VarSettings
 from ingotrisk.sources.csv_files import format_options
@@ -88,24 +88,33 @@ def backfill_var_history(
     *,
     confidence: float = CONFIDENCE,
     lookback_days: int = LOOKBACK_DAYS,
+    period: str = "month",
     redo: Collection[date] = (),
     dates_per_write: int = 12,
+    max_writes: int = 4,
 ) -> DataFrame:
-    """Store the historical VaR of level holdings as of each month's last quoted date.
+    """Store the historical VaR of level holdings as of each period's last quoted date.
 
     Dates that the table already has are skipped unless listed in ``redo``, so a stopped run
-    resumes where it was. Portfolios are valued once, and each date takes its window from that.
+    resumes where it was. They are written oldest first, ``dates_per_write`` at a time, or more if
+    that would take over ``max_writes``. The dates stay in a table, so there may be any number.
+    Portfolios are valued once, and each date takes its window from that.
     """
-    table = StoredTable(holdings.sparkSession, f"{output_dir}/var_history", key=["as_of_date"])
-    done = set(Calendar.of(table.read(), "as_of_date").dates) if table.exists() else set()
-    due = [day for day in history.calendar.month_closes().dates if day in redo or day not in done]
-    log.info("Backfilling %d dates; %d are already stored", len(due), len(done))
-    if due or not table.exists():
+    spark = holdings.sparkSession
+    table = StoredTable(spark, f"{output_dir}/var_history", key=["as_of_date"])
+    due = closing_days(history.calendar.rows(spark), period)
+    if table.exists():
+        kept = table.read().where(~F.col("as_of_date").isin(*map(date_literal, redo)))
+        due = due.subtract(kept.select("as_of_date").distinct())
+    due = materialize(number_days(due))
+    n_due = due.count()
+    log.info("Backfilling %d dates", n_due)
+    if n_due or not table.exists():
         valuations = materialize(revalue_whole_history(holdings, history, PORTFOLIO))
-        for start in range(0, max(len(due), 1), dates_per_write):
-            days = Calendar(tuple(due[start : start + dates_per_write]))
-            dated = valuations.withColumn("as_of_date", F.explode(days.array))
-            windows = narrow(dated, F.col("as_of_date"), lookback_days)
+        step = max(dates_per_write, math.ceil(n_due / max_writes))
+        for start in range(0, max(n_due, 1), step):
+            days = due.where(F.col("day_no").between(start, start + step - 1))
+            windows = valuations_as_of(valuations, days, PORTFOLIO, lookback_days)
             table.upsert(historical_var(windows, ["as_of_date", *PORTFOLIO], confidence))
     return table.read()
 

@@ -7,16 +7,18 @@ from datetime import date, timedelta
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.series import count_below
 from ingotrisk.operators.relational import lookup, select_where
-from ingotrisk.session import local_table, materialize
+from ingotrisk.session import adopt, local_table, materialize
 
 # The most dates of a whole history that enter plans as a literal: some ten years of weekdays.
 MAX_LITERAL_DATES = 2600
 
+_CLOSING_PERIODS = ("week", "month", "quarter", "year")
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -62,13 +64,14 @@ class Calendar:
         """The dates up to and including ``as_of``."""
         return Calendar(tuple(day for day in self.dates if day <= as_of))
 
-    def month_closes(self) -> Calendar:
-        """The newest date of each month."""
-        return Calendar(tuple({(day.year, day.month): day for day in self.dates}.values()))
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """A row for each ``price_date``."""
+        return local_table(spark, "price_date date", zip(self.dates))
 
     def month_ends(self) -> Column:
         """The last calendar day of each month that has a date, as one array."""
-        return F.transform(self.month_closes().array, F.last_day)
+        months = Calendar(tuple(sorted({day.replace(day=1) for day in self.dates})))
+        return F.transform(months.array, F.last_day)
 
     def spans(self, day: Column) -> Column:
         """Whether a date lies between the oldest and the newest date, inclusive."""
@@ -132,10 +135,9 @@ class CalendarTable:
         """The dates up to and including ``as_of``."""
         return CalendarTable(self.days.where(F.col("price_date") <= date_literal(as_of)))
 
-    def month_closes(self) -> Calendar:
-        """The newest date of each month."""
-        closes = self.days.groupBy(F.last_day("price_date")).agg(F.max("price_date").alias("day"))
-        return Calendar.of(closes, "day")
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """A row for each ``price_date``."""
+        return adopt(spark, self.days.select("price_date"))
 
     def month_ends(self) -> Column:
         """As for :class:`Calendar`, by a subquery. There are fewer than 120,000 months."""
@@ -196,6 +198,20 @@ def number_days(days: DataFrame) -> DataFrame:
     )
 
 
+def closing_days(days: DataFrame, period: str = "month") -> DataFrame:
+    """The newest ``price_date`` of each week, month, quarter or year that has any."""
+    if period not in _CLOSING_PERIODS:
+        raise ValueError(f"period must be one of {', '.join(_CLOSING_PERIODS)}, not {period!r}")
+    newest = F.max("price_date").alias("price_date")
+    return days.groupBy(F.trunc("price_date", period)).agg(newest).select("price_date")
+
+
+def years_reached(day: Column, lookback_days: int, last_year: int) -> Column:
+    """The years, from a date's own up to ``last_year``, in which a lookback with it can end."""
+    last = F.least(F.year(F.date_add(day, _reach(lookback_days))), F.lit(last_year))
+    return F.when(F.year(day) <= last, F.sequence(F.year(day), last))
+
+
 def days_before(day: date, days: int) -> date:
     """The date so many days earlier, or the earliest that there is."""
     return day - timedelta(min(days, (day - date.min).days))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
 from ingotrisk.functions.series import differences
-from ingotrisk.operators.calendar import Calendar, align, collect_dated
+from ingotrisk.operators.calendar import Calendar, align, collect_dated, years_reached
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import broadcast_lookup, lookup, measured_lookup
-from ingotrisk.operators.valuation import calendar_values, on_priced_dates, revalue
+from ingotrisk.operators.valuation import calendar_values, narrow, on_priced_dates, revalue
 from ingotrisk.session import materialize, reusable
 
 _YEAR = "price_year"
@@ -68,6 +68,38 @@ def revalue_by_year(holdings: DataFrame, prices: DataFrame, keys: Sequence[str])
     )
 
 
+def valuations_as_of(
+    valuations: DataFrame, days: DataFrame, keys: Sequence[str], lookback_days: int
+) -> DataFrame:
+    """Each materialized valuation cut to the lookback of each ``price_date``, its ``as_of_date``.
+
+    A date is not sought in a whole history. Values first go to the years whose dates can reach
+    them, so the work grows with the history and with the dates, and not with their product. A
+    portfolio that has no value in a lookback gets empty arrays.
+    """
+    day = F.col("price_date")
+    by_year = days.groupBy(F.year(day).alias(_YEAR))
+    years = materialize(by_year.agg(F.collect_set(day).alias("days")))
+    last_year = years.agg(F.zeroifnull(F.max(_YEAR))).first()[0]
+    values = valuations.select(
+        *keys, F.inline(F.arrays_zip("dates", "values")).alias("price_date", "value")
+    ).withColumn(_YEAR, F.explode(years_reached(day, lookback_days, last_year)))
+    reached = (
+        broadcast_lookup(values, years, [_YEAR], "left_semi")
+        .groupBy(*keys, _YEAR)
+        .agg(F.sort_array(collect_dated(F.col("value"))).alias("reached"))
+    )
+    portfolios = valuations.select(*keys, years.agg(F.collect_list(_YEAR)).scalar().alias("years"))
+    every_year = portfolios.select(*keys, F.explode("years").alias(_YEAR))
+    dated = _with_days(lookup(every_year, reached, [*keys, _YEAR]), years).select(
+        *keys,
+        F.coalesce("reached.day", F.array()).alias("dates"),
+        F.coalesce("reached.value", F.array()).alias("values"),
+        F.explode("days").alias("as_of_date"),
+    )
+    return narrow(dated, F.col("as_of_date"), lookback_days)
+
+
 def _yearly_series(prices: DataFrame, years: DataFrame) -> DataFrame:
     """Per instrument and year with a price, its ``prices`` along that year's priced dates."""
     key = [*INSTRUMENT, _YEAR]

@@ -170,18 +170,19 @@ def single_portfolio_var(
     """Both VaR measures of the positions whose cleaned ``column`` equals ``value``."""
     chosen = portfolio_slice(read_lots(spark, data_dir, [column]), column, value)
     holdings = net_holdings(chosen.withColumn("member", F.col(column)), ["member"])
-    by_method = _both_methods(holdings, read_history(spark, data_dir), ("member",))
+    by_method = _both_methods(*with_held_history(holdings, data_dir), ("member",))
     columns = ["var", "n_obs", "status", "n_positions", "n_instruments"]
     rows = [rows.select(F.lit(name).alias("method"), *columns) for name, rows in by_method.items()]
     return reduce(DataFrame.unionByName, rows)
 
 
 def var_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Backfill the stored history of month-end VaR, resuming after whatever is already there."""
-    holdings, history = read_level_holdings(spark, data_dir), read_history(spark, data_dir)
-    return report.backfill_var_history(holdings, history, output_dir or scratch_folder(spark))
+    holdings, history = with_held_history(read_level_holdings(spark, data_dir), data_dir)
+    folder = output_dir or scratch_folder(spark)
+    return report.backfill_var_history(holdings, history, folder, period=period)
 
 
 def _logged_run(

@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import pytest
 
-from ingotrisk.operators.calendar import Calendar, CalendarTable
+from ingotrisk.operators.calendar import Calendar, CalendarTable, closing_days
+from ingotrisk.operators.long_history import valuations_as_of
 from ingotrisk.plans.catalog import QUERIES
 from tests import awkward
 from tests.building import frame, rows_of
@@ -21,7 +22,9 @@ def test_a_table_answers_as_a_literal_does(spark):
     table, literal = CalendarTable.of(rows, "day"), Calendar.of(rows, "day")
     gaps = [None, *((later - earlier).days for earlier, later in pairwise(dates))]
     assert sorted(table.days.collect()) == list(zip(dates, range(len(dates)), gaps))
-    assert table.month_closes() == literal.month_closes()
+    closes = list(zip({(day.year, day.month): day for day in dates}.values()))
+    for calendar in (table, literal):
+        assert sorted(closing_days(calendar.rows(spark)).collect()) == closes
     for days in (0, 400, 10**9):
         assert table.lookback(days) == literal.lookback(days)
         assert rows_of(table.with_window(rows, "day", days)) == rows_of(
@@ -32,6 +35,36 @@ def test_a_table_answers_as_a_literal_does(spark):
     assert CalendarTable.of(rows.limit(0), "day").lookback(9) == Calendar(())
 
 
+def test_weeks_and_quarters_close_on_their_newest_date(spark):
+    dates = date(2025, 12, 28), date(2025, 12, 29), date(2026, 1, 4), date(2026, 3, 2)
+    days = Calendar(dates).rows(spark)
+    for period, places in {"week": [0, 2, 3], "quarter": [1, 3]}.items():
+        assert sorted(closing_days(days, period).collect()) == [(dates[at],) for at in places]
+    with pytest.raises(ValueError, match="period"):
+        closing_days(days, "decade")
+
+
+@pytest.mark.parametrize("lookback", [0, 365, 800, 10**9])
+def test_each_date_gets_the_values_of_its_own_lookback(spark, lookback):
+    dates = [date(2019, 12, 31) + timedelta(73 * n) for n in range(25)]
+    own = {"long": dates, None: dates[12:14], "unpriced": []}
+    ends = [date(2010, 1, 1), dates[0], dates[5], date(2020, 12, 31), dates[13], date(2023, 1, 1)]
+
+    def series(days: list[date]) -> tuple[list[date], list[float]]:
+        return days, [float(day.toordinal()) for day in days]
+
+    schema = "book string, dates array<date>, values array<double>"
+    valuations = frame(spark, schema, [(book, *series(days)) for book, days in own.items()])
+    days = frame(spark, "price_date date", zip(ends * 2))
+    found = valuations_as_of(valuations, days, ["book"], lookback)
+    expected = [
+        (book, end, *series([day for day in days if 0 <= (end - day).days <= lookback]))
+        for book, days in own.items()
+        for end in ends
+    ]
+    assert rows_of(found[["book", "as_of_date", "dates", "values"]]) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -45,6 +78,7 @@ def test_a_table_answers_as_a_literal_does(spark):
         "var_backtest",
         "var_backtest_summary",
         "month_end_marks",
+        "var_history_backfill",
     ],
 )
 def test_a_hundred_thousand_stray_dates_enlarge_no_plan(spark, tmp_path, name):
