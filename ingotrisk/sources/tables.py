@@ -176,7 +176,8 @@ class StoredTable:
         reader = session.read.format(self.file_format).options(**self.options)
         rows = reader.load(folder, schema=self.schema)
         self.schema = self.schema or rows.schema
-        if SLOT in self.schema.names and self.schema[SLOT].dataType != LongType():
+        slot_type = self.schema[SLOT].dataType if SLOT in self.schema.names else None
+        if (slot_type or self.index_by) and slot_type != LongType():
             raise ValueError(f"the table at {self.path} has an outdated index; build it anew")
         return rows.select(*[f"`{name}`" for name in self.schema.names])
 

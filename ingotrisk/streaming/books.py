@@ -162,6 +162,7 @@ class LiveVar(FeedJob):
 
     Each portfolio's value on each date is kept, so a batch revalues only the dates it touches.
     Unless it brings a new date, it also leaves alone the portfolios that hold nothing it prices.
+    Nor does it read them: holders are indexed by instrument, and holdings and values by portfolio.
     """
 
     def __init__(
@@ -177,16 +178,20 @@ class LiveVar(FeedJob):
             raise ValueError("live VaR is historical, and as of the newest price")
         self.settings = settings
         self.prices = PriceStore(spark, folder)
-        self.holdings = StoredTable(spark, f"{folder}/level_holdings")
+        holding = and_instrument(PORTFOLIO)
+        self.holdings = StoredTable(spark, f"{folder}/level_holdings", holding, index_by=PORTFOLIO)
+        self.holders = StoredTable(spark, f"{folder}/holders", holding, index_by=INSTRUMENT)
         self.values = StoredTable(
-            spark, f"{folder}/portfolio_values", [*PORTFOLIO, "price_date"], sort_by="price_date"
+            spark, f"{folder}/portfolio_values", [*PORTFOLIO, "price_date"], index_by=PORTFOLIO
         )
         self.published = StoredTable(spark, f"{folder}/live_var", PORTFOLIO)
-        side_by_side(
-            spark,
-            lambda: self.prices.open_with(opening_prices),
-            lambda: self.holdings.open_with(level_holdings(positions, settings.levels)),
-        )
+
+        def open_holdings() -> None:
+            if not self.holdings.exists():
+                self.holdings.replace(materialize(level_holdings(positions, settings.levels)))
+            self.holders.open_with(self.holdings.read().select(*holding))
+
+        side_by_side(spark, lambda: self.prices.open_with(opening_prices), open_holdings)
 
     def apply(self, batch: DataFrame) -> None:
         touched, holdings = self.prices.merge(batch), self.holdings.read()
@@ -199,7 +204,7 @@ class LiveVar(FeedJob):
         due = due.lookback(self.settings.lookback_days)
         window_stays = last is not None and last.newest == due.newest
         if window_stays:
-            concerned = self.holdings.matching(touched, INSTRUMENT).select(*PORTFOLIO).distinct()
+            concerned = self.holders.matching(touched, INSTRUMENT).select(*PORTFOLIO).distinct()
             holdings = self.holdings.matching(materialize(concerned), PORTFOLIO)
         prices = self.prices.read().where(due.holds("price_date"))
         valued = materialize(revalue(holdings, PriceHistory(prices, due), PORTFOLIO))

@@ -40,7 +40,8 @@ def test_the_rows_of_a_hot_slot_are_written_by_many_tasks(spark):
     assert largest_task_share(in_slot_order(rows, ["book"], ["book", "id"])) < 1 / 5
 
 
-def test_an_index_of_another_kind_is_refused(spark, tmp_path):
-    spark.range(3).withColumn(SLOT, F.lit(7)).write.parquet(f"{tmp_path}/00000001-full-0")
+@pytest.mark.parametrize("column", [SLOT, "no_index"])
+def test_an_index_of_another_kind_is_refused(spark, tmp_path, column):
+    spark.range(3).withColumn(column, F.lit(7)).write.parquet(f"{tmp_path}/00000001-full-0")
     with pytest.raises(ValueError, match="outdated index"):
         StoredTable(spark, str(tmp_path), ["id"], index_by=["id"]).matching(spark.range(1), ["id"])
