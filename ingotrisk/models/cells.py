@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
@@ -22,12 +22,11 @@ _TILE_SIZE = 2048
 
 @dataclass(frozen=True)
 class CellTree:
-    """A spherical k-means tree over rows that have a ``metal`` and a unit ``vector``.
+    """A spherical k-means tree over rows that have a unit ``vector``.
 
     It gains levels as the rows grow, so cells keep their size, and its centres stay in tables.
     ``members`` are the rows with their ``cell`` on the last level. Each of the ``levels`` lists a
-    cell's ``children``: their centre, their ``radius`` as the widest angle to a member, and the
-    ``sole_metal`` of one that holds no other.
+    cell's ``children``: their centre, and their ``radius`` as the widest angle to a member.
     """
 
     members: DataFrame
@@ -45,23 +44,11 @@ class CellTree:
         for _ in range(depth):
             centres = materialize(_child_centres(members, row_id, fan_out))
             assigned = materialize(_with_nearest_child(members, centres))
-            children = assigned.groupBy("child").agg(
-                F.acos(F.min("cosine")).alias("radius"),
-                F.when(F.min("metal") == F.max("metal"), F.min("metal")).alias("sole_metal"),
-            )
+            children = assigned.groupBy("child").agg(F.acos(F.min("cosine")).alias("radius"))
             levels.append(materialize(_families(children.join(centres, "child"))))
             members = assigned.withColumn("cell", F.col("child")).select(*members.columns)
         return cls(members, tuple(levels), row_id, fan_out**depth)
 
-    def nearest_cells(self, width: int) -> DataFrame:
-        """Each member once for each of its ``width`` nearest cells that hold another metal."""
-        nearest_first = Window.partitionBy(self.row_id, "metal").orderBy(F.desc("cosine"), "cell")
-        return self._descend(
-            lambda steps: steps.where(~F.col("sole_metal").eqNullSafe(F.col("metal")))
-            .withColumn("turn", F.row_number().over(nearest_first))
-            .where(F.col("turn") <= width)
-        )
-
     def reachable_cells(self, min_cosine: float) -> DataFrame:
         """Each member once for every cell in which the triangle inequality allows such a cosine."""
         reach = math.acos(min_cosine) + 1e-6
