@@ -26,6 +26,7 @@ from ingotrisk.operators.relational import (
 from ingotrisk.session import adopt, materialize
 
 RANGE_BYTES = 32 * 2**20
+_TASKS_PER_CORE = 8
 
 # A line that ends inside quotes: whole fields, and then one whose quote is never closed. A quote
 # opens a field only as its first character.
@@ -43,15 +44,23 @@ class SplitFiles(NamedTuple):
 
 
 def split_files(
-    spark: SparkSession, path: str, *, pattern: str = "*", range_bytes: int = RANGE_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    pattern: str = "*",
+    range_bytes: int = RANGE_BYTES,
+    bundled: bool = False,
 ) -> SplitFiles:
     """Split a UTF-8 file, or those in and below a folder that fit a pattern, into records.
 
     Lines end in LF or CRLF. A quote that is never closed makes one record of the rest of its file.
     Compressed files cannot be cut, and take a task each. Files without any quoted line break are
     read without Python.
+
+    If ``bundled``, the files are those inside the bundles of :func:`write_bundles`. The ``path`` of
+    each is that of its bundle, a slash and its name.
     """
-    lines = _read_lines(spark, path, pattern, range_bytes)
+    lines = _read_lines(spark, path, pattern, range_bytes, bundled)
     ranges = materialize(_with_states(_summarize(lines)))
     files = (
         ranges.where(F.col("first").isNotNull())
@@ -73,7 +82,22 @@ def split_files(
     )
 
 
-def _read_lines(spark: SparkSession, path: str, pattern: str, range_bytes: int) -> DataFrame:
+def write_bundles(files: DataFrame, name: str, folder: str) -> None:
+    """Store each row's ``content`` in a few large text files, every line behind a name and a tab.
+
+    Very many small files cost more to create, list and open than to parse. The values of the column
+    ``name`` have to be distinct, and free of tabs and line breaks. A file's byte order mark is left
+    out, as it is whenever Spark opens a file.
+    """
+    label = F.concat(F.col(name).cast("string"), F.lit("\t"))
+    text = F.regexp_replace("content", r"\A\uFEFF", "")
+    labelled = F.concat(label, F.replace(text, F.lit("\n"), F.concat(F.lit("\n"), label)))
+    files.select(labelled).write.text(folder)
+
+
+def _read_lines(
+    spark: SparkSession, path: str, pattern: str, range_bytes: int, bundled: bool
+) -> DataFrame:
     """Every line, with whether it ends inside quotes if it starts outside or inside them."""
     # A scan is cut by the settings of the session that opened it. This one's never change, so every
     # pass sees the same ranges and line numbers, however many executors there are by then.
@@ -81,12 +105,20 @@ def _read_lines(spark: SparkSession, path: str, pattern: str, range_bytes: int)
     cutter.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
     cutter.conf.set("spark.sql.files.openCostInBytes", max(range_bytes // 64, 1))
     cutter.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Beyond this many tasks, each takes several ranges, so that short ranges cost no more.
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    cutter.conf.set("spark.sql.files.maxPartitionNum", n_tasks)
     text = cutter.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     line, about = F.col("value"), F.col("_metadata")
+    file_path = about["file_path"]
+    if bundled:
+        name = F.substring_index(line, "\t", 1)
+        file_path, line = F.concat_ws("/", file_path, name), F.substr(line, F.length(name) + 2)
     lines = text.select(
-        F.xxhash64(about["file_path"]).alias("file_id"),
+        F.xxhash64(file_path).alias("file_id"),
         about["file_block_start"].alias("start"),
-        about["file_path"].alias("path"),
+        file_path.alias("path"),
         about["file_modification_time"].alias("received_at"),
         F.monotonically_increasing_id().alias("line_id"),
         line.alias("line"),

@@ -44,13 +44,15 @@ def read_files(
     *,
     pattern: str = "*",
     range_bytes: int = RANGE_BYTES,
+    bundled: bool = False,
 ) -> DataFrame:
     """``deliveries.read_records`` for files on disk, with ``file_id, path, received_at``.
 
-    Each file has its own header and may hold quoted line breaks. A large one is read by a task for
-    every ``range_bytes``; see :func:`split_files`.
+    Each file has its own header and may hold quoted line breaks. A large one is read in parallel,
+    in ranges of ``range_bytes``, and small ones may be ``bundled``; see :func:`split_files`.
     """
-    return _aligned(split_files(spark, path, pattern=pattern, range_bytes=range_bytes), headers)
+    split = split_files(spark, path, pattern=pattern, range_bytes=range_bytes, bundled=bundled)
+    return _aligned(split, headers)
 
 
 def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:

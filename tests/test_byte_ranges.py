@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingotrisk.sources import csv_files, deliveries
-from ingotrisk.sources.byte_ranges import split_files
+from ingotrisk.sources.byte_ranges import split_files, write_bundles
 from tests.awkward import BYTE_ORDER_MARK
-from tests.building import rows_of
+from tests.building import frame, rows_of
 from tests.measuring import largest_task_share, plain_session
 from tests.watching import watch
 
@@ -94,3 +94,29 @@ def test_a_compressed_file_and_an_empty_folder(spark, tmp_path):
     records = csv_files.read_files(spark, str(tmp_path), HEADERS, range_bytes=8)
     found = rows_of(records.select("a", "b", "other_columns"))
     assert found == [("1\n2", "3", [("long\nname", "x")])]
+
+
+def test_short_ranges_share_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A,B\n" + "1,2\n" * 1000)
+    records = split_files(spark, str(tmp_path), range_bytes=20).records
+    assert records.count() == 1000
+    assert records.rdd.getNumPartitions() < 20
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_bundled_files_are_split_each_by_itself(spark, tmp_path, broadcasts):
+    session, chance = spark if broadcasts else plain_session(spark), random.Random(4)
+    pieces = ['"', '"', ",", "x", "\t", "\n", "\r\n"]
+    texts = {n: "".join(chance.choices(pieces, k=chance.randint(0, 70))) + "." for n in range(30)}
+    rows = [(n, BYTE_ORDER_MARK * (n % 2) + text) for n, text in texts.items()] + [(30, "")]
+    delivery = frame(session, "name long, content string", rows).coalesce(1)
+    write_bundles(delivery, "name", str(tmp_path / "all"))
+    assert len(list(tmp_path.rglob("part-*"))) == 1
+    files, records = split_files(session, str(tmp_path / "all"), range_bytes=90, bundled=True)
+    bodies = records.groupBy("file_id").agg(F.collect_list("record"))
+    found = {
+        int(path.rpartition("/")[2]): (parsed(header), sorted(map(parsed, own or [])))
+        for _, path, _, header, own in files.join(bodies, "file_id", "left").collect()
+    }
+    tables = {n: parsed(text) for n, text in texts.items()}
+    assert found == {n: (own[:1], sorted([row] for row in own[1:])) for n, own in tables.items()}
