@@ -34,6 +34,17 @@ def rows_shuffled(table: DataFrame) -> list[int]:
     return measured(table, "Exchange", "shuffleRecordsWritten")
 
 
+def wide_rows_shuffled(table: DataFrame) -> int:
+    """How many shuffled rows held a series of amounts, as an array or as partial sums."""
+    total = 0
+    for node in _operators(table):
+        if node.nodeName() == "Exchange":
+            types = node.schema().catalogString()
+            if "array<double>" in types or types.count("double") > 16:
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def _operators(table: DataFrame) -> Iterator:
     nodes = [table._jdf.queryExecution().executedPlan()]
     for node in nodes:
