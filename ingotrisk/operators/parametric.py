@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import INSTRUMENT, and_instrument
+from ingotrisk.operators.blocks import deal_out
 from ingotrisk.operators.calendar import align, window_in
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import (
+    BLOCK,
     MAX_IN_TASK,
     blocked_lookup,
     broadcast_lookup,
@@ -223,8 +225,11 @@ def component_var(
 def _meet_in_blocks(holdings: DataFrame, instruments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join series that are too many to broadcast, scattering only the very large portfolios."""
     small, large = split_by_size(holdings, keys, MAX_IN_TASK)
-    joined = blocked_lookup(small, instruments, INSTRUMENT, keys)
-    return joined if large is None else joined.unionByName(lookup(large, instruments, INSTRUMENT))
+    blocks = deal_out(small, keys)
+    joined = blocks.join(blocks.holdings, instruments, INSTRUMENT).drop(BLOCK)
+    if large is None:
+        return joined
+    return joined.unionByName(blocked_lookup(large, instruments, INSTRUMENT, keys))
 
 
 def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from ingotrisk.operators import parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import calendar_values
@@ -55,3 +56,11 @@ def test_fewer_series_travel_than_there_are_holdings(spark, keys, n_series):
     }
     # The narrow holdings pass through one of the same shuffles.
     assert wide_rows_shuffled(values) - len(held) < n_series < len(held)
+
+
+def test_parametric_var_ships_a_sum_for_each_metal_of_a_book(spark):
+    holdings, history, _ = market(plain_session(spark))
+    returns = parametric.holding_returns(holdings, history, BOOK)
+    volatilities = parametric.portfolio_volatility(returns, BOOK)
+    assert [(row.status, row.n_instruments) for row in volatilities.collect()] == [("ok", 20)] * 600
+    assert wide_rows_shuffled(volatilities) - holdings.count() < 6200
