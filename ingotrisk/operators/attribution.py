@@ -17,11 +17,12 @@ from ingotrisk.operators.valuation import (
     calendar_values,
     for_reuse,
     revalue,
+    revalue_at_each,
     roll_up,
     skip_unpriced,
     with_price_series,
 )
-from ingotrisk.session import materialize, materialize_all, reusable
+from ingotrisk.session import materialize, reusable
 from ingotrisk.settings import CONFIDENCE, TOTAL
 
 
@@ -199,25 +200,21 @@ def explain_var_change(
     Positions change first and prices second. A portfolio that is absent in a state has VaR 0.
     """
 
-    def state(name: str, holdings: DataFrame) -> DataFrame:
-        return holdings.withColumn("state", F.lit(name))
+    def var_of(book: str, history: str) -> Column:
+        is_state = (F.col("state") == book) & (F.col("history") == history)
+        return F.when(F.bool_or(is_state), F.max(F.when(is_state, F.col("var")))).otherwise(0.0)
 
-    def var(holdings: DataFrame, history: PriceHistory) -> DataFrame:
-        state_keys = [*keys, "state"]
-        return historical_var(revalue(holdings, history, state_keys), state_keys, confidence)
-
-    def var_in(name: str) -> Column:
-        is_state = F.col("state") == name
-        figure = F.max(F.when(is_state, F.col("var")))
-        return F.when(F.bool_or(is_state), figure).otherwise(0.0).alias(f"var_{name}")
-
-    old_holdings, new_holdings = materialize_all(old_holdings, new_holdings)
-    at_old_prices = state("before", old_holdings).unionByName(state("traded", new_holdings))
+    old = old_holdings.withColumn("state", F.lit("old"))
+    both = materialize(old.unionByName(new_holdings.withColumn("state", F.lit("new"))))
+    valuations = revalue_at_each(both, {"old": old_history, "new": new_history}, [*keys, "state"])
     return (
-        var(at_old_prices, old_history)
-        .unionByName(var(state("after", new_holdings), new_history))
+        historical_var(valuations, [*keys, "state", "history"], confidence)
         .groupBy(*keys)
-        .agg(var_in("before"), var_in("traded"), var_in("after"))
+        .agg(
+            var_of("old", "old").alias("var_before"),
+            var_of("new", "old").alias("var_traded"),
+            var_of("new", "new").alias("var_after"),
+        )
         .withColumns(
             {
                 "position_effect": F.col("var_traded") - F.col("var_before"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT
-from ingotrisk.operators import panel
+from ingotrisk.operators import changes, panel
 from ingotrisk.operators.sieve import Sieve
 from ingotrisk.plans import parametric
 from ingotrisk.plans.common_sql import INPUTS
@@ -48,3 +48,12 @@ def test_shuffled_rows_fall_by_the_share_of_unheld_prices(spark, sample_dir):
     most_before, most_after = (max({*rows_shuffled(one)} - {n_quotes}) for one in (before, after))
     assert n_held < 0.7 * n_prices and most_before >= n_prices
     assert n_held <= most_after < 1.03 * n_held
+
+
+def test_an_overlay_shuffles_only_rows_that_may_have_changed(spark):
+    session = plain_session(spark)
+    stored = frame(session, "k long, v int", [(k, 0) for k in [None, 7, *range(5000)]])
+    merged = changes.overlay(stored, frame(session, "k long, v int", [(7, 1), (None, 1)]), ["k"])
+    expected = [(k, int(k in (7, None))) for k in [None, *range(5000)]]
+    assert rows_of(merged) == sorted(expected, key=repr)
+    assert sum(rows_shuffled(merged)) < 200
