@@ -11,10 +11,9 @@ from ingotrisk.operators import attribution, backtest, historical, outliers, val
 from ingotrisk.operators.holdings import BOOK, PORTFOLIO
 from ingotrisk.operators.long_history import revalue_whole_history
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup
 from ingotrisk.operators.sieve import Sieve
 from ingotrisk.plans.common import landed_var, stored_quotes
-from ingotrisk.session import materialize, materialize_all, side_by_side
+from ingotrisk.session import materialize, side_by_side, snapshot
 from ingotrisk.settings import (
     CONFIDENCE,
     DAILY_LEVELS,
@@ -171,17 +170,24 @@ def var_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = LandedQuotes.read(spark, data_dir)
     calendar = landed.calendar.lookback(LOOKBACK_DAYS)
     moments = outliers.group_moments(read_quotes(spark, data_dir))
-    books, prices = materialize_all(
-        read_holdings(spark, data_dir, BOOK), outliers.screened_prices(landed.on(calendar), moments)
+    books, prices = side_by_side(
+        spark,
+        lambda: materialize(read_holdings(spark, data_dir, BOOK)),
+        lambda: snapshot(outliers.screened_prices(landed.on(calendar), moments)),
     )
 
-    def var_at(price: str) -> DataFrame:
+    def history_of(price: str) -> PriceHistory:
         priced = prices.withColumn("price", F.col(price)).where(F.col("price").isNotNull())
-        valuations = valuation.revalue(books, PriceHistory(priced, calendar), BOOK)
-        return historical.historical_var(valuations, BOOK).drop("status")
-
-    screened = var_at("screened_price").toDF(*BOOK, "screened_var", "screened_n_obs")
-    return lookup(var_at("price"), screened, BOOK)
+        return PriceHistory(priced, calendar)
+
+    prefixes = {"price": "", "screened_price": "screened_"}
+    valuations = valuation.revalue_at_each(books, {own: history_of(own) for own in prefixes}, BOOK)
+    figures = [
+        F.max(F.when(F.col("history") == price, F.col(name))).alias(prefix + name)
+        for price, prefix in prefixes.items()
+        for name in ("var", "n_obs")
+    ]
+    return historical.historical_var(valuations, [*BOOK, "history"]).groupBy(*BOOK).agg(*figures)
 
 
 def var_cube(spark: SparkSession, data_dir: str) -> DataFrame:

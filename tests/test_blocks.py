@@ -10,8 +10,8 @@ import pytest
 from ingotrisk.operators import parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.valuation import calendar_values
-from tests.building import FIRST_DAY, PRICES, frame
+from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
+from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
 from tests.measuring import plain_session, wide_rows_shuffled
 
 HELD = (
@@ -64,3 +64,16 @@ def test_parametric_var_ships_a_sum_for_each_metal_of_a_book(spark):
     volatilities = parametric.portfolio_volatility(returns, BOOK)
     assert [(row.status, row.n_instruments) for row in volatilities.collect()] == [("ok", 20)] * 600
     assert wide_rows_shuffled(volatilities) - holdings.count() < 6200
+
+
+def test_one_pass_values_holdings_at_several_histories(spark):
+    holdings = holdings_of(spark, [("A", "Tin", 2), (None, "Zinc", 1), ("B", "Lead", 1)])
+    histories = {
+        "old": history_of(spark, {"Tin": [1, None, 3], "Zinc": [4, 5, 6]}),
+        "new": history_of(spark, {"Tin": [7, 8, 9, 11]}),
+    }
+    together = revalue_at_each(holdings, histories, BOOK)
+    columns = [*BOOK, "dates", "values", "pnl"]
+    for name, history in histories.items():
+        own = together.where(together["history"] == name)
+        assert rows_of(own[columns]) == rows_of(revalue(holdings, history, BOOK)[columns])
