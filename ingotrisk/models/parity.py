@@ -9,6 +9,7 @@ entry per date however many metals there are, and needs only sums over the metal
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple, TypeVar
 
@@ -130,7 +131,9 @@ def _balance(values: np.ndarray, shrinkage: float) -> tuple[Sequence, Sequence,
 
 
 def _solve_across_tasks(metals: DataFrame, keys: Sequence[str], shrinkage: float) -> DataFrame:
-    rows = materialize(_unit_rows(metals, keys))
+    # Every task ships a dates-by-dates matrix in every step, so tasks are few and full.
+    n_tasks = math.ceil(metals.count() / MAX_IN_TASK)
+    rows = materialize(_unit_rows(metals, keys).repartitionByRange(n_tasks, *keys, "metal"))
 
     def weigh(searches: DataFrame) -> DataFrame:
         trial = F.zip_with("search.point", "search.step", lambda a, b: a + b)

@@ -7,12 +7,14 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from ingotrisk.models.parity import risk_parity
 from ingotrisk.operators import parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
 from tests.measuring import plain_session, wide_rows_shuffled
+from tests.watching import watch
 
 HELD = (
     "source_book string, strategy string, metal string, maturity_month string, exchange string, "
@@ -77,3 +79,15 @@ def test_one_pass_values_holdings_at_several_histories(spark):
     for name, history in histories.items():
         own = together.where(together["history"] == name)
         assert rows_of(own[columns]) == rows_of(revalue(holdings, history, BOOK)[columns])
+
+
+def test_a_spread_risk_parity_search_takes_no_more_tasks_than_its_metals_fill(spark):
+    session = plain_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    holdings = holdings_of(session, [("A", "Tin", 1), ("A", "Zinc", 1)])
+    history = history_of(session, {"Tin": [5, 7, 4, 8, 6], "Zinc": [3, 4, 6, 5, 2]})
+    with watch(session) as run:
+        shares = risk_parity(holdings, history, BOOK, max_in_task=1).collect()
+    assert [row.risk_share for row in shares] == pytest.approx([0.5, 0.5])
+    rows = next(table for table in run.checkpointed if "row" in table.columns)
+    assert rows.rdd.getNumPartitions() == 1
