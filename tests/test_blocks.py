@@ -1,6 +1,7 @@
 """How many series travel when none may be broadcast. Books and prices are made up."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta
 
@@ -12,7 +13,9 @@ from ingotrisk.operators import parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
+from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
+from tests.comparing import assert_same_table, run_statement, statements
 from tests.measuring import plain_session, wide_rows_shuffled
 from tests.watching import watch
 
@@ -91,3 +94,18 @@ def test_a_spread_risk_parity_search_takes_no_more_tasks_than_its_metals_fill(sp
     assert [row.risk_share for row in shares] == pytest.approx([0.5, 0.5])
     rows = next(table for table in run.checkpointed if "row" in table.columns)
     assert rows.rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "var_backtest_summary",
+    ],
+)
+def test_a_query_adds_up_within_blocks_and_matches_its_statement(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with watch(session) as run:
+        found = QUERIES[name](session, awkward_dir).toArrow()
+    assert_same_table(found, run_statement(statements()[name], awkward_dir))
+    assert re.search(r"Keys \[\d+\]: \[_block#.*_offset#", "".join(run.plans))
