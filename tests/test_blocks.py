@@ -101,6 +101,7 @@ def test_a_spread_risk_parity_search_takes_no_more_tasks_than_its_metals_fill(sp
     [
         "var_backtest_summary",
         "roll_expiring_holdings",
+        "var_analysis",
     ],
 )
 def test_a_query_adds_up_within_blocks_and_matches_its_statement(spark, awkward_dir, name):
