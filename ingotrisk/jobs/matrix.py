@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingotrisk.functions.instruments import INSTRUMENT, instrument_label
+from ingotrisk.operators.calendar import align
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.relational import lookup
 from ingotrisk.session import materialize
@@ -48,14 +49,19 @@ def pivot_prices(history: PriceHistory, width: int = BLOCK_WIDTH) -> DataFrame:
         raise ValueError("a block needs at least one column")
     entries = materialize(history.entries().where(F.size("quoted") > 0))
     placed = lookup(entries, assign_columns(entries.select(*INSTRUMENT), width), INSTRUMENT)
-    legend = F.sort_array(F.collect_list(instrument_label()).over(Window.partitionBy(*BLOCK)))
+    # A block is turned over within its own row, so no task keeps a table of all its cells.
+    blocks = placed.groupBy(*BLOCK).agg(
+        F.sort_array(F.collect_list(instrument_label())).alias("instruments"),
+        F.sort_array(F.collect_list(F.struct("column_no", "quoted")))["quoted"].alias("columns"),
+    )
+    days = F.sort_array(F.array_distinct(F.flatten("columns")["day"]))
+    prices = {f"price_{n}": F.coalesce(F.get("columns", n), F.array()) for n in range(width)}
     return (
-        placed.withColumn("instruments", legend)
-        .select(*BLOCK, "instruments", "column_no", F.inline("quoted").alias("price_date", "price"))
-        .groupBy(*BLOCK, "price_date", "instruments")
-        .pivot("column_no", list(range(width)))
-        .agg(F.max("price"))
-        .toDF(*BLOCK, "price_date", "instruments", *(f"price_{n}" for n in range(width)))
+        blocks.withColumn("price_date", days)
+        .withColumn("columns", F.transform("columns", lambda own: align(own, F.col("price_date"))))
+        .withColumns(prices)
+        .select(*BLOCK, "instruments", F.inline(F.arrays_zip("price_date", *prices)))
+        .select(*BLOCK, "price_date", "instruments", *prices)
     )
 
 

@@ -10,7 +10,7 @@ from ingotrisk.jobs.matrix import MatrixExport, pivot_prices
 from ingotrisk.operators.prices import PriceHistory
 from tests.building import FIRST_DAY, PRICES, frame, rows_of
 from tests.comparing import assert_same_rows
-from tests.measuring import largest_task_share, plain_session
+from tests.measuring import largest_task_share, plain_session, rows_made
 
 
 def one_large_metal(spark) -> PriceHistory:
@@ -53,3 +53,10 @@ def test_a_block_has_a_row_only_for_the_dates_that_it_prices(spark):
     ]
     with pytest.raises(ValueError, match="at least one column"):
         pivot_prices(history, 0)
+
+
+def test_no_task_keeps_a_table_of_single_prices(spark):
+    blocks = pivot_prices(one_large_metal(plain_session(spark)), 8)
+    n_prices = sum(price is not None for row in blocks.collect() for price in row[4:])
+    assert n_prices == 7202
+    assert max(rows_made(blocks, "HashAggregate")) < n_prices / 10
