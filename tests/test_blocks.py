@@ -111,3 +111,17 @@ def test_a_query_adds_up_within_blocks_and_matches_its_statement(spark, awkward_
         found = QUERIES[name](session, awkward_dir).toArrow()
     assert_same_table(found, run_statement(statements()[name], awkward_dir))
     assert re.search(r"Keys \[\d+\]: \[_block#.*_offset#", "".join(run.plans))
+
+
+def test_volatility_ships_no_more_series_with_more_blocks(spark):
+    shipped = []
+    for n_partitions in (2, 8):
+        session = plain_session(spark)
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        holdings, history, _ = market(session, n_books=1000)
+        returns = parametric.holding_returns(holdings, history, BOOK)
+        volatilities = parametric.portfolio_volatility(returns, BOOK)
+        assert len(volatilities.collect()) == 1000
+        shipped.append(wide_rows_shuffled(volatilities))
+    # At worst, the two metals of every book now lie apart.
+    assert shipped[1] - shipped[0] <= 1000
