@@ -125,3 +125,17 @@ def test_volatility_ships_no_more_series_with_more_blocks(spark):
         shipped.append(wide_rows_shuffled(volatilities))
     # At worst, the two metals of every book now lie apart.
     assert shipped[1] - shipped[0] <= 1000
+
+
+def test_var_over_ten_days_from_blocks_equals_that_of_the_covariance_matrix(spark):
+    holdings, history, prices = market(plain_session(spark))
+    returns = parametric.holding_returns(holdings, history, BOOK)
+    volatilities = parametric.portfolio_volatility(returns, BOOK)
+    scaled = parametric.parametric_var(volatilities, BOOK, horizon_days=10)
+    held = holdings.where("source_book IS NULL").collect()
+    panel = np.array([prices[row.metal, row.maturity_month] for row in held])
+    exposures = panel[:, -1] * [row.net_volume for row in held]
+    deviation = np.sqrt(10 * exposures @ np.cov(np.diff(panel) / panel[:, :-1]) @ exposures)
+    found = {row.source_book: row.var for row in scaled.collect()}
+    assert found[None] == pytest.approx(parametric.normal_quantile(0.99) * deviation, abs=0.02)
+    assert wide_rows_shuffled(scaled) - holdings.count() < 6200
