@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ingotrisk.functions import series
 from ingotrisk.functions.instruments import and_instrument, instrument_label
 from ingotrisk.functions.units import CENT
+from ingotrisk.operators.blocks import spread_by_metal
 from ingotrisk.operators.historical import historical_var, tail_length
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import lookup, measured_lookup, salted_lookup, select_where
+from ingotrisk.operators.relational import join_in_blocks, lookup, measured_lookup, select_where
 from ingotrisk.operators.valuation import (
     calendar_values,
     for_reuse,
@@ -173,9 +174,12 @@ def trade_impact(
 
     states = {"before": F.lit(0.0), "after": F.col("net_volume")}
     # Trades crowd into few books and few instruments, so neither join may go by its key alone.
+    if history.series_fit_broadcast:
+        priced = with_price_series(measured_lookup(trades, portfolios, keys), history)
+    else:
+        priced = _meet_in_blocks(trades, history, portfolios, keys)
     return (
-        with_price_series(measured_lookup(trades, portfolios, keys), history, salted_lookup)
-        .withColumns({state: values_with(tonnes) for state, tonnes in states.items()})
+        priced.withColumns({state: values_with(tonnes) for state, tonnes in states.items()})
         .withColumns({f"pnl_{state}": series.differences(F.col(state)) for state in states})
         .select(
             *trades.columns,
@@ -224,6 +228,18 @@ def explain_var_change(
     )
 
 
+def _meet_in_blocks(
+    rows: DataFrame, history: PriceHistory, portfolios: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``prices`` and its portfolio's columns, without shuffling either per row."""
+
+    def join(own: DataFrame, prices: DataFrame, instrument: Sequence[str]) -> DataFrame:
+        placed, n_blocks, _ = spread_by_metal(own, keys)
+        return join_in_blocks(placed, n_blocks, (portfolios, keys), (prices, instrument))
+
+    return with_price_series(rows, history, join)
+
+
 def _pnl_days() -> Column:
     """A valuation's P&L as an array of ``(price_date, previous_date, pnl)``."""
     return F.arrays_zip(

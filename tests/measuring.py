@@ -34,6 +34,11 @@ def rows_shuffled(table: DataFrame) -> list[int]:
     return measured(table, "Exchange", "shuffleRecordsWritten")
 
 
+def columns_shuffled(table: DataFrame) -> list[set[str]]:
+    exchanges = (node for node in _operators(table) if node.nodeName() == "Exchange")
+    return [set(node.schema().fieldNames()) for node in exchanges]
+
+
 def wide_rows_shuffled(table: DataFrame) -> int:
     """How many shuffled rows held a series of amounts, as an array or as partial sums."""
     total = 0

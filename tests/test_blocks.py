@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 
 from ingotrisk.models.parity import risk_parity
-from ingotrisk.operators import parametric
+from ingotrisk.operators import attribution, parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
 from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
 from tests.comparing import assert_same_table, run_statement, statements
-from tests.measuring import plain_session, wide_rows_shuffled
+from tests.measuring import columns_shuffled, plain_session, wide_rows_shuffled
 from tests.watching import watch
 
 HELD = (
@@ -102,6 +102,7 @@ def test_a_spread_risk_parity_search_takes_no_more_tasks_than_its_metals_fill(sp
         "var_backtest_summary",
         "roll_expiring_holdings",
         "var_analysis",
+        "trade_var_impact",
     ],
 )
 def test_a_query_adds_up_within_blocks_and_matches_its_statement(spark, awkward_dir, name):
@@ -139,3 +140,12 @@ def test_var_over_ten_days_from_blocks_equals_that_of_the_covariance_matrix(spar
     found = {row.source_book: row.var for row in scaled.collect()}
     assert found[None] == pytest.approx(parametric.normal_quantile(0.99) * deviation, abs=0.02)
     assert wide_rows_shuffled(scaled) - holdings.count() < 6200
+
+
+def test_trades_cross_a_shuffle_without_their_books_values(spark):
+    holdings, history, _ = market(plain_session(spark))
+    impact = attribution.trade_impact(holdings, holdings, history, BOOK)
+    assert [row.n_obs for row in impact.collect()] == [7] * 12_000
+    # Holdings and trades each pass once, as narrow rows, through a shuffle of series.
+    assert wide_rows_shuffled(impact) - 2 * 12_000 < 12_000
+    assert not any({"net_volume", "values"} <= own for own in columns_shuffled(impact))
