@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ingotrisk.operators.relational import broadcast_lookup, fits_broadcast, lookup, measured_lookup
+from ingotrisk.operators.sieve import Sieve
 from ingotrisk.session import adopt
 from ingotrisk.sources.slots import (
     SLOT,
@@ -77,16 +78,18 @@ class StoredTable:
         fewer than the table's pages, about one page is read for each. If they have the ``sort_by``
         column, only their range of it is read, so it has to agree wherever the ``on`` columns do.
         """
-        wanted, folders, slots = probes.select(*on), self.current_folders(), None
-        if self.index_by and set(self.index_by) <= set(on):
-            slots = wanted_slots(probes, self.index_by, sum(map(self._size, folders)))
-        rows = self._merge(folders, slots)
-        if self.sort_by in probes.columns:
-            order = F.col(self.sort_by)
-            low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
-            rows = rows.where((order >= low) & (order <= high))
-        join = broadcast_lookup if fits_broadcast(wanted) else lookup
-        return join(rows, wanted.distinct(), on, "left_semi")
+        wanted = probes.select(*on)
+        if fits_broadcast(wanted):
+            rows = self._narrowed(probes, on, sifted=False)
+            return broadcast_lookup(rows, wanted.distinct(), on, "left_semi")
+        return lookup(self.candidates(probes, on), wanted.distinct(), on, "left_semi")
+
+    def candidates(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of :meth:`matching`, and all rows of a few other values of the ``on`` columns.
+
+        However many the probes are, only the rows that may have been changed are shuffled.
+        """
+        return self._narrowed(probes, on, sifted=True)
 
     def open_with(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started already."""
@@ -121,6 +124,20 @@ class StoredTable:
                 folders, is_folded = [folder, *folders], _kind(folder) in _FOLDED.values()
         return folders
 
+    def _narrowed(self, probes: DataFrame, on: Sequence[str], *, sifted: bool) -> DataFrame:
+        folders, slots = self.current_folders(), None
+        if self.index_by and set(self.index_by) <= set(on):
+            slots = wanted_slots(probes, self.index_by, sum(map(self._size, folders)))
+        if sifted and slots is None:
+            rows = Sieve.of(probes, on).sift(self._merge(folders, sifted=True))
+        else:
+            rows = self._merge(folders, slots)
+        if self.sort_by in probes.columns:
+            order = F.col(self.sort_by)
+            low, high = (probes.agg(end(order)).scalar() for end in (F.min, F.max))
+            rows = rows.where((order >= low) & (order <= high))
+        return rows
+
     def _change(self, rows: DataFrame, kind: str) -> None:
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key to take changes")
@@ -147,8 +164,13 @@ class StoredTable:
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
         self.schema = stored.schema
 
-    def _merge(self, folders: Sequence[str], slots: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some folders, each key's from the last that has it."""
+    def _merge(
+        self, folders: Sequence[str], slots: Sequence[int] | None = None, *, sifted: bool = False
+    ) -> DataFrame:
+        """The rows of some folders, each key's from the last that has it.
+
+        If ``sifted``, the changed keys are read at once, so that other rows bypass the join.
+        """
         if not folders:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         base, *changes = self._load_slots(folders, slots)
@@ -162,7 +184,11 @@ class StoredTable:
         if len(changes) > 1:
             changed = lookup(changed, newest, newest.columns, "left_semi")
         join = measured_lookup if self.has_hot_keys else lookup
-        return join(base, newest, self.key, "left_anti").unionByName(changed.drop("_change"))
+        current = changed.drop("_change")
+        if sifted:
+            base, untouched = Sieve.of(newest, self.key).split(base)
+            current = untouched.unionByName(current)
+        return join(base, newest, self.key, "left_anti").unionByName(current)
 
     def _load_slots(self, folders: Sequence[str], slots: Sequence[int] | None) -> list[DataFrame]:
         """Each folder's rows in the given slots, or all its rows."""

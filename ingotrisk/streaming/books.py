@@ -58,7 +58,7 @@ class BookHoldings(FeedJob):
         moved = both.groupBy(*self.parts.key).agg(F.max("net_volume").alias("net_volume"))
         moved = materialize(moved)
         self.parts.upsert(moved)
-        self.holdings.upsert(_netted(self.parts.matching(moved, _HOLDING)))
+        self.holdings.upsert(_netted(self.parts.candidates(moved, _HOLDING)))
 
 
 class PricingReadiness(FeedJob):

@@ -9,6 +9,7 @@ from ingotrisk.operators.sieve import Sieve
 from ingotrisk.plans import parametric
 from ingotrisk.plans.common_sql import INPUTS
 from ingotrisk.sources.inputs import read_holdings, read_prices
+from ingotrisk.sources.tables import StoredTable
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_table, fetch
 from tests.measuring import plain_session, rows_shuffled
@@ -57,3 +58,13 @@ def test_an_overlay_shuffles_only_rows_that_may_have_changed(spark):
     expected = [(k, int(k in (7, None))) for k in [None, *range(5000)]]
     assert rows_of(merged) == sorted(expected, key=repr)
     assert sum(rows_shuffled(merged)) < 200
+
+
+def test_many_probes_do_not_shuffle_a_whole_stored_table(spark, tmp_path):
+    session = plain_session(spark)
+    table = StoredTable(session, str(tmp_path), ["id"])
+    table.replace(session.range(50_000).withColumn("v", F.lit(1)))
+    table.upsert(session.range(50, 150).withColumn("v", F.lit(2)))
+    found = table.matching(session.range(100), ["id"])
+    assert sorted(found.collect()) == [(n, 1 + (n >= 50)) for n in range(100)]
+    assert sum(rows_shuffled(found)) < 2000
