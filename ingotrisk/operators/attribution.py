@@ -258,9 +258,10 @@ def _holding_pnl(
         place = F.array_position(history.calendar.array, F.col(day)).cast("int")
         return F.element_at("prices", place)
 
+    if history.series_fit_broadcast:
+        priced = with_price_series(lookup(holdings, chosen, keys), history)
+    else:
+        priced = _meet_in_blocks(holdings, history, chosen, keys)
     move = price_on("day.price_date") - price_on("day.previous_date")
-    return (
-        with_price_series(lookup(holdings, chosen, keys), history)
-        .select("*", F.posexplode("days").alias("place", "day"))
-        .withColumn("own_pnl", F.col("net_volume") * move)
-    )
+    days = priced.select("*", F.posexplode("days").alias("place", "day"))
+    return days.withColumn("own_pnl", F.col("net_volume") * move)
