@@ -106,6 +106,7 @@ def test_a_spread_risk_parity_search_takes_no_more_tasks_than_its_metals_fill(sp
         "diversification_benefit",
         "worst_loss_days",
         "incremental_var",
+        "expected_shortfall",
     ],
 )
 def test_a_query_adds_up_within_blocks_and_matches_its_statement(spark, awkward_dir, name):
