@@ -4,7 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from ingotrisk.operators.cleaning import prepare_quotes
+from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
+from ingotrisk.operators.holdings import BOOK, net_holdings
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.subtotals import subtotals
 from tests.building import FIRST_DAY, frame, rows_of
@@ -49,3 +50,22 @@ def test_quotes_cross_one_shuffle_as_a_row_for_each_instrument_and_task(spark):
     assert rows_shuffled(entries) == [3]
     [recent] = history.until(days[9]).lookback(1).entries().collect()
     assert recent.quoted == [(days[8], 15.0), (days[9], 15.0)]
+
+
+def landed_positions(spark):
+    """Two tasks, each with one holding of a book under several spellings."""
+    terms = {"exchange": "ORVX", "unit": "MT", "source_book": "A"}
+    rows = [
+        {**terms, "maturity": f"12/{day}/2026", "metal": metal, "strategy": f"strategy {day % 2}"}
+        | {"long_short": side, "volume": volume}
+        for day in range(1, 11)
+        for metal in ("Tin", " Tin")
+        for side, volume in [("L", "5"), ("L", "5"), ("L", "-1"), ("S", "2"), ("L", None)]
+    ]
+    return in_two_tasks(two_task_session(spark), "raw_positions", rows, rows)
+
+
+def test_positions_cross_one_shuffle_as_a_row_for_each_holding_and_task(spark):
+    holdings = net_holdings(prepare_lots(landed_positions(spark), BOOK), BOOK)
+    assert rows_of(holdings) == [("A", "Tin", "Dec-2026", "ORVX", 280.0, 520.0, 160)]
+    assert rows_shuffled(holdings) == [2]
