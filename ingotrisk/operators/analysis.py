@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ingotrisk.functions.normal import normal_quantiles
 from ingotrisk.functions.units import dollar_text
 from ingotrisk.operators import parametric
-from ingotrisk.operators.calendar import calendar_of
+from ingotrisk.operators.calendar import calendar_of, window_in
 from ingotrisk.operators.cleaning import POSITION_TYPES, TEXT
 from ingotrisk.operators.historical import historical_var
 from ingotrisk.operators.holdings import PORTFOLIO, level_holdings
@@ -172,7 +172,11 @@ def run_requests(positions: DataFrame, history: PriceHistory, requests: Requests
 
     def run_historical(runs: DataFrame) -> DataFrame:
         longest = history.lookback(requests.longest_lookbacks[HISTORICAL])
-        valuations = revalue(holdings_for(runs), longest, PORTFOLIO)
+        # A level is valued only as far back as its own requests reach.
+        reaches = runs.groupBy("level").agg(F.max("lookback_days").alias("days"))
+        n_older, _ = window_in(longest.calendar.array, history.calendar.end, F.col("days"))
+        wanted = holdings_for(reaches.withColumn("n_older", F.zeroifnull(n_older)), "n_older")
+        valuations = revalue(wanted, longest, [*PORTFOLIO, "n_older"], skip_key="n_older")
         requested = join(valuations, runs, ["level"], "inner")
         windows = narrow(requested, history.calendar.end, F.col("lookback_days"))
         return historical_var(windows, keys, F.col("confidence"))

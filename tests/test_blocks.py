@@ -2,21 +2,21 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from ingotrisk.models.parity import risk_parity
-from ingotrisk.operators import attribution, parametric
+from ingotrisk.operators import analysis, attribution, parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
 from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
 from tests.comparing import assert_same_table, run_statement, statements
-from tests.measuring import columns_shuffled, plain_session, wide_rows_shuffled
+from tests.measuring import columns_shuffled, plain_session, rows_made, wide_rows_shuffled
 from tests.watching import watch
 
 HELD = (
@@ -153,3 +153,17 @@ def test_trades_cross_a_shuffle_without_their_books_values(spark):
     # Holdings and trades each pass once, as narrow rows, through a shuffle of series.
     assert wide_rows_shuffled(impact) - 2 * 12_000 < 12_000
     assert not any({"net_volume", "values"} <= own for own in columns_shuffled(impact))
+
+
+def test_a_level_is_valued_only_as_far_back_as_its_own_requests_reach(spark):
+    session = plain_session(spark)
+    held = holdings_of(session, [(f"book {n}", "Tin", 1) for n in range(50)])
+    history = history_of(session, {"Tin": [1000 - day * day / 100 for day in range(200)]})
+    asked = [(1, True, ["Total"], 0.5, 365, 1), (2, True, [*BOOK], 0.5, 3, 1)]
+    asked.append((3, True, [*BOOK], 0.5, 1, 1))
+    requests = analysis.check_requests(frame(session, "var_requests", asked))
+    results = analysis.run_requests(held.selectExpr("*", "true AS usable"), history, requests)
+    found = Counter((row.request_id, row.n_obs, round(row.var, 6)) for row in results.collect())
+    assert found == {(1, 199, 99.5): 1, (2, 3, 3.95): 50, (3, 1, 3.97): 50}
+    # Series are summed in pieces of 32 dates, of which the whole calendar has seven a book.
+    assert max(rows_made(results, "Generate")) < 2 * 50
