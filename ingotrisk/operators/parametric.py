@@ -57,6 +57,7 @@ def holding_returns(
     price, and NaN if it divides by zero. ``first_priced`` is the one-based place of the holding's
     first price in the window; it is null for a holding that has none and so stays out.
     ``lookback_key`` may name a key column that gives portfolios shorter lookbacks of their own.
+    If portfolios lie in several blocks, holdings keep the :data:`BLOCK` to be added up within it.
     """
     holdings, instruments = side_by_side(
         holdings.sparkSession,
@@ -102,17 +103,25 @@ def portfolio_volatility(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
     price, takes_part = F.col("price"), F.col("first_priced").isNotNull()
     exposure = F.col("net_volume") * price
     carries_zero = takes_part & (price == 0) & (F.col("quoted_on") < F.col("window_end"))
-    totals = {
-        "n_positions": F.sum("n_positions"),
-        "n_instruments": F.count("*"),
-        "portfolio_value": _sum_or_zero(F.col("gross_volume") * price),
-        "gross": _sum_or_zero(F.col("gross_volume") * F.abs(price)),
-        "net_value": _sum_or_zero(exposure),
-        "n_older": F.max("n_older"),
-        "panel_start": F.coalesce(F.max("first_priced"), F.lit(0)),
-        "is_whole": F.bool_and(takes_part),
-        "carries_zero": F.bool_or(carries_zero),
+    # Each aggregate also combines its own results for the parts of a portfolio.
+    measures = {
+        "n_positions": (F.sum, F.col("n_positions")),
+        "n_instruments": (lambda count: F.zeroifnull(F.sum(count)), F.lit(1)),
+        "portfolio_value": (_sum_or_zero, F.col("gross_volume") * price),
+        "gross": (_sum_or_zero, F.col("gross_volume") * F.abs(price)),
+        "net_value": (_sum_or_zero, exposure),
+        "n_older": (F.max, F.col("n_older")),
+        "panel_start": (lambda place: F.zeroifnull(F.max(place)), F.col("first_priced")),
+        "is_whole": (F.bool_and, takes_part),
+        "carries_zero": (F.bool_or, carries_zero),
     }
+    totals = {name: total(amount) for name, (total, amount) in measures.items()}
+    if BLOCK in returns.columns:
+        parts = sum_series(returns, [BLOCK, *keys], "returns", exposure, totals)
+        totals = {name: total(F.col(name)) for name, (total, _) in measures.items()}
+        sums = sum_series(parts.repartition(*keys), keys, "returns", totals=totals)
+    else:
+        sums = sum_series(returns, keys, "returns", exposure, totals)
     observed, n_obs = F.col("observed"), F.size("observed")
     is_undefined = F.array_contains(observed, math.nan) | (F.col("carries_zero") & (n_obs > 0))
     status = (
@@ -124,8 +133,7 @@ def portfolio_volatility(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     volatility = series.sample_stddev(observed) / F.col("gross")
     return (
-        sum_series(returns, keys, "returns", exposure, totals)
-        .withColumn("moves", series.drop_first(F.col("returns"), F.col("panel_start")))
+        sums.withColumn("moves", series.drop_first(F.col("returns"), F.col("panel_start")))
         .withColumn("observed", F.array_compact("moves"))
         .withColumns(
             {
@@ -225,11 +233,13 @@ def component_var(
 def _meet_in_blocks(holdings: DataFrame, instruments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join series that are too many to broadcast, scattering only the very large portfolios."""
     small, large = split_by_size(holdings, keys, MAX_IN_TASK)
-    blocks = deal_out(small, keys)
-    joined = blocks.join(blocks.holdings, instruments, INSTRUMENT).drop(BLOCK)
-    if large is None:
+    blocks = deal_out(small, keys, large=large)
+    joined = blocks.join(blocks.holdings, instruments, INSTRUMENT)
+    if not blocks.are_whole:
         return joined
-    return joined.unionByName(blocked_lookup(large, instruments, INSTRUMENT, keys))
+    if large is None:
+        return joined.drop(BLOCK)
+    return joined.drop(BLOCK).unionByName(blocked_lookup(large, instruments, INSTRUMENT, keys))
 
 
 def _instrument_returns(history: PriceHistory, lookback_days: int) -> DataFrame:

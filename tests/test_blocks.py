@@ -12,6 +12,7 @@ from ingotrisk.models.parity import risk_parity
 from ingotrisk.operators import analysis, attribution, parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
+from ingotrisk.operators.relational import BLOCK
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
 from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
@@ -167,3 +168,12 @@ def test_a_level_is_valued_only_as_far_back_as_its_own_requests_reach(spark):
     assert found == {(1, 199, 99.5): 1, (2, 3, 3.95): 50, (3, 1, 3.97): 50}
     # Series are summed in pieces of 32 dates, of which the whole calendar has seven a book.
     assert max(rows_made(results, "Generate")) < 2 * 50
+
+
+def test_the_partial_sums_of_a_volatility_cross_one_shuffle_whole(spark):
+    holdings, history, _ = market(plain_session(spark))
+    returns = parametric.holding_returns(holdings, history, BOOK)
+    in_blocks = parametric.portfolio_volatility(returns, BOOK).drop("moves")
+    at_once = parametric.portfolio_volatility(returns.drop(BLOCK), BOOK).drop("moves")
+    assert_same_table(in_blocks.toArrow(), at_once.toArrow())
+    assert not any("_offset" in columns for columns in columns_shuffled(in_blocks))
