@@ -234,8 +234,8 @@ def _meet_in_blocks(
     """Add each row's ``prices`` and its portfolio's columns, without shuffling either per row."""
 
     def join(own: DataFrame, prices: DataFrame, instrument: Sequence[str]) -> DataFrame:
-        placed, n_blocks, _ = spread_by_metal(own, keys)
-        return join_in_blocks(placed, n_blocks, (portfolios, keys), (prices, instrument))
+        blocks, tables = spread_by_metal(own, keys), [(portfolios, keys), (prices, instrument)]
+        return join_in_blocks(blocks.holdings, blocks.n_blocks, *tables)
 
     return with_price_series(rows, history, join)
 

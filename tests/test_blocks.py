@@ -177,3 +177,10 @@ def test_the_partial_sums_of_a_volatility_cross_one_shuffle_whole(spark):
     at_once = parametric.portfolio_volatility(returns.drop(BLOCK), BOOK).drop("moves")
     assert_same_table(in_blocks.toArrow(), at_once.toArrow())
     assert not any("_offset" in columns for columns in columns_shuffled(in_blocks))
+
+
+def test_a_series_goes_straight_to_the_block_of_its_metal(spark):
+    holdings, history, prices = market(plain_session(spark))
+    returns = parametric.holding_returns(holdings, history, BOOK)
+    assert [len(row.returns) for row in returns.collect()] == [8] * 12_000
+    assert wide_rows_shuffled(returns) - 12_000 == len(prices)
