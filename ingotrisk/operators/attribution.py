@@ -58,9 +58,13 @@ def diversification_benefit(
     """Each business line's VaR against the sum of its books' own, from holdings keyed by both."""
     is_line = F.col("is_line")
     keys = ["business_line", "is_line", "source_book"]
-    portfolios = holdings.withColumn("is_line", F.explode(F.lit([True, False]))).withColumn(
-        "source_book", F.when(~is_line, F.col("source_book"))
-    )
+    holdings, history = for_reuse(holdings, history)
+    # Netted, a line meets each series once rather than once for every book that holds it.
+    amounts = [F.sum(name).alias(name) for name in ("net_volume", "n_positions")]
+    lines = materialize(holdings.groupBy(*and_instrument(["business_line"])).agg(*amounts))
+    pieces = holdings.select(*lines.columns, "source_book", F.lit(False).alias("is_line"))
+    lines = lines.withColumn("is_line", F.lit(True))
+    portfolios = pieces.unionByName(lines, allowMissingColumns=True)
     return (
         historical_var(revalue(portfolios, history, keys), keys, confidence)
         .groupBy("business_line")

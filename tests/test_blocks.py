@@ -17,7 +17,13 @@ from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_e
 from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
 from tests.comparing import assert_same_table, run_statement, statements
-from tests.measuring import columns_shuffled, plain_session, rows_made, wide_rows_shuffled
+from tests.measuring import (
+    columns_shuffled,
+    plain_session,
+    rows_made,
+    rows_shuffled,
+    wide_rows_shuffled,
+)
 from tests.watching import watch
 
 HELD = (
@@ -184,3 +190,13 @@ def test_a_series_goes_straight_to_the_block_of_its_metal(spark):
     returns = parametric.holding_returns(holdings, history, BOOK)
     assert [len(row.returns) for row in returns.collect()] == [8] * 12_000
     assert wide_rows_shuffled(returns) - 12_000 == len(prices)
+
+
+def test_a_business_line_is_netted_before_it_meets_the_prices(spark):
+    session = plain_session(spark)
+    held = holdings_of(session, [(f"book {n}", "Tin", 2 if n % 2 else -1) for n in range(100)])
+    history = history_of(session, {"Tin": [10, 8, 10, 8, 10]})
+    pieces = held.selectExpr("*", "string(NULL) AS business_line")
+    benefit = attribution.diversification_benefit(pieces, history)
+    assert rows_of(benefit) == [(None, 100, 0, 100.0, 300.0, 200.0)]
+    assert max(rows_shuffled(benefit)) < 110
