@@ -12,7 +12,7 @@ from ingotrisk.models.parity import risk_parity
 from ingotrisk.operators import analysis, attribution, parametric
 from ingotrisk.operators.holdings import BOOK
 from ingotrisk.operators.prices import PriceHistory
-from ingotrisk.operators.relational import BLOCK
+from ingotrisk.operators.relational import BLOCK, MAX_IN_TASK
 from ingotrisk.operators.valuation import calendar_values, revalue, revalue_at_each
 from ingotrisk.plans.catalog import QUERIES
 from tests.building import FIRST_DAY, PRICES, frame, history_of, holdings_of, rows_of
@@ -200,3 +200,19 @@ def test_a_business_line_is_netted_before_it_meets_the_prices(spark):
     benefit = attribution.diversification_benefit(pieces, history)
     assert rows_of(benefit) == [(None, 100, 0, 100.0, 300.0, 200.0)]
     assert max(rows_shuffled(benefit)) < 110
+
+
+def test_a_very_large_book_shares_the_blocks_and_series_of_the_others(spark):
+    session, chance = plain_session(spark), random.Random(1)
+    prices = {f"metal {n}": chance.choices(range(50, 99), k=3) for n in range(MAX_IN_TASK + 1)}
+    holdings, history, _ = market(session)
+    # One of its metals is held too widely for a single block.
+    held = [("all", metal, 2) for metal in prices] + [(f"B{n}", "metal 0", 1) for n in range(2000)]
+    holdings = holdings.drop("strategy").union(holdings_of(session, held))
+    history = PriceHistory.from_prices(history.prices.union(history_of(session, prices).prices))
+    values = calendar_values(holdings, history, BOOK)
+    found = {row.source_book: row for row in values.collect()}
+    assert len(found) == 2601 and found["all"].n_instruments == len(prices)
+    assert found["all"]["values"][:3] == list(2 * np.sum([*prices.values()], axis=0))
+    assert all(found[f"B{n}"]["values"][:3] == prices["metal 0"] for n in range(2000))
+    assert sum("_row" in columns for columns in columns_shuffled(values)) == 1
