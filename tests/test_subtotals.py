@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from ingotrisk.operators.cleaning import prepare_lots, prepare_quotes
-from ingotrisk.operators.holdings import BOOK, net_holdings
+from ingotrisk.operators.holdings import BOOK, level_holdings, net_holdings
 from ingotrisk.operators.prices import PriceHistory
 from ingotrisk.operators.subtotals import subtotals
 from tests.building import FIRST_DAY, frame, rows_of
@@ -69,3 +69,15 @@ def test_positions_cross_one_shuffle_as_a_row_for_each_holding_and_task(spark):
     holdings = net_holdings(prepare_lots(landed_positions(spark), BOOK), BOOK)
     assert rows_of(holdings) == [("A", "Tin", "Dec-2026", "ORVX", 280.0, 520.0, 160)]
     assert rows_shuffled(holdings) == [2]
+
+
+def test_all_levels_are_netted_in_one_shuffle(spark):
+    levels = ["Total", "strategy", *BOOK]
+    holdings = level_holdings(prepare_lots(landed_positions(spark), levels), levels)
+    assert [(*row[:2], *row[5:]) for row in rows_of(holdings)] == [
+        ("Total", "Total", 280.0, 520.0, 160),
+        ("source_book", "A", 280.0, 520.0, 160),
+        ("strategy", "strategy 0", 140.0, 260.0, 80),
+        ("strategy", "strategy 1", 140.0, 260.0, 80),
+    ]
+    assert rows_shuffled(holdings) == [8]
